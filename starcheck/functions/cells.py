@@ -31,7 +31,8 @@ def float_text(number: Column) -> Column:
     padded = number.try_cast("decimal(38, 21)").cast("string")
     ordinary = (F.abs(number) >= 1e-4) & (F.abs(number) < 1e16)
     shortest = F.regexp_replace(padded, r"(\.[0-9]+?)0*$", "$1")
-    return F.when(ordinary, shortest).otherwise(number.cast("string"))
+    extreme = F.replace(number.cast("string"), F.lit("Infinity"), F.lit("inf"))
+    return F.when(ordinary, shortest).otherwise(extreme)
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,8 @@ class Cell:
         elif isinstance(data_type, T.FloatType):
             # Widening directly would turn 0.1 into 0.10000000149011612.
             number = value.cast("string")
+        elif isinstance(data_type, T.BooleanType):
+            text = F.initcap(value.cast("string"))
         else:
             text = value
         return cls(text.cast("string"), integer.cast("bigint"), number.cast("double"))

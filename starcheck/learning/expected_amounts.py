@@ -60,6 +60,7 @@ def expected_amounts(sales: DataFrame, datekey: str, coverage: float = 0.9) -> D
     forecasts = checkpoint(_forecasts(sales, datekey))
     bands = _learn_bands(forecasts.where("months_back > 0"), coverage)
     expected, unit = F.col("expected"), F.col("error_unit")
+    no_sales = F.least(expected, F.lit(0.0))
     return (
         _apply(forecasts.where("months_back = 0"), bands)
         .select(
@@ -67,7 +68,7 @@ def expected_amounts(sales: DataFrame, datekey: str, coverage: float = 0.9) -> D
             "prev_amt",
             "actual_amt",
             expected.alias("expected_amt"),
-            (expected + F.col("low") * unit).alias("low_amt"),
+            F.greatest(expected + F.col("low") * unit, no_sales).alias("low_amt"),
             (expected + F.col("high") * unit).alias("high_amt"),
         )
         .withColumn("unexpected", ~F.col("actual_amt").between(F.col("low_amt"), F.col("high_amt")))

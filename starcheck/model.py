@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starcheck.operators.joins import Lookup, classified_totals, classify, join_dimension
 from starcheck.operators.ranking import latest_per_key
 from starcheck.sources.tables import scan_tables
+from starcheck.sources.warehouse import Warehouse
 from starcheck.sources.workbooks import Layout
 
 ORDER_LINE_CONTENT = ("order_no", "cust_code", "qty", "amt", "ordered_at")
@@ -80,6 +81,11 @@ class Masters(NamedTuple):
     def scan(cls, spark: SparkSession, data_dir: str) -> Masters:
         return cls(*scan_tables(spark, data_dir, "stg_product_master", "map_atc_group"))
 
+    @classmethod
+    def stored(cls, warehouse: Warehouse) -> Masters:
+        uploads = (PRODUCT_UPLOAD, CLASS_MAP_UPLOAD)
+        return cls(*[warehouse.table(upload.table).read() for upload in uploads])
+
 
 def order_view(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Order lines with their customer's name and region, once per matching customer row."""

@@ -62,7 +62,8 @@ def frequent_values(
             F.call_function("approx_top_k_accumulate", F.col(column), counters).alias("sketch"),
         )
     )
-    merged = partial.groupBy(*by).agg(
+    # Combining no sketches at all is an error, so even the whole table is made a group.
+    merged = partial.groupBy(*by, F.lit(True)).agg(
         total("rows").alias("keyed_rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
     )

@@ -20,8 +20,9 @@ from starcheck.frames import stack
 from starcheck.functions.measures import total
 from starcheck.model import CLASS_MAP_UPLOAD, MANUFACTURER_UPLOAD, PRODUCT_UPLOAD, Masters
 from starcheck.operators.conform import profile_columns
-from starcheck.operators.loads import create_table, rebuild_table
+from starcheck.operators.loads import create_table
 from starcheck.plans import batch, coverage_history, feeds, market, masters, orders
+from starcheck.plans.staging import scratch_copy
 from starcheck.sources.tables import has_table, scan_table, scan_tables
 from starcheck.sources.warehouse import Warehouse
 
@@ -32,14 +33,6 @@ STAGING_TABLES = {
 }
 
 
-def scratch_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A scratch warehouse that starts with copies of the named input tables."""
-    warehouse = Warehouse.scratch(spark)
-    for name in names:
-        rebuild_table(scan_table(spark, data_dir, name), warehouse.table(name))
-    return warehouse
-
-
 def staging_tables_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the market staging tables, and describe every column that was stored."""
     warehouse = Warehouse.scratch(spark)

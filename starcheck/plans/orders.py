@@ -18,7 +18,7 @@ from starcheck.sources.warehouse import Warehouse
 
 CUSTOMER_DIM = "dim_customer"
 CUSTOMER_QUARANTINE = "dim_customer_quarantine"
-ORDER_LINES = "fct_order_line"
+ORDER_LINES = "fct_order_line_nightly"
 ORDER_FACT = "fct_order"
 ORDER_FACT_SCHEMA = f"order_no string, {schemas.CUSTOMER}, qty bigint, amt bigint"
 

@@ -27,5 +27,6 @@ WITH cells AS (
 )
 SELECT column_name, count(*) FILTER (status = 'blank') AS blank_cnt,
        count(*) FILTER (status = 'ok') AS ok_cnt, count(*) FILTER (status = 'failed') AS failed_cnt
-FROM converted
+FROM (VALUES ('pack_size'), ('unit_price')) AS names(column_name)
+LEFT JOIN converted USING (column_name)
 GROUP BY column_name

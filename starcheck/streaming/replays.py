@@ -14,9 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starcheck.model import Masters
 from starcheck.operators.loads import buckets_for
-from starcheck.plans.dry_runs import scratch_copy
 from starcheck.plans.market import MARKET_FACT
 from starcheck.plans.masters import PRODUCT_MASTER
+from starcheck.plans.staging import scratch_copy
 from starcheck.runtime import scratch_folder
 from starcheck.sources.filesystem import FileSystem
 from starcheck.sources.tables import scan_table
