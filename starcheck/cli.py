@@ -18,6 +18,7 @@ from starcheck import model
 from starcheck.catalog import all_queries, options_of
 from starcheck.errors import LoadFailed
 from starcheck.model import Masters
+from starcheck.operators.loads import compact_table
 from starcheck.plans import batch, market, masters, orders, staging
 from starcheck.runtime import build_session
 from starcheck.sources.step_log import SUCCEEDED, read_step_log
@@ -84,6 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("monthly", _monthly, "--uploads", "--warehouse")
     command("patch", _patch, "--input", "--warehouse")
+    command("screen", _screen, "--input", "--warehouse")
     command("merge", _merge, "--input", "--warehouse")
     command("repair", _repair, "--warehouse")
     command("catch-up", _catch_up, "--input", "--warehouse")
@@ -97,6 +99,8 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
     report.add_argument("--output", help="new folder for the whole result, as Parquet")
 
+    command("sql", _sql, "--warehouse").add_argument("statement")
+    command("compact", _compact, "--warehouse").add_argument("table")
     command("log", _log, "--warehouse")
     commands.add_parser("list", help="Name all reports, dry runs and replays.")
     return parser
@@ -134,6 +138,13 @@ def _patch(spark: SparkSession, args: argparse.Namespace) -> None:
     market.patch_and_rebuild(warehouse, requests, sales, Masters.stored(warehouse).class_map)
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the market fact without the deliveries that look odd."""
+    warehouse = Warehouse(spark, args.warehouse)
+    sales = scan_table(spark, args.input, "raw_market_sales")
+    market.screen_and_rebuild(warehouse, sales, Masters.stored(warehouse))
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge all requested additions and corrections into the product master."""
     requests = scan_table(spark, args.input, "product_master_patch")
@@ -154,7 +165,8 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream job over the files that have landed since its last run."""
     job = STREAM_JOBS[args.job]
-    stream = job.build(Warehouse(spark, args.warehouse), landed_rows(spark, args.landing, job.reads))
+    rows = landed_rows(spark, args.landing, job.reads)
+    stream = job.build(Warehouse(spark, args.warehouse), rows)
     if args.every:
         stream.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -170,6 +182,19 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(100, truncate=False)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the first rows of a Spark SQL query over the warehouse's tables."""
+    Warehouse(spark, args.warehouse).create_views()
+    spark.sql(args.statement).show(100, truncate=False)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a table in few files, and name the folders that it no longer needs."""
+    table = Warehouse(spark, args.warehouse).table(args.table)
+    compact_table(table)
+    print(*table.retired_folders(), sep="\n")
+
+
 def _log(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the latest entries of the step log."""
     steps = read_step_log(Warehouse(spark, args.warehouse))

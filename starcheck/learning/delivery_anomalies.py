@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from starcheck.frames import aggregate_records
 from starcheck.functions.measures import ratio, total
 from starcheck.functions.periods import is_month
-from starcheck.operators.joins import find_orphans
 from starcheck.operators.loads import rebuild_table
 from starcheck.operators.skew import lookup_join
 from starcheck.runtime import checkpoint
@@ -31,8 +30,13 @@ MIN_LOG_SPREAD, MIN_SHARE_SPREAD = 0.02, 0.002
 def learned_delivery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery with its most unusual trait, and whether it should be `held` back."""
     sales, master = scan_tables(spark, data_dir, "raw_market_sales", "stg_product_master")
+    return screen_deliveries(Warehouse.scratch(spark), sales, master)
+
+
+def screen_deliveries(warehouse: Warehouse, sales: DataFrame, master: DataFrame) -> DataFrame:
+    """Learn and store the norms from all deliveries in `sales`, and score each against them."""
     traits = checkpoint(delivery_traits(sales, master))
-    return score_deliveries(traits, learn_norms(Warehouse.scratch(spark), traits))
+    return score_deliveries(traits, learn_norms(warehouse, traits))
 
 
 def delivery_traits(sales: DataFrame, master: DataFrame) -> DataFrame:
@@ -94,11 +98,6 @@ def score_deliveries(traits: DataFrame, norms: DataFrame, hold_at: float = HOLD_
     )
 
 
-def released_sales(sales: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The sales to rebuild the fact from: all but those of held deliveries."""
-    return find_orphans(sales, verdicts.where("held"), "delivery_id")
-
-
 def _score() -> Column:
     """Only a surplus of flaws is odd, and a small delivery's shares swing more by chance alone."""
     normal, rows = F.col("normal_value"), F.col("row_cnt")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcheck.frames import small_frame
-from starcheck.functions.measures import or_zero, total
+from starcheck.functions.measures import total_if
 from starcheck.functions.periods import month_number
 from starcheck.runtime import checkpoint
 from starcheck.sources.tables import scan_table
@@ -24,7 +24,7 @@ from starcheck.sources.tables import scan_table
 BACKTEST_MONTHS = 6
 # How much an exponential average weighs the latest month. With 1.0 it simply repeats that month.
 SMOOTHINGS = (0.25, 0.1, 0.16, 0.4, 0.6, 1.0)
-MEDIAN_MONTHS = 12
+MEMORY_MONTHS, MEDIAN_MONTHS = 24, 12
 # A month counts at most this many times the product's second best, to blunt a single typing error.
 SPIKE_LIMIT = 4
 BAND_RATIO, BANDS = 4.0, 33
@@ -77,48 +77,41 @@ def expected_amounts(sales: DataFrame, datekey: str, coverage: float = 0.9) -> D
 
 def _forecasts(sales: DataFrame, datekey: str) -> DataFrame:
     """What every forecaster says of each product, for the checked month and the backtest months."""
-    checked, month = month_number(F.lit(datekey)), F.col("month")
-    # A product's series has at most one entry per calendar month, however many sales it has.
-    series = (
+    months_ago, age = F.col("months_ago"), F.col("age")
+    months = range(BACKTEST_MONTHS + MEMORY_MONTHS + 1)
+    monthly = [total_if(months_ago == ago, "amt") for ago in months]
+    past = F.slice("amounts", 2, MEMORY_MONTHS)
+    second_best = F.sort_array(past, asc=False)[1]
+    cases = (
         sales.where(F.col("product").isNotNull() & (F.col("datekey") <= datekey))
         .groupBy("product", "datekey")
-        .agg(total("filled_amt").alias("amt"))
-        .withColumn("month", month_number(F.col("datekey")))
-        .where(month <= checked)
+        .agg(F.sum("filled_amt").alias("amt"))
+        .withColumn("months_ago", month_number(F.lit(datekey)) - month_number(F.col("datekey")))
         .groupBy("product")
-        .agg(F.sort_array(F.collect_list(F.struct("month", "amt"))).alias("series"))
-    )
-    second_best = F.get(F.sort_array("past.amt", asc=False), 1)
-    cases = (
-        series.withColumn("amounts", F.map_from_entries("series"))
-        .withColumn("months_back", F.explode(F.lit(list(range(BACKTEST_MONTHS + 1)))))
-        .withColumn("month", checked - F.col("months_back"))
-        .withColumn("age", month - F.col("series")[0]["month"])
-        .where("age > 0")
-        .withColumn("past", F.filter("series", lambda sold: sold["month"] < month))
+        .agg(F.array(*monthly).alias("amounts"), F.max(months_ago).alias("age"))
+        .withColumn("months_back", F.explode(F.sequence(F.lit(0), F.lit(BACKTEST_MONTHS))))
+        .withColumn("age", age - F.col("months_back"))
+        .where(age > 0)
+        .withColumn("amounts", F.slice("amounts", F.col("months_back") + 1, MEMORY_MONTHS + 1))
         .withColumn("limit", F.when(second_best > 0, second_best * float(SPIKE_LIMIT)))
     )
-
-    def amount(months_ago: Column | int) -> Column:
-        return or_zero(F.try_element_at("amounts", month - months_ago))
+    limited = [F.least(F.col("amounts")[ago + 1], "limit") for ago in range(MEMORY_MONTHS)]
 
     def average(smoothing: float) -> Column:
-        def add(so_far: Column, sold: Column) -> Column:
-            weight = smoothing * F.pow(1 - smoothing, month - sold["month"] - 1)
-            return so_far + weight * F.least(sold["amt"], F.col("limit"))
-
-        return F.aggregate("past", F.lit(0.0), add) / (1 - F.pow(1 - smoothing, F.col("age")))
+        """Months before a product's first sale hold 0 and carry no weight."""
+        decay = 1 - smoothing
+        weighted = sum(amount * decay**ago for ago, amount in enumerate(limited) if decay**ago)
+        return F.rint(weighted * smoothing / (1 - F.pow(decay, F.least(age, F.lit(MEMORY_MONTHS)))))
 
-    span = F.least("age", F.lit(MEDIAN_MONTHS))
-    recent = F.sort_array(F.transform(F.sequence(F.lit(1), span), amount))
-    median = F.get(recent, F.shiftright(span - 1, 1)).cast("double")
+    span = F.least(age, F.lit(MEDIAN_MONTHS))
+    median = F.get(F.sort_array(F.slice("amounts", 2, span)), F.shiftright(span - 1, 1))
     size = F.abs(F.col("forecasts")[0]) + 1
     return cases.select(
         "product",
         "months_back",
-        amount(1).alias("prev_amt"),
-        amount(0).alias("actual_amt"),
-        F.array(*[F.rint(average(smoothing)) for smoothing in SMOOTHINGS], median).alias("forecasts"),
+        F.col("amounts")[1].alias("prev_amt"),
+        F.col("amounts")[0].alias("actual_amt"),
+        F.array(*map(average, SMOOTHINGS), median.cast("double")).alias("forecasts"),
     ).withColumns({"band": F.floor(F.log(BAND_RATIO, size)).cast("int"), "spread": F.sqrt(size)})
 
 
@@ -134,7 +127,8 @@ def _learn_bands(backtest: DataFrame, coverage: float) -> list[Band]:
     def with_range(band: Band) -> Band:
         seen = errors[band.band] if errors[band.band].total() >= MIN_ERRORS_PER_BAND else pooled
         tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-        low, high = np.quantile(list(seen), tails, weights=list(seen.values()), method="inverted_cdf")
+        sizes, cases = zip(*seen.items())
+        low, high = np.quantile(sizes, tails, weights=cases, method="inverted_cdf")
         return band._replace(low=min(float(low), 0.0), high=max(float(high), 0.0))
 
     return [with_range(band) for band in bands]

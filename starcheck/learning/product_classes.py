@@ -154,7 +154,7 @@ def _clues(products: DataFrame) -> DataFrame:
         "brand": F.col("brand"),
         "first_word": word,
     }
-    pairs = [F.struct(F.lit(kind).alias("kind"), clue.alias("clue")) for kind, clue in clues.items()]
+    pairs = [F.struct(F.lit(k).alias("kind"), clue.alias("clue")) for k, clue in clues.items()]
     first_word = F.regexp_extract(ascii_lower(nfkc(F.col("product"))), r"\S+", 0)
     return (
         products.withColumn("first_word", first_word)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcheck.operators.joins import Lookup, classified_totals, classify, join_dimension
-from starcheck.operators.ranking import latest_per_key
+from starcheck.operators.ranking import greatest_per_key
 from starcheck.sources.tables import scan_tables
 from starcheck.sources.warehouse import Warehouse
 from starcheck.sources.workbooks import Layout
@@ -122,7 +122,7 @@ def market_totals(sales: DataFrame, masters: Masters, by: Sequence[str] = ()) ->
 def winning_requests(requests: DataFrame) -> DataFrame:
     """Each product's latest master request. `patch_id` settles requests made at the same time."""
     named = requests.where(F.col("product").isNotNull())
-    return latest_per_key(named, "product", ["submitted_at", "patch_id"])
+    return greatest_per_key(named, "product", ["submitted_at", "patch_id"])
 
 
 def class_per_code(class_map: DataFrame) -> Lookup:

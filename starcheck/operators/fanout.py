@@ -61,12 +61,10 @@ def join_fanout(fact: DataFrame, dim: DataFrame, key: Key, amount: str | None =
 
 
 def load_health(
-    staging: DataFrame, dim: DataFrame, fact: DataFrame, key: Key, amount: str
+    staging: DataFrame, dims: Mapping[str, DataFrame], fact: DataFrame, key: Key, amount: str
 ) -> DataFrame:
-    """Staging, dimension and joined view in one record, for two values of `state`.
-
-    'current' describes `dim`; 'refreshed' is what a plain copy of staging would give.
-    """
+    """Staging, dimension and joined view in one record, for each named `state` of the dimension."""
+    sides = {f"dim{no}": rows for no, rows in enumerate(dims.values())}
 
     def record(state: str, side: str) -> Column:
         dim_rows, matches = F.col(f"{side}_rows"), match_count(key, side)
@@ -86,8 +84,8 @@ def load_health(
             (total(dim_rows) == F.count_if(matches > 0)).alias("key_unique"),
         )
 
-    census = key_census(fact, {"stg": staging, "dim": dim}, key, amount)
-    return aggregate_records(census, [record("current", "dim"), record("refreshed", "stg")])
+    census = key_census(fact, {"stg": staging, **sides}, key, amount)
+    return aggregate_records(census, list(map(record, dims, sides)))
 
 
 def trace_stages(stages: Mapping[str, DataFrame], fact: DataFrame, key: Key) -> DataFrame:

@@ -24,9 +24,10 @@ from starcheck.sources.warehouse import Table, Warehouse
 BUCKET_BYTES = 128 << 20
 
 
-def by_key_hash(key: Key, buckets: int) -> str:
-    """A `partition_by` for a table that is merged into: a merge rewrites only its keys' buckets."""
-    return f"pmod(xxhash64({', '.join(map(quoted, key_columns(key)))}), {buckets})"
+def by_key_hash(key: Key, buckets: int) -> str | None:
+    """A `partition_by` for a table that is merged into, so that a merge rewrites few buckets."""
+    hashed = f"xxhash64({', '.join(map(quoted, key_columns(key)))})"
+    return f"pmod({hashed}, {buckets})" if buckets > 1 else None
 
 
 def buckets_for(rows: DataFrame) -> int:
@@ -64,6 +65,11 @@ def rebuild_table(
     return draft.written_rows
 
 
+def compact_table(table: Table) -> int:
+    """Rewrite a table that many appends have left in small pieces. No load may be unfinished."""
+    return rebuild_table(table.read(), table, table.live().partition_by)
+
+
 def append_load(rows: DataFrame, table: Table, load_id: str | None = None) -> int:
     """Add all `rows` by column name, duplicates included, and return how many they were.
 

@@ -24,7 +24,8 @@ def check_name_contract(
     """
 
     def findings(names: Column, problem: Column) -> Column:
-        return F.transform(names, lambda name: F.struct(name.alias("name"), problem.alias("problem")))
+        problem = problem.alias("problem")
+        return F.transform(names, lambda name: F.struct(name.alias("name"), problem))
 
     found = F.concat(
         findings(F.array_except(supplied, F.concat(required, optional)), F.lit("unknown")),

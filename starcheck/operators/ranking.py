@@ -33,7 +33,8 @@ def cumulate_by_impact(rows: DataFrame, measure: str, ties: Sequence[str]) -> Da
     """
     order = _impact_order(measure, ties)
     # Range borders come from a sample, so they are fixed by a checkpoint before being used twice.
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
     sizes = ranged.groupBy("_range").agg(F.count("*"), total(measure)).collect()
 
     offsets, rows_before, sum_before = [], 0, 0
@@ -55,15 +56,42 @@ def cumulate_by_impact(rows: DataFrame, measure: str, ties: Sequence[str]) -> Da
     )
 
 
-def latest_per_key(rows: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
+def greatest_per_key(rows: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order` values. Works on streams too.
 
     This is an aggregate rather than a window, so a hot key shrinks before the shuffle.
     """
     keys = key_columns(key)
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_winner"))
+    return winners.select(*keys, "_winner.*").select(*rows.columns)
+
+
+def with_next_time(events: DataFrame, key: Key, time: str, where: Column, name: str) -> DataFrame:
+    """The events that do not meet `where`, each with the key's next later `time` that does, if any.
+
+    One window per key would give a hot key to a single task. Windows here span one day of a key,
+    and a day that has no answer takes it from the key's summary of later days.
+    """
+    keys, marked = key_columns(key), F.when(where, F.col(time))
+    by_day = [*keys, "_day"]
+    events = events.withColumn("_day", F.to_date(time))
+    later_days = Window.partitionBy(*keys).orderBy(F.desc("_day"))
+    later_days = later_days.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        events.groupBy(*by_day)
+        .agg(F.min(marked).alias("_first"))
+        .select(*by_day, F.min("_first").over(later_days).alias("_carried"))
+    )
+    # Going back in time, marked events come last among equal times, so they are not seen as later.
+    later = Window.partitionBy(*by_day).orderBy(F.desc(time), where)
+    same_day = F.min(marked).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        events.join(carried, by_day)
+        .withColumn(name, F.coalesce(same_day, "_carried"))
+        .where(~where)
+        .drop("_day", "_carried")
+    )
 
 
 def _impact_order(measure: str, ties: Sequence[str]) -> list[Column]:

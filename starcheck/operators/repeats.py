@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcheck.functions.keys import row_hash
 from starcheck.functions.measures import or_zero, total
+from starcheck.operators.ranking import greatest_per_key
 from starcheck.operators.skew import lookup_join
 from starcheck.runtime import checkpoint
 
@@ -45,25 +47,58 @@ def repeated_batches(rows: DataFrame, batch: str, content: Sequence[str], amount
     """The batches whose `content` rows equal, as a bag, those of a batch with a lower id.
 
     Returns `batch`, `original_id`, `row_cnt` and `amt`. A batch is reduced to its row count, its
-    amount and the sums of three independent 64-bit row hashes. Sums ignore row order and are built
-    before the shuffle, so batches of any size are compared without gathering or pairing them.
+    amount and the sum of a 128-bit hash of its rows. Sums ignore row order and are built before the
+    shuffle, so batches of any size are compared without gathering or pairing them.
     """
-    hash_sums = {
-        f"_hash{seed}": F.sum(row_hash(content, seed).cast("decimal(19, 0)")) for seed in range(3)
+    # The hash is summed in 16-bit pieces, so that no sum can overflow.
+    pieces = {
+        f"_piece{seed}_{shift}": F.shiftright(f"_hash{seed}", shift).bitwiseAND(0xFFFF)
+        for seed, shift in product(range(2), range(0, 64, 16))
     }
     batches = checkpoint(
         rows.where(F.col(batch).isNotNull())
+        .withColumns({f"_hash{seed}": row_hash(content, seed) for seed in range(2)})
         .groupBy(batch)
         .agg(
             F.count("*").alias("row_cnt"),
             total(amount).alias("amt"),
-            *[value.alias(name) for name, value in hash_sums.items()],
+            *[F.sum(piece).alias(name) for name, piece in pieces.items()],
         )
     )
-    fingerprint = ["row_cnt", "amt", *hash_sums]
+    fingerprint = ["row_cnt", "amt", *pieces]
     originals = batches.groupBy(*fingerprint).agg(F.min(batch).alias("original_id"))
     return (
         lookup_join(batches, originals, fingerprint)
         .where(F.col(batch) != F.col("original_id"))
         .select(batch, "original_id", "row_cnt", "amt")
     )
+
+
+def overlapping_batches(
+    rows: DataFrame, batch: str, content: Sequence[str], amount: str
+) -> DataFrame:
+    """The batches more than half of whose rows were first brought by one batch with a lower id.
+
+    Returns `batch`, `original_id`, `row_cnt`, `shared_rows` and `shared_amt`. A row is only set
+    against the first batch that held it, so a row that is in many batches makes no pairs of them.
+    """
+    # Unlike bare values, structs that hold null are equal.
+    held = rows.where(F.col(batch).isNotNull()).select(batch, F.struct(*content).alias("_row"))
+    repeated = checkpoint(
+        held.groupBy("_row")
+        .agg(F.min(batch).alias("original_id"), F.max(batch).alias("_last"))
+        .where("original_id < _last")
+        .drop("_last")
+    )
+    shared = (
+        lookup_join(held, repeated, "_row")
+        .where(F.col(batch) > F.col("original_id"))
+        .groupBy(batch, "original_id")
+        .agg(F.count("*").alias("shared_rows"), total(F.col("_row")[amount]).alias("shared_amt"))
+    )
+    return (
+        greatest_per_key(shared, batch, ["shared_rows"])
+        .join(held.groupBy(batch).agg(F.count("*").alias("row_cnt")), batch)
+        .where("2 * shared_rows > row_cnt")
+        .select(batch, "original_id", "row_cnt", "shared_rows", "shared_amt")
+    )

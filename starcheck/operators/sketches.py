@@ -86,7 +86,7 @@ def approx_join_size(
     hashed = F.when(is_filled(key), F.xxhash64(*key_columns(key))).alias("hash")
     sides = stack({"fact": fact.select(hashed), "lookup": lookup.select(hashed)}, "side")
     frequent = frequent_values(sides, "hash", min_share=0.001, by=["side"]).collect()
-    exact = F.col("hash").isin([row.key_value for row in frequent])
+    exact = F.expr(f"hash IN ({', '.join(str(row.key_value) for row in frequent) or 0})")
 
     while True:
         fact_rows, joined_rows, variance = _sketch_product(sides, exact, width)

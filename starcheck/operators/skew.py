@@ -11,7 +11,7 @@ from starcheck.frames import small_frame, stack
 from starcheck.functions.cells import quoted
 from starcheck.functions.keys import Key, is_filled, key_columns
 from starcheck.operators.sketches import frequent_values
-from starcheck.runtime import fits_broadcast
+from starcheck.runtime import join_hint_for
 
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 SLICES_PER_PARTITION = 2
@@ -32,20 +32,21 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, key: Key, how: str = "inner"
     only_filters = how in ("left_semi", "left_anti")
     if only_filters:
         lookup = lookup.select(*keys)
-    if fits_broadcast(lookup):
-        return fact.join(F.broadcast(lookup), keys, how)
+    hint = join_hint_for(lookup)
+    if hint == "broadcast":
+        return fact.join(lookup.hint(hint), keys, how)
 
     if only_filters:
         slices = _hot_key_slices({"fact": fact}, keys)
-        return _sliced_join(fact, lookup.distinct(), keys, how, slices["fact"], {})
+        return _sliced_join(fact, lookup.distinct(), keys, how, hint, slices)
     slices = _hot_key_slices({"fact": fact, "lookup": lookup}, keys)
     if how == "left" and slices["lookup"]:
         # A fact row that is repeated per lookup slice cannot tell a miss from a match elsewhere.
         known = lookup.select(*keys).distinct()
-        missed = _sliced_join(fact, known, keys, "left_anti", slices["fact"], {})
-        matched = _sliced_join(fact, lookup, keys, "inner", slices["fact"], slices["lookup"])
+        missed = _sliced_join(fact, known, keys, "left_anti", hint, {"fact": slices["fact"]})
+        matched = _sliced_join(fact, lookup, keys, "inner", hint, slices)
         return matched.unionByName(missed, allowMissingColumns=True)
-    return _sliced_join(fact, lookup, keys, how, slices["fact"], slices["lookup"])
+    return _sliced_join(fact, lookup, keys, how, hint, slices)
 
 
 def _hot_key_slices(sides: dict[str, DataFrame], keys: list[str]) -> dict[str, dict[int, int]]:
@@ -68,12 +69,13 @@ def _sliced_join(
     lookup: DataFrame,
     keys: list[str],
     how: str,
-    fact_slices: dict[int, int],
-    lookup_slices: dict[int, int],
+    hint: str,
+    slices: dict[str, dict[int, int]],
 ) -> DataFrame:
     """Join every slice of a key's fact rows with every slice of its lookup rows."""
+    fact_slices, lookup_slices = slices["fact"], slices.get("lookup", {})
     if not fact_slices and not lookup_slices:
-        return fact.join(lookup, keys, how)
+        return fact.join(lookup.hint(hint), keys, how)
     hot = small_frame(
         fact.sparkSession,
         [
@@ -94,8 +96,10 @@ def _sliced_join(
         )
 
     cell = ["_fact_slice", "_lookup_slice"]
-    joined = spread(fact, *cell).join(spread(lookup, *reversed(cell)), [*keys, *cell], how)
-    return joined.drop(*cell)
+    # Repeating a key that is hot on both sides makes the lookup larger than it was measured.
+    hint = "merge" if fact_slices.keys() & lookup_slices.keys() else hint
+    partners = spread(lookup, *reversed(cell)).hint(hint)
+    return spread(fact, *cell).join(partners, [*keys, *cell], how).drop(*cell)
 
 
 def _salt(rows: DataFrame) -> Column:

@@ -56,7 +56,7 @@ def run_batch(
 
     A load is finished when its table has a version under the batch's id. That is recorded by the
     act of publishing, so a restart can neither repeat nor miss one. A failure skips only the loads
-    that need the failed one. A refusal by a gate is an outcome; any other error is raised at the end.
+    that need the failed one. A gate's refusal is an outcome; other errors are raised at the end.
     """
     statuses, errors = {}, []
     with StepLog(warehouse, f"batch {batch_id}", list(LOADS)) as log:

@@ -1,14 +1,15 @@
 """Dry runs: what would a load publish, given these input tables?
 
 Each function runs the real load against a new scratch warehouse in the cluster's shared folder and
-returns the stored result, so the live warehouse is not touched. Loads that must be safe to repeat
-are run twice. If a gate refuses a load, the result is what readers would still see.
+returns the stored result, so the live warehouse is not touched. Some run their load twice, to show
+that a rerun changes nothing. If a gate refuses a load, the result is what readers would still see.
 
 The workbook and feed loads also take a real upload folder as `data_dir`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,15 +100,13 @@ def product_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_master_load(spark: SparkSession, data_dir: str, load_date: int = 260505) -> DataFrame:
     """Product staging as loaded from each maker's workbook, stamped with a yymmdd load date."""
-    warehouse = Warehouse.scratch(spark)
-    masters.load_master_or_keep(warehouse, data_dir, PRODUCT_UPLOAD, load_date)
+    warehouse = _after(masters.load_master_or_keep, spark, data_dir, PRODUCT_UPLOAD, load_date)
     return warehouse.table(PRODUCT_UPLOAD.table).read()
 
 
 def manufacturer_master_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manufacturer staging as loaded from each desk's workbook."""
-    warehouse = Warehouse.scratch(spark)
-    masters.load_master_or_keep(warehouse, data_dir, MANUFACTURER_UPLOAD)
+    warehouse = _after(masters.load_master_or_keep, spark, data_dir, MANUFACTURER_UPLOAD)
     return warehouse.table(MANUFACTURER_UPLOAD.table).read()
 
 
@@ -119,21 +118,51 @@ def atc_master_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(CLASS_MAP_UPLOAD.table).read().drop("source_file")
 
 
+def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all product workbooks, old and new, as text, with their file and row number."""
+    archive = _after(masters.archive_product_workbooks, spark, data_dir)
+    return archive.table(masters.WORKBOOK_ARCHIVE).read().drop("modified_at", "remark")
+
+
+def rejected_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product workbooks that cannot be loaded, each with the reason to pass to its owner."""
+    archive = _after(masters.archive_product_workbooks, spark, data_dir)
+    return archive.table(masters.WORKBOOK_ARCHIVE_REJECTS).read()
+
+
+def checked_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack sizes and unit prices of the older sheets as numbers, each with how it converted."""
+    sheets = scan_table(spark, data_dir, "product_sheet_rows")
+    numbers = _after(masters.convert_sheet_numbers, spark, sheets).table(masters.SHEET_NUMBERS)
+    return numbers.read().select(
+        *schemas.SHEET_ROW_KEY,
+        "pack_size",
+        F.col("pack_size_status").alias("pack_status"),
+        "unit_price",
+        F.col("unit_price_status").alias("price_status"),
+    )
+
+
+def cast_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pack sizes and unit prices in the older sheets are blank, convert and fail."""
+    sheets = scan_table(spark, data_dir, "product_sheet_rows")
+    warehouse = _after(masters.convert_sheet_numbers, spark, sheets)
+    return warehouse.table(masters.SHEET_CAST_COUNTS).read()
+
+
 def market_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales that the delivered files hold, each with its file."""
-    return _with_feed_loaded(spark, data_dir).table(feeds.RAW_SALES).read()
+    return _after(feeds.load_market_feed, spark, data_dir).table(feeds.RAW_SALES).read()
 
 
 def market_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered lines that cannot be loaded, with file and reason, to send back to the vendor."""
-    return _with_feed_loaded(spark, data_dir).table(feeds.FEED_QUARANTINE).read()
+    """The delivered lines that cannot be loaded, with file and reason, to show to the vendor."""
+    return _after(feeds.load_market_feed, spark, data_dir).table(feeds.FEED_QUARANTINE).read()
 
 
 def monthly_market_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each period after the monthly batch has taken in the delivered files."""
-    warehouse = Warehouse.scratch(spark)
-    earlier = scan_table(spark, data_dir, "raw_market_sales").withColumn("source_file", F.lit(None))
-    create_table(warehouse.table(feeds.RAW_SALES), feeds.RAW_SALES_SCHEMA, earlier)
+    warehouse = scratch_copy(spark, data_dir, feeds.RAW_SALES)
     market.load_month(warehouse, data_dir, Masters.scan(spark, data_dir))
     amounts = ["fact_rows", "total_amt", "orphan_rows", "unclassified_amt", "unclassified_share"]
     return warehouse.table(market.PERIOD_QUALITY).read().select("datekey", *amounts, "passed")
@@ -141,16 +170,15 @@ def monthly_market_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unclassified_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored record of each period's unclassified amount, split by what is missing."""
-    warehouse = Warehouse.scratch(spark)
     sales = scan_table(spark, data_dir, "raw_market_sales")
-    market.record_period_quality(warehouse, sales, Masters.scan(spark, data_dir))
+    warehouse = _after(market.record_period_quality, spark, sales, Masters.scan(spark, data_dir))
     return warehouse.table(market.PERIOD_QUALITY).read().drop("fact_rows", "orphan_rows", "passed")
 
 
 def market_fact_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals by period and class of a fact built from the uploaded master workbooks."""
-    warehouse = Warehouse.scratch(spark)
-    market.rebuild_from_uploads(warehouse, data_dir, scan_table(spark, data_dir, "raw_market_sales"))
+    sales = scan_table(spark, data_dir, "raw_market_sales")
+    warehouse = _after(market.rebuild_from_uploads, spark, data_dir, sales)
     return (
         warehouse.table(market.MARKET_FACT)
         .read()
@@ -161,9 +189,8 @@ def market_fact_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the products sold and of those missing, by month, by year and overall."""
-    warehouse = Warehouse.scratch(spark)
     sales, master = scan_tables(spark, data_dir, "raw_market_sales", "stg_product_master")
-    coverage_history.summarize_months(warehouse, sales, master)
+    warehouse = _after(coverage_history.summarize_months, spark, sales, master)
     return coverage_history.roll_up_coverage(warehouse)
 
 
@@ -175,7 +202,8 @@ def warehouse_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.batch_report(warehouse, "dry-run", statuses)
 
 
-def _with_feed_loaded(spark: SparkSession, data_dir: str) -> Warehouse:
+def _after(load: Callable, spark: SparkSession, *arguments) -> Warehouse:
+    """A scratch warehouse on which `load(warehouse, *arguments)` has run."""
     warehouse = Warehouse.scratch(spark)
-    feeds.load_market_feed(warehouse, data_dir)
+    load(warehouse, *arguments)
     return warehouse

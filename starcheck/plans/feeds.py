@@ -38,9 +38,10 @@ def load_market_feed(warehouse: Warehouse, uploads: str) -> list[Step]:
     good = F.col("reason").isNull()
 
     with StepLog(warehouse, "market_feed", ["Parse", "Append", "Quarantine", "Record"]) as log:
-        delivered = open_uploads(warehouse.spark, uploads, MARKET_FEED_FOLDER)
+        files = open_uploads(warehouse.spark, uploads, MARKET_FEED_FOLDER)
+        delivered = files.where(F.col("file_path").endswith(".csv"))
         loaded = ledger.read().select(F.col("source_file").alias("file_path"))
-        new = find_orphans(delivered.where(F.col("file_path").endswith(".csv")), loaded, "file_path")
+        new = find_orphans(delivered, loaded, "file_path")
         lines, line_count = checkpoint_and_count(parse_feed(new, schemas.SALE))
         log.succeeded("Parse", f"{line_count} lines")
         if line_count == 0:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from starcheck.errors import format_counts
 from starcheck.frames import small_frame
 from starcheck.functions.measures import total, total_if
+from starcheck.learning.delivery_anomalies import screen_deliveries
 from starcheck.model import CLASS_MAP_UPLOAD, PRODUCT_UPLOAD, Masters, market_fact, market_totals
 from starcheck.operators.coverage import orphan_impact, reconcile_totals, unclassified_by_period
+from starcheck.operators.joins import find_orphans
 from starcheck.operators.loads import rebuild_table, replace_partitions
 from starcheck.plans.feeds import RAW_SALES, load_market_feed
 from starcheck.plans.masters import PRODUCT_MASTER, add_missing_products, load_master_or_keep
@@ -18,6 +20,7 @@ from starcheck.sources.warehouse import Warehouse, partition_name
 
 MARKET_FACT = "fct_market_sales"
 ORPHAN_PRODUCTS = "orphan_products"
+HELD_DELIVERIES = "held_deliveries"
 PERIOD_QUALITY = "market_period_quality"
 GAPS = ("no_master", "no_atc", "no_map", "blank_class")
 
@@ -50,7 +53,7 @@ def replace_market_periods(
 ) -> int:
     """Rebuild the periods in which `arrived` rows fall, and return how many rows they now hold.
 
-    `sales` is the whole raw table, arrivals included. The periods are recomputed from it rather than
+    `sales` is the whole raw table, arrivals included. The periods are recomputed from it, not
     added to, so late rows land where they belong and a rerun changes nothing.
     """
     table = warehouse.table(MARKET_FACT)
@@ -89,7 +92,23 @@ def load_month(warehouse: Warehouse, uploads: str, masters: Masters) -> list[Ste
         sales = warehouse.table(RAW_SALES).read()
         log.succeeded("Rebuild fact", f"{rebuild_market_fact(warehouse, sales, masters)} rows")
         log.succeeded("List orphans", f"{record_orphans(warehouse, sales, masters.products)} rows")
-        log.succeeded("Record shares", f"{record_period_quality(warehouse, sales, masters)} periods")
+        periods = record_period_quality(warehouse, sales, masters)
+        log.succeeded("Record shares", f"{periods} periods")
+    return log.steps
+
+
+def screen_and_rebuild(warehouse: Warehouse, sales: DataFrame, masters: Masters) -> list[Step]:
+    """Rebuild the fact without the deliveries that look odd, and list these in `held_deliveries`.
+
+    Once a person has cleared them, a plain rebuild takes them in.
+    """
+    held = warehouse.table(HELD_DELIVERIES)
+    with StepLog(warehouse, "screened_market", ["Screen", "Rebuild fact"]) as log:
+        verdicts = screen_deliveries(warehouse, sales, masters.products)
+        log.succeeded("Screen", f"{rebuild_table(verdicts.where('held'), held)} deliveries held")
+
+        released = find_orphans(sales, held.read(), "delivery_id")
+        log.succeeded("Rebuild fact", f"{rebuild_market_fact(warehouse, released, masters)} rows")
     return log.steps
 
 
@@ -128,7 +147,7 @@ def rebuild_from_uploads(
             else:
                 log.record(step, SKIPPED, f"nothing usable came; {upload.table} stays as it was")
 
-        stored = Masters(*[warehouse.table(upload.table).read() for upload in masters.values()])
+        stored = Masters.stored(warehouse)
         log.succeeded("Rebuild fact", f"{rebuild_market_fact(warehouse, sales, stored)} rows")
         raw = sales.withColumn("fact_rows", F.lit(1))
         log.succeeded("Compare", _compare_with_fact(warehouse, raw))

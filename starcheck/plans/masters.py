@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starcheck.errors import LoadRefused
 from starcheck.model import PRODUCT_COLUMNS, PRODUCT_UPLOAD, MasterUpload, winning_requests
-from starcheck.operators.conform import conform_schema, stamp_load_date
+from starcheck.operators.conform import cast_counts, checked_cast, conform_schema, stamp_load_date
 from starcheck.operators.joins import find_orphans
 from starcheck.operators.loads import ensure_table, full_refresh, patch_master, rebuild_table
 from starcheck.runtime import checkpoint
+from starcheck.schemas import SHEET_ROW_KEY
 from starcheck.sources.step_log import Step, StepLog
 from starcheck.sources.uploads import open_uploads
 from starcheck.sources.warehouse import Table, Warehouse
@@ -18,6 +19,11 @@ from starcheck.sources.workbooks import pick_workbook, read_workbooks
 
 PRODUCT_MASTER = PRODUCT_UPLOAD.table
 REJECTED_REQUESTS = "rejected_master_requests"
+WORKBOOK_ARCHIVE = "product_workbook_rows"
+WORKBOOK_ARCHIVE_REJECTS = "product_workbook_rejects"
+SHEET_NUMBERS = "product_sheet_numbers"
+SHEET_CAST_COUNTS = "product_sheet_cast_counts"
+NUMERIC_COLUMNS = {"pack_size": "bigint", "unit_price": "double"}
 
 
 def rejected_workbooks_table(warehouse: Warehouse, upload: MasterUpload) -> Table:
@@ -49,7 +55,7 @@ def load_master(
 def load_master_or_keep(
     warehouse: Warehouse, uploads: str, upload: MasterUpload, load_date: int | None = None
 ) -> bool:
-    """`load_master` for jobs that can go on with the old rows. Says whether new ones were loaded."""
+    """`load_master` for jobs that can go on with the old rows. Says whether new ones came."""
     columns = [f"{name} string" for name in upload.columns]
     stamp = [] if load_date is None else ["create_date int"]
     try:
@@ -60,6 +66,32 @@ def load_master_or_keep(
     return True
 
 
+def archive_product_workbooks(warehouse: Warehouse, uploads: str) -> list[Step]:
+    """Store the rows of all product workbooks, old and new, and list those that give none."""
+    with StepLog(warehouse, "workbook_archive", ["Store rows", "List rejects"]) as log:
+        files = open_uploads(warehouse.spark, uploads, PRODUCT_UPLOAD.folder)
+        sheets = read_workbooks(files, PRODUCT_UPLOAD.layout)
+        stored = rebuild_table(sheets.rows, warehouse.table(WORKBOOK_ARCHIVE))
+        log.succeeded("Store rows", f"{stored} rows")
+
+        rejected = rebuild_table(sheets.rejected, warehouse.table(WORKBOOK_ARCHIVE_REJECTS))
+        log.succeeded("List rejects", f"{rejected} workbooks")
+    return log.steps
+
+
+def convert_sheet_numbers(warehouse: Warehouse, sheets: DataFrame) -> list[Step]:
+    """Store the sheets' pack sizes and unit prices as numbers, and count how the values fared."""
+    table = warehouse.table(SHEET_NUMBERS)
+    with StepLog(warehouse, "sheet_numbers", ["Convert", "Count"]) as log:
+        numbers = checked_cast(sheets.select(*SHEET_ROW_KEY, *NUMERIC_COLUMNS), NUMERIC_COLUMNS)
+        log.succeeded("Convert", f"{rebuild_table(numbers, table)} rows")
+
+        counts = cast_counts(table.read(), list(NUMERIC_COLUMNS))
+        rebuild_table(counts, warehouse.table(SHEET_CAST_COUNTS))
+        log.succeeded("Count", f"see {SHEET_CAST_COUNTS}")
+    return log.steps
+
+
 def add_missing_products(warehouse: Warehouse, requests: DataFrame) -> int:
     """Give each product that the stored master lacks its latest request. Returns the new size."""
     table = warehouse.table(PRODUCT_MASTER)

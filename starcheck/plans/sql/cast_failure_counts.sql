@@ -21,7 +21,7 @@ WITH cells AS (
                 WHEN text IS NULL THEN coalesce(whole::DOUBLE, number) END AS as_float,
            CASE WHEN as_integer IS NOT NULL OR isfinite(as_float) THEN 'ok'
                 WHEN text = '' THEN 'blank'
-                WHEN text IS NULL AND whole IS NULL AND (number IS NULL OR isnan(number)) THEN 'blank'
+                WHEN text IS NULL AND whole IS NULL AND coalesce(isnan(number), true) THEN 'blank'
                 ELSE 'failed' END AS status
     FROM parts
 )

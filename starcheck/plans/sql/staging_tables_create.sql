@@ -1,5 +1,6 @@
 WITH stored(table_name, row_cnt, names, filled) AS (
-    SELECT 'stg_product_master', count(*), ['product', 'brand', 'manufacturer', 'atc', 'ingredient'],
+    SELECT 'stg_product_master', count(*),
+           ['product', 'brand', 'manufacturer', 'atc', 'ingredient'],
            [count(product), count(brand), count(manufacturer), count(atc), count(ingredient)]
     FROM stg_product_master
     UNION ALL

@@ -156,7 +156,8 @@ def _market_findings(sales: DataFrame, masters: Masters) -> DataFrame:
         },
     )
 
-    spelled = spelling_matches(census).groupBy(product).agg(F.min("master_product").alias("spelled"))
+    spellings = spelling_matches(census).groupBy(product)
+    spelled = spellings.agg(F.min("master_product").alias("spelled"))
     gap = (
         F.when(product.isNull(), "unnamed_products")
         .when(F.col("spelled").isNotNull(), "misspelled_products")
@@ -240,7 +241,8 @@ def _walk(symptom: Fault, found: Mapping[str, Row], job_is_known: bool) -> Itera
     for step_no, fault in enumerate(_with_causes(symptom), start=1):
         step = (symptom.name, step_no, fault.layer, fault.name)
         if fault.name in found:
-            yield *step, verdicts.get(fault.name, "also found"), *found[fault.name][1:], fault.repair
+            verdict = verdicts.get(fault.name, "also found")
+            yield *step, verdict, *found[fault.name][1:], fault.repair
         else:
             yield *step, "clear", 0, 0, None, None, None
 

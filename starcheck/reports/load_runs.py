@@ -6,7 +6,7 @@ them. Log rows may be repeated and come in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcheck.functions.json_text import object_keys
@@ -14,6 +14,7 @@ from starcheck.functions.measures import or_zero
 from starcheck.model import step_is
 from starcheck.operators import graph
 from starcheck.operators.names import check_name_contract
+from starcheck.operators.ranking import with_next_time
 from starcheck.operators.skew import lookup_join
 from starcheck.runtime import checkpoint
 from starcheck.sources.step_log import SUCCEEDED
@@ -25,6 +26,30 @@ def procedure_argument_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return argument_findings(*scan_tables(spark, data_dir, "load_jobs", "procedure_params"))
 
 
+def argument_fix_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each argument that a procedure does not know, the unused parameter it most resembles.
+
+    `distance` counts edits, ignoring case. An optional parameter is only suggested within two
+    edits, and loses a tie to a required one. Without a suggestion the argument should be removed.
+    """
+    calls = _calls(*scan_tables(spark, data_dir, "load_jobs", "procedure_params"))
+    known = F.concat("required", "optional")
+
+    def rank(name: Column) -> Column:
+        distance = F.levenshtein(F.lower("param"), F.lower(name)).alias("distance")
+        optional = F.array_contains("optional", name)
+        return F.when(~optional | (distance <= 2), F.struct(distance, optional, name.alias("name")))
+
+    closest = F.array_min(F.transform(F.array_except(known, "supplied"), rank))
+    return calls.withColumn("param", F.explode(F.array_except("supplied", known))).select(
+        "job_id",
+        "target_table",
+        "param",
+        closest["name"].alias("suggested_param"),
+        closest["distance"].alias("distance"),
+    )
+
+
 def copies_without_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that copied rows into a table which they had not managed to empty."""
     log, jobs = scan_tables(spark, data_dir, "load_log", "load_jobs")
@@ -38,7 +63,7 @@ def copies_without_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     emptied = F.col("truncate_status").eqNullSafe(SUCCEEDED)
     unsafe = checkpoint(runs.where(F.col("copied_at").isNotNull() & ~emptied))
-    return lookup_join(unsafe, jobs.select("job_id", "target_table"), "job_id", "left").select(
+    return _with_target(unsafe, jobs).select(
         "run_id", "job_id", "target_table", "copied_at", "truncate_status", "copied_rows"
     )
 
@@ -48,6 +73,34 @@ def accumulated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_loads(*scan_tables(spark, data_dir, "load_log", "load_jobs"))
 
 
+def pile_up_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch, past or present, in which a job's target held more than one load.
+
+    A later truncate heals the table, but not the reports that were drawn from it in the meantime.
+    `cleared_at` is null while the pile-up lasts.
+    """
+    log, jobs = scan_tables(spark, data_dir, "load_log", "load_jobs")
+    emptied = step_is("Truncate", SUCCEEDED)
+    moments = (
+        log.where(emptied | step_is("Copy", SUCCEEDED))
+        .groupBy("job_id", "logged_at", emptied.alias("emptied"))
+        .agg(F.count_distinct("run_id").alias("runs"))
+    )
+    stretches = checkpoint(
+        with_next_time(checkpoint(moments), "job_id", "logged_at", F.col("emptied"), "cleared_at")
+        .groupBy("job_id", "cleared_at")
+        .agg(
+            F.min("logged_at").alias("first_copy_at"),
+            F.max("logged_at").alias("last_copy_at"),
+            F.sum("runs").alias("loads_held"),
+        )
+        .where("loads_held >= 2")
+    )
+    return _with_target(stretches, jobs).select(
+        "job_id", "target_table", "first_copy_at", "last_copy_at", "cleared_at", "loads_held"
+    )
+
+
 def lineage_upstream_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tables behind each table, by distance: the order in which to check them."""
     links = checkpoint(table_links(scan_table(spark, data_dir, "load_jobs")))
@@ -122,19 +175,28 @@ def held_loads(log: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def argument_findings(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     """(job_id, target_table, param, problem) for each way in which a job's call cannot bind."""
-    name, has_default = F.regexp_replace("param_name", "^@", ""), F.col("has_default_value")
-    # Databases limit a procedure to a few thousand parameters, which bounds these lists.
-    signatures = catalog.groupBy("proc_name").agg(
-        F.collect_set(F.when(~has_default, name)).alias("required"),
-        F.collect_set(F.when(has_default, name)).alias("optional"),
-    )
-    calls = lookup_join(jobs.drop("source_tables"), signatures, "proc_name", "left")
     supplied, required = F.col("supplied"), F.col("required")
     return check_name_contract(
-        calls.withColumn("supplied", object_keys(F.coalesce("proc_args", F.lit("{}")))),
+        _calls(jobs, catalog),
         keep=["job_id", "target_table"],
         supplied=supplied,
         required=required,
         optional=F.col("optional"),
         unusable=F.when(required.isNull(), "no_procedure").when(supplied.isNull(), "unreadable"),
     ).withColumnRenamed("name", "param")
+
+
+def _calls(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each job with the names it has `supplied`, and those that are `required` and `optional`."""
+    name, has_default = F.regexp_replace("param_name", "^@", ""), F.col("has_default_value")
+    # Databases limit a procedure to a few thousand parameters, which bounds these lists.
+    signatures = catalog.groupBy("proc_name").agg(
+        F.collect_set(F.when(~has_default, name)).alias("required"),
+        F.collect_set(F.when(has_default, name)).alias("optional"),
+    )
+    calls = lookup_join(jobs.drop("source_tables"), signatures, "proc_name", "left")
+    return calls.withColumn("supplied", object_keys(F.coalesce("proc_args", F.lit("{}"))))
+
+
+def _with_target(rows: DataFrame, jobs: DataFrame) -> DataFrame:
+    return lookup_join(rows, jobs.select("job_id", "target_table"), "job_id", "left")

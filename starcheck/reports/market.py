@@ -7,20 +7,12 @@ from pyspark.sql import functions as F
 
 from starcheck.functions.measures import total, total_if
 from starcheck.functions.periods import is_month, month_number
-from starcheck.model import (
-    SALE_CONTENT,
-    Masters,
-    class_per_code,
-    market_fact,
-    market_totals,
-    winning_requests,
-)
+from starcheck.model import Masters, class_per_code, market_fact, market_totals, winning_requests
 from starcheck.operators import coverage
 from starcheck.operators.filters import filter_slice
 from starcheck.operators.joins import Lookup, classify, find_orphans, unknown_keys
 from starcheck.operators.keys import key_counts
 from starcheck.operators.loads import patch_master
-from starcheck.operators.repeats import repeated_batches
 from starcheck.sources.tables import scan_table, scan_tables
 
 
@@ -178,11 +170,5 @@ def manufacturer_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries that repeat an earlier one row for row, and the amount each counts again."""
-    sales = scan_table(spark, data_dir, "raw_market_sales")
-    return repeated_batches(sales, "delivery_id", SALE_CONTENT, "filled_amt")
-
-
 def _market_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Masters]:
     return scan_table(spark, data_dir, "raw_market_sales"), Masters.scan(spark, data_dir)

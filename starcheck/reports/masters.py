@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 from starcheck.model import PRODUCT_COLUMNS, PRODUCT_UPLOAD
 from starcheck.operators import conform, filters
 from starcheck.operators.keys import version_diff
-from starcheck.schemas import SHEET_COLUMNS
+from starcheck.schemas import SHEET_COLUMNS, SHEET_ROW_KEY
 from starcheck.sources import workbooks
 from starcheck.sources.tables import scan_table
 from starcheck.sources.uploads import open_uploads
 
-SHEET_ROW_KEY = ("sheet_id", "row_no")
-NUMERIC_COLUMNS = {"pack_size": "bigint", "unit_price": "double"}
-
 
 def search_master(spark: SparkSession, data_dir: str, product_like: str = "%vexil%") -> DataFrame:
     """The master rows whose product fits a SQL `like` pattern, in upper or lower case."""
@@ -33,25 +30,12 @@ def list_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_pick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which workbook a load would take from each master folder, and whether a newer one is there."""
+    """Which workbook a load would take from each master folder, and whether it is the newest."""
     return workbooks.audit_picks(open_uploads(spark, data_dir, "masters"))
 
 
-def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all product workbooks, old and new, as text, each with its file and row number.
-
-    `rejected_workbooks` lists the files that this leaves out.
-    """
-    return _product_sheets(spark, data_dir).rows.drop("modified_at", "remark")
-
-
-def rejected_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product workbooks that cannot be loaded, each with the reason to pass to its owner."""
-    return _product_sheets(spark, data_dir).rejected
-
-
 def workbook_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unknown and missing headers of all product workbooks, and the files that will not open."""
+    """The unknown and missing headers of all product workbooks, and the unreadable files."""
     files = open_uploads(spark, data_dir, PRODUCT_UPLOAD.folder)
     return workbooks.check_headers(files, PRODUCT_UPLOAD.layout)
 
@@ -80,35 +64,7 @@ def conform_sheet_rows(spark: SparkSession, data_dir: str, load_date: int = 2605
     return conform.stamp_load_date(texts, load_date)
 
 
-def checked_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack sizes and unit prices of the older sheets as numbers, each with how it converted.
-
-    `cast_failure_counts` adds these statuses up.
-    """
-    return _checked_sheets(spark, data_dir).select(
-        *SHEET_ROW_KEY,
-        "pack_size",
-        F.col("pack_size_status").alias("pack_status"),
-        "unit_price",
-        F.col("unit_price_status").alias("price_status"),
-    )
-
-
-def cast_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pack sizes and unit prices in the older sheets are blank, convert and fail."""
-    return conform.cast_counts(_checked_sheets(spark, data_dir), list(NUMERIC_COLUMNS))
-
-
 def cell_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kinds of cell in each sheet and column, marking the mixes that defeat schema inference."""
+    """The kinds of cell in each sheet and column, marking mixes that defeat schema inference."""
     sheets = scan_table(spark, data_dir, "product_sheet_rows")
     return conform.profile_cell_types(sheets, SHEET_COLUMNS, by=["sheet_id"])
-
-
-def _product_sheets(spark: SparkSession, data_dir: str) -> workbooks.Sheets:
-    files = open_uploads(spark, data_dir, PRODUCT_UPLOAD.folder)
-    return workbooks.read_workbooks(files, PRODUCT_UPLOAD.layout)
-
-
-def _checked_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform.checked_cast(scan_table(spark, data_dir, "product_sheet_rows"), NUMERIC_COLUMNS)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcheck.functions.measures import or_zero, ratio
+from starcheck.functions.measures import or_zero, ratio, total
 from starcheck.model import ORDER_LINE_CONTENT, order_view
 from starcheck.operators import fanout
+from starcheck.operators.joins import unknown_keys
 from starcheck.operators.keys import key_counts, version_diff
 from starcheck.operators.ranking import top_by_impact
 from starcheck.operators.repeats import reloaded_rows
@@ -17,7 +18,7 @@ ORDER_VIEW = "v_order_customer"
 
 
 def order_customer_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines joined to the dimension as it stands, also offered to SQL as `v_order_customer`."""
+    """Order lines joined to the dimension as it stands, offered to SQL as `v_order_customer`."""
     lines, dim = scan_tables(spark, data_dir, "fct_order_line", "dim_customer")
     order_view(lines, dim).createOrReplaceTempView(ORDER_VIEW)
     return scan_table(spark, None, ORDER_VIEW)
@@ -32,7 +33,8 @@ def join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging, dimension and order view in one record, as they are and as a refresh leaves them."""
     staging, dim, lines = _order_tables(spark, data_dir)
-    return fanout.load_health(staging, dim, lines, "cust_code", "amt")
+    states = {"current": dim, "refreshed": staging}
+    return fanout.load_health(staging, states, lines, "cust_code", "amt")
 
 
 def trace_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +85,30 @@ def dim_staging_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes on order lines that staging lacks, with the code that was probably meant.
+
+    The order fact leaves these lines out. Many only lost their leading zeros or gained white space
+    on the way. `meant_code` is null unless exactly one customer fits in that sense.
+    """
+    lines, staging = scan_tables(spark, data_dir, "fct_order_line", "stg_customer")
+    digits = F.ltrim(F.translate("cust_code", " \t\n\r", ""), F.lit("0")).alias("digits")
+    meant = (
+        staging.groupBy(digits)
+        .agg(F.min("cust_code").alias("meant_code"), F.max("cust_code").alias("last_code"))
+        .where("meant_code = last_code AND digits <> ''")
+    )
+    ordered = lines.groupBy("cust_code").agg(
+        F.count("*").alias("line_cnt"), total("amt").alias("amt")
+    )
+    return (
+        unknown_keys(ordered.where("cust_code IS NOT NULL"), staging, "cust_code")
+        .select("*", digits)
+        .join(meant, "digits", "left")
+        .select("cust_code", "meant_code", "line_cnt", "amt")
+    )
+
+
 def reloaded_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nights that loaded order lines which were already there, and the amount this repeats."""
     lines = scan_table(spark, data_dir, "fct_order_line")

@@ -23,7 +23,7 @@ def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products missing from the master and the amount each leaves unclassified, largest first."""
+    """The products that the master lacks and the amount each leaves unclassified, largest first."""
     sales, master = _sales_and_master(spark, data_dir)
     return coverage.orphan_impact(sales, master, "product", ["manufacturer"], "filled_amt")
 
@@ -66,12 +66,12 @@ def brand_variant_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_spelling_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orphans that are no real gap: master products in another case, spacing or Unicode form."""
+    """The orphans that are only master products in another case, spacing or Unicode form."""
     return spelling_matches(product_census(*_sales_and_master(spark, data_dir)))
 
 
 def orphan_nearest_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each orphan, its maker's master product within two edits: a typo or a sibling strength."""
+    """For each orphan, its maker's master product within two edits: a typo or another strength."""
     sales, master = _sales_and_master(spark, data_dir)
     orphans = unknown_keys(sales.select("product", "manufacturer").distinct(), master, "product")
     nearest = nearest_names(orphans, master, "product", within=["manufacturer"])
@@ -88,7 +88,7 @@ def spelling_matches(census: DataFrame) -> DataFrame:
     """From a `product_census`: each orphan with every `master_product` that folds to its name."""
     names = checkpoint(census.withColumn("folded", fold_name(F.col("product"))))
     names = names.where(F.col("folded") != "")
-    known = names.where("master_rows > 0").select("folded", F.col("product").alias("master_product"))
+    known = names.where("master_rows > 0").selectExpr("folded", "product AS master_product")
     pairs = lookup_join(names.where("master_rows = 0"), known, "folded")
     return pairs.select("product", "master_product", "sale_rows", "amt")
 

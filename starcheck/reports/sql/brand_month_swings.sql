@@ -10,6 +10,7 @@ WITH sales AS (
 SELECT earlier.brand, months.datekey, coalesce(later.sold, 0) AS amt, earlier.sold AS prev_amt,
        (amt - prev_amt) / prev_amt AS change
 FROM monthly AS earlier
-JOIN (SELECT DISTINCT datekey, month_no FROM sales) AS months ON months.month_no = earlier.month_no + 1
+JOIN (SELECT DISTINCT datekey, month_no FROM sales) AS months
+    ON months.month_no = earlier.month_no + 1
 LEFT JOIN monthly AS later ON later.brand = earlier.brand AND later.month_no = months.month_no
 WHERE prev_amt > 0 AND 2 * abs(amt - prev_amt) > prev_amt

@@ -6,7 +6,8 @@ WITH cells AS (
     FROM product_sheet_rows
 ), texts AS (
     SELECT *, coalesce(cell.text_value, cell.int_value::VARCHAR,
-                       CASE WHEN NOT isnan(cell.float_value) THEN cell.float_value::VARCHAR END) AS text
+                       CASE WHEN NOT isnan(cell.float_value) THEN cell.float_value::VARCHAR END)
+               AS text
     FROM cells
 )
 SELECT sheet_id, row_no,

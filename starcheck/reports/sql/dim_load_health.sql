@@ -20,6 +20,7 @@ WITH dims AS (
 )
 SELECT * EXCLUDE (fct_amt, view_amt),
        coalesce(round_even(view_rows * 1000::HUGEINT / nullif(fct_rows, 0), 0) / 1000, 0) AS fanout,
-       coalesce(round_even(view_amt * 1000::HUGEINT / nullif(fct_amt, 0), 0) / 1000, 0) AS amt_ratio,
+       coalesce(round_even(view_amt * 1000::HUGEINT / nullif(fct_amt, 0), 0) / 1000, 0)
+           AS amt_ratio,
        dim_total = dim_distinct AS key_unique
 FROM measured

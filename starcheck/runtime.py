@@ -20,6 +20,7 @@ SESSION_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+HASH_TABLE_BYTES = 64 << 20
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="starcheck-")
     if context.getCheckpointDir() is None:
@@ -76,11 +77,16 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`.
+def join_hint_for(lookup: DataFrame) -> str:
+    """The cheapest way to join `lookup` that its checked size allows.
 
-    Estimates run far too high after a join or an aggregate. One pass that measures the rows costs
-    much less than shuffling a fact for nothing, so it has the last word.
+    'broadcast' needs it to be within `spark.sql.autoBroadcastJoinThreshold`. 'shuffle_hash' spares
+    sorting the other side, and needs each shuffle partition of it to fit in memory. 'merge' works
+    at any size. Estimates run far too high after a join or an aggregate, and one pass over a lookup
+    costs much less than shuffling a fact for nothing, so a measurement has the last word.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and (estimated_bytes(rows) <= limit or measured_bytes(rows) <= limit)
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    limit = settings.autoBroadcastJoinThreshold()
+    if estimated_bytes(lookup) <= limit or (size := measured_bytes(lookup)) <= limit:
+        return "broadcast"
+    return "shuffle_hash" if size <= HASH_TABLE_BYTES * settings.numShufflePartitions() else "merge"

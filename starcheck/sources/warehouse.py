@@ -79,6 +79,11 @@ class Warehouse:
         names = filter(TABLE_NAME.fullmatch, self.files.names(self.root, "*"))
         return [table for table in map(self.table, names) if table.exists()]
 
+    def create_views(self) -> None:
+        """Offer every table, as it is now, to SQL under its own name."""
+        for table in self.tables():
+            table.read().createOrReplaceTempView(f"`{table.name}`")
+
 
 class Table:
     def __init__(self, warehouse: Warehouse, name: str):
@@ -147,6 +152,7 @@ class Table:
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.parquet(f"{self.root}/{path}", partitionBy=PARTITION if partition_by else None)
+        written_rows = written.get["rows"]
 
         if partition_by:
             folders = tuple(
@@ -154,8 +160,8 @@ class Table:
                 for name in self._files.names(f"{self.root}/{path}", f"{PARTITION}=*")
             )
         else:
-            folders = (Folder(path, None, load_id),)
-        return replace(version, folders=folders, load_id=load_id, written_rows=written.get["rows"])
+            folders = (Folder(path, None, load_id),) if written_rows else ()
+        return replace(version, folders=folders, load_id=load_id, written_rows=written_rows)
 
     def publish(self, draft: Version, keep: Iterable[Folder] = ()) -> None:
         """Switch readers, in one step, to the draft together with the older folders in `keep`."""

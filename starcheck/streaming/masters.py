@@ -33,15 +33,16 @@ def apply_master_requests(warehouse: Warehouse, requests: DataFrame) -> DataStre
     """Merge arriving requests into the stored product master, noting each one's `patch_id`.
 
     The stream's state holds each product's winning request, so a late or redelivered one never
-    overwrites a newer one. On its first start the job lays the master out in buckets by product,
+    overwrites a newer one. A large master is laid out in buckets by product when the job starts,
     and from then on a batch rewrites only the buckets that it touches.
     """
     table = warehouse.table(PRODUCT_MASTER)
-    master = table.read()
+    master, layout = table.read(), table.live().partition_by
+    buckets = layout or by_key_hash("product", buckets_for(master))
     if "patch_id" not in master.columns:
-        master = master.withColumn("patch_id", F.lit(None).cast("bigint"))
-    if table.live().partition_by is None:
-        rebuild_table(master, table, by_key_hash("product", buckets_for(master)))
+        rebuild_table(master.withColumn("patch_id", F.lit(None).cast("bigint")), table, buckets)
+    elif buckets != layout:
+        rebuild_table(master, table, buckets)
 
     def merge(batch: DataFrame, load_id: str) -> None:
         upsert(checkpoint(batch), table, "product", load_id)

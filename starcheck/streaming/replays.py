@@ -1,4 +1,4 @@
-"""Replays: run a stream job over a stored table, to rehearse it or to see what it would have raised.
+"""Replays: run a stream job over a stored table, to see what it would have stored or raised.
 
 The table lands in a scratch folder in several parts. The job is started for each part and stopped
 after it, so every batch but the first resumes from the job's saved progress.

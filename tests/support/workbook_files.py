@@ -27,7 +27,7 @@ class RawCell(NamedTuple):
 
 
 def workbook(*rows, inline=False, sheet_xml=None):
-    """A workbook whose first tab, stored as sheet2.xml, holds `rows`. None skips a row or a cell."""
+    """A workbook whose first tab, stored as sheet2.xml, holds `rows`. None skips a row or cell."""
     strings = []
 
     def cell_xml(place, value):
@@ -101,7 +101,7 @@ def sheet_cells(content):
 
         first = elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
         links = elements("xl/_rels/workbook.xml.rels", "Relationship")
-        (target,) = [link.getAttribute("Target") for link in links if link.getAttribute("Id") == first]
+        target = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}[first]
         cells = elements(f"xl/{target.removeprefix('/xl/')}", "c")
         has_strings = "xl/sharedStrings.xml" in archive.namelist()
         strings = elements("xl/sharedStrings.xml", "si") if has_strings else []

@@ -46,13 +46,17 @@ def test_the_commands_work_on_one_warehouse(warehouse, awkward_dir, tmp_path, ca
         ["master", "product", "--uploads", awkward_dir, "--load-date", "260505"],
         ["master", "class-map", "--uploads", awkward_dir],
         ["monthly", "--uploads", awkward_dir],
+        ["screen", "--input", awkward_dir],
         ["patch", "--input", awkward_dir],
         ["merge", "--input", awkward_dir],
         ["watch", "master-requests", "--landing", str(tmp_path / "landing")],
+        ["compact", "raw_market_sales"],
+        ["sql", "SELECT concat(count(*), ' sales') FROM raw_market_sales"],
         ["log"],
     ]:
         assert main([*command, "--warehouse", warehouse.root]) == 0
-    assert "monthly_market" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "monthly_market" in shown and f"{len(awkward.SALES) + 7} sales" in shown
     patched = warehouse.table("fct_market_sales").read().where("product = 'Quorvexil tablet 40mg'")
     assert bag(patched.select("item_class_group")) == {("Heart",): 1}
 
@@ -63,5 +67,6 @@ def test_the_commands_work_on_one_warehouse(warehouse, awkward_dir, tmp_path, ca
 def test_reports_are_listed_and_take_options(spark, awkward_dir, tmp_path, capsys):
     assert main(["list"]) == 0 and "orphan_impact" in capsys.readouterr().out
     output = str(tmp_path / "top")
-    main(["report", "fanout_top_keys", "--input", awkward_dir, "--set", "count=1", "--output", output])
+    report = ["report", "fanout_top_keys", "--input", awkward_dir]
+    assert main([*report, "--set", "count=1", "--output", output]) == 0
     assert [row.cust_code for row in spark.read.parquet(output).collect()] == ["001"]

@@ -31,10 +31,11 @@ def test_floats_are_written_as_their_shortest_decimal(spark):
 
 
 def test_columns_are_found_by_name(spark):
-    rows = small_frame(spark, [(2, "ignored", "X", 1)], "atc int, note string, brand string, id int")
+    rows = small_frame(spark, [(2, "other", "X", 1)], "atc int, note string, brand string, id int")
     conformed = conform.conform_schema(rows, ["brand", "atc"], extra=["remark"], keep=["id"])
     stamped = conform.stamp_load_date(conformed, "260505")
-    assert stamped.first().asDict() == dict(id=1, brand="X", atc="2", remark=None, create_date=260505)
+    assert stamped.columns == ["id", "brand", "atc", "remark", "create_date"]
+    assert stamped.collect() == [(1, "X", "2", None, 260505)]
     assert [data_type for _, data_type in stamped.dtypes] == ["int", *["string"] * 3, "int"]
     with pytest.raises(ValueError, match="product"):
         conform.conform_schema(rows, ["product", "brand"])

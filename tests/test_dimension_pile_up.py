@@ -1,7 +1,6 @@
 """A dimension that is appended to without being emptied, from the first symptom to the repair."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from starcheck.errors import GateFailed
 from starcheck.model import order_view
@@ -15,8 +14,9 @@ from tests.support.tables import bag
 
 @pytest.fixture
 def staging(spark):
-    code = F.col("id").cast("string")
-    return spark.range(1000).select(code, code, F.lit("North")).toDF("cust_code", "cust_name", "region")
+    return spark.range(1000).selectExpr(
+        "string(id) AS cust_code", "string(id) AS cust_name", "'North' AS region"
+    )
 
 
 @pytest.fixture
@@ -33,8 +33,7 @@ def dim(warehouse, staging):
 
 
 def health(staging, dim, lines):
-    states = load_health(staging, dim.read(), lines, "cust_code", "amt")
-    return states.where("state = 'current'").drop("state").first()
+    return load_health(staging, {"now": dim.read()}, lines, "cust_code", "amt").first()[1:]
 
 
 @pytest.mark.parametrize("extra_loads, view_rows", [(1, 40_000), (5, 120_000), (12, 260_000)])
@@ -65,4 +64,4 @@ def test_one_refresh_repairs_it_and_another_changes_nothing(warehouse, staging,
     append_load(staging, dim)
     for _ in range(2):
         refresh_customer_dim(warehouse, staging)
-        assert health(staging, dim, lines) == (1000, 1000, 1000, 1000, 1, 20_000, 20_000, 1, 1, True)
+        assert health(staging, dim, lines) == (*[1000] * 4, 1, 20_000, 20_000, 1, 1, True)

@@ -13,12 +13,14 @@ from tests.support.tables import bag, sql_rows, write_tables
 
 @pytest.fixture(scope="module")
 def many_keys_dir(tmp_path_factory):
-    """Far more products than any sketch has room for, under a few that are hot to varying degrees."""
+    """Far more products than any sketch has room for, and a few that are more or less hot."""
     hot = {"third": 30_000, "just in": 910, "just out": 440}
     products = [f"p{no}" for no in range(58_650)] + [p for p, n in hot.items() for _ in range(n)]
     return write_tables(
         tmp_path_factory.mktemp("many_keys"),
-        raw_market_sales=[(f"202{n % 2}0{n % 3}01", p, "M", 1, 1, JAN) for n, p in enumerate(products)],
+        raw_market_sales=[
+            (f"202{no % 2}0{no % 3}01", name, "M", 1, 1, JAN) for no, name in enumerate(products)
+        ],
         stg_product_master=[(p, None, None, None, None) for p in products[::2][:29_330]],
     )
 
@@ -33,7 +35,8 @@ def test_key_screen(spark, data_dir):
     assert len(screened) == 5
     for table, keyed_rows, approx_keys, approx_copies in screened:
         key = JOIN_KEYS[table]
-        ((rows, keys),) = sql_rows(data_dir, f"SELECT count({key}), count(DISTINCT {key}) FROM {table}")
+        exact = f"SELECT count({key}), count(DISTINCT {key}) FROM {table}"
+        ((rows, keys),) = sql_rows(data_dir, exact)
         assert (keyed_rows, approx_keys) == (rows, pytest.approx(keys, rel=0.05))
         assert approx_copies == (rows and rows / approx_keys)
 
@@ -52,16 +55,20 @@ def test_hot_keys(spark, data_dir):
 
 
 def test_join_sizes(spark, data_dir):
-    for link, fact_rows, joined_rows, fanout in estimates.approx_join_size(spark, data_dir).collect():
+    sizes = estimates.approx_join_size(spark, data_dir).collect()
+    assert len(sizes) == 2
+    for link, fact_rows, joined_rows, fanout in sizes:
         table, lookup, key = LINKS[link]
-        ((exact,),) = sql_rows(data_dir, f"SELECT count(*) FROM {table} JOIN {lookup} USING ({key})")
+        real_join = f"SELECT count(*) FROM {table} JOIN {lookup} USING ({key})"
+        ((exact,),) = sql_rows(data_dir, real_join)
         assert [(fact_rows,)] == sql_rows(data_dir, f"SELECT count(*) FROM {table}")
         assert abs(joined_rows - exact) <= 0.05 * max(exact, fact_rows)
         assert fanout == (fact_rows and joined_rows / fact_rows)
 
 
 def test_a_sketch_that_is_too_narrow_is_widened(spark):
-    fact = spark.range(1, 300_000).selectExpr("bigint(1e8 / (id * id)) + id % 5000 * (id % 2) AS key")
+    long_tailed = "bigint(1e8 / (id * id)) + id % 5000 * (id % 2) AS key"
+    fact = spark.range(1, 300_000).selectExpr(long_tailed)
     lookup = spark.range(200_000).selectExpr("if(id % 4 = 0, id % 1000, id) AS key")
     estimate = approx_join_size(fact, lookup, "key", width=4).first().approx_joined_rows
     assert estimate == pytest.approx(fact.join(lookup, "key").count(), rel=0.05)

@@ -27,7 +27,9 @@ def test_scans_read_only_the_columns_they_need(spark, small_dir):
     assert read == ["product:string,manufacturer:string,filled_amt:bigint", "product:string"]
 
 
-@pytest.mark.parametrize("report", [orders.join_fanout, orders.dim_load_health, orders.trace_stages])
+@pytest.mark.parametrize(
+    "report", [orders.join_fanout, orders.dim_load_health, orders.trace_stages]
+)
 def test_fanout_is_measured_with_one_shuffle_and_no_join(spark, small_dir, report):
     plan = plan_of(report(spark, small_dir))
     assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
@@ -35,7 +37,7 @@ def test_fanout_is_measured_with_one_shuffle_and_no_join(spark, small_dir, repor
 
 @pytest.mark.parametrize(
     "report",
-    [keys.fanout_gate, market.class_movement, masters.conform_sheet_rows, masters.checked_cast],
+    [keys.fanout_gate, market.class_movement, masters.conform_sheet_rows, masters.search_master],
 )
 def test_reports_stay_in_the_jvm(spark, small_dir, report):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(report(spark, small_dir)))

@@ -35,7 +35,8 @@ def test_the_effects_of_the_faults_add_up_to_each_symptom(spark, awkward_dir):
     multiplied = market.lookup_fanout_by_product(spark, awkward_dir).collect()
     assert effects["order_total"] == join.joined_amt - join.fact_amt
     assert effects["market_total"] == sum(row.extra_amt for row in multiplied)
-    assert effects["unclassified_amount"] == market.unclassified_share(spark, awkward_dir).first()[0]
+    share = market.unclassified_share(spark, awkward_dir).first()
+    assert effects["unclassified_amount"] == share.unclassified_amt
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from starcheck.operators.fanout import join_fanout
 from starcheck.operators.gates import assert_no_fanout, assert_no_orphans, assert_unique_key
 from starcheck.operators.joins import Lookup, classify
 from starcheck.operators.skew import JOIN_TYPES, lookup_join
-from starcheck.runtime import fits_broadcast
+from starcheck.runtime import join_hint_for
 from tests.support.tables import bag, plan_of, settings
 
 PARTS = st.sampled_from([None, "", "a"])
@@ -53,10 +53,12 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark):
     fact = skewed(spark, 3000, "amt")
     many = spark.range(100_000).selectExpr("id AS key", "repeat('x', 50) AS name")
     few = many.groupBy((F.col("key") % 5).alias("key")).agg(F.min("name").alias("name"))
+    huge = many.withColumn("name", F.repeat("name", 200))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
-        assert fits_broadcast(few) and not fits_broadcast(many)
-        assert "SortMergeJoin" not in plan_of(lookup_join(fact, few, "key"))
-        assert "SortMergeJoin" in plan_of(lookup_join(fact, many, "key"))
+        assert [*map(join_hint_for, [few, many, huge])] == ["broadcast", "shuffle_hash", "merge"]
+        assert "ShuffledHashJoin" not in plan_of(lookup_join(fact, few, "key"))
+        assert "ShuffledHashJoin" in plan_of(lookup_join(fact, many, "key"))
+        assert "SortMergeJoin" in plan_of(lookup_join(fact, huge, "key"))
 
 
 @given(

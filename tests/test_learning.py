@@ -17,7 +17,8 @@ from starcheck.learning.product_classes import (
     learned_master_class_audit,
     learned_orphan_class,
 )
-from starcheck.model import Masters
+from starcheck.model import Masters, market_fact
+from starcheck.plans import market
 from starcheck.sources.tables import scan_table
 from tests.support.awkward import JAN
 from tests.support.tables import bag, sql_rows, write_tables
@@ -52,7 +53,8 @@ def test_a_products_own_label_never_informs_its_prediction(spark, tmp_path):
 
     product, brand, *_ = NAMED_BY_CLASS[0]
     right = audit(tmp_path / "right", NAMED_BY_CLASS)
-    mistyped = audit(tmp_path / "wrong", [(product, brand, "Maker", "S", None), *NAMED_BY_CLASS[1:]])
+    wrong_code = (product, brand, "Maker", "S", None)
+    mistyped = audit(tmp_path / "wrong", [wrong_code, *NAMED_BY_CLASS[1:]])
     assert [name for name, row in mistyped.items() if row.suspect] == [product]
     assert mistyped[product].suspicion == pytest.approx(1 - right[product].suspicion)
 
@@ -64,7 +66,8 @@ def test_a_saved_model_serves_a_later_month(spark, warehouse):
     )
     ClassModel.train(warehouse, labelled_products(masters))
     new = [(name, None, None, None) for name in [" ZOPRIL 5mg", "Ｚｏｄｅｒｍ", ""]]
-    products = small_frame(spark, new, "product string, brand string, manufacturer string, label string")
+    schema = "product string, brand string, manufacturer string, label string"
+    products = small_frame(spark, new, schema)
     proposals = sorted(ClassModel.load(warehouse).predict(products).collect())
     assert [row.predicted_class for row in proposals] == ["Heart", "Heart", "Skin"]
     assert [row.confidence > 0.8 for row in proposals] == [False, True, True]
@@ -117,12 +120,12 @@ def test_expected_amounts_on_awkward_rows(spark, awkward_dir):
     assert bag(rows.select(F.col("expected_amt") == F.col("prev_amt"))) == {(True,): 4}
 
 
-def test_spoiled_deliveries_are_held_for_the_right_reason(spark, tmp_path):
+def test_spoiled_deliveries_are_held_for_the_right_reason(spark, warehouse, tmp_path):
     draw = random.Random(3)
 
     def delivery():
         return [
-            ("20260101", "Listed" if draw.random() < 0.93 else "New", "Maker", draw.randint(50, 950))
+            ("20260101", "Listed" if draw.random() < 0.93 else "New", "M", draw.randint(50, 950))
             for _ in range(draw.randint(270, 330))
         ]
 
@@ -144,11 +147,12 @@ def test_spoiled_deliveries_are_held_for_the_right_reason(spark, tmp_path):
         stg_product_master=[("Listed", None, None, None, None)] * 2,
     )
 
-    verdicts = delivery_anomalies.learned_delivery_anomalies(spark, data_dir)
-    assert bag(verdicts.where("held").select("delivery_id", "trait")) == bag(enumerate(spoiled))
-    sales = scan_table(spark, data_dir, "raw_market_sales")
-    released = delivery_anomalies.released_sales(sales, verdicts)
-    assert released.count() == sales.count() - sum(map(len, spoiled.values()))
+    sales, masters = scan_table(spark, data_dir, "raw_market_sales"), Masters.scan(spark, data_dir)
+    market.screen_and_rebuild(warehouse, sales, masters)
+    held = warehouse.table(market.HELD_DELIVERIES).read()
+    assert bag(held.select("delivery_id", "trait")) == bag(enumerate(spoiled))
+    released = sales.where(f"delivery_id IS NULL OR delivery_id >= {len(spoiled)}")
+    assert bag(warehouse.table(market.MARKET_FACT).read()) == bag(market_fact(released, masters))
 
 
 def test_ordinary_deliveries_are_rarely_held(spark, medium_dir):

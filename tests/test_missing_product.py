@@ -36,7 +36,8 @@ def sales(spark):
 
 @pytest.fixture
 def masters(spark, warehouse, sales):
-    rows = [(name, name[0], maker, atc, None) for name, maker, atc, _ in PRODUCTS if name != MISSING]
+    listed = [product for product in PRODUCTS if product[0] != MISSING]
+    rows = [(name, name[0], maker, atc, None) for name, maker, atc, _ in listed]
     rebuild_table(small_frame(spark, rows, schemas.PRODUCT), warehouse.table(PRODUCT_MASTER))
     rebuild_table(small_frame(spark, CLASSES, schemas.CLASS_MAP), warehouse.table("map_atc_group"))
     market.rebuild_market_fact(warehouse, sales, Masters.stored(warehouse))

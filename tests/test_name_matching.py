@@ -25,7 +25,8 @@ def edit_distance(first, second):
 def nearest_by_brute_force(names, known):
     for name, maker in {pair for pair in names if None not in pair}:
         rivals = {other for other, its_maker in known if its_maker == maker and other is not None}
-        distance, nearest = min([(edit_distance(name, other), other) for other in rivals] + [(3, "")])
+        distances = [(edit_distance(name, other), other) for other in rivals]
+        distance, nearest = min(distances, default=(3, None))
         yield (name, maker, nearest, distance) if distance <= 2 else (name, maker, None, None)
 
 
@@ -44,7 +45,8 @@ def test_nearest_names_are_exact_however_often_blocks_are_split(spark, block_siz
     names = [(mistyped(draw, name, alphabet), maker) for name, maker in known * 2]
     odd = [(None, "M"), ("ab", None), ("", "M")]
 
-    frames = [small_frame(spark, rows + odd, "name string, maker string") for rows in (names, known)]
+    schema = "name string, maker string"
+    frames = [small_frame(spark, rows + odd, schema) for rows in (names, known)]
     found = nearest_names(*frames, "name", ["maker"], block_size)
     expected = bag(nearest_by_brute_force(names + odd, known + odd))
     assert {row[-1] for row in expected} == {0, 1, 2, None}
@@ -58,7 +60,8 @@ def data_dir(request):
 
 def orphaned_sales(data_dir):
     listed = {row["product"] for row in read_rows(data_dir, "stg_product_master")} | {None}
-    return [sale for sale in read_rows(data_dir, "raw_market_sales") if sale["product"] not in listed]
+    sales = read_rows(data_dir, "raw_market_sales")
+    return [sale for sale in sales if sale["product"] not in listed]
 
 
 def test_nearest_master_products(spark, data_dir):

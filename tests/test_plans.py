@@ -54,7 +54,7 @@ def test_a_repair_accounts_for_every_row_across_a_stop_and_a_rerun(warehouse, aw
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_catching_up_after_a_stop_neither_loses_nor_repeats(spark, warehouse, awkward_dir, published):
+def test_catching_up_after_a_stop_stores_each_line_once(spark, warehouse, awkward_dir, published):
     lines = scan_table(spark, awkward_dir, "fct_order_line")
     assert orders.catch_up_order_lines(warehouse, lines.where("year(loaded_at) = 2025")) == 3
     with stop_at_publish(orders.ORDER_LINES, published), pytest.raises(Stopped):
@@ -66,7 +66,8 @@ def test_catching_up_after_a_stop_neither_loses_nor_repeats(spark, warehouse, aw
 
 
 def test_replacing_periods_equals_a_rebuild_and_writes_only_those(spark, warehouse, awkward_dir):
-    sales, lookups = scan_table(spark, awkward_dir, "raw_market_sales"), Masters.scan(spark, awkward_dir)
+    sales = scan_table(spark, awkward_dir, "raw_market_sales")
+    lookups = Masters.scan(spark, awkward_dir)
     arrived = sales.where("filled_amt IN (20, 40, 5)")
     market.rebuild_market_fact(warehouse, sales.exceptAll(arrived), lookups)
     fact = warehouse.table(market.MARKET_FACT)
@@ -80,7 +81,8 @@ def test_replacing_periods_equals_a_rebuild_and_writes_only_those(spark, warehou
 
 
 def test_a_period_is_read_from_its_own_files(spark, warehouse, awkward_dir):
-    sales, lookups = scan_table(spark, awkward_dir, "raw_market_sales"), Masters.scan(spark, awkward_dir)
+    sales = scan_table(spark, awkward_dir, "raw_market_sales")
+    lookups = Masters.scan(spark, awkward_dir)
     market.rebuild_market_fact(warehouse, sales, lookups)
     whole = market_fact(sales, lookups).collect()
     for datekey in ["20260101", "2026-03-01", "", None]:

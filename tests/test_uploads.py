@@ -66,7 +66,7 @@ def test_known_cells_come_back_under_their_headers(spark, tmp_path):
         ("masters/product/a/messy.xlsx", awkward.JAN, awkward.MESSY),
         ("masters/product/a/long.xlsx", awkward.JAN, long_sheet),
     ]
-    rows = masters.read_workbooks(spark, write_tables(tmp_path, upload_files=uploads))
+    rows = dry_runs.read_workbooks(spark, write_tables(tmp_path, upload_files=uploads))
     assert bag(rows.drop("source_file")) == bag(
         [
             (2, "nan", " padded ", "", "True", "58", "12.5"),
@@ -82,8 +82,8 @@ def test_reading_all_workbooks(spark, data_dir, files):
         for file in workbooks_below(files, "masters/product")
     }
     expected = [(path, *row) for path, rows in sheets.items() for row in rows or []]
-    assert bag(masters.read_workbooks(spark, data_dir)) == bag(expected)
-    rejected = masters.rejected_workbooks(spark, data_dir).select("source_file")
+    assert bag(dry_runs.read_workbooks(spark, data_dir)) == bag(expected)
+    rejected = dry_runs.rejected_workbooks(spark, data_dir).select("source_file")
     assert bag(rejected) == bag([(path,) for path, rows in sheets.items() if rows is None])
 
 
@@ -169,7 +169,7 @@ def real_folder(awkward_dir, tmp_path_factory):
     [
         masters.list_workbooks,
         masters.workbook_pick_audit,
-        masters.read_workbooks,
+        dry_runs.read_workbooks,
         dry_runs.product_master_load,
         dry_runs.manufacturer_master_load,
         dry_runs.atc_master_load,
