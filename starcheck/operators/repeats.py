@@ -1,4 +1,4 @@
-"""Finding batches that brought rows a second time."""
+"""Batches that bring rows a second time: keeping them out, and finding those that got in."""
 
 from __future__ import annotations
 
@@ -15,6 +15,23 @@ from starcheck.operators.skew import lookup_join
 from starcheck.runtime import checkpoint
 
 
+def unloaded_batches(offered: DataFrame, stored: DataFrame, batch: str) -> DataFrame:
+    """The `offered` rows of the batches that `stored` has no row of. Null is a batch too.
+
+    The batches are compared first, on that one column. Whole rows are then read only from the
+    earliest missing batch onward, which in a table kept in load order is just its tail.
+    """
+    missing = checkpoint(offered.select(batch).distinct().subtract(stored.select(batch).distinct()))
+    bounds = F.min(batch).cast("string"), F.count("*") > F.count(batch)
+    earliest, null_is_missing = missing.agg(*bounds).first()
+    start = F.lit(earliest).cast(offered.schema[batch].dataType)
+    tail = offered.where((F.col(batch) >= start) | (F.col(batch).isNull() & F.lit(null_is_missing)))
+    # Unlike bare values, structs that hold null are equal.
+    wrapped = F.struct(batch).alias("_batch")
+    rows = lookup_join(tail.select("*", wrapped), missing.select(wrapped), "_batch", "left_semi")
+    return rows.drop("_batch")
+
+
 def reloaded_rows(rows: DataFrame, batch: str, content: Sequence[str], amount: str) -> DataFrame:
     """The batches that hold rows whose `content`, `amount` among it, came in an earlier batch.
 

@@ -16,7 +16,7 @@ from starcheck.operators.loads import rebuild_table, replace_partitions
 from starcheck.plans.feeds import RAW_SALES, load_market_feed
 from starcheck.plans.masters import PRODUCT_MASTER, add_missing_products, load_master_or_keep
 from starcheck.sources.step_log import SKIPPED, Step, StepLog
-from starcheck.sources.warehouse import Warehouse, partition_name
+from starcheck.sources.warehouse import NULL_PARTITION, Warehouse, partition_name
 
 MARKET_FACT = "fct_market_sales"
 ORPHAN_PRODUCTS = "orphan_products"
@@ -59,6 +59,10 @@ def replace_market_periods(
     table = warehouse.table(MARKET_FACT)
     touched = table.partitions_of(arrived)
     in_touched = sales.where(partition_name(BY_PERIOD).isin(touched))
+    if "other" not in touched:
+        # Says the same in a form that lets the scan skip the other periods' files and row groups.
+        null_touched = F.col("datekey").isNull() & F.lit(NULL_PARTITION in touched)
+        in_touched = in_touched.where(F.col("datekey").isin(touched) | null_touched)
     return replace_partitions(market_fact(in_touched, masters), table, touched)
 
 

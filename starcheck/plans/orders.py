@@ -9,10 +9,9 @@ from starcheck import schemas
 from starcheck.errors import format_counts
 from starcheck.model import order_view
 from starcheck.operators.gates import assert_unique_key
-from starcheck.operators.joins import find_orphans
 from starcheck.operators.keys import collapse_copies
 from starcheck.operators.loads import append_load, ensure_table, full_refresh
-from starcheck.runtime import checkpoint
+from starcheck.operators.repeats import unloaded_batches
 from starcheck.sources.step_log import Step, StepLog
 from starcheck.sources.warehouse import Warehouse
 
@@ -97,8 +96,5 @@ def catch_up_order_lines(warehouse: Warehouse, offered: DataFrame) -> int:
     counted from 0. The table is its own ledger, so no stop can leave the two out of step.
     """
     table = ensure_table(warehouse.table(ORDER_LINES), f"{schemas.ORDER_LINE}, load_no int")
-    # Unlike bare values, structs that hold null are equal.
-    batch = F.struct("loaded_at").alias("batch")
-    stored = checkpoint(table.read().select("loaded_at").distinct().select(batch))
-    new_lines = find_orphans(offered.select("*", batch), stored, "batch")
+    new_lines = unloaded_batches(offered, table.read(), "loaded_at")
     return append_load(new_lines.withColumn("load_no", F.lit(table.version_number() - 1)), table)

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 HASH_TABLE_BYTES = 64 << 20
+# Spark's broadcast threshold is in file bytes, and ordinary rows take this much more in memory.
+PARQUET_EXPANSION = 8
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -80,13 +82,17 @@ def measured_bytes(rows: DataFrame) -> int:
 def join_hint_for(lookup: DataFrame) -> str:
     """The cheapest way to join `lookup` that its checked size allows.
 
-    'broadcast' needs it to be within `spark.sql.autoBroadcastJoinThreshold`. 'shuffle_hash' spares
-    sorting the other side, and needs each shuffle partition of it to fit in memory. 'merge' works
-    at any size. Estimates run far too high after a join or an aggregate, and one pass over a lookup
-    costs much less than shuffling a fact for nothing, so a measurement has the last word.
+    'broadcast' is bound by `spark.sql.autoBroadcastJoinThreshold`. 'shuffle_hash' spares sorting
+    the other side, and needs each shuffle partition to fit in memory. 'merge' works at any size.
+
+    Estimates run far too high after a join, and far too low for a file of repeated rows. A pass
+    over the lookup costs much less than a wrong choice, so all but the smallest are measured.
     """
     settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    limit = settings.autoBroadcastJoinThreshold()
-    if estimated_bytes(lookup) <= limit or (size := measured_bytes(lookup)) <= limit:
+    threshold = settings.autoBroadcastJoinThreshold()
+    if estimated_bytes(lookup) * PARQUET_EXPANSION <= threshold:
+        return "broadcast"
+    size = measured_bytes(lookup)
+    if size <= threshold * PARQUET_EXPANSION:
         return "broadcast"
     return "shuffle_hash" if size <= HASH_TABLE_BYTES * settings.numShufflePartitions() else "merge"

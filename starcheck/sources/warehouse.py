@@ -30,6 +30,7 @@ from starcheck.sources.filesystem import FileSystem
 
 TABLE_NAME = re.compile(r"[^\W_][\w.-]*")
 PARTITION = "_part"
+NULL_PARTITION = "none"
 
 
 @dataclass(frozen=True)
@@ -157,7 +158,7 @@ class Table:
         if partition_by:
             folders = tuple(
                 Folder(f"{path}/{name}", unquote(name.partition("=")[2]), load_id)
-                for name in self._files.names(f"{self.root}/{path}", f"{PARTITION}=*")
+                for name in self._partition_folders(path)
             )
         else:
             folders = (Folder(path, None, load_id),) if written_rows else ()
@@ -169,10 +170,17 @@ class Table:
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
 
     def retired_folders(self) -> list[str]:
-        """Folders that only older versions use, for the storage's retention policy to expire."""
-        once_used = {folder.path for version in self.history() for folder in version.folders}
+        """The folders of older versions and abandoned drafts. Ask while no load is running."""
         in_use = {folder.path for folder in self.live().folders}
-        return [f"{self.root}/{path}" for path in sorted(once_used - in_use)]
+        retired = []
+        for write_id in self._files.names(f"{self.root}/data", "*"):
+            path = f"data/{write_id}"
+            parts = [f"{path}/{name}" for name in self._partition_folders(path)] or [path]
+            retired += [f"{self.root}/{part}" for part in parts if part not in in_use]
+        return retired
+
+    def _partition_folders(self, path: str) -> list[str]:
+        return self._files.names(f"{self.root}/{path}", f"{PARTITION}=*")
 
     def _version_file(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"
@@ -180,4 +188,5 @@ class Table:
 
 def partition_name(partition_by: str) -> Column:
     """The partition of each row as text. Null and the empty text cannot name a folder."""
-    return F.coalesce(F.nullif(F.expr(partition_by).cast("string"), F.lit("")), F.lit("none"))
+    value = F.expr(partition_by).cast("string")
+    return F.coalesce(F.nullif(value, F.lit("")), F.lit(NULL_PARTITION))

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from starcheck.operators.repeats import unloaded_batches
 from starcheck.reports import keys, market, masters, orders, orphans
 from starcheck.runtime import shared_folder
+from starcheck.sources.tables import scan_table
 from starcheck.sources.warehouse import Warehouse
 from tests.support.tables import plan_of, settings
 
@@ -22,6 +24,14 @@ def test_the_monthly_check_filters_in_the_scan(spark, small_dir):
     assert "EqualTo(datekey,20260101)" in plan and "StringContains(product,Quorvexil)" in plan
 
 
+def test_catching_up_reads_only_from_the_first_missing_night(spark, awkward_dir):
+    lines = scan_table(spark, awkward_dir, "fct_order_line")
+    stored = lines.where("loaded_at IS NULL OR month(loaded_at) <> 3")
+    march = unloaded_batches(lines, stored, "loaded_at")
+    assert "GreaterThanOrEqual(loaded_at,2026-03-01T00:00)" in plan_of(march)
+    assert march.count() == 2
+
+
 def test_scans_read_only_the_columns_they_need(spark, small_dir):
     read = re.findall(r"ReadSchema: struct<(.*)>", plan_of(orphans.orphan_impact(spark, small_dir)))
     assert read == ["product:string,manufacturer:string,filled_amt:bigint", "product:string"]
