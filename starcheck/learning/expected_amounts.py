@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,8 +81,6 @@ def _forecasts(sales: DataFrame, datekey: str) -> DataFrame:
     months_ago, age = F.col("months_ago"), F.col("age")
     months = range(BACKTEST_MONTHS + MEMORY_MONTHS + 1)
     monthly = [total_if(months_ago == ago, "amt") for ago in months]
-    past = F.slice("amounts", 2, MEMORY_MONTHS)
-    second_best = F.sort_array(past, asc=False)[1]
     cases = (
         sales.where(F.col("product").isNotNull() & (F.col("datekey") <= datekey))
         .groupBy("product", "datekey")
@@ -93,28 +92,40 @@ def _forecasts(sales: DataFrame, datekey: str) -> DataFrame:
         .withColumn("age", age - F.col("months_back"))
         .where(age > 0)
         .withColumn("amounts", F.slice("amounts", F.col("months_back") + 1, MEMORY_MONTHS + 1))
-        .withColumn("limit", F.when(second_best > 0, second_best * float(SPIKE_LIMIT)))
     )
-    limited = [F.least(F.col("amounts")[ago + 1], "limit") for ago in range(MEMORY_MONTHS)]
-
-    def average(smoothing: float) -> Column:
-        """Months before a product's first sale hold 0 and carry no weight."""
-        decay = 1 - smoothing
-        weighted = sum(amount * decay**ago for ago, amount in enumerate(limited) if decay**ago)
-        return F.rint(weighted * smoothing / (1 - F.pow(decay, F.least(age, F.lit(MEMORY_MONTHS)))))
-
-    span = F.least(age, F.lit(MEDIAN_MONTHS))
-    median = F.get(F.sort_array(F.slice("amounts", 2, span)), F.shiftright(span - 1, 1))
     size = F.abs(F.col("forecasts")[0]) + 1
     return cases.select(
         "product",
         "months_back",
         F.col("amounts")[1].alias("prev_amt"),
         F.col("amounts")[0].alias("actual_amt"),
-        F.array(*map(average, SMOOTHINGS), median.cast("double")).alias("forecasts"),
+        _all_forecasters(F.slice("amounts", 2, MEMORY_MONTHS), age).alias("forecasts"),
     ).withColumns({"band": F.floor(F.log(BAND_RATIO, size)).cast("int"), "spread": F.sqrt(size)})
 
 
+def _all_forecasters(past: Column, age: Column) -> Column:
+    """One whole amount per smoothing, then the median, from the `past` amounts, latest first.
+
+    `age` counts the months since the product's first sale. Earlier months carry no weight.
+    """
+
+    @F.pandas_udf("array<double>")
+    def forecast(pasts: pd.Series, ages: pd.Series) -> pd.Series:
+        amounts, months_ago = np.stack(pasts).astype(float), np.arange(MEMORY_MONTHS)
+        on_sale = months_ago < ages.to_numpy()[:, None]
+
+        second_best = np.sort(amounts)[:, -2:-1]
+        limited = np.minimum(amounts, np.where(second_best > 0, second_best * SPIKE_LIMIT, np.inf))
+        averages = [
+            np.average(limited, axis=1, weights=on_sale * (1 - smoothing) ** months_ago)
+            for smoothing in SMOOTHINGS
+        ]
+        median = np.nanmedian(np.where(on_sale, amounts, np.nan)[:, :MEDIAN_MONTHS], axis=1)
+        return pd.Series(list(np.column_stack([*averages, median]).round()))
+
+    return forecast(past, age)
+
+
 def _learn_bands(backtest: DataFrame, coverage: float) -> list[Band]:
     bands = _pick_forecasters(backtest)
     steps = (F.col("actual_amt") - F.col("expected")) / F.col("error_unit") / ERROR_STEP
@@ -154,6 +165,7 @@ def _pick_forecasters(backtest: DataFrame) -> list[Band]:
 
 def _apply(forecasts: DataFrame, bands: list[Band]) -> DataFrame:
     """Add `expected` and `error_unit`. Within a band, errors grow with the root of the size."""
+    # There are always exactly BANDS rows.
     learned = small_frame(forecasts.sparkSession, bands, BAND_SCHEMA)
     return forecasts.join(F.broadcast(learned), "band").withColumns(
         {

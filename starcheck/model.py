@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from starcheck.operators.joins import Lookup, classified_totals, classify, join_dimension
 from starcheck.operators.ranking import greatest_per_key
 from starcheck.sources.tables import scan_tables
+from starcheck.sources.uploads import open_uploads
 from starcheck.sources.warehouse import Warehouse
-from starcheck.sources.workbooks import Layout
+from starcheck.sources.workbooks import Layout, Sheets, pick_workbook, read_workbooks
 
 ORDER_LINE_CONTENT = ("order_no", "cust_code", "qty", "amt", "ordered_at")
 SALE_CONTENT = ("datekey", "product", "manufacturer", "filled_amt")
@@ -44,6 +45,10 @@ class MasterUpload(NamedTuple):
     def columns(self) -> list[str]:
         return [*self.layout.required.values(), "source_file"]
 
+    def read_picks(self, spark: SparkSession, uploads: str) -> Sheets:
+        """Read the one workbook that counts in each of this master's folders."""
+        return read_workbooks(pick_workbook(open_uploads(spark, uploads, self.folder)), self.layout)
+
 
 # The headers of the three kinds of master workbook.
 PRODUCT_UPLOAD = MasterUpload(
@@ -104,7 +109,7 @@ def market_fact(sales: DataFrame, masters: Masters, unmatched: str = "keep") ->
 
 
 def market_totals(sales: DataFrame, masters: Masters, by: Sequence[str] = ()) -> DataFrame:
-    """The market fact summed per product, class and `by` columns, without building it.
+    """Rows that add up like the market fact by product, class and `by`, without building it.
 
     Has `fact_rows`, `filled_amt`, `brand`, `atc`, `item_class_group` and `gap`, which says why a
     class is null: 'no_master', 'no_atc', 'no_map' or 'blank_class'.

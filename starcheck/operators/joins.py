@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starcheck.functions.keys import Key, key_columns
 from starcheck.operators.skew import lookup_join
+from starcheck.runtime import checkpoint, join_hint_for
 
 UNMATCHED_JOINS = {"keep": "left", "drop": "inner"}
 
@@ -46,24 +47,26 @@ def classify(fact: DataFrame, lookups: Sequence[Lookup], unmatched: str = "keep"
 def classified_totals(
     fact: DataFrame, lookups: Sequence[Lookup], by: Sequence[str], amount: str
 ) -> DataFrame:
-    """What `classify` would give, summed per key, `by` columns and looked-up values.
+    """Rows that add up to what `classify` would give, for any grouping by key, `by` and lookups.
 
-    `fact_rows` is the number of classified rows that each result row stands for. Both sides are
-    summed before they meet, so a hot key is one row and a multiplied join is never produced.
+    `fact_rows` is the number of classified rows that a row stands for. Repeated lookup rows become
+    a factor, so a multiplied join is never produced. Unless the lookup can be broadcast, the fact
+    is summed before it is shuffled, which leaves a hot key with few rows.
     """
     first, *later = lookups
     keys = key_columns(first.key)
+    groups = list(dict.fromkeys([*keys, *by]))
     routes = classify(first.selected(), later)
     routes = routes.groupBy(*routes.columns).agg(F.count("*").alias("_routes"))
-    sums = fact.groupBy(*dict.fromkeys([*keys, *by])).agg(
-        F.count("*").alias("fact_rows"), F.sum(amount).alias(amount)
-    )
+
+    if by and join_hint_for(first.selected()) == "broadcast":
+        rows = fact.select(*groups, F.lit(1).alias("fact_rows"), amount)
+        joined = lookup_join(rows, checkpoint(routes), keys, "left")
+    else:
+        sums = F.count("*").alias("fact_rows"), F.sum(amount).alias(amount)
+        joined = fact.groupBy(*groups).agg(*sums).join(routes, keys, "left")
     times = F.coalesce("_routes", F.lit(1))
-    return (
-        sums.join(routes, keys, "left")
-        .withColumns({name: F.col(name) * times for name in ("fact_rows", amount)})
-        .drop("_routes")
-    )
+    return joined.withColumns({n: F.col(n) * times for n in ("fact_rows", amount)}).drop("_routes")
 
 
 def find_orphans(fact: DataFrame, master: DataFrame, key: Key) -> DataFrame:

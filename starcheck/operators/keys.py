@@ -65,6 +65,31 @@ def duplicate_kinds(rows: DataFrame, key: Key) -> DataFrame:
     return key_variants(rows, key).where("cnt > 1").withColumn("kind", kind)
 
 
+def column_conflicts(rows: DataFrame, key: Key) -> DataFrame:
+    """One row per filled key and `column_name` in which its rows disagree. Null is a value too.
+
+    Has `value_cnt`, the most frequent value as text in `usual_value`, and `usual_rows` and
+    `other_rows`. Ties go to the first value in code point order, and to null last.
+    """
+    keys, value, rows_with_it = key_columns(key), F.col("value"), F.col("cnt")
+    texts = [F.col(name).cast("string") for name in rows.columns if name not in keys]
+    return (
+        key_counts(rows.where(is_filled(keys)), rows.columns)
+        .select(*keys, "cnt", *texts)
+        .unpivot([*keys, "cnt"], None, "column_name", "value")
+        .groupBy(*keys, "column_name", value)
+        .agg(F.sum("cnt").alias("cnt"))
+        .groupBy(*keys, "column_name")
+        .agg(
+            F.count("*").alias("value_cnt"),
+            F.min(F.struct(-rows_with_it, value.isNull(), value))["value"].alias("usual_value"),
+            F.max(rows_with_it).alias("usual_rows"),
+            (F.sum(rows_with_it) - F.max(rows_with_it)).alias("other_rows"),
+        )
+        .where("value_cnt > 1")
+    )
+
+
 def copy_histogram(rows: DataFrame, key: Key) -> DataFrame:
     """How many filled keys have 1, 2, 3... rows. A spike at n is the mark of n piled-up loads."""
     return (

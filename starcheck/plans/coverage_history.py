@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcheck.functions.text import matches
+from starcheck.operators.joins import Lookup, classified_totals
 from starcheck.operators.loads import ensure_table, upsert
 from starcheck.operators.sketches import distinct_in_sketches, key_sketch
 from starcheck.runtime import checkpoint
@@ -24,15 +25,14 @@ def summarize_months(warehouse: Warehouse, sales: DataFrame, master: DataFrame)
     Other stored months are left alone, so the monthly run only reads what is new.
     """
     datekey = F.col("datekey")
+    counted = sales.where(F.col("product").isNotNull() & matches(datekey, "[0-9]{8}"))
     listed = master.select("product", F.lit(True).alias("listed")).distinct()
+    lookups = [Lookup(listed, "product", ["listed"])]
     months = checkpoint(
-        sales.where(F.col("product").isNotNull() & matches(datekey, "[0-9]{8}"))
-        .groupBy(F.substring(datekey, 1, 6).alias("month"), "product")
-        .count()
-        .join(listed, "product", "left")
-        .groupBy("month")
+        classified_totals(counted, lookups, ["datekey"], "filled_amt")
+        .groupBy(F.substring(datekey, 1, 6).alias("month"))
         .agg(
-            F.sum("count").alias("sale_rows"),
+            F.sum("fact_rows").alias("sale_rows"),
             key_sketch("product").alias("products"),
             key_sketch("product", where=F.col("listed").isNull()).alias("orphans"),
         )

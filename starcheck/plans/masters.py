@@ -15,7 +15,7 @@ from starcheck.schemas import SHEET_ROW_KEY
 from starcheck.sources.step_log import Step, StepLog
 from starcheck.sources.uploads import open_uploads
 from starcheck.sources.warehouse import Table, Warehouse
-from starcheck.sources.workbooks import pick_workbook, read_workbooks
+from starcheck.sources.workbooks import read_workbooks
 
 PRODUCT_MASTER = PRODUCT_UPLOAD.table
 REJECTED_REQUESTS = "rejected_master_requests"
@@ -39,8 +39,7 @@ def load_master(
     for them. If no row is left, the old table stays and `LoadRefused` is raised.
     """
     with StepLog(warehouse, f"{upload.table}_upload", ["Read", "Replace"]) as log:
-        picks = pick_workbook(open_uploads(warehouse.spark, uploads, upload.folder))
-        sheets = read_workbooks(picks, upload.layout)
+        sheets = upload.read_picks(warehouse.spark, uploads)
         rejected = rebuild_table(sheets.rejected, rejected_workbooks_table(warehouse, upload))
         log.succeeded("Read", f"{rejected} workbooks rejected")
 

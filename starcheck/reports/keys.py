@@ -73,6 +73,19 @@ def duplicate_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.duplicate_kinds(scan_table(spark, data_dir, "dim_customer"), "cust_code")
 
 
+def master_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which the rows of one product, code or customer disagree.
+
+    Equal copies can be removed by rule. These are the cells that a person has to decide.
+    """
+
+    def conflicts(rows: DataFrame, key: str) -> DataFrame:
+        return keys.column_conflicts(rows, key).withColumnRenamed(key, "key_value")
+
+    lookups = ["stg_product_master", "map_atc_group", "dim_customer"]
+    return for_tables(spark, data_dir, lookups, conflicts)
+
+
 def key_copy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customer codes have each number of rows, which shows how many loads piled up."""
     return keys.copy_histogram(scan_table(spark, data_dir, "dim_customer"), "cust_code")

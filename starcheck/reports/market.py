@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcheck.functions.measures import total, total_if
-from starcheck.functions.periods import is_month, month_number
+from starcheck.functions.periods import month_number
 from starcheck.model import Masters, class_per_code, market_fact, market_totals, winning_requests
 from starcheck.operators import coverage
 from starcheck.operators.filters import filter_slice
-from starcheck.operators.joins import Lookup, classify, find_orphans, unknown_keys
+from starcheck.operators.joins import (
+    Lookup,
+    classified_totals,
+    classify,
+    find_orphans,
+    unknown_keys,
+)
 from starcheck.operators.keys import key_counts
 from starcheck.operators.loads import patch_master
+from starcheck.runtime import checkpoint
 from starcheck.sources.tables import scan_table, scan_tables
 
 
@@ -32,8 +39,10 @@ def brand_sales_summary(
     sales, masters = _market_tables(spark, data_dir)
     patterns = {"manufacturer": maker_like, "product": product_like}
     month = filter_slice(sales, equals={"datekey": datekey}, like=patterns)
+    named_alike = filter_slice(masters.products, like={"product": product_like})
+    totals = market_totals(month, Masters(named_alike, masters.class_map), ["manufacturer"])
     by = ["product", "brand", "manufacturer", "atc", "item_class_group"]
-    return coverage.sales_summary(market_totals(month, masters, ["manufacturer"]), by, "filled_amt")
+    return coverage.sales_summary(totals, by, "filled_amt")
 
 
 def classify_drop_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,25 +143,26 @@ def brand_month_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     A brand that stops selling is listed with 0. A month for which nothing was delivered is not.
     """
     sales, master = scan_tables(spark, data_dir, "raw_market_sales", "stg_product_master")
-    datekey = F.col("datekey")
-    monthly = sales_by(sales.where(is_month(datekey)), "product", "datekey")
-    brands = master.groupBy("product").agg(F.min("brand").alias("brand")).dropna(subset="brand")
-    # Each sum counts twice: in its own month, and as the month before in the next one.
-    compared = (
-        monthly.join(brands, "product")
-        .withColumn("lag", F.explode(F.array(F.lit(0), F.lit(1))))
-        .groupBy("brand", (month_number(datekey) + F.col("lag")).alias("month"))
-        .agg(
-            total_if(F.col("lag") == 0, "amt").alias("amt"),
-            total_if(F.col("lag") == 1, "amt").alias("prev_amt"),
-        )
-    )
+    brands = master.groupBy("product").agg(F.min("brand").alias("brand"))
+    lookups = [Lookup(brands, "product", ["brand"])]
+    datekeys = checkpoint(sales.select("datekey").distinct())
     # Four-digit years allow 120,000 months at most.
-    delivered = sales.select(datekey).where(is_month(datekey)).distinct()
-    swing, before = F.col("amt") - F.col("prev_amt"), F.col("prev_amt")
+    months = F.broadcast(datekeys.withColumn("month", month_number(F.col("datekey"))).dropna())
+
+    lag, before = F.col("lag"), F.col("prev_amt")
+    swing = F.col("amt") - before
     return (
-        compared.where((before > 0) & (F.abs(swing) > F.expr("prev_amt div 2")))
-        .join(F.broadcast(delivered.withColumn("month", month_number(datekey))), "month")
+        classified_totals(sales, lookups, ["datekey"], "filled_amt")
+        .where("brand IS NOT NULL")
+        .groupBy("brand", "datekey")
+        .agg(F.sum("filled_amt").alias("amt"))
+        .join(months, "datekey")
+        # Each sum counts twice: in its own month, and as the month before in the next one.
+        .withColumn("lag", F.explode(F.lit([0, 1])))
+        .groupBy("brand", (F.col("month") + lag).alias("month"))
+        .agg(total_if(lag == 0, "amt").alias("amt"), total_if(lag == 1, "amt").alias("prev_amt"))
+        .where((before > 0) & (F.abs(swing) > F.expr("prev_amt div 2")))
+        .join(months, "month")
         .select("brand", "datekey", "amt", "prev_amt", (swing / before).alias("change"))
     )
 

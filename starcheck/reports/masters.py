@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcheck.model import PRODUCT_COLUMNS, PRODUCT_UPLOAD
+from starcheck.model import MANUFACTURER_UPLOAD, PRODUCT_COLUMNS, PRODUCT_UPLOAD
 from starcheck.operators import conform, filters
+from starcheck.operators.coverage import orphan_impact
 from starcheck.operators.keys import version_diff
 from starcheck.schemas import SHEET_COLUMNS, SHEET_ROW_KEY
 from starcheck.sources import workbooks
@@ -42,8 +43,7 @@ def workbook_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_upload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that loading the uploaded workbooks would add to, drop from or change."""
-    picks = workbooks.pick_workbook(open_uploads(spark, data_dir, PRODUCT_UPLOAD.folder))
-    uploaded = workbooks.read_workbooks(picks, PRODUCT_UPLOAD.layout).rows
+    uploaded = PRODUCT_UPLOAD.read_picks(spark, data_dir).rows
     master = scan_table(spark, data_dir, "stg_product_master")
     key, *attributes = PRODUCT_COLUMNS
     status = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "dropped")
@@ -55,6 +55,13 @@ def master_upload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unknown_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The makers in the sales that the uploaded manufacturer master lacks, largest amount first."""
+    makers = MANUFACTURER_UPLOAD.read_picks(spark, data_dir).rows
+    sales = scan_table(spark, data_dir, "raw_market_sales")
+    return orphan_impact(sales, makers, "manufacturer", [], "filled_amt")
+
+
 def conform_sheet_rows(spark: SparkSession, data_dir: str, load_date: int = 260505) -> DataFrame:
     """The older product sheets under the fixed text schema, stamped with a yymmdd load date."""
     sheets = scan_table(spark, data_dir, "product_sheet_rows")

@@ -1,6 +1,7 @@
-"""Every query that has a SQL statement beside it returns exactly what the statement does."""
+"""Every query returns exactly what the SQL beside it does, and copes with empty tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,26 +12,42 @@ from tests.support.tables import assert_agrees_with_sql
 
 QUERIES = all_queries()
 WITH_SQL = sorted(path.stem for path in Path(starcheck.__file__).parent.rglob("*.sql"))
+CASES = [
+    *[("sample", name) for name in WITH_SQL],
+    *[("awkward_without_broadcasts", name) for name in WITH_SQL],
+    *[("empty", name) for name in QUERIES],
+]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_agrees_with_sql(spark, small_dir, QUERIES[name])
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, no_broadcast, name):
-    assert_agrees_with_sql(spark, awkward_dir, QUERIES[name])
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def check(spark, data_dir, name):
     if name in WITH_SQL:
-        assert_agrees_with_sql(spark, empty_dir, QUERIES[name])
+        assert_agrees_with_sql(spark, data_dir, QUERIES[name])
     else:
-        for row in QUERIES[name](spark, empty_dir).drop("step_no").collect():
+        for row in QUERIES[name](spark, data_dir).drop("step_no").collect():
             assert not any(value for value in row if not isinstance(value, str))
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_dir, awkward_dir, empty_dir):
+    """Runs the selected cases side by side, since a tiny query keeps only one core busy."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setups = {
+        "sample": (spark, small_dir),
+        "awkward_without_broadcasts": (shuffling, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    items = [item for item in request.session.items if item.function is test_query]
+    selected = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in items]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(tables, name): pool.submit(check, *setups[tables], name) for tables, name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables, name", CASES)
+def test_query(outcomes, tables, name):
+    outcomes[tables, name].result()
+
+
 def test_every_query_says_what_it_is_for():
     assert all(inspect.getdoc(query) for query in QUERIES.values())

@@ -25,6 +25,8 @@ from tests.support.workbook_files import (
     workbooks_below,
 )
 
+MAKER_HEADERS = ["Manufacturer", "Maker_Code", "Origin"]
+
 
 @pytest.fixture(params=["awkward_dir", "medium_dir"])
 def data_dir(request):
@@ -103,7 +105,7 @@ def test_header_findings(spark, data_dir, files):
 
 def test_master_loads(spark, data_dir, files):
     products = picked_rows(files, "masters/product", PRODUCT_HEADERS)
-    makers = picked_rows(files, "masters/manufacturer", ["Manufacturer", "Maker_Code", "Origin"])
+    makers = picked_rows(files, "masters/manufacturer", MAKER_HEADERS)
     classes = picked_rows(files, "masters/atc", ["ATC", "ItemClassGroup"])
     assert products and makers and classes
     assert bag(dry_runs.product_master_load(spark, data_dir)) == bag((*r, 260505) for r in products)
@@ -127,6 +129,16 @@ def test_upload_diff(spark, data_dir, files):
     assert bag(masters.master_upload_diff(spark, data_dir)) == bag(expected)
 
 
+def test_unknown_manufacturers(spark, data_dir, files):
+    listed = {row[0] for row in picked_rows(files, "masters/manufacturer", MAKER_HEADERS)} - {None}
+    amounts = defaultdict(list)
+    for sale in read_rows(data_dir, "raw_market_sales"):
+        amounts[sale["manufacturer"]] += {sale["filled_amt"]} - {None}
+    unknown = amounts.keys() - listed
+    expected = [(maker, sum(amounts[maker]) if amounts[maker] else None) for maker in unknown]
+    assert bag(masters.unknown_manufacturers(spark, data_dir)) == bag(expected)
+
+
 def test_fact_from_uploads(spark, data_dir, files):
     codes, classes = defaultdict(list), defaultdict(list)
     for _, product, _, _, atc, _ in picked_rows(files, "masters/product", PRODUCT_HEADERS):
