@@ -16,9 +16,9 @@ from pyspark.sql import SparkSession
 
 from starcheck import model
 from starcheck.catalog import all_queries, options_of
-from starcheck.errors import LoadFailed
+from starcheck.errors import LoadFailed, NoSuchTable
 from starcheck.model import Masters
-from starcheck.operators.loads import compact_table
+from starcheck.operators.loads import compact_table, truncate_tables
 from starcheck.plans import batch, market, masters, orders, staging
 from starcheck.runtime import build_session
 from starcheck.sources.step_log import SUCCEEDED, read_step_log
@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
-    except LoadFailed as failure:
+    except (LoadFailed, NoSuchTable) as failure:
         logger.error("%s", failure)
         return 1
 
@@ -79,6 +79,10 @@ def build_parser() -> argparse.ArgumentParser:
     copy = command("import", _import, "--input", "--warehouse")
     copy.add_argument("tables", nargs="+", choices=list(staging.STORED_SCHEMAS))
 
+    truncate = command("truncate", _truncate, "--warehouse")
+    truncate.add_argument("table")
+    truncate.add_argument("second_table", nargs="?")
+
     master = command("master", _master, "--uploads", "--warehouse")
     master.add_argument("kind", choices=list(MASTER_UPLOADS))
     master.add_argument("--load-date", type=int, help="yymmdd, stored as create_date")
@@ -118,6 +122,11 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     staging.import_tables(Warehouse(spark, args.warehouse), args.input, args.tables)
 
 
+def _truncate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Empty one table or two, keeping their definitions."""
+    truncate_tables(Warehouse(spark, args.warehouse), args.table, args.second_table)
+
+
 def _master(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a master with its uploaded workbooks."""
     warehouse = Warehouse(spark, args.warehouse)

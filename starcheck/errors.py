@@ -25,5 +25,9 @@ class LoadRefused(LoadFailed):
     """A gate stopped the load. Unlike other failures, retrying with the same data cannot help."""
 
 
+class NoSuchTable(LookupError):
+    """A job needs a warehouse table that no load has published yet."""
+
+
 def format_counts(counts: Mapping[str, int]) -> str:
     return ", ".join(f"{name}={value}" for name, value in counts.items())

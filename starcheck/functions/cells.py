@@ -12,17 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starcheck.functions.keys import quoted
 from starcheck.functions.text import matches
 
 INTEGER_TEXT = "[+-]?[0-9]++"
 DECIMAL_TEXT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 
-def quoted(name: str) -> str:
-    """A column name for `F.col` or SQL. Spreadsheet headers may hold dots and backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def float_text(number: Column) -> Column:
     """The shortest decimal that reads back as `number`, as in 12.0 and 4400123456789.0.
 

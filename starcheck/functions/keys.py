@@ -1,4 +1,4 @@
-"""Business keys, which may be one column or several."""
+"""Naming columns and business keys. A key may be one column or several."""
 
 from __future__ import annotations
 
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 Key = str | Sequence[str]
 
 
+def quoted(name: str) -> str:
+    """A column name for `F.col` or SQL. Spreadsheet headers may hold dots and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def key_columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 

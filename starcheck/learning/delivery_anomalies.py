@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starcheck.frames import aggregate_records
 from starcheck.functions.measures import ratio, total
 from starcheck.functions.periods import is_month
+from starcheck.model import SALE_CONTENT
 from starcheck.operators.loads import rebuild_table
 from starcheck.operators.skew import lookup_join
 from starcheck.runtime import checkpoint
@@ -45,7 +46,7 @@ def delivery_traits(sales: DataFrame, master: DataFrame) -> DataFrame:
     Sizes and amounts are logarithms, so that half and double are equally unusual. The other traits
     are shares of the delivery's rows.
     """
-    amount, has_id = F.col("filled_amt"), F.col("delivery_id").isNotNull()
+    amount = F.col("filled_amt")
     flaws = {
         "null_amount": amount.isNull(),
         "zero_or_negative_amount": amount <= 0,
@@ -71,7 +72,8 @@ def delivery_traits(sales: DataFrame, master: DataFrame) -> DataFrame:
         )
         for trait, value in traits.items()
     ]
-    marked = lookup_join(sales.where(has_id), listed, "product", "left")
+    delivered = sales.where("delivery_id IS NOT NULL").select("delivery_id", *SALE_CONTENT)
+    marked = lookup_join(delivered, listed, "product", "left")
     return aggregate_records(marked, records, ["delivery_id"]).where("value IS NOT NULL")
 
 

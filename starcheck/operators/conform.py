@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcheck.frames import aggregate_records
-from starcheck.functions.cells import Cell, quoted
+from starcheck.functions.cells import Cell
+from starcheck.functions.keys import quoted
 
 CONVERSIONS = {"bigint": Cell.as_bigint, "double": Cell.as_double}
 CAST_STATUSES = ("blank", "ok", "failed")

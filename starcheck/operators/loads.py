@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from starcheck.errors import GateFailed
-from starcheck.functions.cells import quoted
-from starcheck.functions.keys import Key, is_filled, key_columns
+from starcheck.functions.keys import Key, is_filled, key_columns, quoted
 from starcheck.operators.gates import assert_unique_key
 from starcheck.operators.joins import find_orphans, unknown_keys
 from starcheck.runtime import estimated_bytes

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcheck.frames import small_frame, stack
-from starcheck.functions.cells import quoted
-from starcheck.functions.keys import Key, is_filled, key_columns
+from starcheck.functions.keys import Key, is_filled, key_columns, quoted
 from starcheck.operators.sketches import frequent_values
 from starcheck.runtime import join_hint_for
 

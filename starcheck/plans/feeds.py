@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starcheck import schemas
 from starcheck.model import MARKET_FEED_FOLDER
 from starcheck.operators.joins import find_orphans
-from starcheck.operators.loads import append_load, ensure_table
+from starcheck.operators.loads import append_load, ensure_table, truncate_tables
 from starcheck.runtime import checkpoint_and_count
 from starcheck.sources.feeds import parse_feed
 from starcheck.sources.step_log import Step, StepLog
@@ -58,3 +58,9 @@ def load_market_feed(warehouse: Warehouse, uploads: str) -> list[Step]:
         )
         log.succeeded("Record", f"{append_load(counts, ledger)} files")
     return log.steps
+
+
+def forget_loaded_files(warehouse: Warehouse) -> None:
+    """Make the next load take in all files again, for when the raw table has lost their rows."""
+    if warehouse.table(FEED_LEDGER).exists():
+        truncate_tables(warehouse, FEED_QUARANTINE, FEED_LEDGER)

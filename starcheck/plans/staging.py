@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcheck import schemas
 from starcheck.operators.loads import create_table
-from starcheck.plans.feeds import RAW_SALES, RAW_SALES_SCHEMA
+from starcheck.plans.feeds import RAW_SALES, RAW_SALES_SCHEMA, forget_loaded_files
 from starcheck.sources.tables import scan_table
 from starcheck.sources.warehouse import Warehouse
 
@@ -29,6 +29,8 @@ def import_tables(warehouse: Warehouse, data_dir: str, names: Sequence[str]) ->
         # Sales that were imported rather than delivered have no file.
         rows = scan_table(warehouse.spark, data_dir, name).withColumn("source_file", F.lit(None))
         create_table(warehouse.table(name), STORED_SCHEMAS[name], rows)
+        if name == RAW_SALES:
+            forget_loaded_files(warehouse)
 
 
 def scratch_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:

@@ -7,8 +7,8 @@ published by one small numbered file that lists the folders to read:
     <root>/<table>/data/<write id>/[_part=<value>/]*.parquet
     <root>/<table>/versions/0000000007.json
 
-Nothing is overwritten or removed. A table has one writer at a time; a writer that was overtaken
-by another gets an error instead of undoing the other's load.
+Nothing is overwritten or removed. A table is meant to have one writer at a time; of two writes that
+overlap, the one that ends later gets an error.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcheck.errors import NoSuchTable
 from starcheck.frames import small_frame
 from starcheck.runtime import scratch_folder
 from starcheck.sources.filesystem import FileSystem
@@ -111,7 +112,7 @@ class Table:
     def live(self) -> Version:
         version = next(self.history(), None)
         if version is None:
-            raise LookupError(f"no table named {self.name!r} in {self.warehouse.root}")
+            raise NoSuchTable(f"no table named {self.name!r} in {self.warehouse.root}")
         return version
 
     def read(

@@ -23,8 +23,8 @@ def each_batch_once(
 ) -> DataStreamWriter:
     """A stream, ready to start, that calls `apply(batch, load_id)` for each micro-batch.
 
-    `apply` must end by publishing `table` under the `load_id`. Spark runs a batch again if it was
-    stopped before noting the batch as done; the table's own history shows whether that is needed.
+    `apply` must read the whole batch, and end by publishing `table` under the `load_id`. Spark runs
+    a batch again if it stopped before noting it as done; the table's history shows if that is so.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:

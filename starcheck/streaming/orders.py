@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starcheck.functions.measures import total
 from starcheck.model import ORDER_LINE_CONTENT
 from starcheck.operators.loads import add_to_totals, append_load, ensure_table
+from starcheck.runtime import checkpoint
 from starcheck.sources.warehouse import Warehouse
 from starcheck.streaming.micro_batches import each_batch_once, first_sightings
 
@@ -60,7 +61,8 @@ def total_daily_orders(
         per_customer = batch.groupBy("cust_code", F.to_date("ordered_at").alias("order_date")).agg(
             F.count("*").alias("line_cnt"), F.sum("qty").alias("qty"), F.sum("amt").alias("amt")
         )
-        located = per_customer.join(regions, "cust_code")
+        # A join with no customers would be optimized away, and the batch's state never saved.
+        located = checkpoint(per_customer).join(regions, "cust_code")
         add_to_totals(located, table, ["order_date", "region"], sums, load_id)
 
     countable = lines.dropna(subset=["cust_code", "ordered_at"])

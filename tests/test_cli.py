@@ -42,6 +42,7 @@ def test_the_commands_work_on_one_warehouse(warehouse, awkward_dir, tmp_path, ca
     for command in [
         ["import", "dim_customer", "raw_market_sales", "--input", awkward_dir],
         ["repair"],
+        ["truncate", "dim_customer_quarantine"],
         ["catch-up", "--input", awkward_dir],
         ["master", "product", "--uploads", awkward_dir, "--load-date", "260505"],
         ["master", "class-map", "--uploads", awkward_dir],
@@ -62,6 +63,7 @@ def test_the_commands_work_on_one_warehouse(warehouse, awkward_dir, tmp_path, ca
 
     nothing_usable = ["master", "product", "--uploads", str(tmp_path / "landing")]
     assert main([*nothing_usable, "--warehouse", warehouse.root]) == 1
+    assert main(["truncate", "misspelled", "--warehouse", warehouse.root]) == 1
 
 
 def test_reports_are_listed_and_take_options(spark, awkward_dir, tmp_path, capsys):

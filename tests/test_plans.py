@@ -144,6 +144,14 @@ def test_each_delivered_file_arrives_once_wherever_the_load_stops(warehouse, awk
     )
 
 
+def test_files_are_loaded_again_after_the_raw_table_is_imported_anew(warehouse, awkward_dir):
+    feeds.load_market_feed(warehouse, awkward_dir)
+    import_tables(warehouse, awkward_dir, [feeds.RAW_SALES])
+    feeds.load_market_feed(warehouse, awkward_dir)
+    assert stored(warehouse, feeds.RAW_SALES).total() == len(awkward.SALES) + 7
+    assert stored(warehouse, feeds.FEED_QUARANTINE).total() == 8
+
+
 def test_the_monthly_batch_gives_the_same_tables_after_a_stop(spark, warehouse, awkward_dir):
     lookups = Masters.scan(spark, awkward_dir)
     with stop_at_publish(market.MARKET_FACT), pytest.raises(LoadFailed):

@@ -5,6 +5,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starcheck.operators.loads import truncate_tables
 from starcheck.plans.market import MARKET_FACT
 from starcheck.plans.masters import PRODUCT_MASTER
 from starcheck.plans.staging import import_tables
@@ -45,6 +46,18 @@ def test_a_stateful_job_survives_a_stop_on_either_side_of_publishing(deliver, pu
     assert totals.collect() == [(DEC.date(), "North", 2, 3, 105)]
 
 
+def test_lines_are_remembered_even_in_a_batch_that_matches_no_customer(
+    deliver, warehouse, awkward_dir
+):
+    job = "daily-orders", orders.DAILY_REGION_ORDERS
+    truncate_tables(warehouse, "dim_customer")
+    assert deliver(*job, ("A", "001", 1, 100, DEC, DEC)).collect() == []
+
+    import_tables(warehouse, awkward_dir, ["dim_customer"])
+    totals = deliver(*job, ("A", "001", 1, 100, DEC, APR), ("B", "001", 2, 5, DEC, APR))
+    assert totals.collect() == [(DEC.date(), "North", 1, 2, 5)]
+
+
 @pytest.mark.parametrize(
     "job, amount",
     [
