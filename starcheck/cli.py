@@ -25,7 +25,7 @@ from starcheck.sources.step_log import SUCCEEDED, read_step_log
 from starcheck.sources.tables import scan_table
 from starcheck.sources.warehouse import Warehouse
 from starcheck.streaming.jobs import STREAM_JOBS
-from starcheck.streaming.micro_batches import catch_up, landed_rows
+from starcheck.streaming.micro_batches import catch_up
 
 MASTER_UPLOADS = {
     "product": model.PRODUCT_UPLOAD,
@@ -36,7 +36,7 @@ LOCATIONS = {
     "--input": "folder of the input tables, one <name>.parquet each",
     "--warehouse": "folder of the warehouse",
     "--uploads": "upload folder, or a folder that holds upload_files.parquet",
-    "--landing": "folder in which new Parquet files arrive",
+    "--landing": "folder in which new files arrive",
 }
 
 logger = logging.getLogger("starcheck")
@@ -173,9 +173,7 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream job over the files that have landed since its last run."""
-    job = STREAM_JOBS[args.job]
-    rows = landed_rows(spark, args.landing, job.reads)
-    stream = job.build(Warehouse(spark, args.warehouse), rows)
+    stream = STREAM_JOBS[args.job].build(Warehouse(spark, args.warehouse), args.landing)
     if args.every:
         stream.trigger(processingTime=args.every).start().awaitTermination()
     else:

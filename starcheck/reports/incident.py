@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starcheck.frames import small_frame, union_all
 from starcheck.model import Masters, market_totals
 from starcheck.operators.fanout import key_census, match_count
+from starcheck.operators.filters import filter_slice
 from starcheck.reports.load_runs import argument_findings, held_loads
 from starcheck.reports.market import lookup_factors
 from starcheck.reports.orphans import product_census, spelling_matches
@@ -85,19 +86,28 @@ SYMPTOMS = (
 
 
 def incident_root_cause_report(
-    spark: SparkSession, data_dir: str, dimension_target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    dimension_target: str | None = None,
+    datekey: str | None = None,
+    product_like: str | None = None,
 ) -> DataFrame:
     """One row per symptom and step of the walk upstream, with a verdict and a repair.
 
     The effects of a symptom's direct faults add up to its own. `dimension_target` is the customer
     dimension's name in `load_jobs`; without it the load steps cover all jobs, and so can only name
-    a 'suspected root cause'.
+    a 'suspected root cause'. `datekey` and `product_like` narrow the market figures to the one
+    that was questioned.
     """
     sales, masters = scan_table(spark, data_dir, "raw_market_sales"), Masters.scan(spark, data_dir)
     orders = scan_tables(spark, data_dir, "fct_order_line", "dim_customer", "stg_customer")
     jobs, log, catalog = scan_tables(spark, data_dir, "load_jobs", "load_log", "procedure_params")
     if dimension_target is not None:
         jobs = jobs.where(F.col("target_table") == dimension_target)
+    if datekey is not None:
+        sales = filter_slice(sales, equals={"datekey": datekey})
+    if product_like is not None:
+        sales = filter_slice(sales, like={"product": product_like})
 
     findings = [
         _order_findings(*orders),
@@ -178,7 +188,11 @@ def _market_findings(sales: DataFrame, masters: Masters) -> DataFrame:
     unclassified = _findings(
         per_product,
         product,
-        F.coalesce(F.concat(F.lit("the master has "), "spelled"), F.concat(F.lit("code "), "atc")),
+        F.coalesce(
+            F.concat(F.lit("the master has "), "spelled"),
+            F.concat(F.lit("its code is "), "atc"),
+            F.lit("no code is known for it"),
+        ),
         {name: (F.col(name).isNotNull(), F.col(name)) for name in ["unclassified_amount", *gaps]},
     )
     return multiplied.unionByName(unclassified)

@@ -18,6 +18,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def full_path(self, path: str) -> str:
+        """The path with its scheme and host, as Spark's file sources report it."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str, pattern: str) -> list[str]:
         """The names in `folder` that fit a glob pattern, sorted. A missing folder has none."""
         return [entry.getPath().getName() for entry in self._glob(folder, pattern)]

@@ -16,16 +16,24 @@ from starcheck.plans.masters import PRODUCT_MASTER
 from starcheck.plans.orders import CUSTOMER_DIM
 from starcheck.sources.warehouse import Warehouse
 from starcheck.streaming import load_runs, market, masters, orders
+from starcheck.streaming.micro_batches import landed_rows, landed_workbooks
 
 
 class StreamJob(NamedTuple):
-    """A job, the input table whose schema its files have, and how to get its lookup, if any."""
+    """A job, what lands for it, and how to get its lookup if it has one.
+
+    `reads` is the input table whose schema the Parquet files have, or None for real workbooks.
+    """
 
     job: Callable[..., DataStreamWriter]
-    reads: str
+    reads: str | None
     lookup: Callable[[Warehouse], object] | None = None
 
-    def build(self, warehouse: Warehouse, rows: DataFrame) -> DataStreamWriter:
+    def build(self, warehouse: Warehouse, landing: str) -> DataStreamWriter:
+        if self.reads is None:
+            rows = landed_workbooks(warehouse.spark, landing)
+        else:
+            rows = landed_rows(warehouse.spark, landing, self.reads)
         return self.job(warehouse, rows, *([self.lookup(warehouse)] if self.lookup else []))
 
 
@@ -42,4 +50,5 @@ STREAM_JOBS = {
     "failed-truncates": StreamJob(load_runs.watch_failed_truncates, "load_log"),
     "master-requests": StreamJob(masters.apply_master_requests, "product_master_patch"),
     "workbooks": StreamJob(masters.load_product_workbooks, "upload_files"),
+    "workbook-folder": StreamJob(masters.load_product_workbooks, None),
 }

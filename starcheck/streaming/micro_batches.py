@@ -9,13 +9,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starcheck.schemas import INPUT_TABLES
+from starcheck.sources.filesystem import FileSystem
 from starcheck.sources.warehouse import Table
 
+# A backlog is worked off in batches of bounded size, so that a stop loses little work.
+LANDING = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 << 30}
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def landed_rows(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     """The Parquet files that land in or below a folder, under an input table's declared schema."""
-    reader = spark.readStream.schema(INPUT_TABLES[table_name])
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.schema(INPUT_TABLES[table_name]).options(**LANDING).parquet(folder)
+
+
+def landed_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The .xlsx files that land in a real upload folder, as rows of `upload_files`.
+
+    Spark's file streams take each path once, and pass over names that start with '_' or '.'.
+    """
+    files = spark.readStream.schema(BINARY_FILE).options(**LANDING, pathGlobFilter="*.xlsx")
+    root = FileSystem(spark, folder).full_path(folder)
+    in_utc = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
+    return files.load(folder, format="binaryFile").select(
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
+        in_utc.alias("modified_at"),
+        "content",
+    )
 
 
 def each_batch_once(

@@ -137,7 +137,7 @@ MESSY = workbook(
     inline=True,
 )
 FEED = (
-    "﻿datekey,product,manufacturer,filled_amt\r\n"
+    "\ufeffdatekey,product,manufacturer,filled_amt\r\n"
     "20260401,Twice tablet,Maker,10\r\n20260401,Twice tablet,Maker,10\n\r\n\n"
     '20260101,"Say ""ah"", 1,000mg","",""\n, , ,-007\n"20260401",가나,Maker,"5"\n'
     "20260401,short,1\n20260401,long,Maker,1,\n20260401,plus,Maker,+1\n20260401,gap,Maker, 1\n"

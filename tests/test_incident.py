@@ -58,3 +58,9 @@ def test_the_walk_ends_in_staging_if_the_copies_are_already_there(spark, tmp_pat
     found = findings(spark, write_tables(tmp_path, **PILE_UP | {"stg_customer": [CUSTOMER] * 2}))
     assert found["repeated_staging_keys"].verdict == "root cause"
     assert found["bad_truncate_call"].verdict == "also found"
+
+
+def test_one_brands_month_is_traced_to_its_missing_strength(spark, small_dir):
+    found = findings(spark, small_dir, None, "20260101", "Quorvexil tablet%mg")
+    cause = found["no_master"]
+    assert (cause.verdict, cause.worst_subject) == ("root cause", "Quorvexil tablet 40mg")

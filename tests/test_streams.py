@@ -11,15 +11,15 @@ from starcheck.plans.masters import PRODUCT_MASTER
 from starcheck.plans.staging import import_tables
 from starcheck.streaming import load_runs, market, masters, orders
 from starcheck.streaming.jobs import STREAM_JOBS
-from starcheck.streaming.micro_batches import catch_up, landed_rows
+from starcheck.streaming.micro_batches import catch_up
 from tests.support.awkward import APR, DEC, GOOD, JAN, MAR
 from tests.support.stops import stop_at_publish
 from tests.support.tables import bag, write_rows
-from tests.support.workbook_files import PRODUCT_HEADERS, workbook
+from tests.support.workbook_files import PRODUCT_HEADERS, unpack_uploads, workbook
 
 
 @pytest.fixture
-def deliver(spark, warehouse, awkward_dir, tmp_path):
+def deliver(warehouse, awkward_dir, tmp_path):
     """Land rows, run a job from its saved progress, and return what one of its tables holds."""
     import_tables(warehouse, awkward_dir, ["stg_product_master", "map_atc_group", "dim_customer"])
     landing, file_numbers = tmp_path / "landing", count()
@@ -29,7 +29,7 @@ def deliver(spark, warehouse, awkward_dir, tmp_path):
         job = STREAM_JOBS[job_name]
         if rows:
             write_rows(landing / f"{next(file_numbers)}.parquet", job.reads, rows)
-        catch_up(job.build(warehouse, landed_rows(spark, str(landing), job.reads)))
+        catch_up(job.build(warehouse, str(landing)))
         return warehouse.table(table).read()
 
     return run
@@ -117,3 +117,16 @@ def test_only_a_newer_usable_workbook_displaces_a_folders_rows(deliver, warehous
     assert upload(("e", MAR, GOOD)) == set()
     rejects = warehouse.table(masters.REJECTED_WORKBOOKS).read()
     assert bag(rejects.drop("detail")) == {("masters/product/m/x.xlsx", "unreadable"): 1}
+
+
+def test_workbooks_are_loaded_as_they_land_in_a_real_folder(warehouse, tmp_path):
+    for name, modified_at in [("old", JAN), ("품목 100% #1+", MAR), ("older", DEC)]:
+        path = f"masters/product/m/{name}.xlsx"
+        upload = {"file_path": path, "modified_at": modified_at, "content": GOOD}
+        folder = unpack_uploads([upload], tmp_path / "up loads")
+        catch_up(STREAM_JOBS["workbook-folder"].build(warehouse, folder))
+
+    newest = "masters/product/m/품목 100% #1+.xlsx"
+    assert warehouse.table(masters.CURRENT_WORKBOOKS).read().first()[1:] == (newest, MAR)
+    rows = warehouse.table(masters.UPLOADED_PRODUCTS).read()
+    assert bag(rows.select("source_file")) == {(newest,): 2}

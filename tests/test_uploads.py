@@ -205,9 +205,9 @@ def test_pieces_of_a_feed_hold_every_line_once(spark, real_folder, piece_bytes):
 
 def test_bad_bytes_spoil_only_their_line_and_long_fields_stay_whole(spark, tmp_path):
     # The undecodable byte is made up for the test.
-    content = b"h\na,\xff,b,1\n" + 'a,�,b,2\na,"{}",b,3\n'.format('x""' * 50_000).encode()
+    content = b"h\na,\xff,b,1\n" + 'a,\ufffd,b,2\na,"{}",b,3\n'.format('x""' * 50_000).encode()
     data_dir = write_tables(tmp_path, upload_files=[("market/a.csv", awkward.JAN, content)])
     lines = parse_feed(open_uploads(spark, data_dir), schemas.SALE)
     assert bag(lines.select("reason")) == {("bad_encoding",): 1, (None,): 2}
     good = lines.where("reason IS NULL").select("product")
-    assert bag(good) == bag([("�",), ('x"' * 50_000,)])
+    assert bag(good) == bag([("\ufffd",), ('x"' * 50_000,)])
