@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starcheck.functions.text import ascii_lower, nfkc
 from starcheck.model import Masters, class_per_code, winning_requests
-from starcheck.operators.joins import Lookup, classify, unknown_keys
+from starcheck.operators.joins import Lookup, classify, find_orphans
 from starcheck.operators.loads import rebuild_table
 from starcheck.operators.skew import lookup_join
 from starcheck.runtime import checkpoint
@@ -116,7 +116,7 @@ def learned_orphan_class(spark: SparkSession, data_dir: str) -> DataFrame:
     usual_maker = F.max(F.struct(maker.isNotNull(), "count", maker))["manufacturer"]
     sold = sales.where("product IS NOT NULL").groupBy("product", maker).count()
     orphans = (
-        unknown_keys(sold, masters.products, "product")
+        find_orphans(sold, masters.products, "product", derived=True)
         .groupBy("product")
         .agg(usual_maker.alias("manufacturer"))
         .withColumns({name: F.lit(None).cast("string") for name in ("brand", "label")})

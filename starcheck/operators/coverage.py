@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcheck.frames import stack
 from starcheck.functions.keys import Key, key_columns
 from starcheck.functions.measures import in_units, ratio, total, total_if
-from starcheck.operators.joins import unknown_keys
+from starcheck.operators.joins import find_orphans
 from starcheck.operators.ranking import order_by_impact
 from starcheck.runtime import checkpoint
 
@@ -31,7 +31,7 @@ def orphan_impact(
     """`amt`, the amount without a master row, per key and further `by` columns, largest first."""
     groups = list(dict.fromkeys([*key_columns(key), *by]))
     sums = fact.groupBy(*groups).agg(F.sum(amount).alias("amt"))
-    return order_by_impact(unknown_keys(sums, master, key), "amt", groups)
+    return order_by_impact(find_orphans(sums, master, key, derived=True), "amt", groups)
 
 
 def with_share(amounts: DataFrame) -> DataFrame:

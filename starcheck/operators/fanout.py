@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from starcheck.frames import aggregate_records, union_all
 from starcheck.functions.keys import Key, is_filled, key_columns
 from starcheck.functions.measures import or_zero, ratio, total, total_if
+from starcheck.operators.skew import lookup_join
+from starcheck.runtime import checkpoint
 
 RATIO_DECIMALS = 3
 
@@ -151,4 +153,4 @@ def joined_totals(
         for measure in ("rows", "amt")
         for name in dims
     ]
-    return sums.join(copies, keys).groupBy(by).agg(*measures)
+    return lookup_join(copies, checkpoint(sums), keys, derived=True).groupBy(by).agg(*measures)

@@ -69,12 +69,9 @@ def classified_totals(
     return joined.withColumns({n: F.col(n) * times for n in ("fact_rows", amount)}).drop("_routes")
 
 
-def find_orphans(fact: DataFrame, master: DataFrame, key: Key) -> DataFrame:
-    """The fact rows whose key the master lacks. A null key is always an orphan."""
-    return lookup_join(fact, master, key, "left_anti").select(*fact.columns)
+def find_orphans(fact: DataFrame, master: DataFrame, key: Key, derived: bool = False) -> DataFrame:
+    """The fact rows whose key the master lacks. A null key is always an orphan.
 
-
-def unknown_keys(summary: DataFrame, master: DataFrame, key: Key) -> DataFrame:
-    """`find_orphans` for rows that are already summed by their key, and so have no hot key."""
-    keys = key_columns(key)
-    return summary.join(master.select(*keys).distinct(), keys, "left_anti").select(*summary.columns)
+    Pass `derived` if the fact is costly to compute; see `lookup_join`.
+    """
+    return lookup_join(fact, master, key, "left_anti", derived).select(*fact.columns)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from starcheck.errors import GateFailed
 from starcheck.functions.keys import Key, is_filled, key_columns, quoted
 from starcheck.operators.gates import assert_unique_key
-from starcheck.operators.joins import find_orphans, unknown_keys
+from starcheck.operators.joins import find_orphans
 from starcheck.runtime import estimated_bytes
 from starcheck.sources.step_log import Step, StepLog
 from starcheck.sources.warehouse import Table, Warehouse
@@ -137,7 +137,7 @@ def patch_master(master: DataFrame, patch: DataFrame, key: Key) -> DataFrame:
 
     Existing rows stay as they are, so applying a patch again adds nothing.
     """
-    additions = unknown_keys(patch.where(is_filled(key)), master, key)
+    additions = find_orphans(patch.where(is_filled(key)), master, key, derived=True)
     return master.unionByName(additions, allowMissingColumns=True).select(*master.columns)
 
 

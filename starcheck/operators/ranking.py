@@ -70,27 +70,27 @@ def greatest_per_key(rows: DataFrame, key: Key, order: Sequence[str]) -> DataFra
 def with_next_time(events: DataFrame, key: Key, time: str, where: Column, name: str) -> DataFrame:
     """The events that do not meet `where`, each with the key's next later `time` that does, if any.
 
-    One window per key would give a hot key to a single task. Windows here span one day of a key,
-    and a day that has no answer takes it from the key's summary of later days.
+    One window per key would give a hot key to a single task. Windows here span one hour of a key,
+    and an hour that has no answer takes it from the key's summary of later hours.
     """
     keys, marked = key_columns(key), F.when(where, F.col(time))
-    by_day = [*keys, "_day"]
-    events = events.withColumn("_day", F.to_date(time))
-    later_days = Window.partitionBy(*keys).orderBy(F.desc("_day"))
-    later_days = later_days.rowsBetween(Window.unboundedPreceding, -1)
+    by_hour = [*keys, "_hour"]
+    events = events.withColumn("_hour", F.unix_date(F.to_date(time)) * 24 + F.hour(time))
+    later_hours = Window.partitionBy(*keys).orderBy(F.desc("_hour"))
+    later_hours = later_hours.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        events.groupBy(*by_day)
+        events.groupBy(*by_hour)
         .agg(F.min(marked).alias("_first"))
-        .select(*by_day, F.min("_first").over(later_days).alias("_carried"))
+        .select(*by_hour, F.min("_first").over(later_hours).alias("_carried"))
     )
     # Going back in time, marked events come last among equal times, so they are not seen as later.
-    later = Window.partitionBy(*by_day).orderBy(F.desc(time), where)
-    same_day = F.min(marked).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    later = Window.partitionBy(*by_hour).orderBy(F.desc(time), where)
+    same_hour = F.min(marked).over(later.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        events.join(carried, by_day)
-        .withColumn(name, F.coalesce(same_day, "_carried"))
+        events.join(carried, by_hour)
+        .withColumn(name, F.coalesce(same_hour, "_carried"))
         .where(~where)
-        .drop("_day", "_carried")
+        .drop("_hour", "_carried")
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starcheck.frames import union_all
 from starcheck.functions.keys import is_filled
 from starcheck.operators.skew import lookup_join
-from starcheck.runtime import checkpoint, checkpoint_and_count
+from starcheck.runtime import checkpoint, checkpoint_and_count, shuffle_partitions
 
 MAX_EDITS = 2
 SEGMENTS = 6
@@ -39,7 +39,9 @@ def nearest_names(
 
     def entries(rows: DataFrame, side: str) -> DataFrame:
         block = F.xxhash64(F.lit(0), *within).alias("block")
-        return rows.select(F.struct(*columns).alias(side), block, F.col(column).alias("rest"))
+        # Each name becomes many entries, so tasks must not be merged by the size of their input.
+        spread = rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+        return spread.select(F.struct(*columns).alias(side), block, F.col(column).alias("rest"))
 
     pairs = _candidates(entries(names, "asked"), entries(known, "known"), block_size)
     asked, candidate = F.col("asked"), F.col("known")

@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 from starcheck.frames import small_frame, stack
 from starcheck.functions.keys import Key, is_filled, key_columns, quoted
 from starcheck.operators.sketches import frequent_values
-from starcheck.runtime import join_hint_for
+from starcheck.runtime import checkpoint, join_hint_for, shuffle_partitions
 
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 SLICES_PER_PARTITION = 2
 MAX_SLICES = 10_000
 
 
-def lookup_join(fact: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
-    """The rows of `fact.join(lookup, key, how)`, for a fact that has not been summed by its key.
+def lookup_join(
+    fact: DataFrame, lookup: DataFrame, key: Key, how: str = "inner", derived: bool = False
+) -> DataFrame:
+    """The rows of `fact.join(lookup, key, how)`, where either side may have many rows of one key.
 
     A lookup within the session's broadcast threshold is broadcast, and the fact is not shuffled.
     Beyond it, one pass over the key columns finds the keys that would overload a task. Their rows
-    are cut into slices, and only their partners are repeated, once per slice.
+    are cut into slices, and only their partners are repeated, once per slice. A `derived` fact,
+    such as an aggregate, is checkpointed before that pass so that it is not computed twice.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
@@ -35,6 +38,8 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, key: Key, how: str = "inner"
     if hint == "broadcast":
         return fact.join(lookup.hint(hint), keys, how)
 
+    if derived:
+        fact = checkpoint(fact)
     if only_filters:
         slices = _hot_key_slices({"fact": fact}, keys)
         return _sliced_join(fact, lookup.distinct(), keys, how, hint, slices)
@@ -52,8 +57,7 @@ def _hot_key_slices(sides: dict[str, DataFrame], keys: list[str]) -> dict[str, d
     """For each side, how many slices each hot key needs, by key hash: MAX_SLICES keys at most."""
     hashed = F.xxhash64(*keys).alias("hash")
     hashes = stack({name: rows.select(hashed) for name, rows in sides.items()}, "side")
-    partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices_in_all = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
+    slices_in_all = min(shuffle_partitions(hashes.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
 
     slices = {name: {} for name in sides}
     for hot in frequent_values(hashes, "hash", 1 / slices_in_all, by=["side"]).collect():

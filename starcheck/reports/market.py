@@ -10,15 +10,10 @@ from starcheck.functions.periods import month_number
 from starcheck.model import Masters, class_per_code, market_fact, market_totals, winning_requests
 from starcheck.operators import coverage
 from starcheck.operators.filters import filter_slice
-from starcheck.operators.joins import (
-    Lookup,
-    classified_totals,
-    classify,
-    find_orphans,
-    unknown_keys,
-)
+from starcheck.operators.joins import Lookup, classified_totals, classify, find_orphans
 from starcheck.operators.keys import key_counts
 from starcheck.operators.loads import patch_master
+from starcheck.operators.skew import lookup_join
 from starcheck.runtime import checkpoint
 from starcheck.sources.tables import scan_table, scan_tables
 
@@ -60,9 +55,9 @@ def unmapped_atc_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drug class codes that the master uses and the class map lacks, with their sales."""
     sales, masters = _market_tables(spark, data_dir)
     unmapped = find_orphans(masters.products.select("atc", "product"), masters.class_map, "atc")
+    sold = checkpoint(sales_by(sales, "product"))
     return (
-        unmapped.distinct()
-        .join(sales_by(sales, "product"), "product", "left")
+        lookup_join(unmapped.distinct(), sold, "product", "left", derived=True)
         .groupBy("atc")
         .agg(
             F.count("product").alias("product_cnt"),
@@ -173,11 +168,9 @@ def manufacturer_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     pair = ["product", "manufacturer"]
     makers = master.select(*pair).dropna()
     first_maker = makers.groupBy("product").agg(F.min("manufacturer").alias("master_manufacturer"))
-    return (
-        unknown_keys(sales_by(sales, *pair), makers, pair)
-        .join(first_maker, "product")
-        .select(*pair, "master_manufacturer", "sale_rows", "amt")
-    )
+    mismatches = find_orphans(sales_by(sales, *pair), makers, pair, derived=True)
+    named = lookup_join(mismatches, first_maker, "product", derived=True)
+    return named.select(*pair, "master_manufacturer", "sale_rows", "amt")
 
 
 def _market_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Masters]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcheck.functions.measures import or_zero, ratio, total
 from starcheck.model import ORDER_LINE_CONTENT, order_view
 from starcheck.operators import fanout
-from starcheck.operators.joins import unknown_keys
+from starcheck.operators.joins import find_orphans
 from starcheck.operators.keys import key_counts, version_diff
 from starcheck.operators.ranking import top_by_impact
 from starcheck.operators.repeats import reloaded_rows
@@ -102,7 +102,7 @@ def customer_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("line_cnt"), total("amt").alias("amt")
     )
     return (
-        unknown_keys(ordered.where("cust_code IS NOT NULL"), staging, "cust_code")
+        find_orphans(ordered.where("cust_code IS NOT NULL"), staging, "cust_code", derived=True)
         .select("*", digits)
         .join(meant, "digits", "left")
         .select("cust_code", "meant_code", "line_cnt", "amt")

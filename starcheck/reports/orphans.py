@@ -9,7 +9,7 @@ from starcheck.functions.measures import ratio, total_if
 from starcheck.functions.text import fold_name
 from starcheck.operators import coverage
 from starcheck.operators.fanout import key_census
-from starcheck.operators.joins import find_orphans, unknown_keys
+from starcheck.operators.joins import find_orphans, find_orphans
 from starcheck.operators.ranking import cumulate_by_impact
 from starcheck.operators.similarity import nearest_names
 from starcheck.operators.skew import lookup_join
@@ -73,7 +73,8 @@ def orphan_spelling_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_nearest_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each orphan, its maker's master product within two edits: a typo or another strength."""
     sales, master = _sales_and_master(spark, data_dir)
-    orphans = unknown_keys(sales.select("product", "manufacturer").distinct(), master, "product")
+    sold = sales.select("product", "manufacturer").distinct()
+    orphans = find_orphans(sold, master, "product", derived=True)
     nearest = nearest_names(orphans, master, "product", within=["manufacturer"])
     return nearest.withColumnRenamed("nearest", "master_product")
 

@@ -65,6 +65,10 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return kept, written.get["rows"]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size for `rows`: file sizes for a scan, a generous guess after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starcheck.functions.text import file_name, parent_folder
 from starcheck.operators.names import check_name_contract
+from starcheck.operators.skew import lookup_join
 from starcheck.runtime import checkpoint, estimated_bytes
 from starcheck.sources import xlsx
 from starcheck.sources.uploads import map_files, task_slots, with_content
@@ -69,7 +70,7 @@ def pick_workbook(files: DataFrame) -> DataFrame:
     """
     workbooks = list_workbooks(files)
     picks = workbooks.groupBy("folder").agg(F.min("file_path").alias("file_path"))
-    return workbooks.join(picks.select("file_path"), "file_path", "left_semi")
+    return lookup_join(workbooks, picks, "file_path", "left_semi")
 
 
 def audit_picks(files: DataFrame) -> DataFrame:

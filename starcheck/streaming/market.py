@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starcheck.functions.measures import ratio, total
 from starcheck.model import Masters, market_fact, market_totals
 from starcheck.operators.coverage import SHARE_DECIMALS, unclassified_by_period
-from starcheck.operators.joins import unknown_keys
+from starcheck.operators.joins import find_orphans
 from starcheck.operators.loads import (
     add_to_totals,
     append_load,
@@ -91,7 +91,7 @@ def watch_orphans(warehouse: Warehouse, sales: DataFrame, master: DataFrame) ->
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
-        orphans = checkpoint(unknown_keys(sums, master, "product"))
+        orphans = checkpoint(find_orphans(sums, master, "product", derived=True))
         add_to_totals(orphans, table, key, combine, load_id)
 
     return each_batch_once(sales, table, "watch_orphans", add)
