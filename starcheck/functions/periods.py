@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from starcheck.functions.text import matches
 
+MONTH_PATTERN = "[0-9]{4}(0[1-9]|1[0-2])01"
+
 
 def is_month(datekey: Column) -> Column:
-    return matches(datekey, "[0-9]{4}(0[1-9]|1[0-2])01")
+    return matches(datekey, MONTH_PATTERN)
 
 
 def month_number(datekey: Column) -> Column:

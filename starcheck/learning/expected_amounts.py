@@ -8,6 +8,7 @@ prediction). Only per-band sums and a fixed-size histogram of errors are ever co
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from typing import NamedTuple
 
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 
 from starcheck.frames import small_frame
 from starcheck.functions.measures import total_if
-from starcheck.functions.periods import month_number
+from starcheck.functions.periods import MONTH_PATTERN, month_number
 from starcheck.runtime import checkpoint
 from starcheck.sources.tables import scan_table
 
 BACKTEST_MONTHS = 6
 # How much an exponential average weighs the latest month. With 1.0 it simply repeats that month.
+# The first of these averages also serves as the product's size.
 SMOOTHINGS = (0.25, 0.1, 0.16, 0.4, 0.6, 1.0)
 MEMORY_MONTHS, MEDIAN_MONTHS = 24, 12
 # A month counts at most this many times the product's second best, to blunt a single typing error.
@@ -58,6 +60,8 @@ def expected_amounts(sales: DataFrame, datekey: str, coverage: float = 0.9) -> D
 
     The month itself is read only to be compared, and later months are not read at all.
     """
+    if not re.fullmatch(MONTH_PATTERN, datekey):
+        raise ValueError(f"not a month written as yyyyMM01: {datekey!r}")
     forecasts = checkpoint(_forecasts(sales, datekey))
     bands = _learn_bands(forecasts.where("months_back > 0"), coverage)
     expected, unit = F.col("expected"), F.col("error_unit")
