@@ -25,7 +25,6 @@ from starcheck.sources.step_log import SUCCEEDED, read_step_log
 from starcheck.sources.tables import scan_table
 from starcheck.sources.warehouse import Warehouse
 from starcheck.streaming.jobs import STREAM_JOBS
-from starcheck.streaming.micro_batches import catch_up
 
 MASTER_UPLOADS = {
     "product": model.PRODUCT_UPLOAD,
@@ -175,9 +174,9 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream job over the files that have landed since its last run."""
     stream = STREAM_JOBS[args.job].build(Warehouse(spark, args.warehouse), args.landing)
     if args.every:
-        stream.trigger(processingTime=args.every).start().awaitTermination()
+        stream.start(processingTime=args.every).awaitTermination()
     else:
-        catch_up(stream)
+        stream.catch_up()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:

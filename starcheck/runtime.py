@@ -14,11 +14,6 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The watchers remember every key they have seen, which must not be limited by the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 HASH_TABLE_BYTES = 64 << 20
 # Spark's broadcast threshold is in file bytes, and ordinary rows take this much more in memory.

@@ -9,14 +9,13 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from starcheck.model import Masters
 from starcheck.plans.masters import PRODUCT_MASTER
 from starcheck.plans.orders import CUSTOMER_DIM
 from starcheck.sources.warehouse import Warehouse
 from starcheck.streaming import load_runs, market, masters, orders
-from starcheck.streaming.micro_batches import landed_rows, landed_workbooks
+from starcheck.streaming.micro_batches import Stream, landed_rows, landed_workbooks
 
 
 class StreamJob(NamedTuple):
@@ -25,11 +24,11 @@ class StreamJob(NamedTuple):
     `reads` is the input table whose schema the Parquet files have, or None for real workbooks.
     """
 
-    job: Callable[..., DataStreamWriter]
+    job: Callable[..., Stream]
     reads: str | None
     lookup: Callable[[Warehouse], object] | None = None
 
-    def build(self, warehouse: Warehouse, landing: str) -> DataStreamWriter:
+    def build(self, warehouse: Warehouse, landing: str) -> Stream:
         if self.reads is None:
             rows = landed_workbooks(warehouse.spark, landing)
         else:

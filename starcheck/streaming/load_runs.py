@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starcheck.model import step_is
 from starcheck.operators.loads import append_load, ensure_table
 from starcheck.sources.step_log import FAILED, SUCCEEDED
 from starcheck.sources.warehouse import Warehouse
-from starcheck.streaming.micro_batches import each_batch_once
+from starcheck.streaming.micro_batches import Stream, each_batch_once
 
 TRUNCATE_ALERTS = "failed_truncate_alerts"
 
 
-def watch_failed_truncates(warehouse: Warehouse, log: DataFrame) -> DataStreamWriter:
+def watch_failed_truncates(warehouse: Warehouse, log: DataFrame) -> Stream:
     """Store one alert for each run that copied rows although its truncate had failed.
 
     The two log rows may come in either order and any time apart. Each run keeps one row of state.

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starcheck.functions.measures import ratio, total
 from starcheck.model import Masters, market_fact, market_totals
@@ -23,13 +22,13 @@ from starcheck.operators.loads import (
 from starcheck.plans.market import BY_PERIOD, MARKET_FACT
 from starcheck.runtime import checkpoint
 from starcheck.sources.warehouse import Warehouse
-from starcheck.streaming.micro_batches import each_batch_once
+from starcheck.streaming.micro_batches import Stream, each_batch_once
 
 UNCLASSIFIED_NOW = "unclassified_now"
 ORPHAN_WATCH = "orphan_watch"
 
 
-def classify_sales(warehouse: Warehouse, sales: DataFrame, masters: Masters) -> DataStreamWriter:
+def classify_sales(warehouse: Warehouse, sales: DataFrame, masters: Masters) -> Stream:
     """Append arriving sales, classified, to the market fact."""
     schema = (
         "datekey string, product string, brand string, manufacturer string, atc string,"
@@ -43,9 +42,7 @@ def classify_sales(warehouse: Warehouse, sales: DataFrame, masters: Masters) ->
     return each_batch_once(sales, table, "classify_sales", append)
 
 
-def track_unclassified(
-    warehouse: Warehouse, sales: DataFrame, masters: Masters
-) -> DataStreamWriter:
+def track_unclassified(warehouse: Warehouse, sales: DataFrame, masters: Masters) -> Stream:
     """Keep each period's fact rows, amount and unclassified share current in `unclassified_now`."""
     schema = (
         "datekey string, fact_rows bigint, total_amt bigint, unclassified_amt bigint,"
@@ -68,7 +65,7 @@ def track_unclassified(
     return each_batch_once(sales, table, "track_unclassified", add)
 
 
-def watch_orphans(warehouse: Warehouse, sales: DataFrame, master: DataFrame) -> DataStreamWriter:
+def watch_orphans(warehouse: Warehouse, sales: DataFrame, master: DataFrame) -> Stream:
     """List in `orphan_watch` each product that the master lacks, from its first sale onward."""
     key = ["product", "manufacturer"]
     schema = (

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starcheck.functions.text import parent_folder
 from starcheck.model import PRODUCT_UPLOAD, winning_requests
@@ -22,14 +21,14 @@ from starcheck.runtime import checkpoint
 from starcheck.sources.uploads import is_below
 from starcheck.sources.warehouse import Warehouse
 from starcheck.sources.workbooks import newest_first, read_workbooks
-from starcheck.streaming.micro_batches import each_batch_once
+from starcheck.streaming.micro_batches import Stream, each_batch_once
 
 UPLOADED_PRODUCTS = "stg_product_upload"
 CURRENT_WORKBOOKS = "stg_product_upload_files"
 REJECTED_WORKBOOKS = "stg_product_upload_rejects"
 
 
-def apply_master_requests(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
+def apply_master_requests(warehouse: Warehouse, requests: DataFrame) -> Stream:
     """Merge arriving requests into the stored product master, noting each one's `patch_id`.
 
     The stream's state holds each product's winning request, so a late or redelivered one never
@@ -50,9 +49,7 @@ def apply_master_requests(warehouse: Warehouse, requests: DataFrame) -> DataStre
     return each_batch_once(winning_requests(requests), table, "apply_master_requests", merge)
 
 
-def load_product_workbooks(
-    warehouse: Warehouse, files: DataFrame, buckets: int = 64
-) -> DataStreamWriter:
+def load_product_workbooks(warehouse: Warehouse, files: DataFrame, buckets: int = 64) -> Stream:
     """Keep in `stg_product_upload` the rows of each folder's newest usable product workbook.
 
     Which file that is, is stored separately, because it may have no rows. A broken or older upload

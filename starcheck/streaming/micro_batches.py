@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starcheck.schemas import INPUT_TABLES
 from starcheck.sources.filesystem import FileSystem
@@ -15,6 +16,31 @@ from starcheck.sources.warehouse import Table
 # A backlog is worked off in batches of bounded size, so that a stop loses little work.
 LANDING = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 << 30}
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# The watchers remember every key they have seen, which soon outgrows Spark's in-heap default store.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A stream job that is ready to run. Every start resumes from its saved progress."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+
+    def catch_up(self) -> None:
+        """Process all that has landed since the last run, then stop."""
+        self.start(availableNow=True).awaitTermination()
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start with a trigger, after making the `STATE_SETTINGS` that the session leaves open."""
+        for name, value in STATE_SETTINGS.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, value))
+        return self.writer.trigger(**trigger).start()
 
 
 def landed_rows(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
@@ -39,8 +65,8 @@ def landed_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def each_batch_once(
     changes: DataFrame, table: Table, job: str, apply: Callable[[DataFrame, str], object]
-) -> DataStreamWriter:
-    """A stream, ready to start, that calls `apply(batch, load_id)` for each micro-batch.
+) -> Stream:
+    """A stream that calls `apply(batch, load_id)` for each micro-batch.
 
     `apply` must read the whole batch, and end by publishing `table` under the `load_id`. Spark runs
     a batch again if it stopped before noting it as done; the table's history shows if that is so.
@@ -55,16 +81,8 @@ def each_batch_once(
         else:
             apply(batch, load_id)
 
-    return (
-        changes.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.root}/progress/{job}")
-        .foreachBatch(apply_once)
-    )
-
-
-def catch_up(stream: DataStreamWriter) -> None:
-    """Process all that has landed since the last run, then stop."""
-    stream.trigger(availableNow=True).start().awaitTermination()
+    writer = changes.writeStream.option("checkpointLocation", f"{table.root}/progress/{job}")
+    return Stream(changes.sparkSession, writer.outputMode("update").foreachBatch(apply_once))
 
 
 def first_sightings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

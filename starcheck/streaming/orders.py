@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starcheck.functions.measures import total
 from starcheck.model import ORDER_LINE_CONTENT
 from starcheck.operators.loads import add_to_totals, append_load, ensure_table
 from starcheck.runtime import checkpoint
 from starcheck.sources.warehouse import Warehouse
-from starcheck.streaming.micro_batches import each_batch_once, first_sightings
+from starcheck.streaming.micro_batches import Stream, each_batch_once, first_sightings
 
 KEY_ALERTS = "duplicate_key_alerts"
 DAILY_REGION_ORDERS = "daily_region_orders"
 
 
-def watch_duplicate_keys(warehouse: Warehouse, customers: DataFrame) -> DataStreamWriter:
+def watch_duplicate_keys(warehouse: Warehouse, customers: DataFrame) -> Stream:
     """Raise 'repeated', 'conflict' and 'null_key' alerts on the rows appended to the dimension.
 
     Each alert is stored once in `duplicate_key_alerts`, with the batch that caused it. A code's
@@ -44,9 +43,7 @@ def watch_duplicate_keys(warehouse: Warehouse, customers: DataFrame) -> DataStre
     return each_batch_once(alerts, table, "watch_duplicate_keys", raise_new)
 
 
-def total_daily_orders(
-    warehouse: Warehouse, lines: DataFrame, customers: DataFrame
-) -> DataStreamWriter:
+def total_daily_orders(warehouse: Warehouse, lines: DataFrame, customers: DataFrame) -> Stream:
     """Keep lines, quantity and amount per day and region current in `daily_region_orders`.
 
     A line that is loaded again counts once. A night can be reloaded at any later time, so no

@@ -10,7 +10,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starcheck.model import Masters
 from starcheck.operators.loads import buckets_for
@@ -22,7 +21,7 @@ from starcheck.sources.filesystem import FileSystem
 from starcheck.sources.tables import scan_table
 from starcheck.sources.warehouse import Warehouse
 from starcheck.streaming import load_runs, market, masters, orders
-from starcheck.streaming.micro_batches import catch_up, landed_rows
+from starcheck.streaming.micro_batches import Stream, landed_rows
 
 REPLAY_BATCHES = 3
 
@@ -31,7 +30,7 @@ def replay(
     warehouse: Warehouse,
     data_dir: str,
     table_name: str,
-    job: Callable[..., DataStreamWriter],
+    job: Callable[..., Stream],
     *arguments,
     batches: int = REPLAY_BATCHES,
 ) -> None:
@@ -50,7 +49,7 @@ def replay(
     stream = job(warehouse, landed_rows(spark, f"{folder}/landed", table_name), *arguments)
     for batch in files.names(f"{folder}/waiting", "batch=*"):
         files.move(f"{folder}/waiting/{batch}", f"{folder}/landed/{batch}")
-        catch_up(stream)
+        stream.catch_up()
 
 
 def stream_market_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from starcheck.operators.loads import truncate_tables
 from starcheck.plans.market import MARKET_FACT
 from starcheck.plans.masters import PRODUCT_MASTER
 from starcheck.plans.staging import import_tables
+from starcheck.sources.warehouse import Warehouse
 from starcheck.streaming import load_runs, market, masters, orders
 from starcheck.streaming.jobs import STREAM_JOBS
-from starcheck.streaming.micro_batches import catch_up
 from tests.support.awkward import APR, DEC, GOOD, JAN, MAR
 from tests.support.stops import stop_at_publish
 from tests.support.tables import bag, write_rows
@@ -29,7 +29,7 @@ def deliver(warehouse, awkward_dir, tmp_path):
         job = STREAM_JOBS[job_name]
         if rows:
             write_rows(landing / f"{next(file_numbers)}.parquet", job.reads, rows)
-        catch_up(job.build(warehouse, str(landing)))
+        job.build(warehouse, str(landing)).catch_up()
         return warehouse.table(table).read()
 
     return run
@@ -87,6 +87,16 @@ def test_a_key_is_raised_in_the_batch_in_which_it_first_repeats(deliver):
     )
 
 
+def test_state_is_kept_off_the_heap_in_any_session(spark, tmp_path):
+    warehouse = Warehouse(spark.newSession(), str(tmp_path / "warehouse"))
+    (tmp_path / "landing").mkdir()
+    write_rows(tmp_path / "landing/a.parquet", "dim_customer", [("1", None, None)])
+    stream = STREAM_JOBS["duplicate-keys"].build(warehouse, str(tmp_path / "landing"))
+    query = stream.start(availableNow=True)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
 def test_a_truncate_alert_waits_for_both_rows_and_comes_once(deliver):
     job = "failed-truncates", load_runs.TRUNCATE_ALERTS
     copied, failed = (1, 7, "Copy", "Succeeded", "", MAR), (1, 7, "Truncate", "Failed", None, JAN)
@@ -124,7 +134,7 @@ def test_workbooks_are_loaded_as_they_land_in_a_real_folder(warehouse, tmp_path)
         path = f"masters/product/m/{name}.xlsx"
         upload = {"file_path": path, "modified_at": modified_at, "content": GOOD}
         folder = unpack_uploads([upload], tmp_path / "up loads")
-        catch_up(STREAM_JOBS["workbook-folder"].build(warehouse, folder))
+        STREAM_JOBS["workbook-folder"].build(warehouse, folder).catch_up()
 
     newest = "masters/product/m/품목 100% #1+.xlsx"
     assert warehouse.table(masters.CURRENT_WORKBOOKS).read().first()[1:] == (newest, MAR)
