@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcheck.functions.keys import Key, key_columns
 from starcheck.operators.skew import lookup_join
-from starcheck.runtime import checkpoint, join_hint_for
+from starcheck.runtime import checkpoint, fits_broadcast
 
 UNMATCHED_JOINS = {"keep": "left", "drop": "inner"}
 
@@ -59,7 +59,7 @@ def classified_totals(
     routes = classify(first.selected(), later)
     routes = routes.groupBy(*routes.columns).agg(F.count("*").alias("_routes"))
 
-    if by and join_hint_for(first.selected()) == "broadcast":
+    if by and fits_broadcast(first.selected()):
         rows = fact.select(*groups, F.lit(1).alias("fact_rows"), amount)
         joined = lookup_join(rows, checkpoint(routes), keys, "left")
     else:

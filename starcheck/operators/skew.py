@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from starcheck.frames import small_frame, stack
 from starcheck.functions.keys import Key, is_filled, key_columns, quoted
 from starcheck.operators.sketches import frequent_values
-from starcheck.runtime import checkpoint, join_hint_for, shuffle_partitions
+from starcheck.runtime import checkpoint, fits_broadcast, shuffle_partitions
 
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
-SLICES_PER_PARTITION = 2
-MAX_SLICES = 10_000
+MAX_HOT_KEYS = 10_000
+# Slices are hashed to tasks, so they are cut fine enough for several to meet without harm.
+SLICES_PER_HOT_SHARE = 4
 
 
 def lookup_join(
@@ -34,51 +35,52 @@ def lookup_join(
     only_filters = how in ("left_semi", "left_anti")
     if only_filters:
         lookup = lookup.select(*keys)
-    hint = join_hint_for(lookup)
-    if hint == "broadcast":
-        return fact.join(lookup.hint(hint), keys, how)
+    if fits_broadcast(lookup):
+        return fact.join(F.broadcast(lookup), keys, how)
 
     if derived:
         fact = checkpoint(fact)
     if only_filters:
         slices = _hot_key_slices({"fact": fact}, keys)
-        return _sliced_join(fact, lookup.distinct(), keys, how, hint, slices)
+        return _sliced_join(fact, lookup.distinct(), keys, how, slices)
     slices = _hot_key_slices({"fact": fact, "lookup": lookup}, keys)
     if how == "left" and slices["lookup"]:
         # A fact row that is repeated per lookup slice cannot tell a miss from a match elsewhere.
         known = lookup.select(*keys).distinct()
-        missed = _sliced_join(fact, known, keys, "left_anti", hint, {"fact": slices["fact"]})
-        matched = _sliced_join(fact, lookup, keys, "inner", hint, slices)
+        missed = _sliced_join(fact, known, keys, "left_anti", {"fact": slices["fact"]})
+        matched = _sliced_join(fact, lookup, keys, "inner", slices)
         return matched.unionByName(missed, allowMissingColumns=True)
-    return _sliced_join(fact, lookup, keys, how, hint, slices)
+    return _sliced_join(fact, lookup, keys, how, slices)
 
 
 def _hot_key_slices(sides: dict[str, DataFrame], keys: list[str]) -> dict[str, dict[int, int]]:
-    """For each side, how many slices each hot key needs, by key hash: MAX_SLICES keys at most."""
+    """For each side, how many slices each hot key needs, by key hash.
+
+    A key is hot if it would fill half a shuffle partition. A side has MAX_HOT_KEYS of them at most.
+    """
     hashed = F.xxhash64(*keys).alias("hash")
     hashes = stack({name: rows.select(hashed) for name, rows in sides.items()}, "side")
-    slices_in_all = min(shuffle_partitions(hashes.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
+    hot_share = 1 / min(2 * shuffle_partitions(hashes.sparkSession), MAX_HOT_KEYS)
 
     slices = {name: {} for name in sides}
-    for hot in frequent_values(hashes, "hash", 1 / slices_in_all, by=["side"]).collect():
-        slice_rows = math.ceil(hot.keyed_rows / slices_in_all)
-        if hot.approx_rows > slice_rows:
-            slices[hot.side][hot.key_value] = math.ceil(hot.approx_rows / slice_rows)
+    frequent = frequent_values(hashes, "hash", hot_share, by=["side"])
+    for side, key_hash, rows, all_rows in frequent.collect():
+        hot_rows = math.ceil(all_rows * hot_share)
+        if rows > hot_rows:
+            slices[side][key_hash] = math.ceil(SLICES_PER_HOT_SHARE * rows / hot_rows)
     return slices
 
 
 def _sliced_join(
-    fact: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    how: str,
-    hint: str,
-    slices: dict[str, dict[int, int]],
+    fact: DataFrame, lookup: DataFrame, keys: list[str], how: str, slices: dict[str, dict[int, int]]
 ) -> DataFrame:
-    """Join every slice of a key's fact rows with every slice of its lookup rows."""
+    """Join every slice of a key's fact rows with every slice of its lookup rows.
+
+    This is always a sort-merge join, the one kind that spills instead of running out of memory.
+    """
     fact_slices, lookup_slices = slices["fact"], slices.get("lookup", {})
     if not fact_slices and not lookup_slices:
-        return fact.join(lookup.hint(hint), keys, how)
+        return fact.join(lookup.hint("merge"), keys, how)
     hot = small_frame(
         fact.sparkSession,
         [
@@ -99,9 +101,7 @@ def _sliced_join(
         )
 
     cell = ["_fact_slice", "_lookup_slice"]
-    # Repeating a key that is hot on both sides makes the lookup larger than it was measured.
-    hint = "merge" if fact_slices.keys() & lookup_slices.keys() else hint
-    partners = spread(lookup, *reversed(cell)).hint(hint)
+    partners = spread(lookup, *reversed(cell)).hint("merge")
     return spread(fact, *cell).join(partners, [*keys, *cell], how).drop(*cell)
 
 

@@ -15,7 +15,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
-HASH_TABLE_BYTES = 64 << 20
 # Spark's broadcast threshold is in file bytes, and ordinary rows take this much more in memory.
 PARQUET_EXPANSION = 8
 
@@ -78,20 +77,14 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def join_hint_for(lookup: DataFrame) -> str:
-    """The cheapest way to join `lookup` that its checked size allows.
-
-    'broadcast' is bound by `spark.sql.autoBroadcastJoinThreshold`. 'shuffle_hash' spares sorting
-    the other side, and needs each shuffle partition to fit in memory. 'merge' works at any size.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the checked size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
 
     Estimates run far too high after a join, and far too low for a file of repeated rows. A pass
-    over the lookup costs much less than a wrong choice, so all but the smallest are measured.
+    over a lookup costs much less than a wrong choice, so all but the smallest are measured.
     """
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    threshold = settings.autoBroadcastJoinThreshold()
-    if estimated_bytes(lookup) * PARQUET_EXPANSION <= threshold:
-        return "broadcast"
-    size = measured_bytes(lookup)
-    if size <= threshold * PARQUET_EXPANSION:
-        return "broadcast"
-    return "shuffle_hash" if size <= HASH_TABLE_BYTES * settings.numShufflePartitions() else "merge"
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if threshold < 0:
+        return False
+    clearly_small = estimated_bytes(rows) * PARQUET_EXPANSION <= threshold
+    return clearly_small or measured_bytes(rows) <= threshold * PARQUET_EXPANSION

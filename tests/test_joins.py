@@ -11,7 +11,7 @@ from starcheck.operators.fanout import join_fanout
 from starcheck.operators.gates import assert_no_fanout, assert_no_orphans, assert_unique_key
 from starcheck.operators.joins import Lookup, classify
 from starcheck.operators.skew import JOIN_TYPES, lookup_join
-from starcheck.runtime import join_hint_for
+from starcheck.runtime import estimated_bytes, fits_broadcast
 from tests.support.tables import bag, plan_of, settings
 
 PARTS = st.sampled_from([None, "", "a"])
@@ -49,16 +49,17 @@ def test_a_hot_key_is_spread_over_tasks(spark, no_broadcast, hot_side, hot):
         assert largest_share(lookup_join(fact, lookup, "key", "left")) < 0.12
 
 
-def test_only_a_lookup_of_checked_size_is_broadcast(spark):
+def test_only_a_lookup_of_checked_size_is_broadcast(spark, tmp_path):
     fact = skewed(spark, 3000, "amt")
-    many = spark.range(100_000).selectExpr("id AS key", "repeat('x', 50) AS name")
-    few = many.groupBy((F.col("key") % 5).alias("key")).agg(F.min("name").alias("name"))
-    huge = many.withColumn("name", F.repeat("name", 200))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
-        assert [*map(join_hint_for, [few, many, huge])] == ["broadcast", "shuffle_hash", "merge"]
-        assert "ShuffledHashJoin" not in plan_of(lookup_join(fact, few, "key"))
-        assert "ShuffledHashJoin" in plan_of(lookup_join(fact, many, "key"))
-        assert "SortMergeJoin" in plan_of(lookup_join(fact, huge, "key"))
+    few = spark.range(100_000).groupBy((F.col("id") % 5).alias("key")).count()
+    spark.range(0, 100_000, 1, 1).selectExpr("1L AS key").write.parquet(str(tmp_path / "copies"))
+    copies = spark.read.parquet(str(tmp_path / "copies"))
+    assert estimated_bytes(copies) < 2000 < estimated_bytes(few)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        assert fits_broadcast(few) and not fits_broadcast(copies)
+        assert "SortMergeJoin" not in plan_of(lookup_join(fact, few, "key"))
+        assert "SortMergeJoin" in plan_of(lookup_join(fact, copies, "key"))
 
 
 @given(
