@@ -73,13 +73,17 @@ def each_batch_once(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"{job}:{batch_id}"
-        loads = (version.load_id or "" for version in table.history())
-        if next((load for load in loads if load.startswith(f"{job}:")), None) == load_id:
+        done = _last_batch(table, job)
+        if batch_id > done:
+            apply(batch, f"{job}:{batch_id}")
+        elif batch_id == done:
             # Stateful operators only save their state for a batch that is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            apply(batch, load_id)
+            raise RuntimeError(
+                f"{job} has lost its progress: {table.name} already holds batches up to {done},"
+                " and starting over would count them twice"
+            )
 
     writer = changes.writeStream.option("checkpointLocation", f"{table.root}/progress/{job}")
     return Stream(changes.sparkSession, writer.outputMode("update").foreachBatch(apply_once))
@@ -98,3 +102,12 @@ def first_sightings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where("_is_new")
         .select(*columns)
     )
+
+
+def _last_batch(table: Table, job: str) -> int:
+    """The latest of the job's batches that the table has been published with, or -1."""
+    for version in table.history():
+        name, _, batch_id = (version.load_id or "").rpartition(":")
+        if name == job:
+            return int(batch_id)
+    return -1

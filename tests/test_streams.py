@@ -5,16 +5,17 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starcheck.operators.loads import truncate_tables
+from starcheck.operators import loads
 from starcheck.plans.market import MARKET_FACT
 from starcheck.plans.masters import PRODUCT_MASTER
 from starcheck.plans.staging import import_tables
+from starcheck.sources.tables import scan_table
 from starcheck.sources.warehouse import Warehouse
-from starcheck.streaming import load_runs, market, masters, orders
+from starcheck.streaming import load_runs, market, masters, orders, replays
 from starcheck.streaming.jobs import STREAM_JOBS
 from tests.support.awkward import APR, DEC, GOOD, JAN, MAR
 from tests.support.stops import stop_at_publish
-from tests.support.tables import bag, write_rows
+from tests.support.tables import assert_agrees_with_sql, bag, write_rows
 from tests.support.workbook_files import PRODUCT_HEADERS, unpack_uploads, workbook
 
 
@@ -50,7 +51,7 @@ def test_lines_are_remembered_even_in_a_batch_that_matches_no_customer(
     deliver, warehouse, awkward_dir
 ):
     job = "daily-orders", orders.DAILY_REGION_ORDERS
-    truncate_tables(warehouse, "dim_customer")
+    loads.truncate_tables(warehouse, "dim_customer")
     assert deliver(*job, ("A", "001", 1, 100, DEC, DEC)).collect() == []
 
     import_tables(warehouse, awkward_dir, ["dim_customer"])
@@ -87,6 +88,21 @@ def test_a_key_is_raised_in_the_batch_in_which_it_first_repeats(deliver):
     )
 
 
+def test_a_job_that_lost_its_progress_refuses_to_count_again(deliver, warehouse):
+    table = warehouse.table(market.ORPHAN_WATCH)
+    deliver("orphans", table.name)
+    loads.rebuild_table(table.read(), table, load_id="watch_orphans:7")
+    with pytest.raises(StreamingQueryException, match="lost its progress"):
+        deliver("orphans", table.name, ("20260101", None, None, 5, 1, JAN))
+
+
+@pytest.mark.parametrize("replay", [replays.stream_orphan_watch, replays.stream_master_upsert])
+def test_tables_in_many_buckets_end_up_the_same(spark, awkward_dir, monkeypatch, replay):
+    monkeypatch.setattr(loads, "BUCKET_BYTES", 200)
+    assert loads.buckets_for(scan_table(spark, awkward_dir, PRODUCT_MASTER)) > 4
+    assert_agrees_with_sql(spark, awkward_dir, replay)
+
+
 def test_state_is_kept_off_the_heap_in_any_session(spark, tmp_path):
     warehouse = Warehouse(spark.newSession(), str(tmp_path / "warehouse"))
     (tmp_path / "landing").mkdir()
