@@ -17,6 +17,7 @@ SESSION_SETTINGS = {
 }
 # Spark's broadcast threshold is in file bytes, and ordinary rows take this much more in memory.
 PARQUET_EXPANSION = 8
+UNKNOWN_SIZE = 2**63 - 1
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -48,8 +49,17 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    kept = rows.checkpoint()
+    if estimated_bytes(kept) <= UNKNOWN_SIZE:
+        return kept
+    # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their
+    # digits would double with each pass until planning stalls, so the estimate is dropped.
+    stored = kept._jdf.queryExecution().toRdd()
+    return DataFrame(
+        spark._jsparkSession.internalCreateDataFrame(stored, kept._jdf.schema(), False), spark
+    )
 
 
 def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
