@@ -19,6 +19,7 @@ from starcheck.llm.near_duplicates import JaccardJoin, similarity_classes
 from starcheck.llm.repeated_text import remove_repeated_text
 from starcheck.llm.secret_scan import RULES, find_secrets
 from starcheck.llm.sentence_pieces import PieceModel, decode_ids, encode_texts, load_piece_model
+from starcheck.llm.toxicity import fit_toxicity, score_toxicity
 from starcheck.llm.training import labelled_sample
 from starcheck.llm.vector_search import quantize, top_k
 from starcheck.runtime import checkpoint
@@ -123,6 +124,15 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(_documents(spark, data_dir), JaccardJoin(width=3, threshold=0.9))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels outside the held-out fifth."""
+    held_out = _in_fold(0, 5)
+    docs = _documents(spark, data_dir)
+    labels = scan_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_toxicity(docs, fit_toxicity(labelled_sample(docs, labels, "toxic")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids and the text that they decode to, as digests."""
     model = default_piece_model()
