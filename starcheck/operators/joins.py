@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcheck.functions.keys import Key, key_columns
-from starcheck.operators.skew import lookup_join
+from starcheck.functions.keys import Key, is_filled, key_columns
+from starcheck.operators.skew import lookup_join, shuffled_join
 from starcheck.runtime import checkpoint, fits_broadcast
 
 UNMATCHED_JOINS = {"keep": "left", "drop": "inner"}
+COPIES = "_copies"
+# Copies are counted out in runs, so that no array grows with the number of copies of one row.
+COPIES_PER_RUN = 4096
 
 
 class Lookup(NamedTuple):
@@ -26,6 +29,45 @@ class Lookup(NamedTuple):
         return self.rows.select(*key_columns(self.key), *self.columns)
 
 
+class MeasuredLookup(NamedTuple):
+    """A lookup's rows, and whether they are `small` enough to broadcast.
+
+    If they are not as they come, equal rows are counted into COPIES first. A piled-up dimension is
+    then joined as its few distinct versions, and multiplies the fact only after the join.
+    """
+
+    rows: DataFrame
+    keys: list[str]
+    small: bool
+
+    @classmethod
+    def of(cls, lookup: Lookup) -> MeasuredLookup:
+        keys = key_columns(lookup.key)
+        rows = lookup.selected().where(is_filled(keys))
+        if fits_broadcast(rows):
+            return cls(rows, keys, True)
+        counted = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES)))
+        return cls(counted, keys, fits_broadcast(counted))
+
+    def copies(self) -> Column:
+        return F.col(COPIES) if COPIES in self.rows.columns else F.lit(1)
+
+    def attach(self, fact: DataFrame, how: str) -> DataFrame:
+        if self.small:
+            joined = fact.join(F.broadcast(self.rows), self.keys, how)
+        else:
+            joined = shuffled_join(fact, self.rows, self.keys, how)
+        if COPIES not in self.rows.columns:
+            return joined
+        runs = F.sequence(F.coalesce(COPIES, F.lit(1)), F.lit(1), F.lit(-COPIES_PER_RUN))
+        in_run = F.least(COPIES, F.lit(COPIES_PER_RUN)).cast("int")
+        return (
+            joined.withColumn(COPIES, F.explode(runs))
+            .withColumn(COPIES, F.explode(F.array_repeat(F.lit(True), in_run)))
+            .drop(COPIES)
+        )
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, key: Key, columns: Sequence[str]) -> DataFrame:
     """Add the dimension's `columns`. A fact row comes once per match, and not at all without."""
     return classify(fact, [Lookup(dim, key, columns)], unmatched="drop")
@@ -39,7 +81,7 @@ def classify(fact: DataFrame, lookups: Sequence[Lookup], unmatched: str = "keep"
     if unmatched not in UNMATCHED_JOINS:
         raise ValueError(f"unmatched must be 'keep' or 'drop', not {unmatched!r}")
     for lookup in lookups:
-        joined = lookup_join(fact, lookup.selected(), lookup.key, UNMATCHED_JOINS[unmatched])
+        joined = MeasuredLookup.of(lookup).attach(fact, UNMATCHED_JOINS[unmatched])
         fact = joined.select(*fact.columns, *lookup.columns)
     return fact
 
@@ -49,9 +91,9 @@ def classified_totals(
 ) -> DataFrame:
     """Rows that add up to what `classify` would give, for any grouping by key, `by` and lookups.
 
-    `fact_rows` is the number of classified rows that a row stands for. Repeated lookup rows become
-    a factor, so a multiplied join is never produced. Unless the lookup can be broadcast, the fact
-    is summed before it is shuffled, which leaves a hot key with few rows.
+    `fact_rows` is the number of classified rows that a row stands for; a fact that is already
+    summed brings such a column along. Repeated lookup rows become a factor, so a multiplied join is
+    never produced. Unless the lookup can be broadcast, the fact is summed before it is shuffled.
     """
     first, *later = lookups
     keys = key_columns(first.key)
@@ -59,12 +101,19 @@ def classified_totals(
     routes = classify(first.selected(), later)
     routes = routes.groupBy(*routes.columns).agg(F.count("*").alias("_routes"))
 
+    weight = F.col("fact_rows") if "fact_rows" in fact.columns else F.lit(1)
     if by and fits_broadcast(first.selected()):
-        rows = fact.select(*groups, F.lit(1).alias("fact_rows"), amount)
+        rows = fact.select(*groups, weight.alias("fact_rows"), amount)
         joined = lookup_join(rows, checkpoint(routes), keys, "left")
     else:
-        sums = F.count("*").alias("fact_rows"), F.sum(amount).alias(amount)
-        joined = fact.groupBy(*groups).agg(*sums).join(routes, keys, "left")
+        sums = fact.groupBy(*groups).agg(
+            F.sum(weight).alias("fact_rows"), F.sum(amount).alias(amount)
+        )
+        if by:
+            # One key may still have very many groups.
+            joined = shuffled_join(checkpoint(sums), checkpoint(routes.dropna(subset=keys)), keys)
+        else:
+            joined = sums.join(routes, keys, "left")
     times = F.coalesce("_routes", F.lit(1))
     return joined.withColumns({n: F.col(n) * times for n in ("fact_rows", amount)}).drop("_routes")
 

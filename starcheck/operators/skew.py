@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from starcheck.frames import small_frame, stack
 from starcheck.functions.keys import Key, is_filled, key_columns, quoted
 from starcheck.operators.sketches import frequent_values
-from starcheck.runtime import checkpoint, fits_broadcast, shuffle_partitions
+from starcheck.runtime import checkpoint, checkpoint_and_measure, fits_broadcast, shuffle_partitions
 
-JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+FILTERING_JOINS = ("left_semi", "left_anti")
+JOIN_TYPES = ("inner", "left", *FILTERING_JOINS)
 MAX_HOT_KEYS = 10_000
 # Slices are hashed to tasks, so they are cut fine enough for several to meet without harm.
 SLICES_PER_HOT_SHARE = 4
@@ -28,21 +29,29 @@ def lookup_join(
     are cut into slices, and only their partners are repeated, once per slice. A `derived` fact,
     such as an aggregate, is checkpointed before that pass so that it is not computed twice.
     """
-    if how not in JOIN_TYPES:
-        raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
     keys = key_columns(key)
-    lookup = lookup.where(is_filled(keys))
-    only_filters = how in ("left_semi", "left_anti")
-    if only_filters:
-        lookup = lookup.select(*keys)
+    lookup = _usable(lookup, keys, how)
     if fits_broadcast(lookup):
         return fact.join(F.broadcast(lookup), keys, how)
+    return shuffled_join(checkpoint(fact) if derived else fact, lookup, keys, how)
+
+
+def computed_join(fact: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
+    """`lookup_join` for a lookup that is costly to compute. It is stored and measured at once."""
+    keys = key_columns(key)
+    lookup, size = checkpoint_and_measure(_usable(lookup, keys, how))
+    if fits_broadcast(lookup, size):
+        return fact.join(F.broadcast(lookup), keys, how)
+    return shuffled_join(fact, lookup, keys, how)
 
-    if derived:
-        fact = checkpoint(fact)
-    if only_filters:
+
+def shuffled_join(
+    fact: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left"
+) -> DataFrame:
+    """`lookup_join` for a lookup without null keys that is known to be too large to broadcast."""
+    if how in FILTERING_JOINS:
         slices = _hot_key_slices({"fact": fact}, keys)
-        return _sliced_join(fact, lookup.distinct(), keys, how, slices)
+        return _sliced_join(fact, lookup, keys, how, slices)
     slices = _hot_key_slices({"fact": fact, "lookup": lookup}, keys)
     if how == "left" and slices["lookup"]:
         # A fact row that is repeated per lookup slice cannot tell a miss from a match elsewhere.
@@ -53,6 +62,14 @@ def lookup_join(
     return _sliced_join(fact, lookup, keys, how, slices)
 
 
+def _usable(lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """The part of a lookup that can affect the join."""
+    if how not in JOIN_TYPES:
+        raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
+    lookup = lookup.where(is_filled(keys))
+    return lookup.select(*keys).distinct() if how in FILTERING_JOINS else lookup
+
+
 def _hot_key_slices(sides: dict[str, DataFrame], keys: list[str]) -> dict[str, dict[int, int]]:
     """For each side, how many slices each hot key needs, by key hash.
 

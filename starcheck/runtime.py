@@ -6,9 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DatetimeType, NumericType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DatetimeType,
+    NumericType,
+    StructType,
+)
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +25,8 @@ SESSION_SETTINGS = {
 # Spark's broadcast threshold is in file bytes, and ordinary rows take this much more in memory.
 PARQUET_EXPANSION = 8
 UNKNOWN_SIZE = 2**63 - 1
+FIXED_WIDTH = NumericType | BooleanType | DatetimeType
+LEAST_TASK_BYTES = 1 << 20
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -69,6 +78,21 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return kept, written.get["rows"]
 
 
+def checkpoint_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint `rows`, measuring their bytes in the same pass.
+
+    A small result is read back by few tasks, however many it took to compute it.
+    """
+    written = Observation()
+    kept = checkpoint(rows.observe(written, _total_bytes(rows)))
+    size = written.get["bytes"]
+    return kept.coalesce(1 + size // LEAST_TASK_BYTES), size
+
+
+def compact_checkpoint(rows: DataFrame) -> DataFrame:
+    return checkpoint_and_measure(rows)[0]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -79,22 +103,34 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """About what `rows` take in memory: eight bytes a value, plus the length of the longer ones."""
-    row_bytes = F.lit(8 + 8 * len(rows.columns)).cast("bigint")
-    for position, field in enumerate(rows.schema):
-        if not isinstance(field.dataType, NumericType | BooleanType | DatetimeType):
-            row_bytes += F.coalesce(F.octet_length(rows[position].cast("string")), F.lit(0))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return rows.agg(_total_bytes(rows)).first()[0]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the checked size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
+def fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
+    """Whether the checked `size` of `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
 
     Estimates run far too high after a join, and far too low for a file of repeated rows. A pass
-    over a lookup costs much less than a wrong choice, so all but the smallest are measured.
+    over a lookup costs much less than a wrong choice, so it is measured unless it has been already.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if threshold < 0:
         return False
-    clearly_small = estimated_bytes(rows) * PARQUET_EXPANSION <= threshold
-    return clearly_small or measured_bytes(rows) <= threshold * PARQUET_EXPANSION
+    return (measured_bytes(rows) if size is None else size) <= threshold * PARQUET_EXPANSION
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    """About what `rows` take in memory: eight bytes a value, plus the length of the longer ones."""
+    values = [_value_bytes(rows[no], field.dataType) for no, field in enumerate(rows.schema)]
+    return F.coalesce(F.sum(sum(values, F.lit(8).cast("bigint"))), F.lit(0)).alias("bytes")
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, FIXED_WIDTH):
+        return 8
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 8)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, FIXED_WIDTH):
+        length = 8 * F.array_size(value).cast("bigint")
+    else:
+        length = F.octet_length(value.cast("string")).cast("bigint")
+    return 8 + F.coalesce(length, F.lit(0))

@@ -9,7 +9,7 @@ from starcheck.errors import GateFailed
 from starcheck.frames import small_frame
 from starcheck.operators.fanout import join_fanout
 from starcheck.operators.gates import assert_no_fanout, assert_no_orphans, assert_unique_key
-from starcheck.operators.joins import Lookup, classify
+from starcheck.operators.joins import Lookup, classify, find_orphans, join_dimension
 from starcheck.operators.skew import JOIN_TYPES, lookup_join
 from starcheck.runtime import estimated_bytes, fits_broadcast
 from tests.support.tables import bag, plan_of, settings
@@ -62,6 +62,19 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark, tmp_path):
         assert "SortMergeJoin" in plan_of(lookup_join(fact, copies, "key"))
 
 
+def test_a_tiny_file_of_very_many_equal_rows_is_broadcast_only_as_its_versions(spark, tmp_path):
+    copies = spark.range(0, 6_000_000, 1, 1).selectExpr("id DIV 5999990 AS key", "'Ash' AS name")
+    copies.write.parquet(str(tmp_path / "piled_up"))
+    dim = spark.read.parquet(str(tmp_path / "piled_up"))
+    assert estimated_bytes(dim) < 100_000 and not fits_broadcast(dim)
+
+    fact = spark.range(3).toDF("key")
+    joined = join_dimension(fact, dim, "key", ["name"])
+    assert "SortMergeJoin" not in plan_of(joined) and "piled_up" not in plan_of(joined)
+    assert bag(joined.groupBy("key", "name").count()) == bag([(0, "Ash", 5999990), (1, "Ash", 10)])
+    assert find_orphans(fact, dim, "key").collect() == [(2,)]
+
+
 @given(
     facts=st.lists(st.tuples(PARTS, PARTS, st.none() | st.integers(-9, 9)), max_size=12),
     dims=st.lists(st.tuples(PARTS, PARTS), max_size=12),
