@@ -21,10 +21,13 @@ TEXT_BYTES_PER_BUCKET = 16 << 20
 MIN_BUCKETS = 128
 
 
+def buckets_for(text_bytes: int) -> int:
+    """So many buckets that the records of one fit a task, whatever the amount of text."""
+    return max(MIN_BUCKETS, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
+
+
 def bucket_count(texts: DataFrame) -> int:
-    """So many buckets that the records of one fit a task, whatever the size of the corpus."""
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(MIN_BUCKETS, math.ceil(total / TEXT_BYTES_PER_BUCKET))
+    return buckets_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
 
 def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:

@@ -14,19 +14,22 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcheck.functions.keys import quoted
 from starcheck.llm.anchors import shared_stretches
 from starcheck.llm.arrays import equal_runs, ranges, segment_numbers
 from starcheck.llm.batches import buffers, structs
+from starcheck.llm.exchange import PACKED, buckets_for, pack, per_bucket
 from starcheck.llm.suffix_array import same_prefix_as_previous, suffix_array
+from starcheck.llm.words import Words
 from starcheck.operators.skew import lookup_join
 from starcheck.runtime import checkpoint
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_FINDINGS = "doc bigint, text_hash bigint, start bigint, end bigint, window binary"
+_RANGE = ("doc", "text_hash", "start", "end")
 # Small groups are pooled into shards of this share of a slice, which sort within the CPU's cache.
 _POOLED_SHARE = 1 / 8
 
@@ -58,10 +61,11 @@ def remove_repeated_text(
         F.coalesce(F.col(quoted(text)).cast("binary"), F.lit(b"")).alias("text"),
     )
     stretches = checkpoint(shared_stretches(texts.where("doc IS NOT NULL"), length, hot_runs))
+    total_bytes = stretches.agg(_stretch_bytes()).first()[0] or 1
 
     # Both joins below read one shuffle of the texts. Null ids are spread by their text.
     keyed = texts.withColumn("key", F.coalesce("doc", F.xxhash64("text")))
-    sharded = _with_shards(stretches, slice_bytes).withColumnRenamed("doc", "key")
+    sharded = _with_shards(stretches, total_bytes, slice_bytes).withColumnRenamed("doc", "key")
     pieces = keyed.join(sharded.hint("merge"), "key").select(
         "shard",
         "sliced",
@@ -70,9 +74,10 @@ def remove_repeated_text(
         "start",
         F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("piece"),
     )
-    findings = pieces.groupBy("shard").applyInArrow(lambda rows: _search(rows, length), _FINDINGS)
+    buckets = buckets_for(total_bytes * length)
+    found = pieces.groupBy("shard").applyInArrow(lambda s: _search(s, length, buckets), PACKED)
     spans = (
-        _merge_slices(findings)
+        per_bucket(found, _finding(length), _merge_slices, ", ".join(f"{n} bigint" for n in _RANGE))
         .groupBy(F.col("doc").alias("key"))
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "text_hash"))).alias("spans"))
     )
@@ -89,12 +94,15 @@ def remove_repeated_text(
     )
 
 
-def _with_shards(stretches: DataFrame, slice_bytes: int) -> DataFrame:
+def _stretch_bytes() -> Column:
+    return F.sum(F.col("end") - F.col("start")).alias("bytes")
+
+
+def _with_shards(stretches: DataFrame, total_bytes: int, slice_bytes: int) -> DataFrame:
     """Give each large group, or each slice of it, a shard of its own, and pool the small ones."""
-    size = F.sum(F.col("end") - F.col("start"))
     pool_bytes = slice_bytes * _POOLED_SHARE
-    pools = math.ceil((stretches.agg(size).first()[0] or 1) / pool_bytes)
-    large = stretches.groupBy("group").agg(size.alias("bytes")).where(F.col("bytes") > pool_bytes)
+    pools = math.ceil(total_bytes / pool_bytes)
+    large = stretches.groupBy("group").agg(_stretch_bytes()).where(F.col("bytes") > pool_bytes)
     slices = F.ceil(F.col("bytes") / slice_bytes)
     shard = F.when(slices.isNull(), F.pmod(F.xxhash64("group"), F.lit(pools))).otherwise(
         F.xxhash64("group", F.pmod(F.xxhash64("doc", "start"), slices))
@@ -104,7 +112,12 @@ def _with_shards(stretches: DataFrame, slice_bytes: int) -> DataFrame:
     )
 
 
-def _search(shard: pa.Table, length: int) -> pa.Table:
+def _finding(length: int) -> np.dtype:
+    """A range that is settled as repeated, or a single `window` of which that is still open."""
+    return np.dtype([*((name, "i8") for name in _RANGE), ("open", "?"), ("window", f"S{length}")])
+
+
+def _search(shard: pa.Table, length: int, buckets: int) -> pa.Table:
     """The repeated ranges of a shard, and the windows that other slices may still have earlier."""
     shard = shard.group_by(shard.column_names, use_threads=False).aggregate([])
     pieces = shard["piece"].combine_chunks().dictionary_encode()
@@ -119,23 +132,23 @@ def _search(shard: pa.Table, length: int) -> pa.Table:
     repeated = earliest[at] < docs[row]
     to_document = shard["start"].to_numpy() - bounds[piece]
 
-    def findings(which: np.ndarray, counts: np.ndarray | int, window: pa.Array) -> pa.Table:
-        start = at[which] + to_document[row[which]]
-        owners = {name: shard[name].take(row[which]) for name in ("doc", "text_hash")}
-        end = start + counts + length - 1
-        return pa.table({**owners, "start": start, "end": end, "window": window.cast(pa.binary())})
+    def findings(which: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+        found = np.zeros(len(which), _finding(length))
+        found["doc"], found["text_hash"] = docs[row[which]], shard["text_hash"].take(row[which])
+        found["start"] = at[which] + to_document[row[which]]
+        found["end"] = found["start"] + counts + length - 1
+        return found
 
     starts, sizes = equal_runs(row, repeated)
-    settled = repeated[starts]
-    unsettled = np.flatnonzero(~repeated & shard["sliced"].to_numpy()[row])
-    content = data.tobytes()
-    open_windows = pa.array([content[i : i + length] for i in at[unsettled].tolist()], pa.binary())
-    return pa.concat_tables(
-        [
-            findings(starts[settled], sizes[settled], pa.nulls(settled.sum())),
-            findings(unsettled, 1, open_windows),
-        ]
-    )
+    settled = findings(starts[repeated[starts]], sizes[repeated[starts]])
+    batches = [pack(settled, np.full(len(settled), shard["shard"][0].as_py() % buckets))]
+    if len(firsts := np.flatnonzero(~repeated & shard["sliced"].to_numpy()[row])):
+        unsettled, begins = findings(firsts, 1), at[firsts]
+        unsettled["open"] = True
+        unsettled["window"] = sliding_window_view(data, length)[begins].view(f"S{length}").ravel()
+        hashes = Words(data, begins, begins + length, np.array([0, len(begins)])).hashes()
+        batches.append(pack(unsettled, hashes % buckets))
+    return pa.Table.from_batches(batches)
 
 
 def _earliest_documents(
@@ -153,15 +166,17 @@ def _earliest_documents(
     return earliest
 
 
-def _merge_slices(findings: DataFrame) -> DataFrame:
+def _merge_slices(_: int, found: np.ndarray) -> pa.RecordBatch:
     """Keep the settled ranges, and the open windows that another slice has in an earlier document.
 
     A window comes from each slice for one document only, however many documents hold it.
     """
-    settled = F.col("window").isNull()
-    equal_windows = Window.partitionBy("window", F.when(settled, F.col("doc")))
-    earliest = findings.withColumn("earliest", F.min("doc").over(equal_windows))
-    return earliest.where(settled | (F.col("earliest") < F.col("doc")))
+    unsettled = found[found["open"]]
+    unsettled = unsettled.take(np.argsort(unsettled["window"]))
+    starts, sizes = equal_runs(unsettled["window"])
+    later = unsettled["doc"] > np.repeat(np.minimum.reduceat(unsettled["doc"], starts), sizes)
+    repeated = np.concatenate([found[~found["open"]], unsettled[later]])
+    return pa.record_batch({name: repeated[name].copy() for name in _RANGE})
 
 
 def _cut(texts: pa.Array, text_hashes: pa.Array, found: pa.Array) -> pa.Array:
