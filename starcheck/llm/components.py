@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcheck.llm.arrays import least_reachable
-from starcheck.operators.skew import lookup_join
-from starcheck.runtime import checkpoint
+from starcheck.operators.skew import computed_join
+from starcheck.runtime import compact_checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _settled(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where(F.col("node") != F.col("root")).distinct())
+    return compact_checkpoint(edges.where(F.col("node") != F.col("root")).distinct())
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -46,17 +46,17 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def _least_roots(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.groupBy("node").agg(F.min("root").alias("least")))
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at its root's least root."""
-    onward = lookup_join(edges, _least_roots(edges).toDF("root", "least"), "root", "left")
+    onward = computed_join(edges, _least_roots(edges).toDF("root", "least"), "root", "left")
     return onward.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and all of its roots, at the least of those roots."""
-    return lookup_join(edges, _least_roots(edges), "node").select(
+    return computed_join(edges, _least_roots(edges), "node").select(
         F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root")
     )

@@ -24,8 +24,8 @@ from starcheck.llm.components import connected_components
 from starcheck.llm.exchange import PACKED, bucket_count, pack, per_bucket, records_of
 from starcheck.llm.prefix_join import least_overlap, link_sets
 from starcheck.llm.words import blank_separated, sorted_sets
-from starcheck.operators.skew import lookup_join
-from starcheck.runtime import checkpoint
+from starcheck.operators.skew import computed_join, lookup_join
+from starcheck.runtime import compact_checkpoint
 
 _SET_KEY = ["key", "check", "size"]
 _OWNED = np.dtype([("token", "u8"), ("owner", "i8")])
@@ -61,7 +61,11 @@ class JaccardJoin:
 
 
 def similarity_classes(
-    docs: DataFrame, join: JaccardJoin = JaccardJoin(), *, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    join: JaccardJoin = JaccardJoin(),
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """For each row: its id, `n_shingles`, `component_id` and `n_links`.
 
@@ -79,7 +83,11 @@ def similarity_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, join: JaccardJoin = JaccardJoin(), *, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    join: JaccardJoin = JaccardJoin(),
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """One unchanged row of each class of `similarity_classes`: the one with the least id.
 
@@ -90,7 +98,7 @@ def drop_near_duplicates(
     is_first = F.col("id").eqNullSafe(F.col("first.id")) & (
         F.col("text_hash") == F.col("first.text_hash")
     )
-    disputed = checkpoint(
+    disputed = compact_checkpoint(
         rows.groupBy(F.xxhash64("id").alias(id_hash), F.col("text_hash").alias(text_hash))
         .agg(F.bool_or(is_first).alias(stays), F.count("*").alias("rows"))
         .where(~F.col(stays) | (F.col("rows") > 1))
@@ -110,35 +118,34 @@ def _classify(
     """Each row's id, text hash and set size, with the `first` row of its class and its `links`."""
     texts = docs.select(F.col(quoted(doc_id)).alias("id"), whole_text(text).alias("text"))
     described = _with_sets(texts, join.width, keep_shingles=False)
-    rows = checkpoint(described.withColumn("text_hash", F.xxhash64("text")).drop("text"))
+    rows = compact_checkpoint(described.withColumn("text_hash", F.xxhash64("text")).drop("text"))
     precedence = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
-    sets = checkpoint(
+    sets = compact_checkpoint(
         rows.where("size > 0")
         .groupBy(*_SET_KEY)
         .agg(F.min(precedence).alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    open_sets = checkpoint(_open_sets(texts, sets, join))
-    found = checkpoint(
+    open_sets = compact_checkpoint(_open_sets(texts, sets, join))
+    found = compact_checkpoint(
         link_sets(open_sets, join.ratio, join.max_matches, join.block_sets, count_links)
     )
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = checkpoint(
+    linked = compact_checkpoint(
         sets.join(links.hint("merge"), "node")
         .join(connected_components(found).hint("merge"), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    firsts = checkpoint(linked.groupBy("root").agg(F.min("first").alias("class_first")))
-    classes = lookup_join(linked.select("node", "root", "links"), firsts, "root")
+    firsts = linked.groupBy("root").agg(F.min("first").alias("class_first"))
+    classes = computed_join(linked.select("node", "root", "links"), firsts, "root")
     verdicts = sets.join(classes.hint("merge"), "node", "left").select(
         *_SET_KEY,
         F.coalesce("class_first", "first").alias("first"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
     )
-    return lookup_join(rows, checkpoint(verdicts.where("links > 0")), _SET_KEY, "left").withColumn(
-        "first", F.coalesce("first", precedence)
-    )
+    judged = computed_join(rows, verdicts.where("links > 0"), _SET_KEY, "left")
+    return judged.withColumn("first", F.coalesce("first", precedence))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,13 +168,13 @@ def _with_sets(texts: DataFrame, width: int, keep_shingles: bool) -> DataFrame:
 def _open_sets(texts: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """The sets that may have a partner, with their shingles, read again from one copy each."""
     shareable = F.col("size") - F.coalesce("own", F.lit(0))
-    wanted = checkpoint(
+    wanted = (
         sets.join(_own_shingle_counts(texts, join).hint("merge"), "key", "left")
         .where(shareable >= least_overlap(F.col("size"), join.ratio))
         .select(F.xxhash64("first.id").alias("id_hash"), "first.text_hash", "node", "copies")
     )
     hashed = texts.withColumns({"id_hash": F.xxhash64("id"), "text_hash": F.xxhash64("text")})
-    chosen = lookup_join(hashed, wanted, ["id_hash", "text_hash"]).dropDuplicates(["node"])
+    chosen = computed_join(hashed, wanted, ["id_hash", "text_hash"]).dropDuplicates(["node"])
     described = _with_sets(chosen, join.width, keep_shingles=True)
     return described.select("node", "size", "copies", "shingles")
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from starcheck.llm.columns import let
 from starcheck.llm.set_tiles import TILE_RESULT, join_tile
-from starcheck.operators.skew import lookup_join
-from starcheck.runtime import checkpoint
+from starcheck.operators.skew import computed_join
+from starcheck.runtime import compact_checkpoint
 
 # A set counts as this many tokens at least, which bounds a block's sets as well as its tokens.
 _LEAST_WEIGHT = 1024
@@ -38,12 +38,13 @@ def link_sets(
     Returns (node, root, links) rows. As edges they connect exactly the sets that similar pairs
     connect. If `count_links` is set, a node's `links` add up to the copies of its similar sets.
     """
-    prefixes = checkpoint(adaptive_prefixes(sets, threshold, max_matches))
-    members = checkpoint(_with_leaders(prefixes).join(sets.drop("size").hint("merge"), "node"))
+    prefixes = compact_checkpoint(adaptive_prefixes(sets, threshold, max_matches))
+    led = _with_leaders(prefixes)
+    members = compact_checkpoint(led.join(sets.drop("size").hint("merge"), "node"))
     # Jaccard distance is a metric, so sets within half the allowed distance of one set are all
     # linked to each other. For connectivity alone, a link to that one set is enough.
     near = (1 + threshold) / 2 if count_links else threshold
-    places = checkpoint(_with_blocks(_with_families(members, near, block_sets), block_sets))
+    places = compact_checkpoint(_with_blocks(_with_families(members, near, block_sets), block_sets))
 
     in_cores = places.where("family.core").select(
         "node", "root", (F.col("family_copies") - F.col("copies")).alias("links")
@@ -65,7 +66,7 @@ def adaptive_prefixes(sets: DataFrame, threshold: Fraction, max_matches: int) ->
     tokens = sets.select("node", "size", F.explode("shingles").alias("token"))
     counts = tokens.groupBy("token").agg((F.count("*") - 1).alias("others")).where("others > 0")
     ranked = (
-        lookup_join(tokens, checkpoint(counts), "token")
+        computed_join(tokens, counts, "token")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("others", "token"))).alias("ranked"))
         .withColumn("overlap", least_overlap(F.col("size"), threshold).cast("int"))
@@ -100,7 +101,7 @@ def _with_leaders(prefixes: DataFrame) -> DataFrame:
     postings = prefixes.select("node", F.explode("prefix").alias("token"))
     lists = postings.groupBy("token").agg(F.min("node").alias("leader"), F.count("*").alias("sets"))
     led = (
-        lookup_join(postings, checkpoint(lists.where("sets > 1").drop("sets")), "token")
+        computed_join(postings, lists.where("sets > 1").drop("sets"), "token")
         .groupBy("node")
         .agg(F.min("leader").alias("leader"), F.collect_list("token").alias("prefix"))
     )
@@ -125,7 +126,7 @@ def _with_families(members: DataFrame, near: Fraction, block_sets: int) -> DataF
         )
         .where("blocks > 1")
     )
-    centres = lookup_join(members, checkpoint(crowds), "node", "left_semi").select(
+    centres = computed_join(members, crowds, "node", "left_semi").select(
         "leader", F.col("shingles").alias("centre")
     )
 
@@ -135,20 +136,20 @@ def _with_families(members: DataFrame, near: Fraction, block_sets: int) -> DataF
 
     shared = F.size(F.array_intersect("centre", "shingles")).cast("bigint")
     core = F.col("centre").isNotNull() & let(shared, is_near)
-    return lookup_join(members, checkpoint(centres), "leader", "left").select(
+    return computed_join(members, centres, "leader", "left").select(
         "node", "size", "copies", "prefix", F.struct("leader", core.alias("core")).alias("family")
     )
 
 
 def _with_blocks(members: DataFrame, block_sets: int) -> DataFrame:
-    members = checkpoint(members)
+    members = compact_checkpoint(members)
     families = members.groupBy("family").agg(
         _blocks_needed(block_sets).alias("blocks"),
         F.min("node").alias("root"),
         F.sum("copies").alias("family_copies"),
     )
     block = F.struct("family", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("number"))
-    return lookup_join(members, checkpoint(families), "family").withColumn("block", block)
+    return computed_join(members, families, "family").withColumn("block", block)
 
 
 def _tiles(members: DataFrame, places: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def _tiles(members: DataFrame, places: DataFrame) -> DataFrame:
     postings = places.withColumn("token", F.explode("prefix"))
     hosts = postings.select("token", F.col("family").alias("host"), "blocks").distinct()
     visits = (
-        lookup_join(postings.select("node", "block", "token"), checkpoint(hosts), "token")
+        computed_join(postings.select("node", "block", "token"), hosts, "token")
         .where("host != block.family OR NOT host.core")
         .drop("token")
         .distinct()
