@@ -20,8 +20,8 @@ from starcheck.llm.arrays import find_all, mix, ranges, segment_numbers, segment
 from starcheck.llm.batches import buffers, chunks, per_text, structs
 from starcheck.llm.columns import unused_name, whole_text, with_fields
 from starcheck.llm.words import Words, lower_case_runs, padded_characters
-from starcheck.operators.skew import lookup_join
-from starcheck.runtime import checkpoint
+from starcheck.operators.skew import computed_join
+from starcheck.runtime import compact_checkpoint
 
 UNDETERMINED = "und"
 _PREDICTION = "lang_pred string, score double"
@@ -98,15 +98,15 @@ def fit_languages(
         .agg(F.sum("n").alias("n"))
     )
     schema = "lang string, order int, feature bigint, n bigint"
-    counts = checkpoint(
+    counts = compact_checkpoint(
         words.mapInArrow(lambda batches: _count_features(batches, orders), schema)
         .groupBy("lang", "order", "feature")
         .agg(F.sum("n").alias("n"))
     )
-    totals = checkpoint(counts.groupBy("lang", "order").agg(F.sum("n").alias("total")))
+    totals = counts.groupBy("lang", "order").agg(F.sum("n").alias("total"))
     gain = F.log(F.col("n") / F.col("total") / floor)
     stored = (
-        lookup_join(counts, totals, ["lang", "order"])
+        computed_join(counts, totals, ["lang", "order"])
         .select("lang", "order", "feature", gain.cast("float").alias("gain"))
         .where("gain > 0")
         .toArrow()

@@ -70,7 +70,7 @@ class MergeTable:
         return last, starts
 
     def compatible(self, left: int, right: int) -> bool:
-        """Replay both tokens' merges in order, and see that none across their border comes first."""
+        """Replay both tokens' merges in order; none across their border may come first."""
         ours, theirs = iter(self.histories[left]), iter(self.histories[right])
         (_, tail, our_next), (head, _, their_next) = next(ours), next(theirs)
         while True:

@@ -20,10 +20,10 @@ from starcheck.llm.batches import per_text
 from starcheck.llm.columns import whole_text
 from starcheck.llm.text_features import FEATURES, text_features
 from starcheck.llm.training import as_matrix, as_rows, clear_labels, fit_linear, logistic_loss
-from starcheck.operators.skew import lookup_join
-from starcheck.runtime import checkpoint
+from starcheck.operators.skew import computed_join
+from starcheck.runtime import compact_checkpoint
 
-# Strengths are rounded to steps within a range, so the corpus's exact distribution is a small table.
+# Strengths are rounded to steps within a range, so their exact distribution is a small table.
 STEPS_PER_UNIT = 256
 STRONGEST = 64
 
@@ -42,7 +42,7 @@ def preferences_from_labels(sample: DataFrame, *, pairs: int = 8000) -> DataFram
 
     The examples of a label take part equally often. Without both labels there are no pairs.
     """
-    sample = checkpoint(sample)
+    sample = compact_checkpoint(sample)
     examples = sample.select("example", "label").toArrow().sort_by("example")
     good, bad = (np.flatnonzero(examples["label"].to_numpy() == label) for label in (1, 0))
     count, random = min(pairs, len(good) * len(bad)), np.random.default_rng(0)
@@ -98,7 +98,7 @@ def best_quantile(
     no labels it is 0.
     """
     rows = ranked.select(F.col(quoted(doc_id)).alias("example"), "strength")
-    marked = lookup_join(rows, checkpoint(clear_labels(labels, label, doc_id)), "example", "left")
+    marked = computed_join(rows, clear_labels(labels, label, doc_id), "example", "left")
     cuts, (below, good, bad) = _cuts(marked, F.lit(True), F.col("label") == 1, F.col("label") == 0)
     if not bad[-1]:
         return 0.0

@@ -22,7 +22,7 @@ from starcheck.llm.sentence_pieces import PieceModel, decode_ids, encode_texts,
 from starcheck.llm.toxicity import fit_toxicity, score_toxicity
 from starcheck.llm.training import labelled_sample
 from starcheck.llm.vector_search import quantize, top_k
-from starcheck.runtime import checkpoint
+from starcheck.runtime import compact_checkpoint
 from starcheck.sources.tables import scan_table
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -50,7 +50,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ranker = quality.fit_ranker(
         quality.preferences_from_labels(labelled_sample(docs, labels, "quality"))
     )
-    ranked = checkpoint(quality.rank_documents(docs, ranker).drop("text"))
+    ranked = compact_checkpoint(quality.rank_documents(docs, ranker).drop("text"))
     scored = quality.cut_at_quantile(ranked, quality.best_quantile(ranked, labels, "quality"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

@@ -183,7 +183,7 @@ def _random_ranges(match: Column, characters: CharacterClass) -> Column:
         counts = state["counts"]
         lost = F.when(leaving >= 0, growth[counts[leaving] - 1]).otherwise(0)
         recounted = F.transform(
-            counts, lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int")
+            counts, lambda n, at: n + (at == entering).cast("int") - (at == leaving).cast("int")
         )
         moved = state.withField("counts", recounted).withField(
             "weight", state["weight"] + growth[counts[entering]] - lost
@@ -211,8 +211,8 @@ def _random_ranges(match: Column, characters: CharacterClass) -> Column:
             F.array().cast(_RANGES).alias("open"),
             F.array().cast(_RANGES).alias("closed"),
         )
-        positions = F.sequence(F.lit(0), F.size(codes) - 1)
-        return F.aggregate(positions, nothing_seen, step, lambda s: F.concat(s["closed"], s["open"]))
+        places = F.sequence(F.lit(0), F.size(codes) - 1)
+        return F.aggregate(places, nothing_seen, step, lambda s: F.concat(s["closed"], s["open"]))
 
     alphabet = F.lit(characters.alphabet)
     return let(F.transform(F.split(match["text"], ""), lambda c: F.instr(alphabet, c) - 1), walk)

@@ -146,7 +146,7 @@ class PieceCodec:
 
     @cached_property
     def _surfaces(self) -> tuple[pa.Array, np.ndarray]:
-        """What each id reads, then nothing; and whether it starts with a blank that may be added."""
+        """What each id reads, then nothing; and whether it is a piece that starts with a blank."""
         opens_with_blank = np.zeros(len(self.model.surfaces) + 1, bool)
         for piece, (token, _) in self.model.pieces.items():
             opens_with_blank[token] = piece.startswith(" ")

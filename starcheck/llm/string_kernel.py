@@ -64,7 +64,7 @@ class Landmarks:
         return sums
 
     def nystrom_map(self) -> np.ndarray:
-        """The matrix that turns `kernel` rows into vectors whose products approximate the kernel."""
+        """The matrix that turns `kernel` rows into vectors whose products approximate it."""
         values, vectors = np.linalg.eigh(self.kernel(self.words))
         stable = values > 1e-8
         return vectors[:, stable] / np.sqrt(values[stable])

@@ -32,7 +32,7 @@ from starcheck.llm.training import (
     squared_hinge_loss,
 )
 from starcheck.operators.skew import lookup_join
-from starcheck.runtime import checkpoint
+from starcheck.runtime import compact_checkpoint
 
 # A word is telling if chance would put it in toxic texts so often less than once in e^8 times.
 TELLING_EVIDENCE = 8.0
@@ -89,10 +89,11 @@ def fit_toxicity(
     like the landmarks, and as many other clean ones. Only rows of numbers and the landmarks leave
     the executors. Without a toxic example, no text is toxic.
     """
-    sample = checkpoint(sample)
+    sample = compact_checkpoint(sample)
     split = per_text(lambda t: lists(*split_sentences(t)), "array<array<string>>", F.col("text"))
-    rows = checkpoint(sample.select("example", "label", F.explode(split).alias("words")))
-    telling = checkpoint(_word_evidence(rows).orderBy(F.desc("evidence"), "word").limit(landmarks))
+    rows = compact_checkpoint(sample.select("example", "label", F.explode(split).alias("words")))
+    ranked = _word_evidence(rows).orderBy(F.desc("evidence"), "word")
+    telling = compact_checkpoint(ranked.limit(landmarks))
     chosen = telling.toArrow().sort_by("word")
     kernel = Landmarks(chosen["word"].combine_chunks())
 
@@ -131,7 +132,7 @@ def _word_evidence(sentences: DataFrame) -> DataFrame:
             word.alias("word"), F.hash(F.get(words, at - 1), F.get(words, at + 1)).alias("between")
         ),
     )
-    counts = checkpoint(
+    counts = compact_checkpoint(
         sentences.select("label", F.inline(uses))
         .distinct()
         .groupBy("word")
@@ -162,7 +163,7 @@ def _training_sentences(
     )
     toxic = of_toxic.join(suspects.hint("merge"), ["example", "sentence"], "left_semi")
     toxic = toxic.select("label", "words").distinct()
-    clean = checkpoint(sentences.where("label = 0").select("label", "words").distinct())
+    clean = compact_checkpoint(sentences.where("label = 0").select("label", "words").distinct())
 
     likeness = F.arrow_udf(lambda words: pa.array(guess.margins(words).round(9)), "double")
     drawn = F.xxhash64("words")

@@ -1,4 +1,4 @@
-"""What the trained scorers share: a bounded labelled sample, and a solver for small linear models."""
+"""What the trained scorers share: a bounded labelled sample, and a small linear solver."""
 
 from __future__ import annotations
 
@@ -15,8 +15,8 @@ from starcheck.functions.keys import quoted
 from starcheck.llm.arrays import sigmoid
 from starcheck.llm.batches import lists
 from starcheck.llm.columns import whole_text
-from starcheck.operators.skew import lookup_join
-from starcheck.runtime import checkpoint
+from starcheck.operators.skew import computed_join
+from starcheck.runtime import compact_checkpoint
 
 # A loss maps margins to each example's loss, and its first and second derivative.
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -50,13 +50,13 @@ def labelled_sample(
     They are drawn by a hash of the id, so that a rerun draws the same. An id is one example however
     often it is repeated, with the last of its texts in sort order.
     """
-    marks = checkpoint(clear_labels(labels, label, doc_id))
+    marks = compact_checkpoint(clear_labels(labels, label, doc_id))
     drawn = union_all(
         marks.where(F.col("label") == value).orderBy(F.xxhash64("example")).limit(per_class)
         for value in (0, 1)
     )
     texts = docs.select(F.col(quoted(doc_id)).alias("example"), whole_text(text).alias("text"))
-    found = lookup_join(texts, checkpoint(drawn), "example")
+    found = computed_join(texts, drawn, "example")
     return found.groupBy("example", "label").agg(F.max("text").alias("text"))
 
 

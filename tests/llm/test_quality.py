@@ -52,7 +52,8 @@ def test_the_best_quantile_counts_unlabelled_rows_too(spark):
 
 
 def test_the_sample_is_bounded_and_skips_unclear_labels(spark):
-    marks = [*((n, 1) for n in range(20)), (20, 0), (20, 0), (21, 0), (21, 1), (22, None), (None, 0)]
+    marks = [(n, 1) for n in range(20)] + [(20, 0), (20, 0)]
+    marks += [(21, 0), (21, 1), (22, None), (None, 0)]
     docs = docs_of(spark, [*((n, "text") for n in [*range(23), 20, None]), (20, None)])
     sample = labelled_sample(docs, docs_of(spark, marks, LABELS), "quality", per_class=5)
     assert bag(sample.select("label", "text")) == {(1, "text"): 5, (0, "text"): 1}

@@ -62,7 +62,7 @@ def test_ids_that_no_text_encodes_to(spark, library, codec):
     draw = random.Random(1)
     special = [0, 1, 2, 35, 259, 264, 28705, 28708, *(3 + byte for byte in "é▁😀".encode())]
     rows = [draw.choices(special, k=draw.randint(1, 6)) for _ in range(3000)]
-    frame = docs_of(spark, [(ids,) for ids in [*rows, None, [None, 264, -7, 10**6]]], "ids array<int>")
+    frame = docs_of(spark, zip([*rows, None, [None, 264, -7, 10**6]]), "ids array<int>")
     decoded = [row.decoded for row in decode_ids(frame, codec.model).collect()]
     assert decoded == [*library.decode(rows), "", "a"]
 

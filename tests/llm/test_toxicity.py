@@ -64,8 +64,8 @@ def test_sentences_and_their_words():
 
 
 def test_gapped_and_padded_insults_are_found_and_clean_sentences_are_not(spark, model):
-    disguised = ["B.l.o.c.k.h.e.a.d", "d i m w i t t e d", "scoun*drel", "nincompooop", "blockheead"]
-    toxic = [insulting(1000 + n, insult) for n, insult in enumerate([*INSULTS, *disguised])]
+    hidden = ["B.l.o.c.k.h.e.a.d", "d i m w i t t e d", "scoun*drel", "nincompooop", "blockheead"]
+    toxic = [insulting(1000 + n, insult) for n, insult in enumerate([*INSULTS, *hidden])]
     clean = [prose(2000 + n, 10) for n in range(200)]
     rows = score_toxicity(numbered(spark, toxic + clean), model).collect()
     assert [row.predicted for row in rows] == [1] * len(toxic) + [0] * len(clean)
