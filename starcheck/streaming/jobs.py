@@ -6,16 +6,18 @@ A job reads its lookups when it starts. Restart it to pick up a newer master or
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from starcheck.model import Masters
+from starcheck.model import PRODUCT_UPLOAD, Masters
 from starcheck.plans.masters import PRODUCT_MASTER
 from starcheck.plans.orders import CUSTOMER_DIM
 from starcheck.sources.warehouse import Warehouse
 from starcheck.streaming import load_runs, market, masters, orders
-from starcheck.streaming.micro_batches import Stream, landed_rows, landed_workbooks
+from starcheck.streaming.micro_batches import Stream, landed_rows
+from starcheck.streaming.upload_inbox import WorkbookInbox
 
 
 class StreamJob(NamedTuple):
@@ -30,9 +32,9 @@ class StreamJob(NamedTuple):
 
     def build(self, warehouse: Warehouse, landing: str) -> Stream:
         if self.reads is None:
-            rows = landed_workbooks(warehouse.spark, landing)
-        else:
-            rows = landed_rows(warehouse.spark, landing, self.reads)
+            inbox = WorkbookInbox(warehouse, landing, PRODUCT_UPLOAD.folder)
+            return replace(self.job(warehouse, inbox.stream()), poll=inbox.poll)
+        rows = landed_rows(warehouse.spark, landing, self.reads)
         return self.job(warehouse, rows, *([self.lookup(warehouse)] if self.lookup else []))
 
 

@@ -9,7 +9,7 @@ from starcheck.model import step_is
 from starcheck.operators.loads import append_load, ensure_table
 from starcheck.sources.step_log import FAILED, SUCCEEDED
 from starcheck.sources.warehouse import Warehouse
-from starcheck.streaming.micro_batches import Stream, each_batch_once
+from starcheck.streaming.micro_batches import BATCH_TIME, Stream, each_batch_once, with_batch_time
 
 TRUNCATE_ALERTS = "failed_truncate_alerts"
 
@@ -20,20 +20,24 @@ def watch_failed_truncates(warehouse: Warehouse, log: DataFrame) -> Stream:
     The two log rows may come in either order and any time apart. Each run keeps one row of state.
     """
     failed, copied = step_is("Truncate", FAILED), step_is("Copy", SUCCEEDED)
+    both_since = F.greatest(*[F.min(F.when(step, F.col(BATCH_TIME))) for step in (failed, copied)])
     alerts = (
-        log.where(failed | copied)
+        with_batch_time(log.where(failed | copied))
         .groupBy("run_id")
         .agg(
             F.max(F.when(copied, F.col("job_id"))).alias("job_id"),
             F.max(F.when(failed, F.col("logged_at"))).alias("failed_at"),
             F.max(F.when(copied, F.col("logged_at"))).alias("copied_at"),
             F.max(F.when(failed, F.col("message"))).alias("message"),
+            (both_since == F.max(BATCH_TIME)).alias("is_new"),
         )
+        .where("is_new")
+        .drop("is_new")
         .dropna(subset=["failed_at", "copied_at"])
     )
     table = ensure_table(warehouse.table(TRUNCATE_ALERTS), alerts.schema)
 
     def raise_new(batch: DataFrame, load_id: str) -> None:
-        append_load(batch.join(table.read(), "run_id", "left_anti"), table, load_id)
+        append_load(batch, table, load_id)
 
     return each_batch_once(alerts, table, "watch_failed_truncates", raise_new)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starcheck.schemas import INPUT_TABLES
-from starcheck.sources.filesystem import FileSystem
 from starcheck.sources.warehouse import Table
 
-# A backlog is worked off in batches of bounded size, so that a stop loses little work.
-LANDING = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 << 30}
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+LANDING = {
+    "recursiveFileLookup": True,
+    # A backlog is worked off in batches of bounded size, so that a stop loses little work.
+    "maxBytesPerTrigger": 256 << 30,
+    # By default Spark silently skips a file that is dated a week before the newest it has seen.
+    "maxFileAge": "3650000d",
+}
+BATCH_TIME = "_batch_time"
 # The watchers remember every key they have seen, which soon outgrows Spark's in-heap default store.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,24 +28,49 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A stream job that is ready to run. Every start resumes from its saved progress."""
+    """A stream job that is ready to run. Every start resumes from its saved progress.
+
+    `poll` makes new input land, for a source that Spark cannot watch by itself.
+    """
 
     spark: SparkSession
     writer: DataStreamWriter
+    poll: Callable[[], object] = lambda: None
 
     def catch_up(self) -> None:
         """Process all that has landed since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def follow(self, every: str) -> None:
+        """Keep running until the query ends, with a trigger such as '5 minutes'."""
+        trigger = self.spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(every)
+        query = self.start(processingTime=every)
+        try:
+            while not query.awaitTermination(max(trigger.intervalMs() / 1000, 1)):
+                self.poll()
+        finally:
+            query.stop()
+
     def start(self, **trigger) -> StreamingQuery:
-        """Start with a trigger, after making the `STATE_SETTINGS` that the session leaves open."""
-        for name, value in STATE_SETTINGS.items():
-            self.spark.conf.set(name, self.spark.conf.get(name, value))
-        return self.writer.trigger(**trigger).start()
+        """Start with a trigger, under the `STATE_SETTINGS` that the session leaves open.
+
+        A query copies the settings as it starts, so the caller's session is left as it was.
+        """
+        self.poll()
+        with _STARTING:
+            left_open = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+            try:
+                for name in left_open:
+                    self.spark.conf.set(name, STATE_SETTINGS[name])
+                return self.writer.trigger(**trigger).start()
+            finally:
+                for name in left_open:
+                    self.spark.conf.unset(name)
 
 
 def landed_rows(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
@@ -48,21 +78,6 @@ def landed_rows(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     return spark.readStream.schema(INPUT_TABLES[table_name]).options(**LANDING).parquet(folder)
 
 
-def landed_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The .xlsx files that land in a real upload folder, as rows of `upload_files`.
-
-    Spark's file streams take each path once, and pass over names that start with '_' or '.'.
-    """
-    files = spark.readStream.schema(BINARY_FILE).options(**LANDING, pathGlobFilter="*.xlsx")
-    root = FileSystem(spark, folder).full_path(folder)
-    in_utc = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-    return files.load(folder, format="binaryFile").select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        in_utc.alias("modified_at"),
-        "content",
-    )
-
-
 def each_batch_once(
     changes: DataFrame, table: Table, job: str, apply: Callable[[DataFrame, str], object]
 ) -> Stream:
@@ -89,6 +104,14 @@ def each_batch_once(
     return Stream(changes.sparkSession, writer.outputMode("update").foreachBatch(apply_once))
 
 
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Add BATCH_TIME, a number that grows with each micro-batch and is the same in a rerun of one.
+
+    From its least and greatest value, an aggregate can tell what the current batch has changed.
+    """
+    return rows.withColumn(BATCH_TIME, F.unix_millis(F.current_timestamp()))
+
+
 def first_sightings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct combination of `columns` once, in the micro-batch that first brings it.
 
@@ -96,9 +119,9 @@ def first_sightings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     first, and a row is new exactly if the earliest batch that held it is also the latest.
     """
     return (
-        rows.withColumn("_batch_time", F.current_timestamp())
+        with_batch_time(rows)
         .groupBy(*columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .agg((F.min(BATCH_TIME) == F.max(BATCH_TIME)).alias("_is_new"))
         .where("_is_new")
         .select(*columns)
     )

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from starcheck.functions.measures import total
 from starcheck.model import ORDER_LINE_CONTENT
+from starcheck.operators.joins import find_orphans
 from starcheck.operators.loads import add_to_totals, append_load, ensure_table
+from starcheck.operators.skew import lookup_join
 from starcheck.runtime import checkpoint
 from starcheck.sources.warehouse import Warehouse
-from starcheck.streaming.micro_batches import Stream, each_batch_once, first_sightings
+from starcheck.streaming.micro_batches import (
+    BATCH_TIME,
+    Stream,
+    each_batch_once,
+    first_sightings,
+    with_batch_time,
+)
 
 KEY_ALERTS = "duplicate_key_alerts"
 DAILY_REGION_ORDERS = "daily_region_orders"
@@ -20,24 +28,38 @@ def watch_duplicate_keys(warehouse: Warehouse, customers: DataFrame) -> Stream:
     """Raise 'repeated', 'conflict' and 'null_key' alerts on the rows appended to the dimension.
 
     Each alert is stored once in `duplicate_key_alerts`, with the batch that caused it. A code's
-    state is its row count and its least and greatest version, however many rows it has.
+    state has a fixed size, however many rows it has, and tells which alerts are new. Only when a
+    repeated code shows yet another version are the stored conflicts asked whether it has one.
     """
     schema = "cust_code string, alert string, raised_by string"
-    table = ensure_table(warehouse.table(KEY_ALERTS), schema)
-    version, keyed = F.struct("cust_name", "region"), F.col("cust_code").isNotNull()
+    table = ensure_table(warehouse.table(KEY_ALERTS), schema, partition_by="alert")
+    version = F.struct("cust_name", "region").alias("version")
+    keyed, time, rows = F.col("cust_code").isNotNull(), F.col(BATCH_TIME), F.count("*")
+    first, now = F.min(time), F.max(time)
+    # The times add up like this exactly if every row but the first is of the current batch.
+    exact = "decimal(20, 0)"
+    just_repeated = F.sum(time.cast(exact)) == first + (rows - 1) * now.cast(exact)
+    least = F.min(F.struct(version, time.alias("since")))
+    greatest = F.max(F.struct(version, (-time).alias("since")))
+    new_extreme = F.greatest(least["since"], -greatest["since"]) == now
     due = F.array(
-        F.when(~keyed, "null_key"),
-        F.when(keyed & (F.count("*") > 1), "repeated"),
-        F.when(keyed & (F.min(version) != F.max(version)), "conflict"),
+        F.when(~keyed & (first == now), "null_key"),
+        F.when(keyed & (rows > 1) & just_repeated, "repeated"),
+        F.when(keyed & (least["version"] != greatest["version"]) & new_extreme, "conflict"),
     )
     alerts = (
-        customers.groupBy("cust_code")
-        .agg(due.alias("due"))
-        .select("cust_code", F.explode(F.array_compact("due")).alias("alert"))
+        with_batch_time(customers)
+        .groupBy("cust_code")
+        .agg(due.alias("due"), just_repeated.alias("surely_new"))
+        .select("cust_code", F.explode(F.array_compact("due")).alias("alert"), "surely_new")
     )
 
     def raise_new(batch: DataFrame, load_id: str) -> None:
-        new = batch.subtract(table.read().select(*batch.columns))
+        new = checkpoint(batch)
+        if not (doubtful := new.where("NOT surely_new")).isEmpty():
+            conflicts = table.read(partitions={"conflict"})
+            known = lookup_join(conflicts, doubtful, "cust_code", "left_semi")
+            new = find_orphans(new, checkpoint(known), ["cust_code", "alert"])
         append_load(new.withColumn("raised_by", F.lit(load_id)), table, load_id)
 
     return each_batch_once(alerts, table, "watch_duplicate_keys", raise_new)

@@ -1,5 +1,6 @@
 """What the streams show between batches, and that a stop neither loses nor repeats input."""
 
+import os
 from itertools import count
 
 import pytest
@@ -13,6 +14,7 @@ from starcheck.sources.tables import scan_table
 from starcheck.sources.warehouse import Warehouse
 from starcheck.streaming import load_runs, market, masters, orders, replays
 from starcheck.streaming.jobs import STREAM_JOBS
+from starcheck.streaming.micro_batches import STATE_SETTINGS
 from tests.support.awkward import APR, DEC, GOOD, JAN, MAR
 from tests.support.stops import stop_at_publish
 from tests.support.tables import assert_agrees_with_sql, bag, write_rows
@@ -21,7 +23,10 @@ from tests.support.workbook_files import PRODUCT_HEADERS, unpack_uploads, workbo
 
 @pytest.fixture
 def deliver(warehouse, awkward_dir, tmp_path):
-    """Land rows, run a job from its saved progress, and return what one of its tables holds."""
+    """Land rows, run a job from its saved progress, and return what one of its tables holds.
+
+    Each file is dated a year before the last, as when an old delivery is copied in late.
+    """
     import_tables(warehouse, awkward_dir, ["stg_product_master", "map_atc_group", "dim_customer"])
     landing, file_numbers = tmp_path / "landing", count()
     landing.mkdir()
@@ -29,7 +34,10 @@ def deliver(warehouse, awkward_dir, tmp_path):
     def run(job_name, table, *rows):
         job = STREAM_JOBS[job_name]
         if rows:
-            write_rows(landing / f"{next(file_numbers)}.parquet", job.reads, rows)
+            number = next(file_numbers)
+            write_rows(landing / f"{number}.parquet", job.reads, rows)
+            moment = JAN.replace(year=JAN.year - number).timestamp()
+            os.utime(landing / f"{number}.parquet", (moment, moment))
         job.build(warehouse, str(landing)).catch_up()
         return warehouse.table(table).read()
 
@@ -78,7 +86,8 @@ def test_a_key_is_raised_in_the_batch_in_which_it_first_repeats(deliver):
     job = "duplicate-keys", orders.KEY_ALERTS
     assert deliver(*job, ("1", None, None), ("2", "B", None)).collect() == []
     deliver(*job, ("1", None, None), (None, "A", None), (None, "B", None))
-    alerts = deliver(*job, ("1", "", None), (None, "C", None))
+    deliver(*job, ("1", "", None), (None, "C", None))
+    alerts = deliver(*job, ("1", "third version", None), ("1", None, None))
     assert bag(alerts) == bag(
         [
             ("1", "repeated", "watch_duplicate_keys:1"),
@@ -111,6 +120,7 @@ def test_state_is_kept_off_the_heap_in_any_session(spark, tmp_path):
     query = stream.start(availableNow=True)
     query.awaitTermination()
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert [warehouse.spark.conf.get(name, None) for name in STATE_SETTINGS] == [None, None]
 
 
 def test_a_truncate_alert_waits_for_both_rows_and_comes_once(deliver):
@@ -156,3 +166,23 @@ def test_workbooks_are_loaded_as_they_land_in_a_real_folder(warehouse, tmp_path)
     assert warehouse.table(masters.CURRENT_WORKBOOKS).read().first()[1:] == (newest, MAR)
     rows = warehouse.table(masters.UPLOADED_PRODUCTS).read()
     assert bag(rows.select("source_file")) == {(newest,): 2}
+
+
+def test_hidden_names_old_dates_and_saving_again_all_count_in_a_real_folder(warehouse, tmp_path):
+    def upload(*files):
+        rows = [
+            {"file_path": f"masters/product/{name}.xlsx", "modified_at": when, "content": content}
+            for name, when, content in files
+        ]
+        folder = unpack_uploads(rows, tmp_path / "uploads")
+        STREAM_JOBS["workbook-folder"].build(warehouse, folder).catch_up()
+        staged = warehouse.table(masters.UPLOADED_PRODUCTS).read()
+        return bag(staged.selectExpr("substring(source_file, 17)"))
+
+    assert upload(("a/new", MAR, GOOD)) == {("a/new.xlsx",): 2}
+    shorter = workbook(PRODUCT_HEADERS, ["x", "Draft"])
+    late = [("b/old", JAN, GOOD), ("c/_x", DEC, GOOD), ("d/.broken", DEC, b"")]
+    expected = {("a/new.xlsx",): 1, ("b/old.xlsx",): 2, ("c/_x.xlsx",): 2}
+    assert upload(("a/new", APR, shorter), *late) == upload() == expected
+    rejects = warehouse.table(masters.REJECTED_WORKBOOKS).read()
+    assert bag(rejects.select("source_file")) == {("masters/product/d/.broken.xlsx",): 1}
