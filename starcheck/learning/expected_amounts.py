@@ -1,38 +1,40 @@
 """What each product should have sold in a month, learned from the months before it.
 
 A best seller is steady and best predicted by its last months, while a slow seller is mostly noise
-and needs a long average. So products are grouped into size bands, and a backtest over the latest
+and needs a long average. So products are grouped into size bands, and a backtest over all earlier
 months picks each band's forecaster. The errors it made there give the band's range (conformal
-prediction). Only per-band sums and a fixed-size histogram of errors are ever collected.
+prediction). No month and no amount is cut off: old ones only weigh less. Nothing is collected but
+per-band sums and a histogram of errors on a logarithmic scale.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcheck.frames import small_frame
-from starcheck.functions.measures import total_if
+from starcheck.functions.measures import or_zero, total
 from starcheck.functions.periods import MONTH_PATTERN, month_number
-from starcheck.runtime import checkpoint
+from starcheck.runtime import checkpoint, shuffle_partitions
 from starcheck.sources.tables import scan_table
 
-BACKTEST_MONTHS = 6
-# How much an exponential average weighs the latest month. With 1.0 it simply repeats that month.
-# The first of these averages also serves as the product's size.
-SMOOTHINGS = (0.25, 0.1, 0.16, 0.4, 0.6, 1.0)
-MEMORY_MONTHS, MEDIAN_MONTHS = 24, 12
-# A month counts at most this many times the product's second best, to blunt a single typing error.
-SPIKE_LIMIT = 4
+# A forecaster is an exponential average. Its smoothing is the weight of the latest month.
+# Averaging roots of the amounts blunts a typing error without discarding it. The first forecaster
+# also serves as the product's size.
+FORECASTERS = tuple(product((0.25, 0.03, 0.1, 0.16, 0.4, 0.6), (2, 1)))
 BAND_RATIO, BANDS = 4.0, 33
-MIN_ERRORS_PER_BAND = 200
-ERROR_STEP, MAX_ERROR_STEPS = 0.05, 1000
+# In the backtest, each month weighs this much of the month after it.
+BACKTEST_DECAY = 0.8
+# A band's errors are blended with those of all bands, which count as this many cases of its own.
+POOLED_CASES = 50
+ERROR_STEP = 0.02
 
 
 class Band(NamedTuple):
@@ -81,68 +83,78 @@ def expected_amounts(sales: DataFrame, datekey: str, coverage: float = 0.9) -> D
 
 
 def _forecasts(sales: DataFrame, datekey: str) -> DataFrame:
-    """What every forecaster says of each product, for the checked month and the backtest months."""
-    months_ago, age = F.col("months_ago"), F.col("age")
-    months = range(BACKTEST_MONTHS + MEMORY_MONTHS + 1)
-    monthly = [total_if(months_ago == ago, "amt") for ago in months]
+    """What every forecaster says of each product, for every month after its first sale."""
+    back = F.col("months_back")
+    ago = month_number(F.lit(datekey)) - month_number(F.col("datekey"))
+    # A product has one entry per month in which it was sold.
+    months = F.sort_array(F.collect_list(F.struct("ago", "amt"))).alias("months")
     cases = (
         sales.where(F.col("product").isNotNull() & (F.col("datekey") <= datekey))
         .groupBy("product", "datekey")
-        .agg(F.sum("filled_amt").alias("amt"))
-        .withColumn("months_ago", month_number(F.lit(datekey)) - month_number(F.col("datekey")))
+        .agg(total("filled_amt").alias("amt"), ago.alias("ago"))
+        .where("ago IS NOT NULL")
+        # Each product becomes many cases, so tasks must not be merged by the size of their input.
+        .repartition(shuffle_partitions(sales.sparkSession), "product")
         .groupBy("product")
-        .agg(F.array(*monthly).alias("amounts"), F.max(months_ago).alias("age"))
-        .withColumn("months_back", F.explode(F.sequence(F.lit(0), F.lit(BACKTEST_MONTHS))))
-        .withColumn("age", age - F.col("months_back"))
-        .where(age > 0)
-        .withColumn("amounts", F.slice("amounts", F.col("months_back") + 1, MEMORY_MONTHS + 1))
+        .agg(months, F.max("ago").alias("age"))
+        .where("age > 0")
+        .withColumn("months_back", F.explode(F.sequence(F.lit(0), F.col("age") - 1)))
     )
+
+    def amount(months_ago: Column) -> Column:
+        return or_zero(F.get(F.filter("months", lambda m: m["ago"] == months_ago), 0)["amt"])
+
     size = F.abs(F.col("forecasts")[0]) + 1
     return cases.select(
         "product",
         "months_back",
-        F.col("amounts")[1].alias("prev_amt"),
-        F.col("amounts")[0].alias("actual_amt"),
-        _all_forecasters(F.slice("amounts", 2, MEMORY_MONTHS), age).alias("forecasts"),
+        amount(back + 1).alias("prev_amt"),
+        amount(back).alias("actual_amt"),
+        F.array(*[_average(*forecaster) for forecaster in FORECASTERS]).alias("forecasts"),
     ).withColumns({"band": F.floor(F.log(BAND_RATIO, size)).cast("int"), "spread": F.sqrt(size)})
 
 
-def _all_forecasters(past: Column, age: Column) -> Column:
-    """One whole amount per smoothing, then the median, from the `past` amounts, latest first.
+def _average(smoothing: float, root: int) -> Column:
+    """A whole amount from all months between the first sale and the one `months_back`.
 
-    `age` counts the months since the product's first sale. Earlier months carry no weight.
+    Months without a sale count as zero, so they add to the weights only.
     """
+    back, decay = F.col("months_back"), F.lit(1 - smoothing)
+
+    def add(so_far: Column, month: Column) -> Column:
+        weighted = F.pow(decay, month["ago"] - back - 1) * _signed_power(month["amt"], 1 / root)
+        return F.when(month["ago"] > back, so_far + weighted).otherwise(so_far)
+
+    weights = (1 - F.pow(decay, F.col("age") - back)) / smoothing
+    average = F.aggregate("months", F.lit(0.0), add, lambda s: _signed_power(s / weights, root))
+    return F.rint(average)
+
 
-    @F.pandas_udf("array<double>")
-    def forecast(pasts: pd.Series, ages: pd.Series) -> pd.Series:
-        amounts, months_ago = np.stack(pasts).astype(float), np.arange(MEMORY_MONTHS)
-        on_sale = months_ago < ages.to_numpy()[:, None]
+def _signed_power(value: Column, exponent: float) -> Column:
+    return value if exponent == 1 else F.signum(value) * F.abs(value.cast("double")) ** exponent
 
-        second_best = np.sort(amounts)[:, -2:-1]
-        limited = np.minimum(amounts, np.where(second_best > 0, second_best * SPIKE_LIMIT, np.inf))
-        averages = [
-            np.average(limited, axis=1, weights=on_sale * (1 - smoothing) ** months_ago)
-            for smoothing in SMOOTHINGS
-        ]
-        median = np.nanmedian(np.where(on_sale, amounts, np.nan)[:, :MEDIAN_MONTHS], axis=1)
-        return pd.Series(list(np.column_stack([*averages, median]).round()))
 
-    return forecast(past, age)
+def _weighted_sum(value: Column) -> Column:
+    """A sum over backtest cases. Decimals make it the same in whatever order they are added."""
+    weighted = value * F.pow(BACKTEST_DECAY, "months_back")
+    return F.sum(weighted.cast("decimal(28, 6)")).cast("double")
 
 
 def _learn_bands(backtest: DataFrame, coverage: float) -> list[Band]:
     bands = _pick_forecasters(backtest)
-    steps = (F.col("actual_amt") - F.col("expected")) / F.col("error_unit") / ERROR_STEP
-    step = F.signum(steps) * F.least(F.ceil(F.abs(steps)), F.lit(MAX_ERROR_STEPS))
+    steps = F.asinh((F.col("actual_amt") - F.col("expected")) / F.col("error_unit")) / ERROR_STEP
+    step = (F.signum(steps) * F.ceil(F.abs(steps))).cast("int")
+    histogram = _apply(backtest, bands).groupBy("band", step).agg(_weighted_sum(F.lit(1)))
     errors = defaultdict(Counter)
-    for band, step_no, cases in _apply(backtest, bands).groupBy("band", step).count().collect():
-        errors[band][step_no * ERROR_STEP] = cases
+    for band, step_no, cases in sorted(histogram.collect()):
+        errors[band][math.sinh(step_no * ERROR_STEP)] = cases
     pooled = sum(errors.values(), Counter()) or Counter([0.0])
+    scale = POOLED_CASES / pooled.total()
+    prior = Counter({error: cases * scale for error, cases in pooled.items()})
 
     def with_range(band: Band) -> Band:
-        seen = errors[band.band] if errors[band.band].total() >= MIN_ERRORS_PER_BAND else pooled
         tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-        sizes, cases = zip(*seen.items())
+        sizes, cases = zip(*(errors[band.band] + prior).items())
         low, high = np.quantile(sizes, tails, weights=cases, method="inverted_cdf")
         return band._replace(low=min(float(low), 0.0), high=max(float(high), 0.0))
 
@@ -152,13 +164,13 @@ def _learn_bands(backtest: DataFrame, coverage: float) -> list[Band]:
 def _pick_forecasters(backtest: DataFrame) -> list[Band]:
     """Each band's most accurate forecaster. A band without cases follows its nearest neighbour."""
     misses = [
-        F.sum(F.abs(F.col("actual_amt") - F.col("forecasts")[no]))
-        for no in range(len(SMOOTHINGS) + 1)
+        _weighted_sum(F.abs(F.col("actual_amt") - F.col("forecasts")[no]))
+        for no in range(len(FORECASTERS))
     ]
-    scores = backtest.groupBy("band").agg(F.array(*misses), F.sum(F.ceil("spread"))).collect()
+    scores = backtest.groupBy("band").agg(F.array(*misses), _weighted_sum(F.col("spread")))
     tested = [
-        Band(band, int(np.argmin(missed)), max(min(missed), 1.0) / spread)
-        for band, missed, spread in sorted(scores)
+        Band(band, int(np.argmin(missed)), max(min(missed), 1.0) / max(spread, 1.0))
+        for band, missed, spread in sorted(scores.collect())
     ]
 
     def nearest(band: int) -> Band:

@@ -27,9 +27,10 @@ def overlapping_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's amount had come in after one month, two months and so on.
 
-    A month that is validated too early shows drops that are only rows still to come.
+    A month that is validated too early shows drops that are only rows still to come. Sales
+    without an arrival time count last, in a row whose `months_after` is null.
     """
-    sales = scan_table(spark, data_dir, "raw_market_sales").where("received_at IS NOT NULL")
+    sales = scan_table(spark, data_dir, "raw_market_sales")
     datekey = F.col("datekey")
     arrivals = (
         sales.groupBy(datekey, month_number_at(F.col("received_at")).alias("received"))
@@ -37,7 +38,7 @@ def period_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(is_month(datekey))
     )
     month = Window.partitionBy(datekey)
-    so_far = F.sum("amt").over(month.orderBy("received"))
+    so_far = F.sum("amt").over(month.orderBy(F.asc_nulls_last("received")))
     return arrivals.select(
         datekey,
         (F.col("received") - month_number(datekey)).alias("months_after"),
