@@ -50,13 +50,19 @@ PILED_UP = Fault(
     (BAD_CALL,),
 )
 BAD_STAGING = Fault("repeated_staging_keys", "staging", "Fix the extract that fills staging.")
+APPENDING_LOAD = Fault(
+    "dimension_load_appends",
+    "staging-to-dimension load",
+    "Make the load replace the dimension instead of adding to it, then run it once.",
+    (PILED_UP,),
+)
 REFRESH = "Refresh the dimension from staging."
 SYMPTOMS = (
     Fault(
         "order_total",
         "order view",
         causes=(
-            Fault("dimension_copies", "dimension", REFRESH, (BAD_STAGING, PILED_UP)),
+            Fault("dimension_copies", "dimension", REFRESH, (BAD_STAGING, APPENDING_LOAD)),
             Fault("dimension_conflicts", "dimension", REFRESH),
             Fault("customers_not_loaded", "dimension", REFRESH),
             Fault("unknown_customers", "order lines", "Correct the codes in the order system."),
@@ -95,9 +101,9 @@ def incident_root_cause_report(
     """One row per symptom and step of the walk upstream, with a verdict and a repair.
 
     The effects of a symptom's direct faults add up to its own. `dimension_target` is the customer
-    dimension's name in `load_jobs`; without it the load steps cover all jobs, and so can only name
-    a 'suspected root cause'. `datekey` and `product_like` narrow the market figures to the one
-    that was questioned.
+    dimension's name in `load_jobs`; without it nothing ties a job to the dimension, so the trail
+    ends at the load from staging, and faulty jobs are only 'also found'. `datekey` and
+    `product_like` narrow the market figures to the one that was questioned.
     """
     sales, masters = scan_table(spark, data_dir, "raw_market_sales"), Masters.scan(spark, data_dir)
     orders = scan_tables(spark, data_dir, "fct_order_line", "dim_customer", "stg_customer")
@@ -133,8 +139,9 @@ def incident_root_cause_report(
 
 
 def _order_findings(lines: DataFrame, dim: DataFrame, staging: DataFrame) -> DataFrame:
-    tables = {"dim": dim, "version": dim.distinct(), "stg": staging}
-    rows, versions, staged = (match_count("cust_code", side) for side in tables)
+    tables = {"dim": dim, "version": dim.distinct(), "stg": staging, "offer": staging.distinct()}
+    rows, versions, staged, offered = (match_count("cust_code", side) for side in tables)
+    added_by_load = (rows - versions) - (staged - offered)
     amt = F.col("fact_amt")
     return _findings(
         key_census(lines, tables, "cust_code", "amt").where("fact_rows > 0"),
@@ -147,6 +154,7 @@ def _order_findings(lines: DataFrame, dim: DataFrame, staging: DataFrame) -> Dat
             "customers_not_loaded": ((rows == 0) & (staged > 0), -amt),
             "unknown_customers": ((rows == 0) & (staged == 0), -amt),
             "repeated_staging_keys": (staged > 1, amt * (staged - 1)),
+            APPENDING_LOAD.name: (added_by_load > 0, amt * added_by_load),
         },
     )
 
@@ -245,11 +253,10 @@ def _findings(
 
 def _walk(symptom: Fault, found: Mapping[str, Row], job_is_known: bool) -> Iterator[tuple]:
     trail = [symptom]
-    while cause := _main_cause(trail[-1], found):
+    while (cause := _main_cause(trail[-1], found)) and (job_is_known or cause != PILED_UP):
         trail.append(cause)
     verdicts = {fault.name: "leads to it" for fault in trail}
-    proven = job_is_known or trail[-1] not in (PILED_UP, BAD_CALL)
-    verdicts[trail[-1].name] = "root cause" if proven else "suspected root cause"
+    verdicts[trail[-1].name] = "root cause"
     verdicts[symptom.name] = "symptom"
 
     for step_no, fault in enumerate(_with_causes(symptom), start=1):
@@ -262,13 +269,11 @@ def _walk(symptom: Fault, found: Mapping[str, Row], job_is_known: bool) -> Itera
 
 
 def _main_cause(fault: Fault, found: Mapping[str, Row]) -> Fault | None:
-    """The cause with the largest effect. One that has no amount takes what the others leave."""
+    """The cause with the largest effect."""
     causes = [cause for cause in fault.causes if cause.name in found]
     if fault.name not in found or not causes:
         return None
-    effects = {cause: found[cause.name].amt_effect for cause in causes}
-    unexplained = (found[fault.name].amt_effect or 0) - sum(filter(None, effects.values()))
-    return max(causes, key=lambda c: abs(unexplained if effects[c] is None else effects[c]))
+    return max(causes, key=lambda cause: abs(found[cause.name].amt_effect or 0))
 
 
 def _with_causes(fault: Fault) -> Iterator[Fault]:

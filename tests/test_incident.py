@@ -1,5 +1,3 @@
-import pytest
-
 from starcheck.reports import market, orders
 from starcheck.reports.incident import SYMPTOMS, incident_root_cause_report
 from tests.support.awkward import DEC, JAN, PARAMS
@@ -39,21 +37,31 @@ def test_the_effects_of_the_faults_add_up_to_each_symptom(spark, awkward_dir):
     assert effects["unclassified_amount"] == share.unclassified_amt
 
 
-@pytest.mark.parametrize(
-    "target, verdict", [("dw.dim_customer", "root cause"), (None, "suspected root cause")]
-)
-def test_a_doubled_total_is_traced_to_a_misnamed_argument(spark, tmp_path, target, verdict):
-    found = findings(spark, write_tables(tmp_path, **PILE_UP), target)
+def test_a_doubled_total_is_traced_to_a_misnamed_argument(spark, tmp_path):
+    found = findings(spark, write_tables(tmp_path, **PILE_UP), "dw.dim_customer")
     assert {fault: row.verdict for fault, row in found.items()} == {
         "order_total": "symptom",
         "dimension_copies": "leads to it",
+        "dimension_load_appends": "leads to it",
         "copies_without_truncate": "leads to it",
-        "bad_truncate_call": verdict,
+        "bad_truncate_call": "root cause",
     }
     evidence = "job 1 holds 2 loads since 2025-12-01; missing Target1, unknown Target"
     assert found["bad_truncate_call"].evidence == evidence
 
 
+def test_a_job_that_nothing_ties_to_the_dimension_is_never_blamed(spark, tmp_path):
+    unrelated = [(1, "dw.rpt_tender", [], "clear", '{"Target": 1}')]
+    found = findings(spark, write_tables(tmp_path, **PILE_UP | {"load_jobs": unrelated}))
+    assert {fault: row.verdict for fault, row in found.items()} == {
+        "order_total": "symptom",
+        "dimension_copies": "leads to it",
+        "dimension_load_appends": "root cause",
+        "copies_without_truncate": "also found",
+        "bad_truncate_call": "also found",
+    }
+
+
 def test_the_walk_ends_in_staging_if_the_copies_are_already_there(spark, tmp_path):
     found = findings(spark, write_tables(tmp_path, **PILE_UP | {"stg_customer": [CUSTOMER] * 2}))
     assert found["repeated_staging_keys"].verdict == "root cause"
