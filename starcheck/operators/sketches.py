@@ -1,4 +1,4 @@
-"""Estimates from fixed-size summaries: every row is read, but no row is shuffled."""
+"""Estimates from small summaries: every row is read, but a large table is never shuffled."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcheck.frames import small_frame, stack
+from starcheck.frames import union_all
 from starcheck.functions.keys import Key, is_filled, key_columns
-from starcheck.functions.measures import or_zero, ratio, total, total_if
+from starcheck.functions.measures import or_zero, ratio, total
 
 # 2^14 registers give a standard error of 0.8%, so being off by 5% is a six-sigma event.
 REGISTER_BITS = 14
@@ -74,43 +74,28 @@ def frequent_values(
 
 
 def approx_join_size(
-    fact: DataFrame, lookup: DataFrame, key: Key, tolerance: float = 0.05, width: int = 1 << 17
+    fact: DataFrame, lookup: DataFrame, key: Key, tolerance: float = 0.05
 ) -> DataFrame:
     """One row: `fact_rows`, and `approx_joined_rows` and `approx_fanout` for the inner join.
 
-    Both sides are folded into a count sketch of `width` cells, whose inner product estimates the
-    join (Cormode and Garofalakis, 2005). Frequent keys would swamp it, so each gets an exact cell
-    of its own. The sketch also measures its own variance, and is widened until six standard errors
-    fit within `tolerance` of the estimate or of `fact_rows`, whichever is more.
+    Each key column is read once; counting a stored fact reads only its file footers. The lookup's
+    keys are counted exactly, and each fact row is shuffled to meet them with a probability `p`. If
+    no key has more than `m` lookup rows, the variance is at most `m / p` times the true size. So
+    `p` is set for six standard errors to fit within `tolerance` of that size or of `fact_rows`,
+    whichever is more. However large or skewed the fact, about `m * (6 / tolerance)^2` of its rows
+    move.
     """
-    hashed = F.when(is_filled(key), F.xxhash64(*key_columns(key))).alias("hash")
-    sides = stack({"fact": fact.select(hashed), "lookup": lookup.select(hashed)}, "side")
-    frequent = frequent_values(sides, "hash", min_share=0.001, by=["side"]).collect()
-    exact = F.expr(f"hash IN ({', '.join(str(row.key_value) for row in frequent) or 0})")
-
-    while True:
-        fact_rows, joined_rows, variance = _sketch_product(sides, exact, width)
-        allowed = (tolerance * max(joined_rows, fact_rows) / 6) ** 2
-        if variance <= allowed:
-            break
-        width = min(width * math.ceil(2 * variance / allowed), 1 << 62)
-    return small_frame(
-        fact.sparkSession,
-        [(fact_rows, max(int(joined_rows), 0))],
-        "fact_rows bigint, approx_joined_rows bigint",
-    ).withColumn("approx_fanout", ratio("approx_joined_rows", "fact_rows"))
-
-
-def _sketch_product(sides: DataFrame, exact: Column, width: int) -> tuple[int, float, float]:
-    """The fact's row count, the inner product of the two count sketches and its variance."""
-    in_fact = F.col("side") == "fact"
-    sign = F.signum(F.xxhash64("hash"))
-    cell = F.when(exact, F.col("hash")).otherwise(F.pmod("hash", F.lit(width)))
-    cells = sides.groupBy(exact.alias("exact"), cell.alias("cell")).agg(
-        F.count_if(in_fact).alias("fact_rows"),
-        total_if(in_fact & cell.isNotNull(), sign).alias("fact"),
-        total_if(~in_fact & cell.isNotNull(), sign).alias("lookup"),
+    keys = key_columns(key)
+    copies = lookup.where(is_filled(keys)).groupBy(*keys).agg(F.count("*").alias("_copies"))
+    fact_rows = fact.agg(F.count("*")).scalar()
+    enough = copies.agg(F.max("_copies")).scalar() * (6 / tolerance) ** 2
+    chance = F.least(F.try_divide(or_zero(enough), fact_rows), F.lit(1.0))
+    drawn = fact.select(*keys, F.rand(0).alias("_draw"), chance.alias("_chance"))
+    weighted = drawn.where("_draw < _chance").select(*keys, (1 / F.col("_chance")).alias("_weight"))
+    per_key = union_all([weighted, copies]).groupBy(*keys)
+    pairs = per_key.agg((F.sum("_weight") * F.sum("_copies")).alias("pairs"))
+    return (
+        pairs.agg(F.round(total("pairs")).cast("bigint").alias("approx_joined_rows"))
+        .select(fact_rows.alias("fact_rows"), "approx_joined_rows")
+        .withColumn("approx_fanout", ratio("approx_joined_rows", "fact_rows"))
     )
-    fact, lookup, shared = F.col("fact"), F.col("lookup"), ~F.col("exact")
-    variance = 2 * total_if(shared, fact * fact) * total_if(shared, lookup * lookup) / width
-    return tuple(cells.agg(total("fact_rows"), total(fact * lookup), variance).first())

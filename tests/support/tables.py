@@ -88,6 +88,25 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_of(rows):
+    """What each file scan read when the DataFrame was collected. Reused results do not count."""
+
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            yield node.requiredSchema().simpleString()
+        elif kind == "AdaptiveSparkPlanExec":
+            yield from walk(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from walk(node.plan())
+        elif not kind.startswith("Reused"):
+            for below in (node.children(), node.subqueries()):
+                for position in range(below.size()):
+                    yield from walk(below.apply(position))
+
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
 @contextmanager
 def settings(spark, changes):
     before = {name: spark.conf.get(name) for name in changes}

@@ -8,7 +8,7 @@ from starcheck.reports import estimates
 from starcheck.reports.keys import JOIN_KEYS, LINKS
 from starcheck.sources.tables import scan_tables
 from tests.support.awkward import JAN
-from tests.support.tables import bag, sql_rows, write_tables
+from tests.support.tables import bag, scans_of, sql_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -66,12 +66,17 @@ def test_join_sizes(spark, data_dir):
         assert fanout == (fact_rows and joined_rows / fact_rows)
 
 
-def test_a_sketch_that_is_too_narrow_is_widened(spark):
+@pytest.mark.parametrize("lookup_key", ["id DIV 3", "if(id % 3 = 0, 4999, id)"])
+def test_the_join_size_holds_under_skew_and_reads_each_key_column_once(spark, tmp_path, lookup_key):
     long_tailed = "bigint(1e8 / (id * id)) + id % 5000 * (id % 2) AS key"
-    fact = spark.range(1, 300_000).selectExpr(long_tailed)
-    lookup = spark.range(200_000).selectExpr("if(id % 4 = 0, id % 1000, id) AS key")
-    estimate = approx_join_size(fact, lookup, "key", width=4).first().approx_joined_rows
-    assert estimate == pytest.approx(fact.join(lookup, "key").count(), rel=0.05)
+    spark.range(1, 900_000).selectExpr(long_tailed).write.parquet(str(tmp_path / "fact"))
+    spark.range(9000).selectExpr(f"{lookup_key} AS key").write.parquet(str(tmp_path / "lookup"))
+    fact, lookup = (spark.read.parquet(str(tmp_path / name)) for name in ("fact", "lookup"))
+
+    estimate = approx_join_size(fact, lookup, "key")
+    exact = fact.join(lookup, "key").count()
+    assert estimate.collect()[0].approx_joined_rows == pytest.approx(exact, rel=0.05)
+    assert scans_of(estimate).count("struct<key:bigint>") == 2
 
 
 def test_coverage_rollup(spark, data_dir):
