@@ -3,8 +3,10 @@
 Cut a known name into segments. Two edits touch two segments at most, so a close name agrees with it
 on everything outside some pair of segments, and can find it by an equi-join on that remainder (the
 pigeonhole filter of Li et al., "Pass-Join", 2011). Names that share a remainder form a block. A
-crowded block is split again in the same way, on the text of the two segments it ignored, until it
-is small or only two characters are left. No candidate is ever dropped.
+block that is crowded on either side is split again in the same way, on the text of the segments it
+ignored, until it is small or only two characters are left. No candidate is ever dropped.
+
+One edit needs a twelfth of the probes of two and settles most typos, so it is searched first.
 """
 
 from __future__ import annotations
@@ -17,11 +19,12 @@ from pyspark.sql import functions as F
 
 from starcheck.frames import union_all
 from starcheck.functions.keys import is_filled
+from starcheck.operators.joins import find_orphans
 from starcheck.operators.skew import lookup_join
-from starcheck.runtime import checkpoint, checkpoint_and_count, shuffle_partitions
+from starcheck.runtime import checkpoint, shuffle_partitions
 
-MAX_EDITS = 2
-SEGMENTS = 6
+# How many segments a name is cut into, by the number of edits that are searched.
+SEGMENTS = {1: 3, 2: 6}
 
 
 def nearest_names(
@@ -34,59 +37,94 @@ def nearest_names(
     lies within two edits. Rows with a null in any of these columns are ignored.
     """
     columns = [column, *within]
-    names = checkpoint(names.select(*columns).where(is_filled(columns)).distinct())
-    known = known.select(*columns).where(is_filled(columns)).distinct()
+
+    def numbered(rows: DataFrame, side: str) -> DataFrame:
+        return checkpoint(
+            _spread(rows.select(*columns).where(is_filled(columns))).select(
+                F.monotonically_increasing_id().alias(side),
+                F.col(column).alias(f"{side}_name"),
+                F.struct(F.lit(0).alias("_"), *within).alias(f"{side}_scope"),
+            )
+        )
+
+    asked, known = numbered(names, "asked"), numbered(known, "known")
+    close = checkpoint(_nearest(asked, known, 1, block_size))
+    best = close.union(_nearest(find_orphans(asked, close, "asked"), known, 2, block_size))
+    return asked.join(best.hint("merge"), "asked", "left").select(
+        F.col("asked_name").alias(column),
+        *[F.col("asked_scope")[name].alias(name) for name in within],
+        "best.nearest",
+        "best.distance",
+    )
+
+
+def _nearest(asked: DataFrame, known: DataFrame, edits: int, block_size: int) -> DataFrame:
+    """The `best` (distance, nearest) of each asked name that has a known one within `edits`."""
 
     def entries(rows: DataFrame, side: str) -> DataFrame:
-        block = F.xxhash64(F.lit(0), *within).alias("block")
-        # Each name becomes many entries, so tasks must not be merged by the size of their input.
-        spread = rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
-        return spread.select(F.struct(*columns).alias(side), block, F.col(column).alias("rest"))
-
-    pairs = _candidates(entries(names, "asked"), entries(known, "known"), block_size)
-    asked, candidate = F.col("asked"), F.col("known")
-    for name in within:
-        pairs = pairs.where(asked[name] == candidate[name])
-    distance = F.levenshtein(asked[column], candidate[column], MAX_EDITS)
-    best = (
-        pairs.select("asked.*", distance.alias("distance"), candidate[column].alias("nearest"))
-        .where(F.col("distance") >= 0)
-        .groupBy(*columns)
-        .agg(F.min(F.struct("distance", "nearest")).alias("best"))
+        block = F.xxhash64(f"{side}_scope").alias("block")
+        return rows.select(side, block, F.col(f"{side}_name").alias("rest"))
+
+    pairs = _candidates(entries(asked, "asked"), entries(known, "known"), edits, block_size)
+    named = lookup_join(lookup_join(checkpoint(pairs.distinct()), known, "known"), asked, "asked")
+    distance = F.levenshtein("asked_name", "known_name", edits).alias("distance")
+    return (
+        named.where("asked_scope = known_scope")
+        .select("asked", F.struct(distance, F.col("known_name").alias("nearest")).alias("best"))
+        .where("best.distance >= 0")
+        .groupBy("asked")
+        .agg(F.min("best").alias("best"))
     )
-    return names.join(best, columns, "left").select(*columns, "best.nearest", "best.distance")
 
 
-def _candidates(probes: DataFrame, index: DataFrame, block_size: int) -> DataFrame:
-    """(asked, known) pairs that include all those within two edits."""
+def _candidates(probes: DataFrame, index: DataFrame, edits: int, block_size: int) -> DataFrame:
+    """(asked, known) pairs of ids that include all those within `edits`."""
     found = []
     while True:
-        index, probes = _split(index, _gaps(edited=False)), _split(probes, _gaps(edited=True))
-        crowded, crowded_blocks = checkpoint_and_count(
-            index.where(F.length("rest") > MAX_EDITS)
-            .groupBy("block")
-            .count()
-            .where(F.col("count") > block_size)
-        )
-        small = lookup_join(index, crowded, "block", "left_anti") if crowded_blocks else index
+        index = _split(index, _gaps(edits, edited=False), SEGMENTS[edits])
+        probes = _split(probes, _gaps(edits, edited=True), SEGMENTS[edits])
+        blocks = checkpoint(_shared_blocks(probes, index, edits, block_size))
+        probes, index = (checkpoint(lookup_join(side, blocks, "block")) for side in (probes, index))
+
+        settled = index.where("NOT crowded").select("known", "block", F.col("rest").alias("theirs"))
         # Size estimates ignore the explosion into blocks, so a broadcast must be ruled out by hand.
-        found.append(probes.join(small.hint("merge"), "block").select("asked", "known"))
-        if not crowded_blocks:
+        pairs = probes.where("NOT crowded").join(settled.hint("merge"), "block")
+        near = pairs.where(F.levenshtein("rest", "theirs", edits) >= 0)
+        found.append(near.select("asked", "known"))
+        if blocks.where("crowded").isEmpty():
             return union_all(found)
-        probes = checkpoint(lookup_join(probes, crowded, "block", "left_semi").distinct())
-        probed = crowded.join(probes.select("block").distinct().hint("merge"), "block")
-        index = checkpoint(lookup_join(index, probed, "block", "left_semi").distinct())
+        probes, index = (_spread(side.where("crowded").drop("crowded")) for side in (probes, index))
+
+
+def _shared_blocks(probes: DataFrame, index: DataFrame, edits: int, block_size: int) -> DataFrame:
+    """The blocks that both sides have, and whether each is `crowded` and can be split."""
+    sides = union_all([probes.select("block"), index.select("block", F.length("rest").alias("n"))])
+    indexed = F.count("n")
+    probed = F.count("*") - indexed
+    crowded = (F.greatest(indexed, probed) > block_size) & (F.max("n") > edits)
+    counted = sides.groupBy("block").agg(
+        crowded.alias("crowded"), (F.least(indexed, probed) > 0).alias("shared")
+    )
+    return counted.where("shared").drop("shared")
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """The distinct rows. Each becomes many entries, so tasks must not be merged by input size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns).distinct()
 
 
-def _gaps(edited: bool) -> list[tuple[int, ...]]:
+def _gaps(edits: int, edited: bool) -> list[tuple[int, ...]]:
     """The ways to leave out two gaps, each as (first segment, end segment, change in length).
 
     A known name has no changes. In an edited name, separate gaps hold one edit each, while two
-    neighbouring segments make a single gap that may hold both.
+    neighbouring segments make a single gap that may hold both. One edit needs only one gap.
     """
     one_edit, two_edits = (range(-1, 2), range(-2, 3)) if edited else ([0], [0])
+    if edits == 1:
+        ends = range(1, SEGMENTS[edits] + 1)
+        return [(end - 1, end, change, end, end, 0) for end, change in product(ends, one_edit)]
     gaps = []
-    for first, second in combinations(range(SEGMENTS), 2):
+    for first, second in combinations(range(SEGMENTS[edits]), 2):
         end = second + 1
         if second == first + 1:
             gaps += [(first, end, change, end, end, 0) for change in two_edits]
@@ -95,7 +133,7 @@ def _gaps(edited: bool) -> list[tuple[int, ...]]:
     return gaps
 
 
-def _split(entries: DataFrame, gaps: list[tuple[int, ...]]) -> DataFrame:
+def _split(entries: DataFrame, gaps: list[tuple[int, ...]], segments: int) -> DataFrame:
     """One entry per choice of gaps: the text outside joins `block`, the text inside is `rest`."""
     choices = F.expr(f"array({', '.join(f'struct{choice}' for choice in gaps)})")
     fields = ["start1", "end1", "change1", "start2", "end2", "change2"]
@@ -103,7 +141,7 @@ def _split(entries: DataFrame, gaps: list[tuple[int, ...]]) -> DataFrame:
     known_length = F.col("length") - change1 - change2
 
     def border(segment: str) -> Column:
-        return F.floor(known_length * F.col(segment) / SEGMENTS).cast("int")
+        return F.floor(known_length * F.col(segment) / segments).cast("int")
 
     def text(start: Column, end: Column) -> Column:
         return F.substring("rest", start + 1, end - start)
