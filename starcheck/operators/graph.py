@@ -6,12 +6,10 @@ end on any graph, cycles included, and checkpoint each step, so a lost executor
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcheck.frames import union_all
+from starcheck.frames import stack, union_all
 from starcheck.operators.skew import lookup_join
 from starcheck.runtime import checkpoint, checkpoint_and_count
 
@@ -43,46 +41,56 @@ def reach_from(origins: DataFrame, links: DataFrame) -> DataFrame:
 
     This searches outward, so it touches only the part of the graph below the origins.
     """
-    links = checkpoint(links)
     start = origins.select("origin", F.col("origin").alias("target")).distinct()
-    reached, size = checkpoint_and_count(start.withColumn("hops", F.lit(0)))
-    for hops in count(1):
-        frontier = reached.where(F.col("hops") == hops - 1).withColumnRenamed("target", "source")
-        onward = lookup_join(frontier, links, "source").select("origin", "target", F.lit(hops))
-        pairs = reached.union(onward).groupBy("origin", "target")
-        reached, new_size = checkpoint_and_count(pairs.agg(F.min("hops").alias("hops")))
-        if new_size == size:
-            return reached
-        size = new_size
+    return least_along_links(start.withColumn("hops", F.lit(0)), links, "hops", F.col("hops") + 1)
+
+
+def least_along_links(start: DataFrame, links: DataFrame, value: str, onward: Column) -> DataFrame:
+    """Carry each `start` row from its `target` down all chains, and keep each key's least `value`.
+
+    The key is all other columns, and `onward` is what the value becomes over one link. A step
+    stores only the rows that it improves, and reads of the earlier ones only those keys.
+    """
+    links = checkpoint(links)
+    key = [name for name in start.columns if name != value]
+    least = F.min(value).alias(value)
+    layers = [checkpoint(start)]
+    while True:
+        moved = lookup_join(links, layers[-1].withColumnRenamed("target", "source"), "source")
+        per_key = moved.withColumn(value, onward).groupBy(*key)
+        offers, size = checkpoint_and_count(per_key.agg(least))
+        if size:
+            earlier = lookup_join(union_all(layers), offers, key, "left_semi")
+            best = stack({"earlier": earlier, "offer": offers}, "_from").groupBy(*key)
+            winners = best.agg(F.min(F.struct(value, "_from")).alias("_best"))
+            improved = winners.where("_best._from = 'offer'").select(*key, f"_best.{value}")
+            frontier, size = checkpoint_and_count(improved)
+        if not size:
+            return union_all(layers).groupBy(*key).agg(least)
+        layers.append(frontier)
 
 
 def dependency_waves(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each `node` with `source_cnt`, `blocked` and `wave`, the longest chain that ends in it.
 
-    Links out of nodes that no longer wait for anything are peeled off, wave by wave. What still
-    waits when nothing more comes off lies on or below a cycle: it is blocked and has no wave.
+    A node joins the wave after its last source. Each wave is stored once, and only the nodes that
+    some but not all of their sources have reached are carried on. A node that no wave takes lies on
+    or below a cycle: it is blocked and has no wave.
     """
-    waiting, size = checkpoint_and_count(links)
-    layers = [waiting]
-    while size > 0:
-        still_fed = waiting.select(F.col("target").alias("source"))
-        waiting, left = checkpoint_and_count(lookup_join(waiting, still_fed, "source", "left_semi"))
-        if left == size:
-            break
-        layers.append(waiting)
-        size = left
-
-    waits = [
-        layer.select(F.col("target").alias("node"), F.lit(wave).alias("wave"))
-        for wave, layer in enumerate(layers, start=1)
-    ]
-    blocked = F.max("wave") == len(layers)
-    return (
-        union_all([nodes.select("node", F.lit(0).alias("wave")), *waits])
-        .groupBy("node")
-        .agg(
-            F.count_if(F.col("wave") == 1).alias("source_cnt"),
-            F.when(~blocked, F.max("wave")).alias("wave"),
-            blocked.alias("blocked"),
-        )
-    )
+    links = checkpoint(links)
+    ends = [nodes.select("node"), links.select(F.col("target").alias("node"), "source")]
+    counts = checkpoint(union_all(ends).groupBy("node").agg(F.count("source").alias("source_cnt")))
+    feeds = checkpoint(lookup_join(links.withColumnRenamed("target", "node"), counts, "node"))
+
+    is_ready = F.col("arrived") == F.col("source_cnt")
+    reached, waves = counts.where("source_cnt = 0").withColumn("arrived", F.lit(0)), []
+    while not (ready := reached.where(is_ready).select("node")).isEmpty():
+        waves.append(ready.withColumn("wave", F.lit(len(waves))))
+        fed = lookup_join(feeds, ready.toDF("source"), "source").withColumn("arrived", F.lit(1))
+        both = union_all([reached.where(~is_ready), fed]).groupBy("node", "source_cnt")
+        reached = checkpoint(both.agg(F.sum("arrived").alias("arrived")))
+
+    known = [F.max(name).alias(name) for name in ("source_cnt", "wave")]
+    unplaced = counts.withColumn("wave", F.lit(None).cast("int"))
+    placed = union_all([unplaced, *waves]).groupBy("node").agg(*known)
+    return placed.withColumn("blocked", F.col("wave").isNull())

@@ -138,6 +138,45 @@ def rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves.withColumnRenamed("node", "table_name")
 
 
+def table_freshness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target as 'left_empty', 'never_loaded', 'outdated' or 'current', and its idle days.
+
+    A table is outdated if one behind it, at any distance, was loaded later; `newer_source` is the
+    latest of those. Days are counted up to the last entry of the log.
+    """
+    log, jobs = scan_tables(spark, data_dir, "load_log", "load_jobs")
+    loaded, emptied = F.col("loaded_at"), F.col("emptied_at")
+    per_job = log.groupBy("job_id").agg(
+        F.max(F.when(step_is("Copy", SUCCEEDED), F.col("logged_at"))).alias("loaded_at"),
+        F.max(F.when(step_is("Truncate", SUCCEEDED), F.col("logged_at"))).alias("emptied_at"),
+    )
+    tables = checkpoint(
+        jobs.where("target_table IS NOT NULL")
+        .join(per_job, "job_id", "left")
+        .groupBy(F.col("target_table").alias("target"))
+        .agg(F.max(loaded).alias("loaded_at"), F.max(emptied).alias("emptied_at"))
+        .withColumn("age", log.agg(F.max("logged_at")).scalar() - loaded)
+    )
+    own_loads = tables.where(loaded.isNotNull()).select(
+        "target", F.struct("age", F.col("target").alias("name")).alias("newest")
+    )
+    newest = graph.least_along_links(own_loads, table_links(jobs), "newest", F.col("newest"))
+    newer_source = F.when(F.col("newest.age") < F.col("age"), F.col("newest.name"))
+    state = (
+        F.when((emptied > loaded) | (emptied.isNotNull() & loaded.isNull()), "left_empty")
+        .when(loaded.isNull(), "never_loaded")
+        .when(newer_source.isNotNull(), "outdated")
+        .otherwise("current")
+    )
+    return tables.join(newest, "target", "left").select(
+        F.col("target").alias("table_name"),
+        state.alias("state"),
+        loaded,
+        F.extract(F.lit("DAY"), "age").cast("bigint").alias("idle_days"),
+        newer_source.alias("newer_source"),
+    )
+
+
 def table_links(jobs: DataFrame) -> DataFrame:
     """The distinct (source, target) pairs of different tables that some job connects."""
     links = jobs.select(F.explode("source_tables"), "target_table").toDF("source", "target")
