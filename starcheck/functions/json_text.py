@@ -20,3 +20,21 @@ def object_keys(text: Column) -> Column:
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     return F.when(matches(text, STRICT_STRINGS) & alone & followed, F.json_object_keys(text))
+
+
+def last_member(text: Column, key: Column) -> Column:
+    """What a JSON object holds under a key, as JSON. Of repeated keys the last counts.
+
+    A string is given as null: once unquoted, it could not be told from the JSON that it spells.
+    """
+
+    def last(schema: str) -> Column:
+        members = F.map_entries(F.from_json(text, f"map<string, {schema}>"))
+        return F.try_element_at(F.filter(members, lambda m: m["key"] == key), F.lit(-1))["value"]
+
+    return F.when(json_kind(last("variant")) != "STRING", last("string"))
+
+
+def json_kind(value: Column) -> Column:
+    """A variant's type, such as 'STRING' or 'BIGINT'. JSON's null and no value are both 'VOID'."""
+    return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
