@@ -1,7 +1,7 @@
 """Load the warehouse, follow arriving data or run a report.
 
-Exits with 0 if all went well, 1 if a load failed, and 2 for a wrong or missing parameter name, in
-which case nothing has been started or written.
+Exits with 0 if all went well, 1 if a load or an enforced check failed, and 2 for a wrong or missing
+parameter name, in which case nothing has been started or written.
 """
 
 from __future__ import annotations
@@ -12,15 +12,15 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starcheck import model
 from starcheck.catalog import all_queries, options_of
-from starcheck.errors import LoadFailed, NoSuchTable
+from starcheck.errors import GateFailed, LoadFailed, NoSuchTable
 from starcheck.model import Masters
 from starcheck.operators.loads import compact_table, truncate_tables
-from starcheck.plans import batch, market, masters, orders, staging
-from starcheck.runtime import build_session
+from starcheck.plans import batch, feeds, holds, market, masters, orders, schedules, staging
+from starcheck.runtime import build_session, checkpoint
 from starcheck.sources.step_log import SUCCEEDED, read_step_log
 from starcheck.sources.tables import scan_table
 from starcheck.sources.warehouse import Warehouse
@@ -31,6 +31,9 @@ MASTER_UPLOADS = {
     "manufacturer": model.MANUFACTURER_UPLOAD,
     "class-map": model.CLASS_MAP_UPLOAD,
 }
+HOLDS = {"all": holds.hold_doubtful, "resent": holds.hold_resent, "unusual": holds.hold_unusual}
+# The columns in which reports give a verdict, each with the value that means a failure.
+VERDICTS = {"passed": False, "stale": True}
 LOCATIONS = {
     "--input": "folder of the input tables, one <name>.parquet each",
     "--warehouse": "folder of the warehouse",
@@ -55,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
-    except (LoadFailed, NoSuchTable) as failure:
+    except (GateFailed, LoadFailed, NoSuchTable) as failure:
         logger.error("%s", failure)
         return 1
 
@@ -86,9 +89,16 @@ def build_parser() -> argparse.ArgumentParser:
     master.add_argument("kind", choices=list(MASTER_UPLOADS))
     master.add_argument("--load-date", type=int, help="yymmdd, stored as create_date")
 
-    command("monthly", _monthly, "--uploads", "--warehouse")
+    monthly = command("monthly", _monthly, "--uploads", "--warehouse")
+    monthly.add_argument("--hold", choices=list(HOLDS), help="screen deliveries before the rebuild")
+
+    command("schedule", _schedule, "--warehouse").add_argument("name", choices=schedules.SCHEDULES)
+    command("quarantine", _quarantine, "--warehouse")
+    command("rebuild", _rebuild, "--warehouse")
     command("patch", _patch, "--input", "--warehouse")
-    command("screen", _screen, "--input", "--warehouse")
+    command("screen", _screen, "--warehouse").add_argument("--hold", choices=HOLDS, default="all")
+    release = command("release", _release, "--warehouse")
+    release.add_argument("deliveries", nargs="*", type=int, help="their ids; all if none is given")
     command("merge", _merge, "--input", "--warehouse")
     command("repair", _repair, "--warehouse")
     command("catch-up", _catch_up, "--input", "--warehouse")
@@ -97,14 +107,26 @@ def build_parser() -> argparse.ArgumentParser:
     watch.add_argument("job", choices=list(STREAM_JOBS))
     watch.add_argument("--every", help="keep running, with a trigger such as '5 minutes'")
 
-    report = command("report", _report, "--input")
+    report = command("report", _report)
+    source = report.add_mutually_exclusive_group(required=True)
+    for location in ("--input", "--warehouse"):
+        source.add_argument(location, help=LOCATIONS[location])
     report.add_argument("name", choices=list(all_queries()), metavar="name", help="see 'list'")
     report.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
-    report.add_argument("--output", help="new folder for the whole result, as Parquet")
 
-    command("sql", _sql, "--warehouse").add_argument("statement")
+    drift, sql = command("drift", _drift, "--warehouse"), command("sql", _sql, "--warehouse")
+    sql.add_argument("statement")
+    for showing in (report, drift, sql, command("log", _log, "--warehouse")):
+        showing.add_argument("--output", help="new folder for the whole result, as Parquet")
+        showing.set_defaults(enforce=False)
+    for checking in (report, drift, sql):
+        checking.add_argument(
+            "--enforce",
+            action="store_true",
+            help="fail on a row that has not passed or is stale, or on any row without a verdict",
+        )
+
     command("compact", _compact, "--warehouse").add_argument("table")
-    command("log", _log, "--warehouse")
     commands.add_parser("list", help="Name all reports, dry runs and replays.")
     return parser
 
@@ -123,7 +145,10 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _truncate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Empty one table or two, keeping their definitions."""
-    truncate_tables(Warehouse(spark, args.warehouse), args.table, args.second_table)
+    warehouse = Warehouse(spark, args.warehouse)
+    truncate_tables(warehouse, args.table, args.second_table)
+    if feeds.RAW_SALES in (args.table, args.second_table):
+        feeds.forget_loaded_files(warehouse)
 
 
 def _master(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,7 +160,22 @@ def _master(spark: SparkSession, args: argparse.Namespace) -> None:
 def _monthly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in delivered sales files, rebuild the market fact and record its gaps."""
     warehouse = Warehouse(spark, args.warehouse)
-    market.load_month(warehouse, args.uploads, Masters.stored(warehouse))
+    market.load_month(warehouse, args.uploads, Masters.stored(warehouse), HOLDS.get(args.hold))
+
+
+def _schedule(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Enforce the daily or monthly gates on the stored tables, and publish only if they pass."""
+    schedules.SCHEDULES[args.name](Warehouse(spark, args.warehouse))
+
+
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set aside the order lines without a customer and the sales without a master row."""
+    schedules.quarantine_unmatched(Warehouse(spark, args.warehouse))
+
+
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the market fact from the stored sales and masters."""
+    market.rebuild_stored_fact(Warehouse(spark, args.warehouse))
 
 
 def _patch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,14 +183,19 @@ def _patch(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     requests = scan_table(spark, args.input, "product_master_patch")
     sales = warehouse.table(market.RAW_SALES).read()
-    market.patch_and_rebuild(warehouse, requests, sales, Masters.stored(warehouse).class_map)
+    market.patch_and_rebuild(warehouse, [requests], sales, Masters.stored(warehouse).class_map)
 
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the market fact without the deliveries that look odd."""
+    """Hold resent and unusual deliveries back from the stored sales and the market fact."""
+    warehouse = Warehouse(spark, args.warehouse)
+    holds.hold_deliveries(warehouse, Masters.stored(warehouse), HOLDS[args.hold])
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put held deliveries back into the stored sales and the market fact."""
     warehouse = Warehouse(spark, args.warehouse)
-    sales = scan_table(spark, args.input, "raw_market_sales")
-    market.screen_and_rebuild(warehouse, sales, Masters.stored(warehouse))
+    holds.release_deliveries(warehouse, Masters.stored(warehouse), args.deliveries or None)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,24 +219,26 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream job over the files that have landed since its last run."""
     stream = STREAM_JOBS[args.job].build(Warehouse(spark, args.warehouse), args.landing)
     if args.every:
-        stream.start(processingTime=args.every).awaitTermination()
+        stream.follow(args.every)
     else:
         stream.catch_up()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a report, dry run or replay, and show its first rows or store all of them."""
-    result = all_queries()[args.name](spark, args.input, **args.options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(100, truncate=False)
+    """Run a report, dry run or replay on input tables or on the stored warehouse."""
+    session = _with_views(spark, args.warehouse) if args.warehouse else spark
+    _present(all_queries()[args.name](session, args.input, **args.options), args)
+
+
+def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the stored market fact with what a rebuild would store, the stale parts first."""
+    drift = market.fact_drift(Warehouse(spark, args.warehouse))
+    _present(drift.orderBy(drift.stale.desc(), "datekey", "item_class_group"), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the first rows of a Spark SQL query over the warehouse's tables."""
-    Warehouse(spark, args.warehouse).create_views()
-    spark.sql(args.statement).show(100, truncate=False)
+    """Run a Spark SQL query over the warehouse's tables."""
+    _present(_with_views(spark, args.warehouse).sql(args.statement), args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -204,7 +251,29 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _log(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the latest entries of the step log."""
     steps = read_step_log(Warehouse(spark, args.warehouse))
-    steps.orderBy(steps.logged_at.desc()).show(100, truncate=False)
+    _present(steps.orderBy(steps.logged_at.desc()), args)
+
+
+def _present(result: DataFrame, args: argparse.Namespace) -> None:
+    """Store all rows or show the first, and then enforce their verdicts if that was asked for."""
+    if args.enforce:
+        result = checkpoint(result)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(100, truncate=False)
+    if args.enforce:
+        for name in VERDICTS.keys() & result.columns:
+            result = result.where(result[name] == VERDICTS[name])
+        if failed := result.count():
+            raise GateFailed("the check did not pass", {"failed_rows": failed})
+
+
+def _with_views(spark: SparkSession, root: str) -> SparkSession:
+    """A session of its own, in which the warehouse's tables stand under their names."""
+    session = spark.newSession()
+    Warehouse(session, root).create_views()
+    return session
 
 
 def _report_options(

@@ -12,7 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcheck.operators.joins import Lookup, classified_totals, classify, join_dimension
+from starcheck.operators.joins import (
+    Lookup,
+    MeasuredLookup,
+    classified_totals,
+    classify,
+    join_dimension,
+)
+from starcheck.operators.layout import arrange_by
 from starcheck.operators.ranking import greatest_per_key
 from starcheck.sources.tables import scan_tables
 from starcheck.sources.uploads import open_uploads
@@ -22,6 +29,7 @@ from starcheck.sources.workbooks import Layout, Sheets, pick_workbook, read_work
 ORDER_LINE_CONTENT = ("order_no", "cust_code", "qty", "amt", "ordered_at")
 SALE_CONTENT = ("datekey", "product", "manufacturer", "filled_amt")
 PRODUCT_COLUMNS = ("product", "brand", "manufacturer", "atc", "ingredient")
+MARKET_FACT = "fct_market_sales"
 MARKET_FACT_COLUMNS = (
     "datekey",
     "product",
@@ -101,11 +109,36 @@ def order_view(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 def market_fact(sales: DataFrame, masters: Masters, unmatched: str = "keep") -> DataFrame:
     """Sales with brand, code, ingredient and market class. The maker is the one the sale names."""
-    lookups = [
-        Lookup(masters.products, "product", ["brand", "atc", "ingredient"]),
-        Lookup(masters.class_map, "atc", ["item_class_group"]),
-    ]
-    return classify(sales.select(*SALE_CONTENT), lookups, unmatched).select(*MARKET_FACT_COLUMNS)
+    routes = product_routes(masters, unmatched)
+    return classify(sales.select(*SALE_CONTENT), [routes], unmatched).select(*MARKET_FACT_COLUMNS)
+
+
+def product_routes(masters: Masters, unmatched: str = "keep") -> Lookup:
+    """Both hops as one lookup, so that the sales meet a single join."""
+    products = masters.products.select("product", "brand", "atc", "ingredient")
+    routes = classify(products, [Lookup(masters.class_map, "atc", ["item_class_group"])], unmatched)
+    return Lookup(routes, "product", routes.columns[1:])
+
+
+def market_fact_by_period(sales: DataFrame, masters: Masters) -> DataFrame:
+    """The rows of `market_fact`, arranged in tasks for a write that is partitioned by `datekey`.
+
+    If the lookups can be broadcast, only the narrow sales are shuffled, and they are widened and
+    multiplied afterwards. Either way a period gets tasks for the fact rows that it will have.
+    """
+    sales, routes = sales.select(*SALE_CONTENT), MeasuredLookup.of(product_routes(masters))
+    factors = routes.rows.groupBy("product").agg(F.sum(routes.copies()).alias("factor"))
+    if routes.small:
+        sold, factors = sales.withColumn("count", F.lit(1)), F.broadcast(factors)
+    else:
+        sold, factors = sales.groupBy("datekey", "product").count(), factors.hint("merge")
+    fact_rows = F.sum(F.col("count") * F.coalesce("factor", F.lit(1)))
+    sizes = sold.join(factors, "product", "left").groupBy("datekey").agg(fact_rows)
+    if routes.small:
+        fact = routes.attach(arrange_by(sales, "datekey", sizes), "left")
+    else:
+        fact = arrange_by(routes.attach(sales, "left"), "datekey", sizes)
+    return fact.select(*MARKET_FACT_COLUMNS)
 
 
 def market_totals(sales: DataFrame, masters: Masters, by: Sequence[str] = ()) -> DataFrame:

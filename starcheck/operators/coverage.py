@@ -99,3 +99,23 @@ def reconcile_totals(
         .withColumn("amt_diff", F.col("amt_after") - F.col("amt_before"))
         .withColumn("balanced", same_rows & (F.col("amt_diff") == 0))
     )
+
+
+def compare_rows(stored: DataFrame, due: DataFrame, by: Sequence[str], amount: str) -> DataFrame:
+    """Per `by` group: each side's rows and amount, their `shared_rows`, and whether it is `stale`.
+
+    Rows are compared whole and as bags, with nulls equal, so a change that leaves all totals as
+    they were still shows.
+    """
+    sides = {"stored": stored, "due": due}
+    copies = (
+        stack(sides, "_side")
+        .groupBy(*stored.columns)
+        .agg(*[F.count_if(F.col("_side") == side).alias(f"_{side}") for side in sides])
+    )
+    groups = copies.groupBy(*by).agg(
+        *[F.sum(f"_{side}").alias(f"{side}_rows") for side in sides],
+        F.sum(F.least("_stored", "_due")).alias("shared_rows"),
+        *[total(F.col(amount) * F.col(f"_{side}")).alias(f"{side}_amt") for side in sides],
+    )
+    return groups.withColumn("stale", F.col("shared_rows") < F.greatest("stored_rows", "due_rows"))

@@ -8,19 +8,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcheck.errors import GateFailed
 from starcheck.functions.keys import Key, is_filled, key_columns, quoted
 from starcheck.operators.gates import assert_unique_key
 from starcheck.operators.joins import find_orphans
+from starcheck.operators.skew import lookup_join
 from starcheck.runtime import estimated_bytes
 from starcheck.sources.step_log import Step, StepLog
 from starcheck.sources.warehouse import Table, Warehouse
 
 BUCKET_BYTES = 128 << 20
+# The load id of a version that a truncate made.
+TRUNCATED = "truncate"
 
 
 def by_key_hash(key: Key, buckets: int) -> str | None:
@@ -56,37 +61,50 @@ def ensure_table(table: Table, schema: StructType | str, partition_by: str | Non
 
 
 def rebuild_table(
-    rows: DataFrame, table: Table, partition_by: str | None = None, load_id: str | None = None
+    rows: DataFrame,
+    table: Table,
+    partition_by: str | None = None,
+    load_id: str | None = None,
+    arranged: bool = False,
 ) -> int:
     """Replace the table's definition and all its rows, which `rows` may be computed from."""
-    draft = table.draft(rows, partition_by, load_id)
+    draft = table.draft(rows, partition_by, load_id, arranged)
     table.publish(draft)
     return draft.written_rows
 
 
 def compact_table(table: Table) -> int:
     """Rewrite a table that many appends have left in small pieces. No load may be unfinished."""
-    return rebuild_table(table.read(), table, table.live().partition_by)
+    live = table.live()
+    return rebuild_table(table.read(live), table, live.partition_by) if live.folders else 0
 
 
-def append_load(rows: DataFrame, table: Table, load_id: str | None = None) -> int:
+def append_load(
+    rows: DataFrame, table: Table, load_id: str | None = None, arranged: bool = False
+) -> int:
     """Add all `rows` by column name, duplicates included, and return how many they were.
 
     With a `load_id` the append is safe to repeat: it stands in for earlier attempts of that load.
     """
     live = table.live()
-    draft = table.draft(_fitted(rows, StructType.fromJson(live.schema)), live.partition_by, load_id)
+    fitted = _fitted(rows, StructType.fromJson(live.schema))
+    draft = table.draft(fitted, live.partition_by, load_id, arranged)
     others = [folder for folder in live.folders if load_id is None or folder.load_id != load_id]
     table.publish(draft, keep=others)
     return draft.written_rows
 
 
 def replace_partitions(
-    rows: DataFrame, table: Table, partitions: Collection[str | None], load_id: str | None = None
+    rows: DataFrame,
+    table: Table,
+    partitions: Collection[str | None],
+    load_id: str | None = None,
+    arranged: bool = False,
 ) -> int:
     """Make `rows` the whole content of the given partitions. The others are not rewritten."""
     live = table.live()
-    draft = table.draft(_fitted(rows, StructType.fromJson(live.schema)), live.partition_by, load_id)
+    fitted = _fitted(rows, StructType.fromJson(live.schema))
+    draft = table.draft(fitted, live.partition_by, load_id, arranged)
     strays = {folder.partition for folder in draft.folders} - set(partitions)
     if strays:
         raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
@@ -101,7 +119,8 @@ def truncate_tables(warehouse: Warehouse, first: str, second: str | None = None)
     """
     tables = [warehouse.table(name) for name in ([first] if second is None else [first, second])]
     for table, live in [(table, table.live()) for table in tables]:
-        create_table(table, StructType.fromJson(live.schema), partition_by=live.partition_by)
+        empty = table.empty_draft(StructType.fromJson(live.schema), live.partition_by)
+        table.publish(replace(empty, load_id=TRUNCATED))
 
 
 def full_refresh(
@@ -132,6 +151,24 @@ def full_refresh(
     return log.steps
 
 
+def quarantine_orphans(
+    table: Table, master: DataFrame, key: Key, quarantine: Table, reason: str
+) -> int:
+    """Move the rows whose key the master lacks to `quarantine`, and return how many they were.
+
+    A rerun after a stop stands in for its own earlier append, so no row is lost or kept twice.
+    """
+    live = table.live()
+    rows = table.read(live)
+    kept = lookup_join(rows, master, key, "left_semi").select(*rows.columns)
+    draft = table.draft(kept, live.partition_by)
+    orphans = find_orphans(rows, master, key).withColumn("reason", F.lit(reason))
+    moved = append_load(orphans, ensure_table(quarantine, orphans.schema), f"from-{live.number}")
+    if moved:
+        table.publish(draft)
+    return moved
+
+
 def patch_master(master: DataFrame, patch: DataFrame, key: Key) -> DataFrame:
     """The master plus the `patch` rows, one per key, whose filled key it lacks.
 

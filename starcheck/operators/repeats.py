@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from starcheck.functions.keys import row_hash
 from starcheck.functions.measures import or_zero, total
+from starcheck.operators.joins import find_orphans
 from starcheck.operators.ranking import greatest_per_key
 from starcheck.operators.skew import lookup_join
-from starcheck.runtime import checkpoint
+from starcheck.runtime import checkpoint, checkpoint_and_count
 
 
 def unloaded_batches(offered: DataFrame, stored: DataFrame, batch: str) -> DataFrame:
@@ -119,3 +120,61 @@ def overlapping_batches(
         .where("2 * shared_rows > row_cnt")
         .select(batch, "original_id", "row_cnt", "shared_rows", "shared_amt")
     )
+
+
+def contained_batches(
+    rows: DataFrame, batch: str, content: Sequence[str], amount: str
+) -> DataFrame:
+    """The batches of which another has every `content` row at least as often, nulls being equal.
+
+    Returns `batch` and `original_id`, such a batch with more rows or a lower id. Equal batches meet
+    by fingerprint, and only the first goes on. It can lie only in batches that have its rarest row.
+    The largest of those is tried first, so many cut-short copies of one batch are never paired.
+    """
+    copies = checkpoint(repeated_batches(rows, batch, content, amount).select(batch, "original_id"))
+    lines = checkpoint(
+        find_orphans(rows.where(F.col(batch).isNotNull()), copies, batch)
+        .groupBy(F.col(batch).alias("id"), F.struct(*content).alias("line"))
+        .agg(F.count("*").alias("times"))
+    )
+    holders = checkpoint(lines.groupBy("line").count().where("count > 1"))
+    batches = checkpoint(
+        lookup_join(lines, holders, "line", "left")
+        .groupBy("id")
+        .agg(
+            F.sum("times").alias("size"),
+            F.count("*").alias("lines"),
+            F.min(F.struct("count", "line")).alias("rarest"),
+        )
+    )
+    # A batch with a row that no other has lies in none.
+    suspects, count = checkpoint_and_count(
+        batches.where("rarest.count IS NOT NULL").select("id", "size", "lines", "rarest.line")
+    )
+    if not count:
+        return copies
+
+    hosts = checkpoint(
+        lookup_join(lookup_join(lines, suspects, "line", "left_semi"), batches.drop("rarest"), "id")
+        .select("line", F.col("id").alias("original_id"), F.col("size").alias("host_size"))
+    )
+    largest = checkpoint(greatest_per_key(hosts, "line", ["host_size", "original_id"]))
+    settled = checkpoint(_containing(suspects, largest, lines))
+    others = _containing(checkpoint(find_orphans(suspects, settled, "id")), hosts, lines)
+    return copies.union(settled).union(others)
+
+
+def _containing(suspects: DataFrame, hosts: DataFrame, lines: DataFrame) -> DataFrame:
+    """(id, original_id) for the suspects that lie wholly in a larger host of their rarest row."""
+    pairs = lookup_join(suspects, hosts, "line").where("host_size > size")
+    wanted = lookup_join(lines, checkpoint(pairs.select("id", "original_id", "lines")), "id")
+    offered = lines.toDF("original_id", "line", "offered")
+    return (
+        lookup_join(offered, checkpoint(wanted), ["original_id", "line"])
+        .where("offered >= times")
+        .groupBy("id", "original_id", "lines")
+        .count()
+        .where("count = lines")
+        .groupBy("id")
+        .agg(F.min("original_id"))
+    )

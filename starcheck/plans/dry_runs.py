@@ -22,7 +22,7 @@ from starcheck.functions.measures import total
 from starcheck.model import CLASS_MAP_UPLOAD, MANUFACTURER_UPLOAD, PRODUCT_UPLOAD, Masters
 from starcheck.operators.conform import profile_columns
 from starcheck.operators.loads import create_table
-from starcheck.plans import batch, coverage_history, feeds, market, masters, orders
+from starcheck.plans import batch, coverage_history, feeds, holds, market, masters, orders
 from starcheck.plans.staging import scratch_copy
 from starcheck.sources.tables import has_table, scan_table, scan_tables
 from starcheck.sources.warehouse import Warehouse
@@ -86,11 +86,45 @@ def master_patch_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, sales, class_map = scan_tables(
         spark, data_dir, "product_master_patch", "raw_market_sales", "map_atc_group"
     )
-    market.patch_and_rebuild(warehouse, requests, sales, class_map)
-    masters.add_missing_products(warehouse, requests)
+    market.patch_and_rebuild(warehouse, [requests, requests], sales, class_map)
     return warehouse.table(market.MARKET_FACT).read()
 
 
+def stored_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the stored fact is stale once all master requests are merged, and after a rebuild."""
+    warehouse = _with_market_fact(spark, data_dir)
+    masters.merge_master_requests(warehouse, scan_table(spark, data_dir, "product_master_patch"))
+    patched = market.fact_drift(warehouse)
+    market.rebuild_stored_fact(warehouse)
+    return stack({"patched": patched, "rebuilt": market.fact_drift(warehouse)}, "state")
+
+
+def delivery_hold_and_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period's sales as loaded, with resent deliveries held, and with those released again."""
+    warehouse = _with_market_fact(spark, data_dir)
+    stages, lookups = {"loaded": holds.sales_whereabouts(warehouse)}, Masters.stored(warehouse)
+    holds.hold_deliveries(warehouse, lookups, holds.hold_resent)
+    stages["held"] = holds.sales_whereabouts(warehouse)
+    holds.release_deliveries(warehouse, lookups)
+    return stack(stages | {"released": holds.sales_whereabouts(warehouse)}, "stage")
+
+
+def learned_delivery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's most unusual trait, and how many of its sales a screening has held back.
+
+    `sale_rows` are those that are left in the stored sales, from which the fact is rebuilt.
+    """
+    warehouse = scratch_copy(spark, data_dir, feeds.RAW_SALES)
+    holds.hold_unusual(warehouse, scan_table(spark, data_dir, "stg_product_master"))
+    places = {"sale_rows": feeds.RAW_SALES, "held_rows": feeds.HELD_SALES}
+    counts = (
+        stack({count: warehouse.table(name).read() for count, name in places.items()}, "place")
+        .groupBy("delivery_id")
+        .agg(*[F.count_if(F.col("place") == count).alias(count) for count in places])
+    )
+    return warehouse.table(holds.DELIVERY_VERDICTS).read().join(counts, "delivery_id")
+
+
 def product_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product master after all requests are merged, with what happened to each row."""
     warehouse = scratch_copy(spark, data_dir, "stg_product_master")
@@ -152,7 +186,8 @@ def cast_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales that the delivered files hold, each with its file."""
-    return _after(feeds.load_market_feed, spark, data_dir).table(feeds.RAW_SALES).read()
+    raw = _after(feeds.load_market_feed, spark, data_dir).table(feeds.RAW_SALES)
+    return raw.read().drop("delivery_id", "received_at")
 
 
 def market_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +237,12 @@ def warehouse_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.batch_report(warehouse, "dry-run", statuses)
 
 
+def _with_market_fact(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = scratch_copy(spark, data_dir, *STAGING_TABLES)
+    market.rebuild_stored_fact(warehouse)
+    return warehouse
+
+
 def _after(load: Callable, spark: SparkSession, *arguments) -> Warehouse:
     """A scratch warehouse on which `load(warehouse, *arguments)` has run."""
     warehouse = Warehouse.scratch(spark)

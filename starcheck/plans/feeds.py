@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcheck import schemas
+from starcheck.errors import GateFailed
+from starcheck.frames import union_all
 from starcheck.model import MARKET_FEED_FOLDER
 from starcheck.operators.joins import find_orphans
-from starcheck.operators.loads import append_load, ensure_table, truncate_tables
-from starcheck.runtime import checkpoint_and_count
+from starcheck.operators.loads import TRUNCATED, append_load, ensure_table, truncate_tables
+from starcheck.operators.ranking import cumulate_by_impact
+from starcheck.operators.skew import lookup_join
+from starcheck.runtime import checkpoint, checkpoint_and_count
 from starcheck.sources.feeds import parse_feed
 from starcheck.sources.step_log import Step, StepLog
 from starcheck.sources.uploads import open_uploads
 from starcheck.sources.warehouse import Warehouse
 
 RAW_SALES = "raw_market_sales"
-RAW_SALES_SCHEMA = f"{schemas.SALE}, source_file string"
+RAW_SALES_SCHEMA = f"{schemas.INPUT_TABLES[RAW_SALES]}, source_file string"
+HELD_SALES = "held_sales"
+CLEARED_DELIVERIES = "cleared_deliveries"
 FEED_QUARANTINE = "market_feed_quarantine"
 FEED_QUARANTINE_SCHEMA = "source_file string, line string, reason string"
 FEED_LEDGER = "market_feed_files"
@@ -29,12 +36,16 @@ def load_market_feed(warehouse: Warehouse, uploads: str) -> list[Step]:
 
     A file counts as loaded once `market_feed_files` lists it with its line counts. That is written
     last. A run that stopped before then is redone under the same load id and so replaces its own
-    earlier appends: every file arrives exactly once.
+    earlier appends: every file arrives exactly once. Each file is one delivery, received when it
+    was last modified, and numbered after all earlier deliveries. After a truncate of the raw table,
+    all files are new again.
     """
     raw = ensure_table(warehouse.table(RAW_SALES), RAW_SALES_SCHEMA)
     quarantine = ensure_table(warehouse.table(FEED_QUARANTINE), FEED_QUARANTINE_SCHEMA)
     ledger = ensure_table(warehouse.table(FEED_LEDGER), FEED_LEDGER_SCHEMA)
-    load_id = f"feed-{ledger.version_number()}"
+    if ledger.live().folders and raw.live().load_id == TRUNCATED:
+        forget_loaded_files(warehouse)
+    load_id = _pending_load(warehouse)
     good = F.col("reason").isNull()
 
     with StepLog(warehouse, "market_feed", ["Parse", "Append", "Quarantine", "Record"]) as log:
@@ -48,7 +59,8 @@ def load_market_feed(warehouse: Warehouse, uploads: str) -> list[Step]:
             log.skip_rest("nothing new was delivered")
             return log.steps
 
-        log.succeeded("Append", f"{append_load(lines.where(good), raw, load_id)} rows")
+        sales = lookup_join(lines.where(good), _deliveries(warehouse, new), "source_file")
+        log.succeeded("Append", f"{append_load(sales, raw, load_id)} rows")
         log.succeeded("Quarantine", f"{append_load(lines.where(~good), quarantine, load_id)} lines")
 
         counts = lines.groupBy("source_file").agg(
@@ -62,5 +74,34 @@ def load_market_feed(warehouse: Warehouse, uploads: str) -> list[Step]:
 
 def forget_loaded_files(warehouse: Warehouse) -> None:
     """Make the next load take in all files again, for when the raw table has lost their rows."""
-    if warehouse.table(FEED_LEDGER).exists():
-        truncate_tables(warehouse, FEED_QUARANTINE, FEED_LEDGER)
+    for name in (HELD_SALES, CLEARED_DELIVERIES, FEED_QUARANTINE, FEED_LEDGER):
+        if warehouse.table(name).exists():
+            truncate_tables(warehouse, name)
+
+
+def require_finished_feed(warehouse: Warehouse) -> None:
+    """Refuse to rewrite the raw table while a stopped load still has to take its rows back."""
+    pending = _pending_load(warehouse)
+    folders = sum(folder.load_id == pending for folder in warehouse.table(RAW_SALES).live().folders)
+    if folders:
+        raise GateFailed("a stopped feed load must be run again first", {"folders": folders})
+
+
+def _pending_load(warehouse: Warehouse) -> str:
+    return f"feed-{warehouse.table(FEED_LEDGER).version_number()}"
+
+
+def _deliveries(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """`source_file`, `delivery_id` and `received_at` for new files, numbered as they came."""
+    tables = map(warehouse.table, (RAW_SALES, HELD_SALES, CLEARED_DELIVERIES))
+    used = union_all(table.read().select("delivery_id") for table in tables if table.exists())
+    last = used.agg(F.max("delivery_id")).first()[0] or 0
+    earliness = F.timestamp_diff("SECOND", "modified_at", F.lit("2000-01-01").cast("timestamp_ntz"))
+    listed = files.select("file_path", "modified_at", earliness.alias("earliness"))
+    return checkpoint(
+        cumulate_by_impact(listed, "earliness", ["file_path"]).select(
+            F.col("file_path").alias("source_file"),
+            (last + F.col("place")).alias("delivery_id"),
+            F.col("modified_at").alias("received_at"),
+        )
+    )

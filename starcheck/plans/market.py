@@ -2,50 +2,63 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcheck.errors import format_counts
 from starcheck.frames import small_frame
 from starcheck.functions.measures import total, total_if
-from starcheck.learning.delivery_anomalies import screen_deliveries
-from starcheck.model import CLASS_MAP_UPLOAD, PRODUCT_UPLOAD, Masters, market_fact, market_totals
-from starcheck.operators.coverage import orphan_impact, reconcile_totals, unclassified_by_period
-from starcheck.operators.joins import find_orphans
+from starcheck.model import (
+    CLASS_MAP_UPLOAD,
+    MARKET_FACT,
+    PRODUCT_UPLOAD,
+    Masters,
+    market_fact,
+    market_fact_by_period,
+    market_totals,
+)
+from starcheck.operators.coverage import (
+    compare_rows,
+    orphan_impact,
+    reconcile_totals,
+    unclassified_by_period,
+)
 from starcheck.operators.loads import rebuild_table, replace_partitions
 from starcheck.plans.feeds import RAW_SALES, load_market_feed
 from starcheck.plans.masters import PRODUCT_MASTER, add_missing_products, load_master_or_keep
+from starcheck.runtime import checkpoint
+from starcheck.sources.partitions import collect_per_partition, partition_name
 from starcheck.sources.step_log import SKIPPED, Step, StepLog
-from starcheck.sources.warehouse import NULL_PARTITION, Warehouse, partition_name
+from starcheck.sources.warehouse import Warehouse
 
-MARKET_FACT = "fct_market_sales"
 ORPHAN_PRODUCTS = "orphan_products"
-HELD_DELIVERIES = "held_deliveries"
 PERIOD_QUALITY = "market_period_quality"
 GAPS = ("no_master", "no_atc", "no_map", "blank_class")
-
-# Every way of writing a month has a partition of its own, and so has null. Other texts share one,
-# so that a garbled delivery cannot create folders without bound.
-BY_PERIOD = (
-    "CASE WHEN datekey RLIKE '^(19|20)[0-9]{2}-?[0-9]{2}(-?01)?\\\\z' THEN datekey"
-    " WHEN datekey IS NOT NULL THEN 'other' END"
-)
+# Every datekey as written has a partition of its own, and so has null.
+BY_PERIOD = "datekey"
 
 
 def rebuild_market_fact(
     warehouse: Warehouse, sales: DataFrame, masters: Masters, load_id: str | None = None
 ) -> int:
     """Replace the whole fact, periods that no longer occur included, and return its row count."""
-    table = warehouse.table(MARKET_FACT)
-    return rebuild_table(market_fact(sales, masters), table, BY_PERIOD, load_id)
+    fact = market_fact_by_period(sales, masters)
+    return rebuild_table(fact, warehouse.table(MARKET_FACT), BY_PERIOD, load_id, arranged=True)
+
+
+def rebuild_stored_fact(warehouse: Warehouse) -> int:
+    """Replace the fact from the sales and masters as they are stored."""
+    sales = warehouse.table(RAW_SALES).read()
+    return rebuild_market_fact(warehouse, sales, Masters.stored(warehouse))
 
 
 def read_market_period(warehouse: Warehouse, datekey: str | None) -> DataFrame:
-    """One period of the stored fact, reading only that period's files."""
+    """One period of the stored fact, without even listing the other periods' files."""
     table = warehouse.table(MARKET_FACT)
     period = small_frame(warehouse.spark, [(datekey,)], "datekey string")
-    rows = table.read(partitions=table.partitions_of(period))
-    return rows.where(F.col("datekey").eqNullSafe(datekey))
+    return table.read(partitions=table.partitions_of(period))
 
 
 def replace_market_periods(
@@ -53,17 +66,22 @@ def replace_market_periods(
 ) -> int:
     """Rebuild the periods in which `arrived` rows fall, and return how many rows they now hold.
 
-    `sales` is the whole raw table, arrivals included. The periods are recomputed from it, not
-    added to, so late rows land where they belong and a rerun changes nothing.
+    `sales` is the whole raw table as it now is. The periods are recomputed from it, not added to,
+    so late rows land where they belong, withdrawn rows go, and a rerun changes nothing.
     """
+    periods = arrived.select("datekey").distinct().withColumn("name", partition_name(BY_PERIOD))
+    touched, datekey = dict(collect_per_partition(periods)), F.col("datekey")
+    in_touched = datekey.isin(set(touched) - {None}) | (datekey.isNull() & F.lit(None in touched))
+    fact = market_fact_by_period(sales.where(in_touched), masters)
     table = warehouse.table(MARKET_FACT)
-    touched = table.partitions_of(arrived)
-    in_touched = sales.where(partition_name(BY_PERIOD).isin(touched))
-    if "other" not in touched:
-        # Says the same in a form that lets the scan skip the other periods' files and row groups.
-        null_touched = F.col("datekey").isNull() & F.lit(NULL_PARTITION in touched)
-        in_touched = in_touched.where(F.col("datekey").isin(touched) | null_touched)
-    return replace_partitions(market_fact(in_touched, masters), table, touched)
+    return replace_partitions(fact, table, set(touched.values()), arranged=True)
+
+
+def fact_drift(warehouse: Warehouse) -> DataFrame:
+    """The stored fact against what a rebuild would store, by period and class. Writes nothing."""
+    due = market_fact(warehouse.table(RAW_SALES).read(), Masters.stored(warehouse))
+    stored = warehouse.table(MARKET_FACT).read()
+    return compare_rows(stored, due, ["datekey", "item_class_group"], "filled_amt")
 
 
 def record_orphans(warehouse: Warehouse, sales: DataFrame, master: DataFrame) -> int:
@@ -86,40 +104,38 @@ def record_period_quality(warehouse: Warehouse, sales: DataFrame, masters: Maste
     return rebuild_table(verdicts, warehouse.table(PERIOD_QUALITY))
 
 
-def load_month(warehouse: Warehouse, uploads: str, masters: Masters) -> list[Step]:
-    """The monthly batch. Orphans do not stop it: they stay unclassified and are put on record."""
-    steps = ["Take in files", "Rebuild fact", "List orphans", "Record shares"]
+def load_month(
+    warehouse: Warehouse,
+    uploads: str,
+    masters: Masters,
+    hold: Callable[[Warehouse, DataFrame], int] | None = None,
+) -> list[Step]:
+    """The monthly batch. Orphans do not stop it: they stay unclassified and are put on record.
+
+    `hold`, such as `holds.hold_doubtful`, takes deliveries out of the sales before the rebuild.
+    """
+    steps = ["Take in files", "Hold deliveries", "Rebuild fact", "List orphans", "Record shares"]
     with StepLog(warehouse, "monthly_market", steps) as log:
         parse_step, *_ = load_market_feed(warehouse, uploads)
         log.succeeded("Take in files", parse_step.message)
+        if hold:
+            log.succeeded("Hold deliveries", f"{hold(warehouse, masters.products)} sales held")
+        else:
+            log.record("Hold deliveries", SKIPPED, "no screening was asked for")
 
         sales = warehouse.table(RAW_SALES).read()
         log.succeeded("Rebuild fact", f"{rebuild_market_fact(warehouse, sales, masters)} rows")
-        log.succeeded("List orphans", f"{record_orphans(warehouse, sales, masters.products)} rows")
-        periods = record_period_quality(warehouse, sales, masters)
+        sums = _sums(sales, "datekey", "product", "manufacturer")
+        log.succeeded("List orphans", f"{record_orphans(warehouse, sums, masters.products)} rows")
+        periods = record_period_quality(warehouse, sums, masters)
         log.succeeded("Record shares", f"{periods} periods")
     return log.steps
 
 
-def screen_and_rebuild(warehouse: Warehouse, sales: DataFrame, masters: Masters) -> list[Step]:
-    """Rebuild the fact without the deliveries that look odd, and list these in `held_deliveries`.
-
-    Once a person has cleared them, a plain rebuild takes them in.
-    """
-    held = warehouse.table(HELD_DELIVERIES)
-    with StepLog(warehouse, "screened_market", ["Screen", "Rebuild fact"]) as log:
-        verdicts = screen_deliveries(warehouse, sales, masters.products)
-        log.succeeded("Screen", f"{rebuild_table(verdicts.where('held'), held)} deliveries held")
-
-        released = find_orphans(sales, held.read(), "delivery_id")
-        log.succeeded("Rebuild fact", f"{rebuild_market_fact(warehouse, released, masters)} rows")
-    return log.steps
-
-
 def patch_and_rebuild(
-    warehouse: Warehouse, requests: DataFrame, sales: DataFrame, class_map: DataFrame
+    warehouse: Warehouse, patches: Sequence[DataFrame], sales: DataFrame, class_map: DataFrame
 ) -> list[Step]:
-    """Add the requested products that the stored master lacks, then rebuild the fact.
+    """Add from each table of requests what the stored master lacks, then rebuild the fact.
 
     Adding products should only move amounts between classes. The log shows whether the total held.
     """
@@ -127,12 +143,14 @@ def patch_and_rebuild(
     steps = ["Patch master", "Rebuild fact", "Compare totals", "List orphans"]
     with StepLog(warehouse, "master_patch", steps) as log:
         before = Masters(table.read(), class_map)
-        log.succeeded("Patch master", f"{add_missing_products(warehouse, requests)} rows")
+        sizes = [f"{add_missing_products(warehouse, requests)} rows" for requests in patches]
+        log.succeeded("Patch master", ", then ".join(sizes))
 
         after = Masters(table.read(), class_map)
         log.succeeded("Rebuild fact", f"{rebuild_market_fact(warehouse, sales, after)} rows")
-        log.succeeded("Compare totals", _compare_with_fact(warehouse, market_totals(sales, before)))
-        log.succeeded("List orphans", f"{record_orphans(warehouse, sales, after.products)} rows")
+        sums = _sums(sales, "product", "manufacturer")
+        log.succeeded("Compare totals", _compare_with_fact(warehouse, market_totals(sums, before)))
+        log.succeeded("List orphans", f"{record_orphans(warehouse, sums, after.products)} rows")
     return log.steps
 
 
@@ -158,6 +176,12 @@ def rebuild_from_uploads(
     return log.steps
 
 
+def _sums(sales: DataFrame, *by: str) -> DataFrame:
+    """The sales summed in one scan, to stand in for them in all checks after a rebuild."""
+    sums = F.count("*").alias("fact_rows"), F.sum("filled_amt").alias("filled_amt")
+    return checkpoint(sales.groupBy(*by).agg(*sums))
+
+
 def _compare_with_fact(warehouse: Warehouse, before: DataFrame) -> str:
     """A log message that sets `fact_rows` and `filled_amt` against those of the stored fact."""
     after = warehouse.table(MARKET_FACT).read().withColumn("fact_rows", F.lit(1))

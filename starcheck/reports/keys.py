@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,8 @@ def for_tables(
 ) -> DataFrame:
     """`check(table, key)` for each of the tables, under `table_name`."""
     results = {
-        name: check(scan_table(spark, data_dir, name), JOIN_KEYS[name], **options) for name in names
+        name: check(scan_table(spark, data_dir, name), JOIN_KEYS[name], **options)
+        for name in _checkable(spark, data_dir, {name: [name] for name in names})
     }
     return stack(results, "table_name")
 
@@ -52,12 +53,22 @@ def for_links(
 ) -> DataFrame:
     """`check(table, lookup, key)` for each of the links, under `link`."""
     results = {}
-    for name in names:
+    for name in _checkable(spark, data_dir, {name: LINKS[name][:2] for name in names}):
         table, lookup, key = LINKS[name]
         results[name] = check(*scan_tables(spark, data_dir, table, lookup), key, **options)
     return stack(results, "link")
 
 
+def _checkable(
+    spark: SparkSession, data_dir: str | None, needs: Mapping[str, Sequence[str]]
+) -> list[str]:
+    """The checks to run. A warehouse is checked for the tables that it stores, if it has any."""
+    if data_dir is not None:
+        return list(needs)
+    stored = [name for name, tables in needs.items() if all(map(spark.catalog.tableExists, tables))]
+    return stored or list(needs)
+
+
 def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct keys, null keys and the worst repetition of every warehouse table."""
     return for_tables(spark, data_dir, list(JOIN_KEYS), keys.key_profile)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from starcheck.functions.measures import total, total_if
 from starcheck.functions.periods import month_number
-from starcheck.model import Masters, class_per_code, market_fact, market_totals, winning_requests
+from starcheck.model import (
+    MARKET_FACT,
+    Masters,
+    class_per_code,
+    market_fact,
+    market_totals,
+    winning_requests,
+)
 from starcheck.operators import coverage
 from starcheck.operators.filters import filter_slice
 from starcheck.operators.joins import Lookup, classified_totals, classify, find_orphans
@@ -31,11 +38,14 @@ def brand_sales_summary(
     product_like: str = "%Quorvexil%",
 ) -> DataFrame:
     """One month of one maker's brand, in millions. A product that the master lacks has no class."""
-    sales, masters = _market_tables(spark, data_dir)
     patterns = {"manufacturer": maker_like, "product": product_like}
-    month = filter_slice(sales, equals={"datekey": datekey}, like=patterns)
-    named_alike = filter_slice(masters.products, like={"product": product_like})
-    totals = market_totals(month, Masters(named_alike, masters.class_map), ["manufacturer"])
+    if (fact := _published_fact(spark, data_dir)) is not None:
+        totals = filter_slice(fact, equals={"datekey": datekey}, like=patterns)
+    else:
+        sales, masters = _market_tables(spark, data_dir)
+        month = filter_slice(sales, equals={"datekey": datekey}, like=patterns)
+        named_alike = filter_slice(masters.products, like={"product": product_like})
+        totals = market_totals(month, Masters(named_alike, masters.class_map), ["manufacturer"])
     by = ["product", "brand", "manufacturer", "atc", "item_class_group"]
     return coverage.sales_summary(totals, by, "filled_amt")
 
@@ -47,7 +57,9 @@ def classify_drop_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unclassified_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the market fact's amount has no market class."""
-    totals = market_totals(*_market_tables(spark, data_dir))
+    totals = _published_fact(spark, data_dir)
+    if totals is None:
+        totals = market_totals(*_market_tables(spark, data_dir))
     return coverage.unclassified_share(totals, "item_class_group", "filled_amt")
 
 
@@ -173,5 +185,12 @@ def manufacturer_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select(*pair, "master_manufacturer", "sale_rows", "amt")
 
 
+def _published_fact(spark: SparkSession, data_dir: str | None) -> DataFrame | None:
+    """The fact as its readers see it, stale or not, if a report is run on a warehouse."""
+    if data_dir is None and spark.catalog.tableExists(MARKET_FACT):
+        return spark.table(MARKET_FACT)
+    return None
+
+
 def _market_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Masters]:
     return scan_table(spark, data_dir, "raw_market_sales"), Masters.scan(spark, data_dir)

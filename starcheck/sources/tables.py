@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcheck.errors import NoSuchTable
 from starcheck.schemas import INPUT_TABLES
 from starcheck.sources.filesystem import FileSystem
 
@@ -26,6 +27,8 @@ def scan_table(
     Without a `data_dir`, `name` is a table or view in the session's catalog.
     """
     if data_dir is None:
+        if not spark.catalog.tableExists(name):
+            raise NoSuchTable(f"no table named {name!r}")
         rows = spark.table(name)
     else:
         reader = spark.read.schema(INPUT_TABLES[name]) if name in INPUT_TABLES else spark.read

@@ -33,9 +33,9 @@ def is_below(folder: str) -> Column:
     return F.col("file_path").startswith(f"{folder.strip('/')}/" if folder.strip("/") else "")
 
 
-def open_uploads(spark: SparkSession, location: str, below: str = "") -> DataFrame:
+def open_uploads(spark: SparkSession, location: str | None, below: str = "") -> DataFrame:
     """List the uploads at `location`, or those below one of its folders. Paths are relative."""
-    if has_table(spark, location, "upload_files"):
+    if location is None or has_table(spark, location, "upload_files"):
         table = scan_table(spark, location, "upload_files").where(is_below(below))
         return table.withColumn("size_bytes", F.length("content").cast("bigint"))
     if not FileSystem(spark, location).exists(location):

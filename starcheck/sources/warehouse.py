@@ -4,7 +4,7 @@ Overwriting a Parquet folder empties it before the new rows are safe, and an app
 midway leaves part of a load behind. So Spark writes every load to a new folder, and the load is
 published by one small numbered file that lists the folders to read:
 
-    <root>/<table>/data/<write id>/[_part=<value>/]*.parquet
+    <root>/<table>/data/_write=<id>/[_part=<name>/]*.parquet
     <root>/<table>/versions/0000000007.json
 
 Nothing is overwritten or removed. A table is meant to have one writer at a time; of two writes that
@@ -20,18 +20,24 @@ from collections.abc import Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from starcheck.errors import NoSuchTable
-from starcheck.frames import small_frame
+from starcheck.frames import small_frame, union_all
+from starcheck.functions.keys import quoted
 from starcheck.runtime import scratch_folder
 from starcheck.sources.filesystem import FileSystem
+from starcheck.sources.partitions import (
+    DIGEST_PREFIX,
+    PARTITION,
+    collect_per_partition,
+    partition_name,
+    partition_value,
+)
 
 TABLE_NAME = re.compile(r"[^\W_][\w.-]*")
-PARTITION = "_part"
-NULL_PARTITION = "none"
 
 
 @dataclass(frozen=True)
@@ -118,38 +124,57 @@ class Table:
     def read(
         self, version: Version | None = None, partitions: Collection[str] | None = None
     ) -> DataFrame:
-        """The rows of the live version or another one. Later loads do not change the result."""
+        """The rows of the live version or another one. Later loads do not change the result.
+
+        Where the table is partitioned by a text column, that column is read from the folders'
+        names, so that any filter on it skips the other folders.
+        """
         version = version or self.live()
         spark, schema = self.warehouse.spark, StructType.fromJson(version.schema)
-        paths = [
-            f"{self.root}/{folder.path}"
-            for folder in version.folders
-            if partitions is None or folder.partition in partitions
-        ]
-        if not paths:
-            return small_frame(spark, [], schema)
-        return spark.read.schema(schema).parquet(*paths)
+        by_text = (version.partition_by, StringType()) in [(c.name, c.dataType) for c in schema]
+        spelled, others, scans = [], [], []
+        for folder in version.folders:
+            if partitions is None or folder.partition in partitions:
+                readable = by_text and not folder.partition.startswith(DIGEST_PREFIX)
+                (spelled if readable else others).append(f"{self.root}/{folder.path}")
+        if spelled:
+            reader = spark.read.schema(StructType(list(schema)).add(PARTITION, "string"))
+            rows = reader.option("basePath", f"{self.root}/data").parquet(*spelled)
+            rows = rows.withColumn(version.partition_by, partition_value(F.col(PARTITION)))
+            scans.append(rows.select(*map(quoted, schema.names)))
+        if others:
+            scans.append(spark.read.schema(schema).parquet(*others))
+        return union_all(scans) if scans else small_frame(spark, [], schema)
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions that `rows` belong in. An unpartitioned table has just one, None."""
         partition_by = self.live().partition_by
         if partition_by is None:
             return {None}
-        return {row[0] for row in rows.select(partition_name(partition_by)).distinct().collect()}
+        values = rows.select(F.expr(partition_by).alias("value")).distinct()
+        return {name for (name,) in collect_per_partition(values.select(partition_name("value")))}
 
     def empty_draft(self, schema: StructType, partition_by: str | None = None) -> Version:
         fields = schema.toNullable().jsonValue()
         return Version(self.version_number() + 1, fields, partition_by, (), None, 0)
 
     def draft(
-        self, rows: DataFrame, partition_by: str | None = None, load_id: str | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        load_id: str | None = None,
+        arranged: bool = False,
     ) -> Version:
-        """Write `rows` where no reader looks yet, and return them as an unpublished version."""
+        """Write `rows` where no reader looks yet, and return them as an unpublished version.
+
+        Rows that are already `arranged` in tasks by their partition are not shuffled again.
+        """
         version = self.empty_draft(rows.schema, partition_by)
-        path = f"data/{uuid.uuid4().hex}"
+        path = f"data/_write=w{uuid.uuid4().hex}"
         if partition_by:
-            # Rebalancing gathers small partitions into few files and splits a hot one over tasks.
             rows = rows.withColumn(PARTITION, partition_name(partition_by))
+        if partition_by and not arranged:
+            # Rebalancing gathers small partitions into few files and splits a hot one over tasks.
             rows = rows.hint("rebalance", PARTITION)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
@@ -185,9 +210,3 @@ class Table:
 
     def _version_file(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"
-
-
-def partition_name(partition_by: str) -> Column:
-    """The partition of each row as text. Null and the empty text cannot name a folder."""
-    value = F.expr(partition_by).cast("string")
-    return F.coalesce(F.nullif(value, F.lit("")), F.lit(NULL_PARTITION))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcheck.functions.measures import ratio, total
-from starcheck.model import Masters, market_fact, market_totals
+from starcheck.model import MARKET_FACT, Masters, market_fact_by_period, market_totals
 from starcheck.operators.coverage import SHARE_DECIMALS, unclassified_by_period
 from starcheck.operators.joins import find_orphans
 from starcheck.operators.loads import (
@@ -19,7 +19,7 @@ from starcheck.operators.loads import (
     by_key_hash,
     ensure_table,
 )
-from starcheck.plans.market import BY_PERIOD, MARKET_FACT
+from starcheck.plans.market import BY_PERIOD
 from starcheck.runtime import checkpoint
 from starcheck.sources.warehouse import Warehouse
 from starcheck.streaming.micro_batches import Stream, each_batch_once
@@ -37,7 +37,7 @@ def classify_sales(warehouse: Warehouse, sales: DataFrame, masters: Masters) ->
     table = ensure_table(warehouse.table(MARKET_FACT), schema, BY_PERIOD)
 
     def append(batch: DataFrame, load_id: str) -> None:
-        append_load(market_fact(batch, masters), table, load_id)
+        append_load(market_fact_by_period(batch, masters), table, load_id, arranged=True)
 
     return each_batch_once(sales, table, "classify_sales", append)
 

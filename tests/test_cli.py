@@ -47,7 +47,8 @@ def test_the_commands_work_on_one_warehouse(warehouse, awkward_dir, tmp_path, ca
         ["master", "product", "--uploads", awkward_dir, "--load-date", "260505"],
         ["master", "class-map", "--uploads", awkward_dir],
         ["monthly", "--uploads", awkward_dir],
-        ["screen", "--input", awkward_dir],
+        ["screen"],
+        ["release"],
         ["patch", "--input", awkward_dir],
         ["merge", "--input", awkward_dir],
         ["watch", "master-requests", "--landing", str(tmp_path / "landing")],

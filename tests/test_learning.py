@@ -1,6 +1,7 @@
 """The learned checks, on held-out answers and on faults that the tests plant."""
 
 import random
+import shutil
 from collections import Counter
 from statistics import mean
 
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from starcheck import schemas
 from starcheck.frames import small_frame
-from starcheck.learning import delivery_anomalies
 from starcheck.learning.expected_amounts import expected_amounts, learned_expected_amounts
 from starcheck.learning.product_classes import (
     ClassModel,
@@ -18,7 +18,8 @@ from starcheck.learning.product_classes import (
     learned_orphan_class,
 )
 from starcheck.model import Masters, market_fact
-from starcheck.plans import market
+from starcheck.plans import dry_runs, holds, market
+from starcheck.plans.staging import import_tables
 from starcheck.sources.tables import scan_table
 from tests.support.awkward import JAN
 from tests.support.tables import bag, sql_rows, write_tables
@@ -104,6 +105,16 @@ def test_the_checked_month_never_informs_its_expectation(spark, small_dir):
     assert predictions[0] == predictions[1]
 
 
+def test_a_sale_forty_months_back_moves_the_expectation(spark):
+    months = [f"{year}{month:02}01" for year in range(2021, 2026) for month in range(1, 13)]
+    # Sales that swing from month to month are best predicted by a long average.
+    swinging = [(month, 10**6 + no % 2 * 10**6) for no, month in enumerate(months)]
+    rows = [(month, name, "Maker", amount) for name in "AB" for month, amount in swinging]
+    sales = small_frame(spark, [*rows, ("20220901", "B", "Maker", 10**5)], schemas.SALE)
+    expected = dict(expected_amounts(sales, "20260101").select("product", "expected_amt").collect())
+    assert expected["B"] > expected["A"] > 10**6
+
+
 def test_expected_amounts_on_awkward_rows(spark, awkward_dir):
     rows = learned_expected_amounts(spark, awkward_dir)
     assert bag(rows.select("product", "prev_amt", "actual_amt")) == bag(
@@ -148,13 +159,24 @@ def test_spoiled_deliveries_are_held_for_the_right_reason(spark, warehouse, tmp_
     )
 
     sales, masters = scan_table(spark, data_dir, "raw_market_sales"), Masters.scan(spark, data_dir)
-    market.screen_and_rebuild(warehouse, sales, masters)
-    held = warehouse.table(market.HELD_DELIVERIES).read()
+    import_tables(warehouse, data_dir, ["raw_market_sales"])
+    holds.hold_deliveries(warehouse, masters, holds.hold_unusual)
+    held = warehouse.table(holds.DELIVERY_VERDICTS).read().where("held")
     assert bag(held.select("delivery_id", "trait")) == bag(enumerate(spoiled))
     released = sales.where(f"delivery_id IS NULL OR delivery_id >= {len(spoiled)}")
     assert bag(warehouse.table(market.MARKET_FACT).read()) == bag(market_fact(released, masters))
 
 
-def test_ordinary_deliveries_are_rarely_held(spark, medium_dir):
-    verdicts = delivery_anomalies.learned_delivery_anomalies(spark, medium_dir).collect()
+def test_of_ordinary_deliveries_few_are_held_but_a_spoiled_one_is(spark, medium_dir, tmp_path):
+    sales = scan_table(spark, medium_dir, "raw_market_sales")
+    (chosen,) = sales.agg(F.mode("delivery_id", True)).first()
+    # The wrong unit is made up for the test.
+    amount = F.col("filled_amt") * F.when(F.col("delivery_id") == chosen, 1000).otherwise(1)
+    sales.withColumn("filled_amt", amount).write.parquet(str(tmp_path / "raw_market_sales.parquet"))
+    shutil.copy(f"{medium_dir}/stg_product_master.parquet", tmp_path)
+
+    verdicts = dry_runs.learned_delivery_anomalies(spark, str(tmp_path)).collect()
     assert mean(row.held for row in verdicts) < 0.05
+    assert chosen in {row.delivery_id for row in verdicts if row.held}
+    for row in verdicts:
+        assert row.held_rows == row.row_cnt * row.held == row.row_cnt - row.sale_rows

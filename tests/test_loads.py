@@ -4,9 +4,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from starcheck.errors import LoadFailed, LoadRefused
+from starcheck.errors import GateFailed, LoadFailed, LoadRefused
 from starcheck.frames import small_frame
 from starcheck.operators import loads
+from starcheck.sources import partitions
+from starcheck.sources.partitions import NULL_PARTITION
 from starcheck.sources.step_log import read_step_log
 from starcheck.sources.warehouse import Warehouse
 from tests.support.stops import stop_at_publish
@@ -69,13 +71,21 @@ def test_a_rebuild_may_read_its_own_table_and_drops_vanished_partitions(table):
 
 
 def test_odd_partition_values_survive(table, rows):
-    odd = [(code, 0) for code in ["", "none", None, "a/b=c%20", "007", " ", "[*]", "약"]]
+    codes = ["", "~null", None, "a/b=c%20", "007", "7", " ", "[*]", "약", "a", "A", "long" * 99]
+    odd = [(code, 0) for code in codes]
     loads.rebuild_table(rows(*odd), table, partition_by="code")
     assert bag(table.read(partitions=table.partitions_of(rows(*odd)))) == bag(odd)
+    assert len({folder.partition.lower() for folder in table.live().folders}) == len(codes)
+
+
+def test_a_load_with_endless_partitions_is_refused(table, rows, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_PARTITIONS", 2)
+    with pytest.raises(GateFailed, match="too many partitions"):
+        table.partitions_of(rows(*OLD))
 
 
 def test_replacing_partitions_writes_no_others(table, rows):
-    untouched = table.read(partitions={"none"}).inputFiles()
+    untouched = table.read(partitions={NULL_PARTITION}).inputFiles()
     loads.replace_partitions(rows(("a", 5), ("c", 6)), table, {"a", "b", "c"})
     assert bag(table.read()) == bag([("a", 5), ("c", 6), (None, 3)])
     assert set(untouched) < set(table.read().inputFiles())

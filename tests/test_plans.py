@@ -1,16 +1,29 @@
 """What the loads store beside their main result, and how they recover from a stop."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from starcheck import schemas
 from starcheck.errors import LoadFailed, LoadRefused
-from starcheck.model import CLASS_MAP_UPLOAD, PRODUCT_COLUMNS, PRODUCT_UPLOAD, Masters, market_fact
+from starcheck.frames import small_frame
+from starcheck.model import (
+    CLASS_MAP_UPLOAD,
+    PRODUCT_COLUMNS,
+    PRODUCT_UPLOAD,
+    Masters,
+    market_fact,
+    market_fact_by_period,
+)
 from starcheck.plans import batch, dry_runs, feeds, market, masters, orders
 from starcheck.plans.staging import import_tables
+from starcheck.reports.deliveries import period_completeness
 from starcheck.sources.step_log import read_step_log
 from starcheck.sources.tables import scan_table, scan_tables
 from tests.support import awkward
 from tests.support.stops import Stopped, stop_at_publish
-from tests.support.tables import bag, write_tables
+from tests.support.tables import bag, plan_of, settings, write_tables
 
 
 def stored(warehouse, name, *columns):
@@ -68,7 +81,7 @@ def test_catching_up_after_a_stop_stores_each_line_once(spark, warehouse, awkwar
 def test_replacing_periods_equals_a_rebuild_and_writes_only_those(spark, warehouse, awkward_dir):
     sales = scan_table(spark, awkward_dir, "raw_market_sales")
     lookups = Masters.scan(spark, awkward_dir)
-    arrived = sales.where("filled_amt IN (20, 40, 5)")
+    arrived = sales.where("filled_amt IN (20, 40, 5) OR datekey = ''")
     market.rebuild_market_fact(warehouse, sales.exceptAll(arrived), lookups)
     fact = warehouse.table(market.MARKET_FACT)
     before = set(fact.live().folders)
@@ -77,7 +90,7 @@ def test_replacing_periods_equals_a_rebuild_and_writes_only_those(spark, warehou
         market.replace_market_periods(warehouse, sales, arrived, lookups)
     assert bag(fact.read()) == bag(market_fact(sales, lookups))
     rewritten = {folder.partition for folder in set(fact.live().folders) - before}
-    assert rewritten == {"202603", "20260101", "none"}
+    assert rewritten == {"202603", "20260101", "~null", "~"}
 
 
 def test_a_period_is_read_from_its_own_files(spark, warehouse, awkward_dir):
@@ -90,6 +103,35 @@ def test_a_period_is_read_from_its_own_files(spark, warehouse, awkward_dir):
         assert bag(period) == bag([row for row in whole if row.datekey == datekey])
         assert len(period.inputFiles()) == 1
 
+    january = warehouse.table(market.MARKET_FACT).read().where("datekey = '20260101'")
+    assert re.search(r"PartitionFilters: \[[^]]*_part", plan_of(january))
+    assert bag(january) == bag([row for row in whole if row.datekey == "20260101"])
+    scan = january._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_hot_period_is_split_by_the_rows_that_it_will_have(spark, threshold):
+    sales = spark.range(0, 90_000, 1, 1).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 20)) AS datekey",
+        "if(id % 3 = 0, 'Copied', 'Plain') AS product",
+        "'Maker' AS manufacturer",
+        "1L AS filled_amt",
+    )
+    products = small_frame(spark, [("Copied", None, None, None, None)] * 20, schemas.PRODUCT)
+    lookups = Masters(products, small_frame(spark, [], schemas.CLASS_MAP))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        fact = market_fact_by_period(sales, lookups)
+        sizes = [row[1] for row in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 660_000 and max(sizes) < 1.2 * min(sizes)
+    assert len(sizes) == min(spark.sparkContext.defaultParallelism, 13)
+
+
+def test_completeness_accounts_for_sales_without_an_arrival_time(spark, tmp_path):
+    sales = [("20260101", "P", "M", 30, 1, awkward.JAN), ("20260101", "P", "M", 70, 2, None)]
+    found = period_completeness(spark, write_tables(tmp_path, raw_market_sales=sales))
+    assert bag(found.drop("datekey")) == bag([(0, 1, 30, 0.3), (None, 1, 70, 1.0)])
+
 
 def test_a_master_load_lists_its_rejects_and_never_empties_the_table(
     warehouse, awkward_dir, tmp_path

@@ -11,7 +11,8 @@ from starcheck.catalog import all_queries
 from tests.support.tables import assert_agrees_with_sql
 
 QUERIES = all_queries()
-WITH_SQL = sorted(path.stem for path in Path(starcheck.__file__).parent.rglob("*.sql"))
+STATEMENTS = Path(starcheck.__file__).parent.rglob("*.sql")
+WITH_SQL = sorted(path.stem for path in STATEMENTS if path.stem in QUERIES)
 CASES = [
     *[("sample", name) for name in WITH_SQL],
     *[("awkward_without_broadcasts", name) for name in WITH_SQL],
