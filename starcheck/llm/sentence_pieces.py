@@ -1,8 +1,8 @@
 """Encoding texts as the ids of a SentencePiece BPE model, and decoding them again.
 
 The `sentencepiece` library only reads the model file, where the job starts. Tasks get the
-vocabulary with their code, cut texts into words with NumPy, and run `merge_table` once for each
-distinct word. Nothing is shuffled.
+vocabulary with their code, cut texts into words wherever no merge can cross, and run `merge_table`
+once for each distinct word. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -58,9 +58,7 @@ def load_piece_model(path: str) -> PieceModel:
             pieces[piece] = (token, source.get_score(token))
     model = PieceModel(pieces, [token for _, token in sorted(bytes_to_ids.items())], surfaces)
 
-    within_words = all(" " not in piece.lstrip(" ") for piece in pieces)
-    spelled_out = set("".join(pieces)) <= pieces.keys() and len(bytes_to_ids) == 256
-    if within_words and spelled_out:
+    if set("".join(pieces)) <= pieces.keys() and len(bytes_to_ids) == 256:
         if PieceCodec(model).encode(pa.array([_PROBE])).to_pylist() == [source.encode(_PROBE)]:
             return model
     raise ValueError(f"{path} is not a BPE model with byte fallback and without normalization")
@@ -106,9 +104,8 @@ class PieceCodec:
         filled = bounds[:-1][np.diff(bounds) > 0]
         data, bounds = np.insert(data, filled, ord(" ")), bounds + np.searchsorted(filled, bounds)
 
-        # No piece has a blank after another character, so no merge crosses such a place.
-        blank, cut = data == ord(" "), np.zeros(len(data) + 1, bool)
-        cut[1:-1] = blank[1:] & ~blank[:-1]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = self._borders.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         words = strings(data, cuts).dictionary_encode()
@@ -139,6 +136,16 @@ class PieceCodec:
         ]
         return pc.binary_join(lists(pa.array(parts, pa.string()), cuts.searchsorted(bounds)), "")
 
+    @cached_property
+    def _borders(self) -> np.ndarray:
+        """For each pair of bytes, whether a character ends between them and no piece holds both."""
+        borders = np.ones((256, 256), bool)
+        borders[:, 0x80:0xC0] = False
+        data, bounds = buffers(pa.array(list(self.model.pieces)))
+        within = np.setdiff1d(np.arange(len(data)), bounds)
+        borders[data[within - 1], data[within]] = False
+        return borders.ravel()
+
     @cached_property
     def _packed_ids(self) -> Memo:
         table = MergeTable(self.model.pieces, self.model.byte_ids)
