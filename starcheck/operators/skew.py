@@ -33,13 +33,16 @@ def lookup_join(
     lookup = _usable(lookup, keys, how)
     if fits_broadcast(lookup):
         return fact.join(F.broadcast(lookup), keys, how)
-    return shuffled_join(checkpoint(fact) if derived else fact, lookup, keys, how)
+    # Where only the keys matter, they may still be few enough without their repeats.
+    join = computed_join if how in FILTERING_JOINS else shuffled_join
+    return join(checkpoint(fact) if derived else fact, lookup, keys, how)
 
 
 def computed_join(fact: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
     """`lookup_join` for a lookup that is costly to compute. It is stored and measured at once."""
     keys = key_columns(key)
-    lookup, size = checkpoint_and_measure(_usable(lookup, keys, how))
+    lookup = _usable(lookup, keys, how)
+    lookup, size = checkpoint_and_measure(lookup.distinct() if how in FILTERING_JOINS else lookup)
     if fits_broadcast(lookup, size):
         return fact.join(F.broadcast(lookup), keys, how)
     return shuffled_join(fact, lookup, keys, how)
@@ -67,7 +70,7 @@ def _usable(lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
     lookup = lookup.where(is_filled(keys))
-    return lookup.select(*keys).distinct() if how in FILTERING_JOINS else lookup
+    return lookup.select(*keys) if how in FILTERING_JOINS else lookup
 
 
 def _hot_key_slices(sides: dict[str, DataFrame], keys: list[str]) -> dict[str, dict[int, int]]:

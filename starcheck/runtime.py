@@ -81,11 +81,13 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 def checkpoint_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint `rows`, measuring their bytes in the same pass.
 
-    A small result is read back by few tasks, however many it took to compute it.
+    A small result is read back by few tasks, however many it took to compute it. Spark is told to
+    let go of the shuffles behind it, which it would otherwise keep until a garbage collection.
     """
     written = Observation()
-    kept = checkpoint(rows.observe(written, _total_bytes(rows)))
-    size = written.get["bytes"]
+    observed = rows.observe(written, _total_bytes(rows))
+    kept, size = checkpoint(observed), written.get["bytes"]
+    observed._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     return kept.coalesce(1 + size // LEAST_TASK_BYTES), size
 
 
