@@ -2,7 +2,8 @@
 
 A word, with a blank on either side, is described by its subsequences of three characters. Each
 character skipped within one multiplies its weight by DECAY, so a word with letters put in or left
-out stays close to the original. The cosine of two such vectors, raised to SHARPNESS, is the kernel.
+out stays close to the original. The kernel is the cubed cosine of two such vectors, which leaves
+next to nothing of chance likenesses.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from starcheck.llm.batches import chunks
 from starcheck.llm.words import padded_characters
 
 DECAY = 0.6
-SHARPNESS = 3
 MAX_SKIPPED = 3
 _CHUNK_BYTES = 1 << 12
 # A subsequence sorts as one number: its word, its hash, and two bits for the skipped characters.
@@ -49,8 +49,8 @@ class Landmarks:
         postings = ranges(self._starts[entry[known]], sizes)
         cells = np.repeat(word[known] * len(self), sizes) + self._landmark[postings]
         products = np.repeat(weights[known], sizes) * self._weights[postings]
-        cosines = np.bincount(cells, products, len(words) * len(self)).astype(np.float64)
-        return cosines.reshape(len(words), len(self)) ** SHARPNESS
+        cosines = np.bincount(cells, products, len(words) * len(self))
+        return (cosines * cosines * cosines).reshape(len(words), len(self))
 
     def kernel_chunks(self, words: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
         """The rows of `kernel`, a few hundred at a time."""

@@ -11,7 +11,7 @@ import pytest
 
 from starcheck.llm.batches import lists
 from starcheck.llm.sentences import split_sentences
-from starcheck.llm.string_kernel import DECAY, MAX_SKIPPED, SHARPNESS, Landmarks
+from starcheck.llm.string_kernel import DECAY, MAX_SKIPPED, Landmarks
 from starcheck.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, docs_of, numbered, prose, with_clashing_columns, words
 
@@ -41,7 +41,7 @@ def test_the_kernel_equals_a_count_of_all_subsequences():
         return {key: weight / math.hypot(*weights.values()) for key, weight in weights.items()}
 
     def kernel(ours, theirs):
-        return sum(weight * theirs.get(key, 0) for key, weight in ours.items()) ** SHARPNESS
+        return sum(weight * theirs.get(key, 0) for key, weight in ours.items()) ** 3
 
     marks, others = [*INSULTS, "a", "léléba"], [*words(1, 40), "a", "aaaa", "漢字", "blokhead"]
     landmarks = Landmarks(pa.array(marks))
