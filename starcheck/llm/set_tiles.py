@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starcheck.llm.arrays import find_all, least_reachable, segment_numbers
+from starcheck.llm.arrays import equal_runs, least_reachable, ranges, segment_numbers
 
 TILE_RESULT = "node bigint, root bigint, links bigint"
 _TOKENS_AT_ONCE = 2048
+# Counting one pair by itself costs as much as this many cells of a matrix product.
+_CELLS_PER_PAIR = 1024
 
 
 def join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -57,22 +59,41 @@ def _linked(left: pa.Table, right: pa.Table, threshold: Fraction) -> tuple[np.nd
 
 
 def _shared_tokens(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-    """How many tokens each left set has in common with each right set."""
-    tokens = [pc.list_flatten(sets).to_numpy() for sets in (left, right)]
-    common = np.intersect1d(*tokens)
-
-    def incidence_matrices(sets: pa.ChunkedArray, own: np.ndarray):
-        order = np.argsort(own)
-        found, column = find_all(common, own[order])
-        row = segment_numbers(pc.list_value_length(sets).to_numpy())[order[found]]
-        for start in range(0, len(common), _TOKENS_AT_ONCE):
-            width = min(_TOKENS_AT_ONCE, len(common) - start)
-            part = slice(*np.searchsorted(column, [start, start + width]))
-            matrix = np.zeros((len(sets), width), np.float32)
-            matrix[row[part], column[part] - start] = 1
-            yield matrix
-
-    shared = np.zeros((len(left), len(right)), np.int32)
-    for ours, theirs in zip(*map(incidence_matrices, (left, right), tokens), strict=True):
-        shared += (ours @ theirs.T).astype(np.int32)
+    """How many tokens each left set has in common with each right set.
+
+    Tokens that many pairs share are counted by matrix products, and the others pair by pair.
+    """
+    (ours, our_rows), (theirs, their_rows) = _postings(left), _postings(right)
+    our_starts, our_sizes = equal_runs(ours)
+    their_starts = np.searchsorted(theirs, ours[our_starts])
+    their_sizes = np.searchsorted(theirs, ours[our_starts], side="right") - their_starts
+    shared = np.zeros((len(left), len(right)), np.int64)
+    common = our_sizes * their_sizes * _CELLS_PER_PAIR > shared.size
+
+    def incidence(count: int, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        matrix = np.zeros((len(starts), count), np.float32)
+        matrix[segment_numbers(sizes), rows[ranges(starts, sizes)]] = 1
+        return matrix
+
+    for part in _parts(common):
+        first = incidence(len(left), our_rows, our_starts[part], our_sizes[part])
+        second = incidence(len(right), their_rows, their_starts[part], their_sizes[part])
+        shared += (first.T @ second).astype(np.int64)
+    for part in _parts(~common & (their_sizes > 0)):
+        token = np.repeat(part, our_sizes[part])
+        rows = np.repeat(our_rows[ranges(our_starts[part], our_sizes[part])], their_sizes[token])
+        columns = their_rows[ranges(their_starts[token], their_sizes[token])]
+        np.add.at(shared.ravel(), rows * len(right) + columns, 1)
     return shared
+
+
+def _postings(sets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens in order, and the set that each comes from."""
+    tokens = pc.list_flatten(sets).to_numpy()
+    order = np.argsort(tokens)
+    return tokens[order], segment_numbers(pc.list_value_length(sets).to_numpy())[order]
+
+
+def _parts(chosen: np.ndarray) -> list[np.ndarray]:
+    tokens = np.flatnonzero(chosen)
+    return [tokens[at : at + _TOKENS_AT_ONCE] for at in range(0, len(tokens), _TOKENS_AT_ONCE)]

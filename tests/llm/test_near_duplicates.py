@@ -3,11 +3,13 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from starcheck.llm import prefix_join
 from starcheck.llm.components import connected_components
 from starcheck.llm.near_duplicates import JaccardJoin, drop_near_duplicates, similarity_classes
+from starcheck.llm.set_tiles import join_tile
 from tests.llm.corpora import ODD_TEXTS, docs_of, edited, prose, with_clashing_columns, words
 from tests.support.tables import bag, settings
 
@@ -111,3 +113,16 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
         found = connected_components(docs_of(spark, edges, "node bigint, root bigint"))
     expected = dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 110), 200], 100)
     assert bag(found) == bag(expected.items())
+
+
+def test_a_full_tile_counts_rare_and_common_tokens_alike():
+    draw = random.Random(2)
+    sets = [{*draw.sample(range(8), 6), *draw.sample(range(8, 300), 2)} for _ in range(150)]
+    sides = {"copies": 1, "behind_prefix": 0, "in_first": True, "in_second": True}
+    rows = [
+        {"node": node, "size": 8, "prefix": list(own), "shingles": list(own), **sides}
+        for node, own in enumerate(sets)
+    ]
+    found = join_tile(pa.Table.from_pylist(rows), Fraction(3, 5)).to_pydict()
+    links = [sum(len(own & other) >= 6 for other in sets) - 1 for own in sets]
+    assert list(zip(found["node"], found["links"])) == [(n, k) for n, k in enumerate(links) if k]
