@@ -41,10 +41,14 @@ def link_sets(
     prefixes = compact_checkpoint(adaptive_prefixes(sets, threshold, max_matches))
     led = _with_leaders(prefixes)
     members = compact_checkpoint(led.join(sets.drop("size").hint("merge"), "node"))
-    # Jaccard distance is a metric, so sets within half the allowed distance of one set are all
-    # linked to each other. For connectivity alone, a link to that one set is enough.
-    near = (1 + threshold) / 2 if count_links else threshold
-    places = compact_checkpoint(_with_blocks(_with_families(members, near, block_sets), block_sets))
+    crowded = _in_crowds(members, block_sets)
+    # Jaccard distance is a metric, so sets within half the allowed distance of any one set are all
+    # linked to each other. For connectivity alone, a link to one member is enough.
+    if count_links:
+        families = _with_families(members, _majority_sets(crowded), (1 + threshold) / 2)
+    else:
+        families = _with_families(members, _most_central_sets(crowded), threshold)
+    places = compact_checkpoint(_with_blocks(families, block_sets))
 
     in_cores = places.where("family.core").select(
         "node", "root", (F.col("family_copies") - F.col("copies")).alias("links")
@@ -112,24 +116,39 @@ def _blocks_needed(block_sets: int) -> Column:
     return F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / (block_sets * _LEAST_WEIGHT))
 
 
-def _with_families(members: DataFrame, near: Fraction, block_sets: int) -> DataFrame:
-    """The sets of one leader are a family, unless they overfill a block.
-
-    Then those `near` the most central one become a *core*, a family that needs no join with itself.
-    This is what keeps a mass of near copies from costing the square of their number.
-    """
-    crowds = (
-        members.groupBy("leader")
-        .agg(
-            _blocks_needed(block_sets).alias("blocks"),
-            F.max(F.struct("centrality", "node"))["node"].alias("node"),
-        )
-        .where("blocks > 1")
+def _in_crowds(members: DataFrame, block_sets: int) -> DataFrame:
+    """The sets of the leaders that overfill a block, with their number and the `most_central`."""
+    crowds = members.groupBy("leader").agg(
+        _blocks_needed(block_sets).alias("blocks"),
+        F.count("*").alias("crowd"),
+        F.max_by("node", "centrality").alias("most_central"),
     )
-    centres = computed_join(members, crowds, "node", "left_semi").select(
-        "leader", F.col("shingles").alias("centre")
+    return computed_join(members, crowds.where("blocks > 1"), "leader")
+
+
+def _most_central_sets(crowded: DataFrame) -> DataFrame:
+    return crowded.where("node = most_central").select("leader", F.col("shingles").alias("centre"))
+
+
+def _majority_sets(crowded: DataFrame) -> DataFrame:
+    """The tokens that most sets of a crowd have. They are fewer than twice the mean set."""
+    return (
+        crowded.select("leader", "crowd", F.explode("shingles").alias("token"))
+        .groupBy("leader", "crowd", "token")
+        .count()
+        .where("2 * count > crowd")
+        .groupBy("leader")
+        .agg(F.collect_list("token").alias("centre"))
     )
 
+
+def _with_families(members: DataFrame, centres: DataFrame, near: Fraction) -> DataFrame:
+    """The sets of one leader are a family, but those `near` its centre are one of their own.
+
+    Such a *core* needs no join with itself. This is what keeps a mass of near copies from costing
+    the square of their number.
+    """
+
     def is_near(shared: Column) -> Column:
         either = F.col("size") + F.size("centre") - shared
         return shared * near.denominator >= either * near.numerator

@@ -90,7 +90,7 @@ def test_an_empty_table(spark):
 def test_a_mass_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     tiles, make_tiles = [], prefix_join._tiles
     monkeypatch.setattr(prefix_join, "_tiles", lambda *a: tiles.append(make_tiles(*a)) or tiles[0])
-    rows = [(n, f"{prose(1, 200)} page{n}") for n in range(1500)]
+    rows = [(n, edited(prose(1, 130), n, 1)) for n in range(1500)]
     found = similarity_classes(docs_of(spark, rows), JaccardJoin(block_sets=32))
     assert bag(found.select("component_id", "n_links")) == {(0, 1499): 1500}
     assert tiles[0].count() == 0
