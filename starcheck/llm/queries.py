@@ -18,7 +18,7 @@ from starcheck.llm.language_id import fit_languages, identify_languages
 from starcheck.llm.near_duplicates import JaccardJoin, similarity_classes
 from starcheck.llm.repeated_text import remove_repeated_text
 from starcheck.llm.secret_scan import RULES, find_secrets
-from starcheck.llm.sentence_pieces import PieceModel, decode_ids, encode_texts, load_piece_model
+from starcheck.llm.sentence_pieces import PieceModel, load_piece_model, round_trip_texts
 from starcheck.llm.toxicity import fit_toxicity, score_toxicity
 from starcheck.llm.training import labelled_sample
 from starcheck.llm.vector_search import quantize, top_k
@@ -135,9 +135,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids and the text that they decode to, as digests."""
-    model = default_piece_model()
-    decoded = decode_ids(encode_texts(_documents(spark, data_dir), model), model)
-    return decoded.select(
+    return round_trip_texts(_documents(spark, data_dir), default_piece_model()).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
         F.sha2(_joined(F.col("ids")), 256).alias("ids_sha256"),

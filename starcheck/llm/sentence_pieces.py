@@ -20,14 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcheck.functions.keys import quoted
-from starcheck.llm.batches import Memo, buffers, lists, per_text, row_chunks, strings
-from starcheck.llm.columns import whole_text
+from starcheck.llm.batches import Memo, buffers, lists, per_text, row_chunks, strings, structs
+from starcheck.llm.columns import whole_text, with_fields
 from starcheck.llm.merge_table import MergeTable
 
 # SentencePiece writes a blank as this sign. Here it is the sign that is written as a blank.
 BLANK_SIGN = "▁"
 # A text on which normalizing, trimming and unigram models differ from plain merging.
 _PROBE = "  The ﬁrst Ｘ-ray of 2024,\tunquestionably  internationalized: naïveté 😀\U000e0041 "
+_CHUNK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -71,10 +72,22 @@ def encode_texts(
 
     A null or empty text has no ids. Control strings such as `<s>` in a text are ordinary text.
     """
-    encoded = per_text(PieceCodec(model).encode, "array<int>", whole_text(text), 2 << 20)
+    encoded = per_text(PieceCodec(model).encode, "array<int>", whole_text(text), _CHUNK_BYTES)
     return docs.withColumn(output, encoded)
 
 
+def round_trip_texts(docs: DataFrame, model: PieceModel, *, text: str = "text") -> DataFrame:
+    """Add the `ids` of `encode_texts` and the text `decoded` from them, in one pass."""
+    codec = PieceCodec(model)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        return structs(ids=ids, decoded=codec.decode(ids))
+
+    schema = "ids array<int>, decoded string"
+    return with_fields(docs, per_text(both_ways, schema, whole_text(text), _CHUNK_BYTES))
+
+
 def decode_ids(
     docs: DataFrame, model: PieceModel, *, ids: str = "ids", output: str = "decoded"
 ) -> DataFrame:
