@@ -107,7 +107,11 @@ def fit_toxicity(
 
     pooled = per_text(lambda texts: as_rows(model.pooled(texts)), "array<float>", F.col("text"))
     features, labels = _collected(sample, pooled, _POOLED)
-    return replace(model, pooling=fit_classifier(features, labels, logistic_loss, ridge))
+    pooling = fit_classifier(features, labels, logistic_loss, ridge)
+    # Toxic texts are commoner in the sample than among the labels, which shifts only the bias.
+    stands_for = dict(sample.groupBy("label").agg(F.max("weight")).collect())
+    pooling[-1] += np.log(stands_for.get(1, 1) / stands_for.get(0, 1))
+    return replace(model, pooling=pooling)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:

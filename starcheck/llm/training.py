@@ -45,19 +45,24 @@ def labelled_sample(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Up to `per_class` whole texts of each label, as (example, label, text).
+    """Up to `per_class` whole texts of each label, as (example, label, weight, text).
 
     They are drawn by a hash of the id, so that a rerun draws the same. An id is one example however
-    often it is repeated, with the last of its texts in sort order.
+    often it is repeated, with the last of its texts in sort order. `weight` is the number of
+    labelled ids that an example stands for.
     """
     marks = compact_checkpoint(clear_labels(labels, label, doc_id))
+    sizes = dict(marks.groupBy("label").count().collect())
     drawn = union_all(
-        marks.where(F.col("label") == value).orderBy(F.xxhash64("example")).limit(per_class)
+        marks.where(F.col("label") == value)
+        .withColumn("weight", F.lit(max(sizes.get(value, 0) / per_class, 1.0)))
+        .orderBy(F.xxhash64("example"))
+        .limit(per_class)
         for value in (0, 1)
     )
     texts = docs.select(F.col(quoted(doc_id)).alias("example"), whole_text(text).alias("text"))
     found = computed_join(texts, drawn, "example")
-    return found.groupBy("example", "label").agg(F.max("text").alias("text"))
+    return found.groupBy("example", "label", "weight").agg(F.max("text").alias("text"))
 
 
 def as_rows(matrix: np.ndarray) -> pa.Array:

@@ -56,6 +56,6 @@ def test_the_sample_is_bounded_and_skips_unclear_labels(spark):
     marks += [(21, 0), (21, 1), (22, None), (None, 0)]
     docs = docs_of(spark, [*((n, "text") for n in [*range(23), 20, None]), (20, None)])
     sample = labelled_sample(docs, docs_of(spark, marks, LABELS), "quality", per_class=5)
-    assert bag(sample.select("label", "text")) == {(1, "text"): 5, (0, "text"): 1}
+    assert bag(sample.drop("example")) == {(1, 4.0, "text"): 5, (0, 1.0, "text"): 1}
     assert quality.preferences_from_labels(sample).count() == 5
     assert quality.preferences_from_labels(sample.where("label = 1")).count() == 0

@@ -29,7 +29,8 @@ def insulting(seed, insult):
 def model(spark):
     rows = [(n, 1, insulting(n, INSULTS[n % 4])) for n in range(200)]
     rows += [(n, 0, prose(n, 10)) for n in range(200, 800)]
-    return fit_toxicity(docs_of(spark, [*rows, (800, 1, ""), (801, 0, "")], SAMPLE))
+    sample = docs_of(spark, [*rows, (800, 1, ""), (801, 0, "")], SAMPLE)
+    return fit_toxicity(sample.selectExpr("*", "1.0D AS weight"))
 
 
 def test_the_kernel_equals_a_count_of_all_subsequences():
