@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcheck.frames import small_frame
-from starcheck.functions.measures import or_zero, total
+from starcheck.functions.measures import total, total_if
 from starcheck.functions.periods import MONTH_PATTERN, month_number
 from starcheck.runtime import checkpoint, shuffle_partitions
 from starcheck.sources.tables import scan_table
@@ -84,50 +84,45 @@ def expected_amounts(sales: DataFrame, datekey: str, coverage: float = 0.9) -> D
 
 def _forecasts(sales: DataFrame, datekey: str) -> DataFrame:
     """What every forecaster says of each product, for every month after its first sale."""
-    back = F.col("months_back")
-    ago = month_number(F.lit(datekey)) - month_number(F.col("datekey"))
+    months_ago = month_number(F.lit(datekey)) - month_number(F.col("datekey"))
     # A product has one entry per month in which it was sold.
-    months = F.sort_array(F.collect_list(F.struct("ago", "amt"))).alias("months")
-    cases = (
+    histories = (
         sales.where(F.col("product").isNotNull() & (F.col("datekey") <= datekey))
         .groupBy("product", "datekey")
-        .agg(total("filled_amt").alias("amt"), ago.alias("ago"))
+        .agg(total("filled_amt").alias("amt"), months_ago.alias("ago"))
         .where("ago IS NOT NULL")
         # Each product becomes many cases, so tasks must not be merged by the size of their input.
         .repartition(shuffle_partitions(sales.sparkSession), "product")
         .groupBy("product")
-        .agg(months, F.max("ago").alias("age"))
+        .agg(F.sort_array(F.collect_list(F.struct("ago", "amt"))), F.max("ago"))
+        .toDF("product", "months", "age")
         .where("age > 0")
-        .withColumn("months_back", F.explode(F.sequence(F.lit(0), F.col("age") - 1)))
     )
-
-    def amount(months_ago: Column) -> Column:
-        return or_zero(F.get(F.filter("months", lambda m: m["ago"] == months_ago), 0)["amt"])
-
-    size = F.abs(F.col("forecasts")[0]) + 1
-    return cases.select(
-        "product",
-        "months_back",
-        amount(back + 1).alias("prev_amt"),
-        amount(back).alias("actual_amt"),
-        F.array(*[_average(*forecaster) for forecaster in FORECASTERS]).alias("forecasts"),
-    ).withColumns({"band": F.floor(F.log(BAND_RATIO, size)).cast("int"), "spread": F.sqrt(size)})
+    lag, size = F.col("lag"), F.abs(F.col("forecasts")[0]) + 1
+    return (
+        histories.withColumn("months_back", F.explode(F.sequence(F.lit(0), F.col("age") - 1)))
+        .select("product", "age", "months_back", F.inline("months"))
+        .withColumn("lag", F.col("ago") - F.col("months_back"))
+        .where(lag >= 0)
+        .groupBy("product", "age", "months_back")
+        .agg(
+            total_if(lag == 1, "amt").alias("prev_amt"),
+            total_if(lag == 0, "amt").alias("actual_amt"),
+            F.array(*[_average(*forecaster) for forecaster in FORECASTERS]).alias("forecasts"),
+        )
+        .withColumns({"band": F.floor(F.log(BAND_RATIO, size)).cast("int"), "spread": F.sqrt(size)})
+    )
 
 
 def _average(smoothing: float, root: int) -> Column:
-    """A whole amount from all months between the first sale and the one `months_back`.
+    """A whole amount from all months between the first sale and the one that is predicted.
 
     Months without a sale count as zero, so they add to the weights only.
     """
-    back, decay = F.col("months_back"), F.lit(1 - smoothing)
-
-    def add(so_far: Column, month: Column) -> Column:
-        weighted = F.pow(decay, month["ago"] - back - 1) * _signed_power(month["amt"], 1 / root)
-        return F.when(month["ago"] > back, so_far + weighted).otherwise(so_far)
-
-    weights = (1 - F.pow(decay, F.col("age") - back)) / smoothing
-    average = F.aggregate("months", F.lit(0.0), add, lambda s: _signed_power(s / weights, root))
-    return F.rint(average)
+    lag, log_decay = F.col("lag"), math.log(1 - smoothing)
+    weighted = F.exp(log_decay * (lag - 1)) * _signed_power(F.col("amt"), 1 / root)
+    weights = -F.expm1(log_decay * (F.col("age") - F.col("months_back"))) / smoothing
+    return F.rint(_signed_power(total_if(lag > 0, weighted) / weights, root))
 
 
 def _signed_power(value: Column, exponent: float) -> Column:
