@@ -86,7 +86,7 @@ def master_patch_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, sales, class_map = scan_tables(
         spark, data_dir, "product_master_patch", "raw_market_sales", "map_atc_group"
     )
-    market.patch_and_rebuild(warehouse, [requests, requests], sales, class_map)
+    market.patch_and_rebuild(warehouse, requests, sales, class_map, later_requests=[requests])
     return warehouse.table(market.MARKET_FACT).read()
 
 

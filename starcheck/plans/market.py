@@ -133,18 +133,23 @@ def load_month(
 
 
 def patch_and_rebuild(
-    warehouse: Warehouse, patches: Sequence[DataFrame], sales: DataFrame, class_map: DataFrame
+    warehouse: Warehouse,
+    requests: DataFrame,
+    sales: DataFrame,
+    class_map: DataFrame,
+    later_requests: Sequence[DataFrame] = (),
 ) -> list[Step]:
-    """Add from each table of requests what the stored master lacks, then rebuild the fact.
+    """Add the requested products that the stored master lacks, then rebuild the fact.
 
+    Each of `later_requests` is applied as a patch of its own, before the one rebuild.
     Adding products should only move amounts between classes. The log shows whether the total held.
     """
     table = warehouse.table(PRODUCT_MASTER)
     steps = ["Patch master", "Rebuild fact", "Compare totals", "List orphans"]
     with StepLog(warehouse, "master_patch", steps) as log:
         before = Masters(table.read(), class_map)
-        sizes = [f"{add_missing_products(warehouse, requests)} rows" for requests in patches]
-        log.succeeded("Patch master", ", then ".join(sizes))
+        sizes = [add_missing_products(warehouse, each) for each in (requests, *later_requests)]
+        log.succeeded("Patch master", ", then ".join(f"{size} rows" for size in sizes))
 
         after = Masters(table.read(), class_map)
         log.succeeded("Rebuild fact", f"{rebuild_market_fact(warehouse, sales, after)} rows")
