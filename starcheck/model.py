@@ -126,8 +126,10 @@ def market_fact_by_period(sales: DataFrame, masters: Masters) -> DataFrame:
     If the lookups can be broadcast, only the narrow sales are shuffled, and they are widened and
     multiplied afterwards. Either way a period gets tasks for the fact rows that it will have.
     """
-    sales, routes = sales.select(*SALE_CONTENT), MeasuredLookup.of(product_routes(masters))
+    sales = sales.select(*SALE_CONTENT)
+    routes = MeasuredLookup.of(product_routes(masters), derived=True)
     factors = routes.rows.groupBy("product").agg(F.sum(routes.copies()).alias("factor"))
+    factors = factors.where("factor > 1")
     if routes.small:
         sold, factors = sales.withColumn("count", F.lit(1)), F.broadcast(factors)
     else:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcheck.functions.keys import Key, is_filled, key_columns
 from starcheck.operators.skew import lookup_join, shuffled_join
-from starcheck.runtime import checkpoint, fits_broadcast
+from starcheck.runtime import checkpoint, checkpoint_and_measure, fits_broadcast
 
 UNMATCHED_JOINS = {"keep": "left", "drop": "inner"}
 COPIES = "_copies"
@@ -41,13 +41,17 @@ class MeasuredLookup(NamedTuple):
     small: bool
 
     @classmethod
-    def of(cls, lookup: Lookup) -> MeasuredLookup:
+    def of(cls, lookup: Lookup, derived: bool = False) -> MeasuredLookup:
+        """A `derived` lookup, such as a join, is stored so that it is computed only once."""
         keys = key_columns(lookup.key)
-        rows = lookup.selected().where(is_filled(keys))
-        if fits_broadcast(rows):
+        rows, size = lookup.selected().where(is_filled(keys)), None
+        if derived:
+            rows, size = checkpoint_and_measure(rows)
+        if fits_broadcast(rows, size):
             return cls(rows, keys, True)
-        counted = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES)))
-        return cls(counted, keys, fits_broadcast(counted))
+        versions = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+        counted, size = checkpoint_and_measure(versions)
+        return cls(counted, keys, fits_broadcast(counted, size))
 
     def copies(self) -> Column:
         return F.col(COPIES) if COPIES in self.rows.columns else F.lit(1)

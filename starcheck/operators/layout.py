@@ -38,12 +38,19 @@ def arrange_by(rows: DataFrame, column: str, sizes: DataFrame) -> DataFrame:
     # There is a row per partition, and `collect_per_partition` has bounded those.
     kind = rows.schema[column].dataType.simpleString()
     line = F.broadcast(small_frame(spark, stretches, f"_value {kind}, _start bigint, _size bigint"))
-    # Equal rows differ only in their position. Sorted, a retried task numbers them as before.
-    numbered = rows.sortWithinPartitions(row_hash(rows.columns)).withColumn(
-        "_number", F.monotonically_increasing_id()
-    )
+    # Equal rows differ only in their position, and a retried task must number them as before.
+    ordered = rows if _has_fixed_order(rows) else rows.sortWithinPartitions(row_hash(rows.columns))
+    numbered = ordered.withColumn("_number", F.monotonically_increasing_id())
     point = F.col("_start") + F.pmod(F.xxhash64("_number"), F.col("_size"))
     task = F.coalesce(point / length * tasks, F.lit(0)).cast("int")
     placed = numbered.join(line, F.col(column).eqNullSafe(F.col("_value")), "left")
     dealt = placed.select(*rows.columns, task.alias("_task")).repartitionById(tasks, "_task")
     return dealt.drop("_task")
+
+
+def _has_fixed_order(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, which every attempt of a task reads alike."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and len(rows._jdf.inputFiles()) > 0
