@@ -7,6 +7,9 @@ published by one small numbered file that lists the folders to read:
     <root>/<table>/data/_write=<id>/[_part=<name>/]*.parquet
     <root>/<table>/versions/0000000007.json
 
+An append's file names an earlier version and lists only the folders added since, so that a stream's
+metadata does not grow with the square of its batches.
+
 Nothing is overwritten or removed. A table is meant to have one writer at a time; of two writes that
 overlap, the one that ends later gets an error.
 """
@@ -108,12 +111,9 @@ class Table:
     def exists(self) -> bool:
         return self.version_number() > 0
 
-    def history(self) -> Iterator[Version]:
-        """The published versions, newest first."""
-        for number in range(self.version_number(), 0, -1):
-            fields = json.loads(self._files.read_text(self._version_file(number)))
-            folders = tuple(Folder(**folder) for folder in fields.pop("folders"))
-            yield Version(folders=folders, **fields)
+    def history(self, after: int = 0) -> Iterator[Version]:
+        """The versions published since number `after`, newest first."""
+        return map(self._version, range(self.version_number(), after, -1))
 
     def live(self) -> Version:
         version = next(self.history(), None)
@@ -192,8 +192,15 @@ class Table:
 
     def publish(self, draft: Version, keep: Iterable[Folder] = ()) -> None:
         """Switch readers, in one step, to the draft together with the older folders in `keep`."""
-        version = replace(draft, folders=(*keep, *draft.folders))
-        self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
+        keep = tuple(keep)
+        # With its lowest bit cleared, a number leads to zero in a logarithmic number of steps.
+        base = draft.number & (draft.number - 1)
+        inherited = self._version(base).folders if base and keep else ()
+        if not inherited or keep[: len(inherited)] != inherited:
+            base, inherited = 0, ()
+        listed = asdict(replace(draft, folders=(*keep[len(inherited) :], *draft.folders)))
+        text = json.dumps(listed | {"extends": base})
+        self._files.create_text(self._version_file(draft.number), text)
 
     def retired_folders(self) -> list[str]:
         """The folders of older versions and abandoned drafts. Ask while no load is running."""
@@ -205,6 +212,13 @@ class Table:
             retired += [f"{self.root}/{part}" for part in parts if part not in in_use]
         return retired
 
+    def _version(self, number: int) -> Version:
+        fields = json.loads(self._files.read_text(self._version_file(number)))
+        base = fields.pop("extends", 0)
+        inherited = self._version(base).folders if base else ()
+        added = [Folder(**folder) for folder in fields.pop("folders")]
+        return Version(folders=(*inherited, *added), **fields)
+
     def _partition_folders(self, path: str) -> list[str]:
         return self._files.names(f"{self.root}/{path}", f"{PARTITION}=*")
 

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from starcheck.operators import loads
 from starcheck.sources import partitions
 from starcheck.sources.partitions import NULL_PARTITION
 from starcheck.sources.step_log import read_step_log
-from starcheck.sources.warehouse import Warehouse
+from starcheck.sources.warehouse import Folder, Warehouse
 from tests.support.stops import stop_at_publish
 from tests.support.tables import bag
 
@@ -145,3 +146,18 @@ def test_an_overtaken_writer_cannot_undo_the_other_load(table, rows):
     with pytest.raises(FileExistsError):
         table.publish(slow)
     assert table.read().collect() == [("fast", 2)]
+
+
+def test_many_appends_do_not_list_all_folders_each_time(table):
+    first = table.live()
+    expected = [first.folders]
+    for number in range(2, 65):
+        added = Folder(f"data/batch-{number}", "a", None)
+        # One load stands in for an earlier one, so its version is no plain extension.
+        kept = expected[-1][1:] if number == 43 else expected[-1]
+        table.publish(replace(first, number=number, folders=(added,)), keep=kept)
+        expected.append((*kept, added))
+
+    assert [version.folders for version in table.history()] == expected[::-1]
+    files = Path(table.root, "versions").glob("*.json")
+    assert sum(file.read_text().count("data/batch-") for file in files) < 6 * 64
