@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -103,4 +105,15 @@ def batch_report(warehouse: Warehouse, batch_id: str, statuses: dict[str, str])
 
 
 def _times_published(table: Table, batch_id: str) -> int:
-    return sum(version.load_id == batch_id for version in table.history())
+    start = _versions_at_start(table.warehouse, batch_id).get(table.name, 0)
+    return sum(version.load_id == batch_id for version in table.history(after=start))
+
+
+def _versions_at_start(warehouse: Warehouse, batch_id: str) -> dict[str, int]:
+    """Each table's version when the batch was first seen. No earlier one can be the batch's."""
+    path = f"{warehouse.root}/_log/batches/{hashlib.sha256(batch_id.encode()).hexdigest()}.json"
+    if not warehouse.files.exists(path):
+        tables = [warehouse.table(load.table) for load in LOADS.values()]
+        numbers = {table.name: table.version_number() for table in tables}
+        warehouse.files.create_text(path, json.dumps(numbers))
+    return json.loads(warehouse.files.read_text(path))

@@ -1,6 +1,7 @@
 """What the loads store beside their main result, and how they recover from a stop."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -216,3 +217,15 @@ def test_a_batch_that_dies_right_after_publishing_does_not_publish_again(warehou
     assert bag(report.select("status", "times_published")) == {("Succeeded", 1): 3}
     batch.run_batch(warehouse, awkward_dir, "tuesday", stop_after="customer_dim")
     assert [table.version_number() for table in warehouse.tables()] == [2, 1, 1]
+
+
+def test_a_batch_reads_only_the_versions_since_its_first_start(warehouse, awkward_dir):
+    batch.run_batch(warehouse, awkward_dir, "monday", stop_after="customer_dim")
+    with patch.object(warehouse.files, "read_text", wraps=warehouse.files.read_text) as reads:
+        for _ in range(2):
+            batch.run_batch(warehouse, awkward_dir, "tuesday", stop_after="customer_dim")
+    versions = [path for (path,), _ in reads.call_args_list if "/versions/" in path]
+    assert {path.rpartition("/")[2] for path in versions} == {"0000000002.json"}
+
+    batch.run_batch(warehouse, awkward_dir, "monday", stop_after="customer_dim")
+    assert warehouse.table(orders.CUSTOMER_DIM).version_number() == 2
