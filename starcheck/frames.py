@@ -37,3 +37,11 @@ def small_frame(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """`name`, with as many leading underscores as it takes to differ from all their columns."""
+    taken = {column.lower() for rows in frames for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcheck.frames import small_frame, stack
+from starcheck.frames import small_frame, stack, unused_name
 from starcheck.functions.keys import Key, is_filled, key_columns, quoted
 from starcheck.operators.sketches import frequent_values
 from starcheck.runtime import checkpoint, checkpoint_and_measure, fits_broadcast, shuffle_partitions
@@ -101,26 +101,27 @@ def _sliced_join(
     fact_slices, lookup_slices = slices["fact"], slices.get("lookup", {})
     if not fact_slices and not lookup_slices:
         return fact.join(lookup.hint("merge"), keys, how)
+    helpers = ("_hash", "_salt", "_fact_slice", "_lookup_slice")
+    key_hash, salt, *cell = (unused_name(name, fact, lookup) for name in helpers)
     hot = small_frame(
         fact.sparkSession,
         [
             (hashed, fact_slices.get(hashed), lookup_slices.get(hashed))
             for hashed in fact_slices | lookup_slices
         ],
-        "_hash bigint, _fact_slice int, _lookup_slice int",
-    )
+        "hash bigint, fact_slices int, lookup_slices int",
+    ).toDF(key_hash, *cell)
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_count, other_count = (F.coalesce(name, F.lit(1)) for name in (own, other))
         return (
-            rows.withColumn("_salt", _salt(rows))
-            .join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hash"), "left")
-            .withColumn(own, F.pmod("_salt", own_count))
+            rows.withColumn(salt, _salt(rows))
+            .join(F.broadcast(hot), F.xxhash64(*keys) == F.col(key_hash), "left")
+            .withColumn(own, F.pmod(salt, own_count))
             .withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
-            .drop("_salt", "_hash")
+            .drop(salt, key_hash)
         )
 
-    cell = ["_fact_slice", "_lookup_slice"]
     partners = spread(lookup, *reversed(cell)).hint("merge")
     return spread(fact, *cell).join(partners, [*keys, *cell], how).drop(*cell)
 

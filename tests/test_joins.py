@@ -122,3 +122,10 @@ def test_unknown_modes_are_refused(spark):
         classify(rows, [Lookup(rows, "key", [])], unmatched="ignore")
     with pytest.raises(ValueError, match="how must be"):
         lookup_join(rows, rows, "key", "full")
+
+
+def test_a_sliced_join_keeps_columns_that_are_named_like_its_own(spark, no_broadcast):
+    fact = spark.range(400).selectExpr("id % 2 AS key", "id AS _salt", "-id AS _HASH")
+    lookup = spark.range(2).selectExpr("id AS key", "7 AS _fact_slice", "8 AS _lookup_slice")
+    joined = lookup_join(fact, lookup, "key")
+    assert bag(joined) == bag((number % 2, number, -number, 7, 8) for number in range(400))
