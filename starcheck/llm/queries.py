@@ -22,6 +22,7 @@ from starcheck.llm.sentence_pieces import PieceModel, load_piece_model, round_tr
 from starcheck.llm.toxicity import fit_toxicity, score_toxicity
 from starcheck.llm.training import labelled_sample
 from starcheck.llm.vector_search import quantize, top_k
+from starcheck.operators.skew import lookup_join
 from starcheck.runtime import compact_checkpoint
 from starcheck.sources.tables import scan_table
 
@@ -92,19 +93,28 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the trained text read back from the output."""
-    read_back = chat.format_conversations(turns).select(
-        "conv_id",
-        chat.read_turns(F.col("formatted")).alias("turns"),
-        chat.trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
+def chat_digests(turns: DataFrame, turns_per_segment: int = 256) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text read back from the output.
+
+    A conversation of more than `turns_per_segment` turns is formatted and read back in segments, by
+    many tasks. Only its plain text is then put together, since SHA-256 cannot be taken in parts.
+    """
+    keyed = turns.select("conv_id", "turn", "role", "text", F.xxhash64("conv_id").alias("key"))
+    long = keyed.groupBy("key").count().where(F.col("count") > turns_per_segment)
+    whole = _read_back(lookup_join(keyed, long, "key", "left_anti"), None)
+    segments = _read_back(lookup_join(keyed, long, "key", "left_semi"), turns_per_segment)
+
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "lines", "trained")))
+    begin = len(chat.BEGIN)
+    mended = segments.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        *[F.array_join(in_order[name], "").alias(name) for name in ("lines", "trained")],
+        (begin + F.sum(F.col("formatted_chars") - begin)).alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
-    return read_back.select(
+    return mended.unionByName(whole.drop("segment")).select(
         "conv_id",
-        _count("turns").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("trained").cast("bigint").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
@@ -152,6 +162,21 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "documents", ["doc_id", "text"])
 
 
+def _read_back(turns: DataFrame, turns_per_segment: int | None) -> DataFrame:
+    """Each formatted segment's turns as `lines` of role and text, and its `trained` text."""
+    formatted = F.col("formatted")
+    rows = chat.format_conversations(turns, turns_per_segment=turns_per_segment)
+    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    return rows.withColumn("turns", chat.read_turns(formatted)).select(
+        "conv_id",
+        "segment",
+        _count("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("lines"),
+        chat.trained_text(formatted, F.col("loss_spans")).alias("trained"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 

@@ -96,5 +96,14 @@ def test_a_very_long_conversation_whole_and_in_segments(spark):
     assert len(segments) == 40 and sum(segments, []) == [row[2:] for row in rows]
 
 
+def test_digests_do_not_depend_on_how_conversations_are_cut(spark):
+    numbers = [None, None, -3, 0, 0, 1, 2, 7, 10**12]
+    rows = [(conv_id, turn, ["user", "assistant"][at % 2], f"</s>{at}")
+            for conv_id in (None, 1) for at, turn in enumerate(numbers)]
+    turns = with_clashing_columns(docs_of(spark, [*rows, (2, 0, None, None)], TURNS), "key count")
+    cut = chat_digests(turns, turns_per_segment=2).collect()
+    assert len(cut) == 3 and set(cut) == set(chat_digests(turns).collect())
+
+
 def test_no_turns_give_no_conversations(spark):
     assert chat_digests(docs_of(spark, [], TURNS)).collect() == []
