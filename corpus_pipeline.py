@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcheck.llm.columns import unused_name
+from starcheck.frames import unused_name
 from starcheck.llm.decontamination import decontaminate
 from starcheck.llm.language_id import fit_languages, keep_languages
 from starcheck.llm.near_duplicates import drop_near_duplicates
@@ -52,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact secrets and correct `n_chars`. Every row stays, and rows without any do not change."""
-    before = unused_name(docs, "_before")
+    before = unused_name("_before", docs)
     redacted = redact_secrets(docs.withColumn(before, F.col("text")))
     if "n_chars" in docs.columns:
         length = F.when(F.col("text") != F.col(before), F.length("text"))

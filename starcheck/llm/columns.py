@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcheck.frames import unused_name
 from starcheck.functions.keys import quoted
 
 _UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
@@ -21,17 +22,9 @@ def whole_text(name: str) -> Column:
     return valid_text(F.col(quoted(name)))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """`name`, with as many leading underscores as it takes to differ from all columns."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace columns of the same name."""
-    name = unused_name(rows, "_record")
+    name = unused_name("_record", rows)
     rows = rows.withColumn(name, record)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

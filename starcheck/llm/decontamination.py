@@ -1,41 +1,22 @@
 """Finding benchmark items inside documents, by size-partitioned MinHash containment search.
 
-A short item has a tiny Jaccard similarity with a long document even when it is quoted in full, so
-one signature per document would miss it. Instead the items are partitioned by size, and for each
-partition a document is signed in blocks no longer than the partition's smallest item. Under any one
-hash function, an item's least shingle is in the document with a probability equal to the
-containment, and it is then also the least of its block at least half of the time. That holds for
-documents of any length and for items quoted in pieces, and it fixes how many functions are needed.
-Every candidate is verified against all shingles of the whole document.
+Signatures propose the candidates (see `containment`), and every candidate is verified against all
+shingles of the whole document.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcheck.frames import unused_name
 from starcheck.functions.keys import quoted
-from starcheck.llm.arrays import (
-    bounds_of,
-    equal_runs,
-    find_all,
-    odd_multipliers,
-    ranges,
-    segment_numbers,
-    segment_sums,
-)
-from starcheck.llm.batches import lists, per_text, structs
-from starcheck.llm.columns import unused_name, whole_text
-from starcheck.llm.words import lower_case_runs, sorted_sets
-from starcheck.runtime import checkpoint
+from starcheck.llm.batches import per_text
+from starcheck.llm.columns import whole_text
+from starcheck.llm.containment import Containment, ContainmentIndex
+from starcheck.llm.containment_join import join_containment
+from starcheck.operators.skew import computed_join
 
-LONGEST_BLOCK = 64
-_FILTER_SLOTS_PER_ITEM = 256
 _ITEM_OVERHEAD_BYTES = 64
 
 
@@ -58,118 +39,38 @@ def find_benchmark_items(
     name. Shingles are `width` words, and words are runs of letters and digits in lower case. No
     match is false, and a true one is missed with a probability of `miss_rate` at most.
 
-    Documents are never shuffled. The items are measured and indexed in shards of about
-    `index_bytes` of text, one at a time, with a pass over the documents for each.
+    The items are measured first. Up to `index_bytes` of them travel with the tasks as an index, and
+    the documents are read once and not shuffled. More are searched by `containment_join`, where
+    only a filter of that size travels.
 
     A null or wordless text matches nothing, on either side. An item of fewer than `width` words
     matches only a text of just those words. Repeated items count once, repeated documents each get
     their row, ids may be null, and without items every array is empty.
     """
-    if width < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
-        raise ValueError("width must be positive, threshold in (0, 1] and miss_rate in (0, 1)")
-    functions = math.ceil(math.log(miss_rate) / math.log(1 - threshold / 2))
+    rule = Containment(width, threshold, miss_rate)
     items = items.select(
         F.col(quoted(item_id)).alias("id"), whole_text(item_text).alias("text")
     ).distinct()
-    total = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
-    shards = math.ceil(total / index_bytes)
-    schema = f"array<struct<item_id: {items.dtypes[0][1]}, shared: bigint, containment: double>>"
-
-    def search(shard: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(shards)) == shard).toArrow()
-        index = ContainmentIndex(own, width, threshold, functions)
-        return per_text(index.search, schema, whole_text(text))
-
-    found = unused_name(docs, "_found")
-    rows = docs.withColumn(found, search(0))
-    for shard in range(1, shards):
-        rows = checkpoint(rows).withColumn(found, F.concat(found, search(shard)))
-    return rows.withColumn(output, F.sort_array(found)).drop(found)
+    size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 0
+    if size <= index_bytes:
+        index = ContainmentIndex(items.toArrow(), rule)
+        match = f"struct<item_id: {items.dtypes[0][1]}, shared: bigint, containment: double>"
+        return docs.withColumn(output, per_text(index.search, f"array<{match}>", whole_text(text)))
+
+    digest, found = (unused_name(name, docs) for name in ("_digest", "_found"))
+    keyed = docs.withColumn(digest, F.unhex(F.sha2(whole_text(text), 256)).substr(1, 16))
+    texts = keyed.select(F.col(digest).alias("doc"), whole_text(text).alias("text"))
+    matches = (
+        join_containment(texts, items, rule, index_bytes)
+        .groupBy(F.col("doc").alias(digest))
+        .agg(F.collect_list(F.struct("item_id", "shared", "containment")).alias(found))
+    )
+    joined = computed_join(keyed, matches, digest, "left")
+    return joined.withColumn(output, F.coalesce(F.sort_array(found), F.array())).drop(digest, found)
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows of `docs` in which `find_benchmark_items` finds nothing, unchanged."""
-    name = unused_name(docs, "_matches")
+    name = unused_name("_matches", docs)
     searched = find_benchmark_items(docs, items, output=name, **options)
     return searched.where(F.size(name) == 0).drop(name)
-
-
-@dataclass(frozen=True)
-class _Band:
-    """The least hashes of a partition's items under one function, sorted, behind a bit filter."""
-
-    multiplier: np.uint32
-    minima: np.ndarray
-    items: np.ndarray
-    occupied: np.ndarray
-
-    @classmethod
-    def of(cls, multiplier: np.uint32, minima: np.ndarray, items: np.ndarray) -> _Band:
-        occupied = np.zeros(1 << (_FILTER_SLOTS_PER_ITEM * len(items) - 1).bit_length(), bool)
-        occupied[minima & (len(occupied) - 1)] = True
-        order = np.argsort(minima)
-        return cls(multiplier, minima[order], items[order], np.packbits(occupied))
-
-    def collisions(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a column of `blocks` and an item that have the same least hash."""
-        minima = (blocks * self.multiplier).min(axis=0)
-        likely = np.flatnonzero(self.occupied.take((minima >> 3) & (len(self.occupied) - 1)) > 0)
-        block, entry = find_all(self.minima, minima[likely])
-        return likely[block], self.items[entry]
-
-
-class ContainmentIndex:
-    """The shingle sets of some items, and their MinHash signatures by size partition."""
-
-    def __init__(self, items: pa.Table, width: int, threshold: float, functions: int):
-        self.width, self.threshold = width, threshold
-        self.ids = items["id"].combine_chunks()
-        self.shingles, self.bounds = sorted_sets(*self._shingles(items["text"].combine_chunks()))
-        self.sizes = np.diff(self.bounds)
-
-        filled = np.flatnonzero(self.sizes)
-        block_sizes = np.minimum(1 << np.log2(self.sizes[filled]).astype(int), LONGEST_BLOCK)
-        self.partitions = {int(size): [] for size in np.unique(block_sizes)}
-        short = self.shingles.astype(np.uint32)
-        for multiplier in odd_multipliers(functions).astype(np.uint32):
-            minima = np.minimum.reduceat(short * multiplier, self.bounds[filled])
-            for size, bands in self.partitions.items():
-                own = block_sizes == size
-                bands.append(_Band.of(multiplier, minima[own], filled[own]))
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        shingles, bounds = self._shingles(texts)
-        docs, items = self._candidates(shingles.astype(np.uint32), bounds)
-        shared = np.zeros(len(docs), np.int64)
-        for start, count in zip(*equal_runs(docs), strict=True):
-            own = np.sort(shingles[bounds[docs[start]] : bounds[docs[start] + 1]])
-            shared[start : start + count] = self._shared(own, items[start : start + count])
-        containment = shared / self.sizes[items]
-        hit = containment >= self.threshold
-        matches = structs(
-            item_id=self.ids.take(items[hit]), shared=shared[hit], containment=containment[hit]
-        )
-        return lists(matches, np.searchsorted(docs[hit], np.arange(len(texts) + 1)))
-
-    def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return lower_case_runs(texts, str.isalnum).shingles(self.width)
-
-    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct (text, item) pairs that collide in any band, ordered by text."""
-        pairs = np.zeros(0, np.int64)
-        for size, bands in self.partitions.items():
-            counts = -(-np.diff(bounds) // size)
-            owner = segment_numbers(counts)
-            starts = bounds[owner] + size * ranges(0, counts)
-            # A text's last block is filled up by repeating its last shingle.
-            blocks = shingles[np.minimum(starts + np.arange(size)[:, None], bounds[owner + 1] - 1)]
-            for band in bands:
-                block, item = band.collisions(blocks)
-                pairs = np.union1d(pairs, owner[block] << 32 | item)
-        return pairs >> 32, pairs & 0xFFFFFFFF
-
-    def _shared(self, own: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """How many shingles of each item are among the sorted shingles of one text."""
-        wanted = self.shingles[ranges(self.bounds[items], self.sizes[items])]
-        present = own.take(np.searchsorted(own, wanted), mode="clip") == wanted
-        return segment_sums(present, bounds_of(self.sizes[items]))

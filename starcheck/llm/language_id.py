@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcheck.frames import unused_name
 from starcheck.functions.keys import quoted
 from starcheck.llm.arrays import find_all, mix, ranges, segment_numbers, segment_sums
 from starcheck.llm.batches import buffers, chunks, per_text, structs
-from starcheck.llm.columns import unused_name, whole_text, with_fields
+from starcheck.llm.columns import whole_text, with_fields
 from starcheck.llm.words import Words, lower_case_runs, padded_characters
 from starcheck.operators.skew import computed_join
 from starcheck.runtime import compact_checkpoint
@@ -141,7 +142,7 @@ def keep_languages(
 ) -> DataFrame:
     """The unchanged rows that score above `min_score` for one of `languages`, by default any."""
     wanted = list(model.languages if languages is None else languages)
-    name = unused_name(docs, "_prediction")
+    name = unused_name("_prediction", docs)
     prediction = per_text(model.predict, _PREDICTION, whole_text(text), _CHUNK_BYTES)
     accepted = F.col(name)["lang_pred"].isin(wanted) & (F.col(name)["score"] > min_score)
     return docs.withColumn(name, prediction).where(accepted).drop(name)

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcheck.frames import unused_name
 from starcheck.functions.keys import quoted
 from starcheck.llm.arrays import equal_runs, mix, segment_sums
 from starcheck.llm.batches import chunks, lists, per_text, structs
-from starcheck.llm.columns import unused_name, whole_text, with_fields
+from starcheck.llm.columns import whole_text, with_fields
 from starcheck.llm.components import connected_components
 from starcheck.llm.exchange import PACKED, bucket_count, pack, per_bucket, records_of
 from starcheck.llm.prefix_join import least_overlap, link_sets
@@ -93,7 +94,7 @@ def drop_near_duplicates(
 
     Null ids come last. Of rows with the same id and text, one stays. Rows without words all stay.
     """
-    id_hash, text_hash, stays = (unused_name(docs, name) for name in ("_id", "_text", "_stays"))
+    id_hash, text_hash, stays = (unused_name(name, docs) for name in ("_id", "_text", "_stays"))
     rows = _classify(docs, join, doc_id, text, count_links=False).where("size > 0")
     is_first = F.col("id").eqNullSafe(F.col("first.id")) & (
         F.col("text_hash") == F.col("first.text_hash")

@@ -7,6 +7,7 @@ from tests.llm.corpora import ODD_TEXTS, docs_of, numbered, prose, with_clashing
 from tests.support.tables import bag, plan_of
 
 ITEMS = "item_id bigint, text string"
+INDEXED_AND_JOINED = pytest.mark.parametrize("index_bytes", [1 << 20, 64])
 
 
 def shingles(text):
@@ -49,14 +50,27 @@ def test_items_of_every_size_are_found_as_by_brute_force(spark, threshold, index
     assert matches(searched) == brute_force(texts, items, threshold) >= {(len(texts) - 1, 1, 2)}
 
 
-def test_odd_texts_on_both_sides(spark):
+@INDEXED_AND_JOINED
+def test_odd_texts_on_both_sides(spark, index_bytes):
     items = [*enumerate(ODD_TEXTS), (20, "two words"), (20, "two words"), (None, prose(1, 9))]
     texts = [*ODD_TEXTS, "Two words.", "two words and more", prose(1, 20)]
-    searched = find_benchmark_items(numbered(spark, texts), docs_of(spark, items, ITEMS))
+    sides = numbered(spark, texts), docs_of(spark, items, ITEMS)
+    searched = find_benchmark_items(*sides, index_bytes=index_bytes)
     assert matches(searched) == brute_force(texts, items, 0.8)
     assert [len(row.matches) for row in searched.collect()][-3:] == [1, 0, 1]
 
 
+def test_a_large_benchmark_is_joined_under_hot_copies_and_a_hot_item(spark, no_broadcast):
+    items = [(number, prose(number, 30)) for number in range(300)]
+    texts = [prose(1, 90)] * 100 + [f"{prose(n, 60)} {items[2][1]}" for n in range(400, 500)]
+    texts += [prose(n, 60) for n in range(500, 600)] + [None]
+    docs = with_clashing_columns(numbered(spark, texts), "doc _digest _found _salt _hash a.b")
+    searched = find_benchmark_items(docs, docs_of(spark, items, ITEMS), index_bytes=16_000)
+    assert searched.columns == [*docs.columns, "matches"]
+    assert bag(searched.drop("matches")) == bag(docs)
+    assert matches(searched) == brute_force(texts, items, 0.8)
+
+
 def test_clean_rows_stay_as_they_are_without_a_shuffle(spark):
     rows = [(1, prose(1, 40)), (2, prose(2, 40)), (2, prose(2, 40)), (None, None)]
     docs = with_clashing_columns(docs_of(spark, rows), "matches _matches _found item_id a.b")
@@ -65,7 +79,8 @@ def test_clean_rows_stay_as_they_are_without_a_shuffle(spark):
     assert "Exchange" not in plan_of(kept) and plan_of(kept).count("ArrowEvalPython") == 1
 
 
-def test_empty_tables(spark):
+@INDEXED_AND_JOINED
+def test_empty_tables(spark, index_bytes):
     docs, items = numbered(spark, [prose(1, 9)]), docs_of(spark, [(1, prose(1, 9))], ITEMS)
-    assert decontaminate(docs, items.limit(0)).count() == 1
-    assert decontaminate(docs.limit(0), items).count() == 0
+    assert decontaminate(docs, items.limit(0), index_bytes=index_bytes).count() == 1
+    assert decontaminate(docs.limit(0), items, index_bytes=index_bytes).count() == 0
