@@ -5,6 +5,7 @@
 
 Each stage works on all that the one before it kept, which is written as Parquet to the shared
 folder, so a lost executor costs a part of one stage. All but the last return the input's columns.
+The stages that run Python bound the size of Arrow batches, where the session leaves that open.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcheck.frames import unused_name
+from starcheck.llm.batches import use_small_batches
 from starcheck.llm.decontamination import decontaminate
 from starcheck.llm.language_id import fit_languages, keep_languages
 from starcheck.llm.near_duplicates import drop_near_duplicates
@@ -31,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go. A null `lang` is no reason to go, and if no document
     has one, all texts with a letter stay.
     """
+    use_small_batches(spark)
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -42,11 +45,13 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once. Null and wordless texts are linked to nothing, and stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold 80% of an item of `benchmark`. Null and empty texts stay."""
+    use_small_batches(spark)
     return decontaminate(docs, scan_table(spark, sf_dir, "benchmark"))
 
 
@@ -62,6 +67,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the SentencePiece `ids` and `n_tokens` in the place of each text; null has no ids."""
+    use_small_batches(spark)
     encoded = encode_texts(docs, default_piece_model())
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint")).drop("text")
 

@@ -6,10 +6,29 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 6 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches by BATCH_BYTES, unless it names a bound of its own.
+
+    Spark's default suits short rows. A batch of documents is held on the heap, beside it and in the
+    worker at once. The setting changes no result, and stays, since it is read when a plan runs.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    # This is the C allocator, which NumPy uses too.
+    pa.system_memory_pool().release_unused()
 
 
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,8 +74,9 @@ def per_text(
 ) -> Column:
     """A column of type `schema`, which `compute` makes from chunks of whole, non-null texts."""
 
-    def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts, limit)])
+    def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (compute(texts[rows]) for texts in batches for rows in chunks(texts, limit))
+        release_memory()
 
     return F.arrow_udf(over_chunks, schema)(text)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starcheck.frames import unused_name
 from starcheck.functions.keys import quoted
 from starcheck.llm.arrays import equal_runs, mix, segment_sums
-from starcheck.llm.batches import chunks, lists, per_text, structs
+from starcheck.llm.batches import chunks, lists, per_text, release_memory, structs
 from starcheck.llm.columns import whole_text, with_fields
 from starcheck.llm.components import connected_components
 from starcheck.llm.exchange import PACKED, bucket_count, pack, per_bucket, records_of
@@ -194,6 +194,7 @@ def _own_shingle_counts(texts: DataFrame, join: JaccardJoin) -> DataFrame:
                 owners = np.repeat(keys, np.diff(bounds))[sought]
                 owned = _sole_owners(records_of(_OWNED, token=tokens, owner=owners))
                 yield pack(owned, owned["token"] >> 32)
+        release_memory()
 
     def count(_: int, records: np.ndarray) -> pa.RecordBatch:
         keys, own = np.unique(_sole_owners(records)["owner"], return_counts=True)

@@ -28,7 +28,6 @@ from starcheck.llm.merge_table import MergeTable
 BLANK_SIGN = "▁"
 # A text on which normalizing, trimming and unigram models differ from plain merging.
 _PROBE = "  The ﬁrst Ｘ-ray of 2024,\tunquestionably  internationalized: naïveté 😀\U000e0041 "
-_CHUNK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,7 @@ def encode_texts(
 
     A null or empty text has no ids. Control strings such as `<s>` in a text are ordinary text.
     """
-    encoded = per_text(PieceCodec(model).encode, "array<int>", whole_text(text), _CHUNK_BYTES)
+    encoded = per_text(PieceCodec(model).encode, "array<int>", whole_text(text))
     return docs.withColumn(output, encoded)
 
 
@@ -85,7 +84,7 @@ def round_trip_texts(docs: DataFrame, model: PieceModel, *, text: str = "text")
         return structs(ids=ids, decoded=codec.decode(ids))
 
     schema = "ids array<int>, decoded string"
-    return with_fields(docs, per_text(both_ways, schema, whole_text(text), _CHUNK_BYTES))
+    return with_fields(docs, per_text(both_ways, schema, whole_text(text)))
 
 
 def decode_ids(
