@@ -19,7 +19,7 @@ from starcheck.operators.joins import (
     classify,
     join_dimension,
 )
-from starcheck.operators.layout import arrange_by
+from starcheck.operators.layout import TASK, arrange_by
 from starcheck.operators.ranking import greatest_per_key
 from starcheck.sources.tables import scan_tables
 from starcheck.sources.uploads import open_uploads
@@ -123,24 +123,19 @@ def product_routes(masters: Masters, unmatched: str = "keep") -> Lookup:
 def market_fact_by_period(sales: DataFrame, masters: Masters) -> DataFrame:
     """The rows of `market_fact`, arranged in tasks for a write that is partitioned by `datekey`.
 
-    If the lookups can be broadcast, only the narrow sales are shuffled, and they are widened and
-    multiplied afterwards. Either way a period gets tasks for the fact rows that it will have.
+    Only the narrow sales are shuffled, once, and they are widened and multiplied afterwards. If the
+    lookups can be broadcast, the sales are dealt by period. Otherwise they are dealt by product, to
+    meet their part of the lookups, and a task writes a file for each period that it holds.
     """
     sales = sales.select(*SALE_CONTENT)
     routes = MeasuredLookup.of(product_routes(masters), derived=True)
+    if not routes.small:
+        return routes.attach_in(routes.layout(sales), sales, "left").select(*MARKET_FACT_COLUMNS)
+
     factors = routes.rows.groupBy("product").agg(F.sum(routes.copies()).alias("factor"))
-    factors = factors.where("factor > 1")
-    if routes.small:
-        sold, factors = sales.withColumn("count", F.lit(1)), F.broadcast(factors)
-    else:
-        sold, factors = sales.groupBy("datekey", "product").count(), factors.hint("merge")
-    fact_rows = F.sum(F.col("count") * F.coalesce("factor", F.lit(1)))
-    sizes = sold.join(factors, "product", "left").groupBy("datekey").agg(fact_rows)
-    if routes.small:
-        fact = routes.attach(arrange_by(sales, "datekey", sizes), "left")
-    else:
-        fact = arrange_by(routes.attach(sales, "left"), "datekey", sizes)
-    return fact.select(*MARKET_FACT_COLUMNS)
+    weighted = sales.join(F.broadcast(factors.where("factor > 1")), "product", "left")
+    sizes = weighted.groupBy("datekey").agg(F.sum(F.coalesce("factor", F.lit(1))))
+    return routes.attach(arrange_by(sales, "datekey", sizes), "left").select(*MARKET_FACT_COLUMNS)
 
 
 def market_totals(sales: DataFrame, masters: Masters, by: Sequence[str] = ()) -> DataFrame:

@@ -8,8 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcheck.frames import union_all
 from starcheck.functions.keys import Key, is_filled, key_columns
-from starcheck.operators.skew import lookup_join, shuffled_join
+from starcheck.operators.layout import MOST_TASK_ROWS, KeyLayout
+from starcheck.operators.skew import computed_join, lookup_join, shuffled_join
 from starcheck.runtime import checkpoint, checkpoint_and_measure, fits_broadcast
 
 UNMATCHED_JOINS = {"keep": "left", "drop": "inner"}
@@ -58,9 +60,37 @@ class MeasuredLookup(NamedTuple):
 
     def attach(self, fact: DataFrame, how: str) -> DataFrame:
         if self.small:
-            joined = fact.join(F.broadcast(self.rows), self.keys, how)
-        else:
-            joined = shuffled_join(fact, self.rows, self.keys, how)
+            return self._multiplied(fact.join(F.broadcast(self.rows), self.keys, how))
+        return self._multiplied(shuffled_join(fact, self.rows, self.keys, how))
+
+    def layout(
+        self, fact: DataFrame, beside: Sequence[DataFrame] = (), task_rows: int = MOST_TASK_ROWS
+    ) -> KeyLayout:
+        """Tasks for the rows that `fact` will have once attached, and for any `beside` them."""
+        hashed, one = F.xxhash64(*self.keys).alias("hash"), F.lit(1)
+        factors = self.rows.groupBy(hashed).agg(F.sum(self.copies()).alias("rows"))
+        loads = [
+            computed_join(fact.select(hashed), factors.where("rows > 1"), "hash", "left").fillna(1),
+            self.rows.select(hashed, one.alias("partners")),
+            *[rows.select(hashed, one.alias("rows")) for rows in beside],
+        ]
+        return KeyLayout.of(self.keys, union_all(loads), task_rows, sides=1 + len(beside))
+
+    def attach_in(
+        self, layout: KeyLayout, fact: DataFrame, how: str, alike: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows of `attach` as `layout` deals them. The fact moves once, before it widens."""
+        if self.small:
+            return self.attach(layout.deal(fact, alike), how)
+        if fact.select(self.keys).dtypes != self.rows.select(self.keys).dtypes:
+            # Equal keys of different types have different hashes, and would not meet.
+            joined = fact.join(self.rows.hint("merge"), self.keys, how)
+            return self._multiplied(layout.deal(joined, alike))
+        if layout.crowded:
+            return layout.deal(self.attach(fact, how), alike)
+        return self._multiplied(layout.join(layout.deal(fact, alike), self.rows, how))
+
+    def _multiplied(self, joined: DataFrame) -> DataFrame:
         if COPIES not in self.rows.columns:
             return joined
         runs = F.sequence(F.coalesce(COPIES, F.lit(1)), F.lit(1), F.lit(-COPIES_PER_RUN))

@@ -1,4 +1,4 @@
-"""Dealing rows to the tasks of a partitioned write, by how many rows each task will write.
+"""Dealing rows to the tasks of a join or a partitioned write, by how many rows each will make.
 
 Spark's own rebalancing goes by compressed bytes. It cannot see that a join is about to multiply
 some rows, and a mass of equal rows looks like nothing to it.
@@ -7,45 +7,120 @@ some rows, and a mass of equal rows looks like nothing to it.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcheck.frames import small_frame
 from starcheck.functions.keys import row_hash
+from starcheck.functions.measures import total
+from starcheck.runtime import as_planned, small_splits
 from starcheck.sources.partitions import collect_per_partition
 
-LEAST_TASK_ROWS, MOST_TASK_ROWS = 50_000, 8_000_000
+# A task sorts its rows before it joins or writes them, and should not have to spill.
+LEAST_TASK_ROWS, MOST_TASK_ROWS = 50_000, 1_000_000
+DEALING_TASK_ROWS = 2_000_000
+KEY_BUCKETS = 4096
+TASK = "_task"
+
+
+class Line(NamedTuple):
+    """Values laid end to end, each at the length of its rows, and cut evenly into tasks.
+
+    Small values share a task, and a hot one spans as many as it needs.
+    """
+
+    stretches: DataFrame
+    length: int
+    tasks: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, sizes: Iterable[Sequence], kind: str, task_rows: int) -> Line:
+        stretches, length = [], 0
+        for value, size in sizes:
+            stretches.append((value, length, size))
+            length += size
+        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(length / task_rows))
+        tasks = max(min(wanted, length // LEAST_TASK_ROWS), 1)
+        schema = f"_value {kind}, _start bigint, _size bigint"
+        return cls(F.broadcast(small_frame(spark, stretches, schema)), max(length, 1), tasks)
+
+    def deal(self, rows: DataFrame, value: Column, number: Column) -> DataFrame:
+        """Send each row to one TASK of its value, which its `number` picks."""
+        numbered = rows.withColumn("_number", number)
+        placed = numbered.join(self.stretches, value.eqNullSafe(F.col("_value")), "left")
+        task = self._task_at(F.pmod(F.xxhash64("_number"), F.col("_size")))
+        return placed.select(*rows.columns, task.alias(TASK)).repartitionById(self.tasks, TASK)
+
+    def supply(self, rows: DataFrame, value: Column) -> DataFrame:
+        """Send each row to every TASK of its value."""
+        placed = rows.join(self.stretches, value.eqNullSafe(F.col("_value")))
+        task = F.explode(F.sequence(self._task_at(F.lit(0)), self._task_at(F.col("_size") - 1)))
+        return placed.select(*rows.columns, task.alias(TASK)).repartitionById(self.tasks, TASK)
+
+    def _task_at(self, offset: Column) -> Column:
+        point = F.col("_start") + offset
+        return F.coalesce(point / self.length * self.tasks, F.lit(0)).cast("int")
+
+
+class KeyLayout(NamedTuple):
+    """The tasks in which the rows of each key meet. Joining or grouping by TASK too moves nothing.
+
+    It is `crowded` if a key has too many partners to hand them all to each of its tasks. `sides`
+    is the number of tables whose rows it has room for.
+    """
+
+    keys: list[str]
+    line: Line
+    crowded: bool
+    sides: int
+
+    @classmethod
+    def of(cls, keys: list[str], loads: DataFrame, task_rows: int, sides: int) -> KeyLayout:
+        """`loads` has the `hash` of keys, as by `xxhash64`, beside their `rows` and `partners`."""
+        per_bucket = loads.groupBy(_bucket(F.col("hash"))).agg(total("rows"), total("partners"))
+        used = [bucket for bucket in sorted(per_bucket.collect()) if bucket[1]]
+        sizes = [(bucket, rows + partners) for bucket, rows, partners in used]
+        crowded = any(partners > task_rows // 4 for *_, partners in used)
+        return cls(keys, Line.of(loads.sparkSession, sizes, "bigint", task_rows), crowded, sides)
+
+    def deal(self, rows: DataFrame, alike: Sequence[str] = ()) -> DataFrame:
+        """Shuffle `rows` to their TASK. Those that are equal in key and `alike`, if given, meet.
+
+        They are sent in key order, because runs of one key compress to a fraction of their size.
+        """
+        with small_splits(rows.sparkSession, self.line.length // (self.sides * DEALING_TASK_ROWS)):
+            order = dict.fromkeys([*self.keys, *rows.columns])
+            ordered = as_planned(rows.sortWithinPartitions(*order))
+        number = row_hash(alike) if alike else F.monotonically_increasing_id()
+        return self.line.deal(ordered, _bucket(F.xxhash64(*self.keys)), number)
+
+    def join(self, dealt: DataFrame, partners: DataFrame, how: str) -> DataFrame:
+        """Join rows that have been dealt, in the tasks where they are."""
+        supplied = self.line.supply(partners, _bucket(F.xxhash64(*self.keys)))
+        return dealt.join(supplied.hint("merge"), [*self.keys, TASK], how)
 
 
 def arrange_by(rows: DataFrame, column: str, sizes: DataFrame) -> DataFrame:
     """Shuffle `rows` so that each task has few values of `column` and an equal share of the work.
 
-    `sizes` has each value and the number of rows that will be written for it. The values are laid
-    end to end at those lengths, and that line is cut evenly: small values share a task, and a hot
-    one spans as many as it needs.
+    `sizes` has each value and the number of rows that will be written for it.
     """
-    spark = rows.sparkSession
-    stretches, length = [], 0
-    for value, size in collect_per_partition(sizes):
-        stretches.append((value, length, size))
-        length += size
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(length / MOST_TASK_ROWS))
-    tasks = min(wanted, length // LEAST_TASK_ROWS)
-    if tasks <= 1:
+    # There is a row per partition, and `collect_per_partition` bounds those.
+    kind = rows.schema[column].dataType.simpleString()
+    line = Line.of(rows.sparkSession, collect_per_partition(sizes), kind, MOST_TASK_ROWS)
+    if line.tasks == 1:
         return rows.coalesce(1)
 
-    # There is a row per partition, and `collect_per_partition` has bounded those.
-    kind = rows.schema[column].dataType.simpleString()
-    line = F.broadcast(small_frame(spark, stretches, f"_value {kind}, _start bigint, _size bigint"))
     # Equal rows differ only in their position, and a retried task must number them as before.
     ordered = rows if _has_fixed_order(rows) else rows.sortWithinPartitions(row_hash(rows.columns))
-    numbered = ordered.withColumn("_number", F.monotonically_increasing_id())
-    point = F.col("_start") + F.pmod(F.xxhash64("_number"), F.col("_size"))
-    task = F.coalesce(point / length * tasks, F.lit(0)).cast("int")
-    placed = numbered.join(line, F.col(column).eqNullSafe(F.col("_value")), "left")
-    dealt = placed.select(*rows.columns, task.alias("_task")).repartitionById(tasks, "_task")
-    return dealt.drop("_task")
+    return line.deal(ordered, F.col(column), F.monotonically_increasing_id()).drop(TASK)
+
+
+def _bucket(key_hash: Column) -> Column:
+    return F.pmod(key_hash, F.lit(KEY_BUCKETS))
 
 
 def _has_fixed_order(rows: DataFrame) -> bool:

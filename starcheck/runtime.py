@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,12 @@ PARQUET_EXPANSION = 8
 UNKNOWN_SIZE = 2**63 - 1
 FIXED_WIDTH = NumericType | BooleanType | DatetimeType
 LEAST_TASK_BYTES = 1 << 20
+# Spark's default split of 128 MB unpacks to more than a task can sort in memory.
+SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": 32 << 20,
+    "spark.sql.files.openCostInBytes": 1 << 20,
+}
+_SPLITTING = threading.RLock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -65,12 +73,43 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         return kept
     # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their
     # digits would double with each pass until planning stalls, so the estimate is dropped.
-    stored = kept._jdf.queryExecution().toRdd()
+    return as_planned(kept)
+
+
+def as_planned(rows: DataFrame) -> DataFrame:
+    """`rows` with their plan fixed now, so that neither later settings nor later steps alter it."""
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
     return DataFrame(
-        spark._jsparkSession.internalCreateDataFrame(stored, kept._jdf.schema(), False), spark
+        spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False), spark
     )
 
 
+@contextmanager
+def small_splits(spark: SparkSession, least: int = 1) -> Iterator[None]:
+    """Scans that are planned meanwhile keep within `SMALL_SPLITS`, and aim at `least` splits.
+
+    Ask for that many if the rows are known, since bytes say little about well packed files. The
+    session is then left as it was.
+    """
+    fewest = "spark.sql.files.minPartitionNum"
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with _SPLITTING:
+        wanted = {n: min(in_bytes(spark.conf.get(n)), most) for n, most in SMALL_SPLITS.items()}
+        if least > int(spark.conf.get(fewest, None) or spark.sparkContext.defaultParallelism):
+            wanted[fewest] = least
+        before = {name: spark.conf.get(name, None) for name in wanted}
+        try:
+            for name, value in wanted.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint `rows`, counting them in the same pass."""
     written = Observation()

@@ -41,6 +41,8 @@ from starcheck.sources.partitions import (
 )
 
 TABLE_NAME = re.compile(r"[^\W_][\w.-]*")
+# Every version of a table stays on disk, so files are packed tightly unless the session objects.
+CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -177,7 +179,8 @@ class Table:
             # Rebalancing gathers small partitions into few files and splits a hot one over tasks.
             rows = rows.hint("rebalance", PARTITION)
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
+        codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or CODEC
+        writer = rows.observe(written, F.count("*").alias("rows")).write.options(compression=codec)
         writer.parquet(f"{self.root}/{path}", partitionBy=PARTITION if partition_by else None)
         written_rows = written.get["rows"]
 
