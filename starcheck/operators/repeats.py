@@ -12,9 +12,11 @@ from starcheck.functions.keys import row_hash
 from starcheck.functions.measures import or_zero, total
 from starcheck.operators.joins import find_orphans
 from starcheck.operators.ranking import greatest_per_key
-from starcheck.operators.skew import lookup_join
+from starcheck.operators.skew import computed_join, lookup_join
 from starcheck.runtime import checkpoint, checkpoint_and_count
 
+PROBES_PER_BATCH = 3
+
 
 def unloaded_batches(offered: DataFrame, stored: DataFrame, batch: str) -> DataFrame:
     """The `offered` rows of the batches that `stored` has no row of. Null is a batch too.
@@ -130,10 +132,12 @@ def contained_batches(
     Returns `batch` and `original_id`, such a batch with more rows or a lower id. Equal batches meet
     by fingerprint, and only the first goes on. It can lie only in batches that have its rarest row.
     The largest of those is tried first, so many cut-short copies of one batch are never paired.
+    Whole rows are shuffled only for the `entangled_batches`.
     """
     copies = checkpoint(repeated_batches(rows, batch, content, amount).select(batch, "original_id"))
+    firsts = find_orphans(rows.where(F.col(batch).isNotNull()), copies, batch)
     lines = checkpoint(
-        find_orphans(rows.where(F.col(batch).isNotNull()), copies, batch)
+        computed_join(firsts, entangled_batches(firsts, batch, content), batch, "left_semi")
         .groupBy(F.col(batch).alias("id"), F.struct(*content).alias("line"))
         .agg(F.count("*").alias("times"))
     )
@@ -164,6 +168,29 @@ def contained_batches(
     return copies.union(settled).union(others)
 
 
+def entangled_batches(rows: DataFrame, batch: str, content: Sequence[str]) -> DataFrame:
+    """The ids of all batches that lie in another or hold another, and maybe of a few more.
+
+    A batch that holds another has each of its rows. So a few rows of every batch are looked for in
+    all batches, by hash, and only those that share the rarest of them remain. Two rows with one
+    hash can add a batch, but never drop one.
+    """
+    hashed = rows.select(F.col(batch).alias("id"), row_hash(content).alias("hash"))
+    picks = [F.min_by("hash", F.xxhash64("hash", F.lit(no))) for no in range(PROBES_PER_BATCH)]
+    picked = hashed.groupBy("id").agg(F.array(*picks).alias("hashes"))
+    probes = checkpoint(picked.select("id", F.explode("hashes").alias("hash")))
+    holders = checkpoint(lookup_join(hashed, probes, "hash", "left_semi").distinct())
+    shared = (
+        computed_join(probes, holders.groupBy("hash").count(), "hash")
+        .groupBy("id")
+        .agg(F.min(F.struct("count", "hash")).alias("rarest"))
+        .where("rarest.count > 1")
+        .select("rarest.hash")
+    )
+    sharing = computed_join(holders, shared, "hash", "left_semi")
+    return sharing.select(F.col("id").alias(batch)).distinct()
+
+
 def _containing(suspects: DataFrame, hosts: DataFrame, lines: DataFrame) -> DataFrame:
     """(id, original_id) for the suspects that lie wholly in a larger host of their rarest row."""
     pairs = lookup_join(suspects, hosts, "line").where("host_size > size")

@@ -4,7 +4,7 @@ import pytest
 
 from starcheck.frames import small_frame
 from starcheck.model import MARKET_FACT
-from starcheck.operators import joins, layout
+from starcheck.operators import joins, layout, repeats
 from starcheck.plans import dry_runs
 from starcheck.runtime import SMALL_SPLITS, small_splits
 from starcheck.sources.warehouse import Table
@@ -69,3 +69,23 @@ def test_small_splits_keep_a_smaller_choice_and_leave_the_session_as_it_was(spar
         with small_splits(spark):
             assert (spark.conf.get(split), spark.conf.get(open_cost)) == (str(32 << 20), "2048")
         assert (spark.conf.get(split, None), spark.conf.get(open_cost)) == (before, "2k")
+
+
+def checkpoints_of(monkeypatch, module):
+    kept, checkpoint = [], module.checkpoint
+
+    def noting(rows):
+        kept.append(checkpoint(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(module, "checkpoint", noting)
+    return kept
+
+
+def test_only_batches_that_may_lie_in_another_are_compared_row_by_row(spark, monkeypatch):
+    whole = spark.range(10_000).selectExpr("id DIV 100 AS no", "if(id % 100 = 0, NULL, id) AS amt")
+    cut_short = whole.where("no = 5 AND amt < 540").selectExpr("100L AS no", "amt")
+    kept = checkpoints_of(monkeypatch, repeats)
+    found = repeats.contained_batches(whole.union(cut_short), "no", ["amt"], "amt")
+    assert found.collect() == [(100, 5)]
+    assert max(rows.count() for rows in kept) < 1000
