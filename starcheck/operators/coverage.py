@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcheck.frames import stack
 from starcheck.functions.keys import Key, key_columns
-from starcheck.functions.measures import in_units, ratio, total, total_if
+from starcheck.functions.measures import in_units, or_zero, ratio, total, total_if
 from starcheck.operators.joins import find_orphans
 from starcheck.operators.ranking import order_by_impact
 from starcheck.runtime import checkpoint
@@ -101,18 +101,33 @@ def reconcile_totals(
     )
 
 
-def compare_rows(stored: DataFrame, due: DataFrame, by: Sequence[str], amount: str) -> DataFrame:
+def compare_rows(
+    stored: DataFrame,
+    due: DataFrame,
+    by: Sequence[str],
+    amount: str,
+    weight: str | None = None,
+    dealt_by: Sequence[str] = (),
+) -> DataFrame:
     """Per `by` group: each side's rows and amount, their `shared_rows`, and whether it is `stale`.
 
     Rows are compared whole and as bags, with nulls equal, so a change that leaves all totals as
-    they were still shows.
+    they were still shows. Both sides have the same column types. `weight` names a column that
+    counts a row's copies. Sides that are already partitioned alike, on the never null columns
+    `dealt_by`, are compared where they are.
     """
     sides = {"stored": stored, "due": due}
-    copies = (
-        stack(sides, "_side")
-        .groupBy(*stored.columns)
-        .agg(*[F.count_if(F.col("_side") == side).alias(f"_{side}") for side in sides])
+    compared = [name for name in stored.columns if name not in (weight, *dealt_by)]
+    # Unlike bare values, structs that hold null are equal. The hash only makes them quick to sort.
+    whole = F.xxhash64(*compared).alias("_hash"), F.struct(*compared).alias("_row")
+    stored_copies, due_copies = (
+        rows.groupBy(*dealt_by, *compared)
+        .agg(F.sum(weight or F.lit(1)).alias(f"_{side}"))
+        .select(*whole, *dealt_by, f"_{side}")
+        for side, rows in sides.items()
     )
+    paired = stored_copies.join(due_copies.hint("merge"), ["_hash", *dealt_by, "_row"], "full")
+    copies = paired.select("_row.*", *[or_zero(f"_{side}").alias(f"_{side}") for side in sides])
     groups = copies.groupBy(*by).agg(
         *[F.sum(f"_{side}").alias(f"{side}_rows") for side in sides],
         F.sum(F.least("_stored", "_due")).alias("shared_rows"),

@@ -65,6 +65,17 @@ def shuffled_join(
     return _sliced_join(fact, lookup, keys, how, slices)
 
 
+def fold_hot_rows(rows: DataFrame, weight: str) -> DataFrame:
+    """Add `weight`, the rows that each stands for. Copies that would overload a task become one."""
+    single = rows.withColumn(weight, F.lit(1).cast("bigint"))
+    hashes = _hot_key_slices({"rows": rows}, rows.columns)["rows"]
+    if not hashes:
+        return single
+    hot = F.xxhash64(*rows.columns).isin(list(hashes))
+    folded = rows.where(hot).groupBy(*rows.columns).agg(F.count("*").alias(weight))
+    return single.where(~hot).unionByName(folded)
+
+
 def _usable(lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """The part of a lookup that can affect the join."""
     if how not in JOIN_TYPES:

@@ -14,10 +14,11 @@ from starcheck.model import (
     CLASS_MAP_UPLOAD,
     MARKET_FACT,
     PRODUCT_UPLOAD,
+    SALE_CONTENT,
     Masters,
-    market_fact,
     market_fact_by_period,
     market_totals,
+    product_routes,
 )
 from starcheck.operators.coverage import (
     compare_rows,
@@ -25,7 +26,10 @@ from starcheck.operators.coverage import (
     reconcile_totals,
     unclassified_by_period,
 )
+from starcheck.operators.joins import MeasuredLookup
+from starcheck.operators.layout import TASK
 from starcheck.operators.loads import rebuild_table, replace_partitions
+from starcheck.operators.skew import fold_hot_rows
 from starcheck.plans.feeds import RAW_SALES, load_market_feed
 from starcheck.plans.masters import PRODUCT_MASTER, add_missing_products, load_master_or_keep
 from starcheck.runtime import checkpoint
@@ -38,6 +42,8 @@ PERIOD_QUALITY = "market_period_quality"
 GAPS = ("no_master", "no_atc", "no_map", "blank_class")
 # Every datekey as written has a partition of its own, and so has null.
 BY_PERIOD = "datekey"
+# A comparing task counts and sorts whole rows, so it is given fewer than one that writes.
+COMPARED_TASK_ROWS = 400_000
 
 
 def rebuild_market_fact(
@@ -79,9 +85,15 @@ def replace_market_periods(
 
 def fact_drift(warehouse: Warehouse) -> DataFrame:
     """The stored fact against what a rebuild would store, by period and class. Writes nothing."""
-    due = market_fact(warehouse.table(RAW_SALES).read(), Masters.stored(warehouse))
+    sales = warehouse.table(RAW_SALES).read().select(*SALE_CONTENT)
     stored = warehouse.table(MARKET_FACT).read()
-    return compare_rows(stored, due, ["datekey", "item_class_group"], "filled_amt")
+    sales, stored = (fold_hot_rows(rows, "times") for rows in (sales, stored))
+    routes = MeasuredLookup.of(product_routes(Masters.stored(warehouse)), derived=True)
+    # A sale is classified in the task that gets its stored rows, so the due fact is never shuffled.
+    layout = routes.layout(sales, [stored], COMPARED_TASK_ROWS)
+    due = routes.attach_in(layout, sales, "left", SALE_CONTENT)
+    by = ["datekey", "item_class_group"]
+    return compare_rows(layout.deal(stored, SALE_CONTENT), due, by, "filled_amt", "times", [TASK])
 
 
 def record_orphans(warehouse: Warehouse, sales: DataFrame, master: DataFrame) -> int:

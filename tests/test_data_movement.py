@@ -5,6 +5,7 @@ import pytest
 from starcheck.frames import small_frame
 from starcheck.model import MARKET_FACT
 from starcheck.operators import joins, layout, repeats
+from starcheck.operators.skew import fold_hot_rows
 from starcheck.plans import dry_runs
 from starcheck.runtime import SMALL_SPLITS, small_splits
 from starcheck.sources.warehouse import Table
@@ -89,3 +90,14 @@ def test_only_batches_that_may_lie_in_another_are_compared_row_by_row(spark, mon
     found = repeats.contained_batches(whole.union(cut_short), "no", ["amt"], "amt")
     assert found.collect() == [(100, 5)]
     assert max(rows.count() for rows in kept) < 1000
+
+
+def test_the_drift_check_never_shuffles_the_due_fact(spark, awkward_dir, tiny_tasks):
+    assert sale_shuffles(dry_runs.stored_fact_drift(spark, awkward_dir)).count("after") == 0
+    assert_agrees_with_sql(spark, awkward_dir, dry_runs.stored_fact_drift)
+
+
+def test_a_mass_of_equal_rows_is_folded_into_one(spark):
+    rows = spark.range(900).selectExpr("if(id < 600, NULL, id) AS amt")
+    expected = [(None, 600), *[(amount, 1) for amount in range(600, 900)]]
+    assert bag(fold_hot_rows(rows, "times")) == bag(expected)
