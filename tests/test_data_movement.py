@@ -1,13 +1,15 @@
 """What the loads shuffle and keep when their lookups are too large to broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcheck.frames import small_frame
-from starcheck.model import MARKET_FACT
+from starcheck.model import MARKET_FACT, Masters, market_fact
 from starcheck.operators import joins, layout, repeats
 from starcheck.operators.skew import fold_hot_rows
-from starcheck.plans import dry_runs
+from starcheck.plans import dry_runs, market
 from starcheck.runtime import SMALL_SPLITS, small_splits
+from starcheck.sources.tables import scan_table
 from starcheck.sources.warehouse import Table
 from tests.support.tables import assert_agrees_with_sql, bag, settings
 
@@ -101,3 +103,12 @@ def test_a_mass_of_equal_rows_is_folded_into_one(spark):
     rows = spark.range(900).selectExpr("if(id < 600, NULL, id) AS amt")
     expected = [(None, 600), *[(amount, 1) for amount in range(600, 900)]]
     assert bag(fold_hot_rows(rows, "times")) == bag(expected)
+
+
+def test_replacing_periods_shuffles_the_sales_once(spark, warehouse, awkward_dir, written_facts):
+    sales = scan_table(spark, awkward_dir, "raw_market_sales")
+    masters, late = Masters.scan(spark, awkward_dir), F.col("datekey").eqNullSafe("20260101")
+    market.rebuild_market_fact(warehouse, sales.where(~late), masters)
+    market.replace_market_periods(warehouse, sales, sales.where(late), masters)
+    assert bag(warehouse.table(MARKET_FACT).read()) == bag(market_fact(sales, masters))
+    assert_shuffled_once(written_facts, builds=2)
