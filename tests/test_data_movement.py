@@ -112,3 +112,8 @@ def test_replacing_periods_shuffles_the_sales_once(spark, warehouse, awkward_dir
     market.replace_market_periods(warehouse, sales, sales.where(late), masters)
     assert bag(warehouse.table(MARKET_FACT).read()) == bag(market_fact(sales, masters))
     assert_shuffled_once(written_facts, builds=2)
+
+
+def test_the_rebuild_after_a_patch_shuffles_the_sales_once(spark, awkward_dir, written_facts):
+    assert_agrees_with_sql(spark, awkward_dir, dry_runs.master_patch_and_rebuild)
+    assert_shuffled_once(written_facts, builds=1)
