@@ -117,3 +117,9 @@ def test_replacing_periods_shuffles_the_sales_once(spark, warehouse, awkward_dir
 def test_the_rebuild_after_a_patch_shuffles_the_sales_once(spark, awkward_dir, written_facts):
     assert_agrees_with_sql(spark, awkward_dir, dry_runs.master_patch_and_rebuild)
     assert_shuffled_once(written_facts, builds=1)
+
+
+def test_the_monthly_rebuild_shuffles_the_sales_once(spark, awkward_dir, written_facts):
+    periods = dry_runs.monthly_market_load(spark, awkward_dir).select("datekey", "fact_rows")
+    assert_shuffled_once(written_facts, builds=1)
+    assert bag(periods) == bag(written_facts[0].groupBy("datekey").count())
