@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starcheck.runtime import small_splits
 from starcheck.schemas import INPUT_TABLES
 from starcheck.sources.warehouse import Table
 
@@ -57,12 +58,12 @@ class Stream:
             query.stop()
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start with a trigger, under the `STATE_SETTINGS` that the session leaves open.
+        """Start with a trigger, small splits and the `STATE_SETTINGS` that the session leaves open.
 
         A query copies the settings as it starts, so the caller's session is left as it was.
         """
         self.poll()
-        with _STARTING:
+        with _STARTING, small_splits(self.spark):
             left_open = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
             try:
                 for name in left_open:

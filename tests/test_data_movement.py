@@ -11,6 +11,7 @@ from starcheck.plans import dry_runs, market
 from starcheck.runtime import SMALL_SPLITS, small_splits
 from starcheck.sources.tables import scan_table
 from starcheck.sources.warehouse import Table
+from starcheck.streaming import replays
 from tests.support.tables import assert_agrees_with_sql, bag, settings
 
 
@@ -123,3 +124,10 @@ def test_the_monthly_rebuild_shuffles_the_sales_once(spark, awkward_dir, written
     periods = dry_runs.monthly_market_load(spark, awkward_dir).select("datekey", "fact_rows")
     assert_shuffled_once(written_facts, builds=1)
     assert bag(periods) == bag(written_facts[0].groupBy("datekey").count())
+
+
+def test_arriving_sales_are_shuffled_once(spark, awkward_dir, written_facts):
+    assert_agrees_with_sql(spark, awkward_dir, replays.stream_market_fact)
+    assert_shuffled_once(written_facts, builds=3)
+    split = written_facts[0].sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+    assert split == str(32 << 20)
