@@ -131,3 +131,8 @@ def test_arriving_sales_are_shuffled_once(spark, awkward_dir, written_facts):
     assert_shuffled_once(written_facts, builds=3)
     split = written_facts[0].sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
     assert split == str(32 << 20)
+
+
+def test_the_warehouse_batch_shuffles_the_sales_once(spark, awkward_dir, written_facts):
+    assert_agrees_with_sql(spark, awkward_dir, dry_runs.warehouse_batch_run)
+    assert_shuffled_once(written_facts, builds=1)
