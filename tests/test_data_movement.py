@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starcheck import schemas
 from starcheck.frames import small_frame
-from starcheck.model import MARKET_FACT, Masters, market_fact
+from starcheck.model import MARKET_FACT, Masters, market_fact, market_fact_by_period
 from starcheck.operators import joins, layout, repeats
 from starcheck.operators.skew import fold_hot_rows
-from starcheck.plans import dry_runs, market
+from starcheck.plans import dry_runs, market, schedules
+from starcheck.plans.staging import STORED_SCHEMAS, import_tables
 from starcheck.runtime import SMALL_SPLITS, small_splits
 from starcheck.sources.tables import scan_table
 from starcheck.sources.warehouse import Table
@@ -136,3 +138,22 @@ def test_arriving_sales_are_shuffled_once(spark, awkward_dir, written_facts):
 def test_the_warehouse_batch_shuffles_the_sales_once(spark, awkward_dir, written_facts):
     assert_agrees_with_sql(spark, awkward_dir, dry_runs.warehouse_batch_run)
     assert_shuffled_once(written_facts, builds=1)
+
+
+def test_the_monthly_schedule_shuffles_the_sales_once(warehouse, awkward_dir, written_facts):
+    import_tables(warehouse, awkward_dir, list(STORED_SCHEMAS))
+    schedules.quarantine_unmatched(warehouse)
+    schedules.run_monthly(warehouse)
+    assert_shuffled_once(written_facts, builds=1)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_larger_fact_gets_more_tasks_and_not_larger_ones(spark, threshold):
+    sales = spark.range(3000 * spark.sparkContext.defaultParallelism).selectExpr(
+        "'20260101' AS datekey", "'Copied' AS product", "'M' AS manufacturer", "id AS filled_amt"
+    )
+    products = small_frame(spark, [("Copied", None, None, None, None)] * 500, schemas.PRODUCT)
+    masters = Masters(products, small_frame(spark, [], schemas.CLASS_MAP))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        sizes = market_fact_by_period(sales, masters).groupBy(F.spark_partition_id()).count()
+        assert sizes.agg(F.max("count")).first()[0] < 1_200_000
