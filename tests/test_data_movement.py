@@ -157,3 +157,10 @@ def test_a_larger_fact_gets_more_tasks_and_not_larger_ones(spark, threshold):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         sizes = market_fact_by_period(sales, masters).groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < 1_200_000
+
+
+def test_a_fact_from_uploads_shuffles_the_sales_once(spark, awkward_dir, written_facts):
+    totals = bag(dry_runs.market_fact_from_uploads(spark, awkward_dir))
+    assert_shuffled_once(written_facts, builds=1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert totals == bag(dry_runs.market_fact_from_uploads(spark, awkward_dir))
