@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starcheck.model import Masters
@@ -16,7 +16,7 @@ from starcheck.operators.loads import buckets_for
 from starcheck.plans.market import MARKET_FACT
 from starcheck.plans.masters import PRODUCT_MASTER
 from starcheck.plans.staging import scratch_copy
-from starcheck.runtime import scratch_folder
+from starcheck.runtime import as_planned, scratch_folder, small_splits
 from starcheck.sources.filesystem import FileSystem
 from starcheck.sources.tables import scan_table
 from starcheck.sources.warehouse import Warehouse
@@ -40,16 +40,21 @@ def replay(
     """
     spark = warehouse.spark
     folder = scratch_folder(spark)
-    turn = F.monotonically_increasing_id() % batches
-    dealt = scan_table(spark, data_dir, table_name).withColumn("batch", turn)
-    dealt.write.parquet(f"{folder}/waiting", partitionBy="batch")
+    # Every pass must split the table alike, or it would number the rows differently.
+    with small_splits(spark):
+        rows = as_planned(scan_table(spark, data_dir, table_name))
+    dealt = rows.withColumn("batch", F.monotonically_increasing_id() % batches)
 
     files = FileSystem(spark, folder)
     files.make_folder(f"{folder}/landed")
     stream = job(warehouse, landed_rows(spark, f"{folder}/landed", table_name), *arguments)
-    for batch in files.names(f"{folder}/waiting", "batch=*"):
-        files.move(f"{folder}/waiting/{batch}", f"{folder}/landed/{batch}")
-        stream.catch_up()
+    for batch in range(batches):
+        # One partitioned write would sort each task's rows in memory; a pass per batch holds none.
+        part, written = dealt.where(F.col("batch") == batch).drop("batch"), Observation()
+        part.observe(written, F.count("*").alias("rows")).write.parquet(f"{folder}/waiting/{batch}")
+        if written.get["rows"]:
+            files.move(f"{folder}/waiting/{batch}", f"{folder}/landed/{batch}")
+            stream.catch_up()
 
 
 def stream_market_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the loads shuffle and keep when their lookups are too large to broadcast."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starcheck import schemas
@@ -14,6 +15,7 @@ from starcheck.runtime import SMALL_SPLITS, small_splits
 from starcheck.sources.tables import scan_table
 from starcheck.sources.warehouse import Table
 from starcheck.streaming import replays
+from starcheck.streaming.micro_batches import each_batch_once
 from tests.support.tables import assert_agrees_with_sql, bag, settings
 
 
@@ -164,3 +166,21 @@ def test_a_fact_from_uploads_shuffles_the_sales_once(spark, awkward_dir, written
     assert_shuffled_once(written_facts, builds=1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert totals == bag(dry_runs.market_fact_from_uploads(spark, awkward_dir))
+
+
+def test_a_replay_deals_all_rows_without_sorting_them(spark, warehouse, awkward_dir, monkeypatch):
+    partitioned, batches, write = [], [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        partitioned.append(options.get("partitionBy"))
+        write(writer, path, **options)
+
+    def job(warehouse, sales):
+        table = warehouse.table("seen")
+        return each_batch_once(sales, table, "note", lambda rows, _: batches.append(rows.collect()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    replays.replay(warehouse, awkward_dir, "raw_market_sales", job)
+    assert len(batches) == 3 and not any(partitioned)
+    sales = scan_table(spark, awkward_dir, "raw_market_sales")
+    assert bag([row for batch in batches for row in batch]) == bag(sales)
