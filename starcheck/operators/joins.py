@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcheck.frames import union_all
 from starcheck.functions.keys import Key, is_filled, key_columns
-from starcheck.operators.layout import MOST_TASK_ROWS, KeyLayout
+from starcheck.operators.layout import MOST_TASK_ROWS, TASK, KeyLayout
 from starcheck.operators.skew import computed_join, lookup_join, shuffled_join
 from starcheck.runtime import checkpoint, checkpoint_and_measure, fits_broadcast
 
@@ -18,6 +18,8 @@ UNMATCHED_JOINS = {"keep": "left", "drop": "inner"}
 COPIES = "_copies"
 # Copies are counted out in runs, so that no array grows with the number of copies of one row.
 COPIES_PER_RUN = 4096
+# Sums are shuffled, stored and shuffled again, so each must stand for this many rows to pay.
+LEAST_ROWS_PER_SUM = 3
 
 
 class Lookup(NamedTuple):
@@ -127,7 +129,8 @@ def classified_totals(
 
     `fact_rows` is the number of classified rows that a row stands for; a fact that is already
     summed brings such a column along. Repeated lookup rows become a factor, so a multiplied join is
-    never produced. Unless the lookup can be broadcast, the fact is summed before it is shuffled.
+    never produced. Unless the lookup can be broadcast, the fact is summed before it is joined; but
+    where that takes a shuffle of its own and would merge few rows, they are joined as they are.
     """
     first, *later = lookups
     keys = key_columns(first.key)
@@ -136,9 +139,12 @@ def classified_totals(
     routes = routes.groupBy(*routes.columns).agg(F.count("*").alias("_routes"))
 
     weight = F.col("fact_rows") if "fact_rows" in fact.columns else F.lit(1)
+    rows = fact.select(*groups, weight.alias("fact_rows"), amount)
     if by and fits_broadcast(first.selected()):
-        rows = fact.select(*groups, weight.alias("fact_rows"), amount)
         joined = lookup_join(rows, checkpoint(routes), keys, "left")
+    elif by and not _worth_summing(rows, groups):
+        counted = MeasuredLookup(checkpoint(routes.dropna(subset=keys)), keys, small=False)
+        joined = counted.attach_in(counted.layout(rows), rows, "left").drop(TASK)
     else:
         sums = fact.groupBy(*groups).agg(
             F.sum(weight).alias("fact_rows"), F.sum(amount).alias(amount)
@@ -158,3 +164,8 @@ def find_orphans(fact: DataFrame, master: DataFrame, key: Key, derived: bool = F
     Pass `derived` if the fact is costly to compute; see `lookup_join`.
     """
     return lookup_join(fact, master, key, "left_anti", derived).select(*fact.columns)
+
+
+def _worth_summing(rows: DataFrame, groups: Sequence[str]) -> bool:
+    sums = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*groups)))
+    return rows.agg(F.count("*") >= LEAST_ROWS_PER_SUM * sums).first()[0]

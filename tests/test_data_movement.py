@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starcheck import schemas
 from starcheck.frames import small_frame
-from starcheck.model import MARKET_FACT, Masters, market_fact, market_fact_by_period
+from starcheck.model import MARKET_FACT, Masters, market_fact, market_fact_by_period, market_totals
 from starcheck.operators import joins, layout, repeats
 from starcheck.operators.skew import fold_hot_rows
 from starcheck.plans import dry_runs, market, schedules
@@ -168,6 +168,20 @@ def test_a_fact_from_uploads_shuffles_the_sales_once(spark, awkward_dir, written
         assert totals == bag(dry_runs.market_fact_from_uploads(spark, awkward_dir))
 
 
+@pytest.mark.parametrize("periods, summed", [(400, False), (4, True)])
+def test_sums_are_stored_only_if_they_merge_rows(spark, monkeypatch, tiny_tasks, periods, summed):
+    sales = spark.range(400).selectExpr(
+        f"string(id % {periods}) AS datekey", "string(id % 2) AS product", "id AS filled_amt"
+    )
+    products = small_frame(spark, [("0", None, None, None, None)] * 2, schemas.PRODUCT)
+    masters = Masters(products, small_frame(spark, [], schemas.CLASS_MAP))
+    kept = checkpoints_of(monkeypatch, joins)
+    totals = market_totals(sales, masters, ["datekey"]).groupBy("gap")
+    expected = [("no_atc", 400, 79_600), ("no_master", 200, 40_000)]
+    assert bag(totals.sum("fact_rows", "filled_amt")) == bag(expected)
+    assert any("filled_amt" in rows.columns for rows in kept) == summed
+
+
 def test_a_replay_deals_all_rows_without_sorting_them(spark, warehouse, awkward_dir, monkeypatch):
     partitioned, batches, write = [], [], DataFrameWriter.parquet
 
