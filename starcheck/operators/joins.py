@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcheck.frames import union_all
+from starcheck.frames import union_all, unused_name
 from starcheck.functions.keys import Key, is_filled, key_columns
 from starcheck.operators.layout import MOST_TASK_ROWS, TASK, KeyLayout
 from starcheck.operators.skew import computed_join, lookup_join, shuffled_join
@@ -166,6 +166,25 @@ def find_orphans(fact: DataFrame, master: DataFrame, key: Key, derived: bool = F
     return lookup_join(fact, master, key, "left_anti", derived).select(*fact.columns)
 
 
+def split_orphans(fact: DataFrame, master: DataFrame, key: Key) -> tuple[DataFrame, DataFrame]:
+    """The fact rows whose key the master has, and the rest, which are those of `find_orphans`.
+
+    A master that is too large to broadcast may still lack few of the fact's keys. Those are then
+    broadcast in its place, so that only the fact's distinct keys are shuffled, and not its rows.
+    """
+    keys = key_columns(key)
+    if not fits_broadcast(master.select(*keys)):
+        used = fact.select(*keys).where(is_filled(keys)).distinct()
+        lacking, size = checkpoint_and_measure(find_orphans(used, master, keys, derived=True))
+        if fits_broadcast(lacking, size):
+            mark = unused_name("_lacking", fact)
+            marked = fact.join(F.broadcast(lacking.withColumn(mark, F.lit(True))), keys, "left")
+            known = is_filled(keys) & F.col(mark).isNull()
+            return tuple(marked.where(side).select(*fact.columns) for side in (known, ~known))
+    matched = lookup_join(fact, master, keys, "left_semi").select(*fact.columns)
+    return matched, find_orphans(fact, master, keys)
+
+
 def _worth_summing(rows: DataFrame, groups: Sequence[str]) -> bool:
     sums = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*groups)))
     return rows.agg(F.count("*") >= LEAST_ROWS_PER_SUM * sums).first()[0]

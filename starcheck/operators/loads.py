@@ -17,8 +17,7 @@ from pyspark.sql.types import StructType
 from starcheck.errors import GateFailed
 from starcheck.functions.keys import Key, is_filled, key_columns, quoted
 from starcheck.operators.gates import assert_unique_key
-from starcheck.operators.joins import find_orphans
-from starcheck.operators.skew import lookup_join
+from starcheck.operators.joins import find_orphans, split_orphans
 from starcheck.runtime import estimated_bytes
 from starcheck.sources.step_log import Step, StepLog
 from starcheck.sources.warehouse import Table, Warehouse
@@ -159,10 +158,9 @@ def quarantine_orphans(
     A rerun after a stop stands in for its own earlier append, so no row is lost or kept twice.
     """
     live = table.live()
-    rows = table.read(live)
-    kept = lookup_join(rows, master, key, "left_semi").select(*rows.columns)
+    kept, orphans = split_orphans(table.read(live), master, key)
     draft = table.draft(kept, live.partition_by)
-    orphans = find_orphans(rows, master, key).withColumn("reason", F.lit(reason))
+    orphans = orphans.withColumn("reason", F.lit(reason))
     moved = append_load(orphans, ensure_table(quarantine, orphans.schema), f"from-{live.number}")
     if moved:
         table.publish(draft)

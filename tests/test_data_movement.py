@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starcheck import schemas
 from starcheck.frames import small_frame
 from starcheck.model import MARKET_FACT, Masters, market_fact, market_fact_by_period, market_totals
-from starcheck.operators import joins, layout, repeats
+from starcheck.operators import joins, layout, loads, repeats
 from starcheck.operators.skew import fold_hot_rows
 from starcheck.plans import dry_runs, market, schedules
 from starcheck.plans.staging import STORED_SCHEMAS, import_tables
@@ -198,3 +198,28 @@ def test_a_replay_deals_all_rows_without_sorting_them(spark, warehouse, awkward_
     assert len(batches) == 3 and not any(partitioned)
     sales = scan_table(spark, awkward_dir, "raw_market_sales")
     assert bag([row for batch in batches for row in batch]) == bag(sales)
+
+
+@pytest.mark.parametrize("lacking, shuffles", [(0, 0), (20, 0), (2000, 2)])
+def test_a_quarantine_shuffles_no_rows_unless_very_many_keys_are_lacking(
+    spark, warehouse, monkeypatch, lacking, shuffles
+):
+    known = [(no % 7, f"product {no}") for no in range(2000)] * 2
+    orphans = [(no % 7, f"Product {no}") for no in range(lacking)] * 2 + [(1, None), (None, None)]
+    sales, aside, master = map(warehouse.table, ("sales", "aside", "master"))
+    schema = "filled_amt bigint, product string"
+    loads.rebuild_table(small_frame(spark, known + orphans, schema), sales)
+    loads.rebuild_table(small_frame(spark, [*known, (0, None)], schema).select("product"), master)
+    moves, draft = [], Table.draft
+
+    def noting(table, rows, *arguments, **options):
+        moves.extend(sale_shuffles(rows))
+        return draft(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "draft", noting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256"}):
+        moved = loads.quarantine_orphans(sales, master.read(), "product", aside, "no_master")
+    assert moved == len(orphans)
+    assert bag(sales.read()) == bag(known)
+    assert bag(aside.read()) == bag([(*row, "no_master") for row in orphans])
+    assert len(moves) == shuffles
